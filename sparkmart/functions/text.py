@@ -13,11 +13,14 @@ def space_separated(text: Column | str) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def folded(text: Column | str) -> Column:
+    """A text without its case. Going through upper case also folds the sharp s and final sigma."""
+    return F.lower(F.upper(text))
+
+
 def words(text: Column | str) -> Column:
-    """The lower-case words of a text in any script: its runs of letters, marks and digits."""
-    # Going through upper case first also folds letters such as the sharp s and final sigma.
-    folded = F.lower(F.upper(text))
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The case-folded words of a text in any script: its runs of letters, marks and digits."""
+    return F.regexp_extract_all(folded(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def descending_text(text: Column | str) -> Column:

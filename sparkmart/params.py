@@ -27,6 +27,7 @@ class Params:
         top_channels: Channels that keep their name in the weekly report.
         top_categories: Categories that keep their name in the daily report.
         top_k: Articles returned for each search request.
+        dimensions: The number of values in an embedding.
     """
 
     start_date: date = date(2020, 11, 1)
@@ -43,6 +44,7 @@ class Params:
     top_channels: int = 5
     top_categories: int = 6
     top_k: int = 10
+    dimensions: int = 64
 
     def __post_init__(self) -> None:
         if self.start_date > self.end_date:

@@ -16,7 +16,8 @@ from sparkmart.news import articles, content, delivery, drift, engagement, impre
 from sparkmart.news import quality as news_quality
 from sparkmart.news import retention
 from sparkmart.params import Params
-from sparkmart.reports import kpis, populations, reconciliation, series
+from sparkmart.reports import kpis, populations, reconciliation, series, summary
+from sparkmart.search import embeddings, semantic_drift
 from sparkmart.shop import attribution, cross_sell, customers, events, identity, markov, orders
 from sparkmart.shop import products, quality, sessions, traffic
 
@@ -163,6 +164,9 @@ _ANALYSES = (
             "pre_disengagement_reads",
         ),
     ),
+    Model(embeddings.article_embeddings, (_ARTICLES, "article_vectors"), inline=True),
+    Model(embeddings.article_search, ("search_requests", "article_embeddings", _SHOWN)),
+    Model(semantic_drift.reader_semantic_drift, (_SHOWN, _HISTORY, "article_embeddings")),
     Model(people.classified_shoppers, (_SESSIONS, _PURCHASES)),
     Model(
         records.crm_sample_records,
@@ -173,6 +177,7 @@ _ANALYSES = (
     Model(
         audiences.campaign_scorecard, ("crm_campaigns", "crm_campaign_members", "crm_opportunities")
     ),
+    Model(summary.report_summary, ("report_kpis", "report_trend_distribution")),
     Model(
         reconciliation.stage_totals,
         (

@@ -40,6 +40,11 @@ def report_daily_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return Marts(spark, data_dir)["report_daily_categories"]
 
 
+def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline numbers and trends as plain sentences, for readers who open no dashboard."""
+    return Marts(spark, data_dir)["report_summary"]
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue at every stage; a stage that breaks a law is logged as a warning."""
     totals = materialize(Marts(spark, data_dir)["stage_totals"])

@@ -1,0 +1,195 @@
+"""Answering a table of analysts' questions from the result tables, profiles and article search.
+
+Questions are routed by their words. The text of a question never becomes part of a query, and only
+the result tables listed here can be read, so no question can reach raw rows or change anything.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sparkmart.functions.text import words
+from sparkmart.news.profiles import READER_ID, reader_profiles
+from sparkmart.operators.dedupe import top_per_key
+from sparkmart.operators.joins import lookup
+from sparkmart.plans.catalog import MODELS
+from sparkmart.plans.marts import Marts
+from sparkmart.search.embeddings import article_search
+
+
+class _Topic(NamedTuple):
+    """Words that call for a result table, how its rows rank, and how one of them is put."""
+
+    triggers: str
+    merit: str
+    sentence: str
+    values: tuple[str, ...]
+
+
+_TABLES = {
+    "channel_performance": _Topic(
+        "channel channels campaign campaigns convert conversion",
+        "revenue_usd",
+        "%s, campaign %s from %s: %d sessions, %.1f%% converted, $%.2f revenue",
+        ("channel_group", "campaign", "source", "sessions", "100 * conversion_rate", "revenue_usd"),
+    ),
+    "channel_attribution": _Topic(
+        "attribution attributed touch linear",
+        "revenue_usd",
+        "%s earns $%.2f under %s attribution",
+        ("channel_group", "zeroifnull(revenue_usd)", "attribution_model"),
+    ),
+    "lead_abandonment": _Topic(
+        "funnel cart carts checkout abandon abandoned",
+        "leads",
+        "%s: %d of %d shoppers who got as far as '%s' never bought",
+        ("acquisition_channel", "leads", "people", "highest_funnel_stage"),
+    ),
+    "product_affinity": _Topic(
+        "product products basket baskets bundle bundles",
+        "transactions_with_both",
+        "%s is bought with %s in %d orders (lift %.1f)",
+        ("product_a", "product_b", "transactions_with_both", "lift"),
+    ),
+    "cohort_retention": _Topic(
+        "cohort cohorts retention",
+        "if(week_number > 0, retention_rate, 0)",
+        "%.1f%% of the cohort of %s came back in week %d",
+        ("100 * retention_rate", "string(cohort_week)", "week_number"),
+    ),
+    "category_performance": _Topic(
+        "category categories clicked ctr",
+        "clicks",
+        "%s / %s: %d clicks in %d showings",
+        ("category", "subcategory", "clicks", "times_shown"),
+    ),
+    "topic_drift": _Topic(
+        "drift drifting drifted",
+        "-share_change",
+        "%s: %s went from %.0f%% to %.0f%% of their clicks",
+        ("user_id", "category", "100 * past_share", "100 * current_share"),
+    ),
+    "report_retention_status": _Topic(
+        "churn churned lapsed disengaged passive",
+        "people",
+        "%s with status '%s': %d (%.1f%%)",
+        ("population", "status", "people", "100 * share"),
+    ),
+    "report_trend_distribution": _Topic(
+        "trend trends expanding expansion contracting contraction",
+        "people",
+        "%s with trend '%s': %d (%.1f%%)",
+        ("population", "trend", "people", "100 * share"),
+    ),
+    "report_summary": _Topic(
+        "kpi kpis total overall overview headline", "-line_no", "%s", ("sentence",)
+    ),
+}
+
+_MONEY_WORDS = "revenue dollars usd spend spent spending orders"
+_SHOP_WORDS = "shop store shopper shoppers customer customers channel channels campaign campaigns"
+_NEWS_WORDS = "news reader readers article articles"
+_LINK_WORDS = "also same both overlap"
+
+PROFILE = "reader_profiles"
+SEARCH = "article_search"
+DECLINED = "declined"
+
+_ROWS_PER_TABLE = 10
+
+
+def route_questions(requests: DataFrame) -> DataFrame:
+    """Add each question's ``steps``, and the ``refusal`` if the data cannot answer it.
+
+    A reader id asks for a profile and a table's trigger words for that table. A question with
+    neither is about content, and goes to the article search.
+    """
+
+    def mentions(vocabulary: str) -> Column:
+        return F.arrays_overlap("words", F.split(F.lit(vocabulary), " "))
+
+    about_news, about_shop = mentions(_NEWS_WORDS), mentions(_SHOP_WORDS)
+    refusal = F.when(
+        about_news & ~about_shop & mentions(_MONEY_WORDS), "The news data holds no money."
+    ).when(
+        about_news & about_shop & mentions(_LINK_WORDS),
+        "Shoppers and readers are different people and cannot be matched.",
+    )
+    reader_id = F.regexp_substr("question", F.lit(rf"\b{READER_ID}\b"))
+    tables = F.array_compact(
+        F.array(*[F.when(mentions(topic.triggers), name) for name, topic in _TABLES.items()])
+    )
+    steps = (
+        F.when(refusal.isNotNull(), F.lit([DECLINED]))
+        .when(reader_id.isNotNull(), F.lit([PROFILE]))
+        .when(F.size(tables) > 0, tables)
+        .otherwise(F.lit([SEARCH]))
+    )
+    planned = {"steps": steps, "reader_id": reader_id, "refusal": refusal}
+    return requests.withColumn("words", words("question")).withColumns(planned).drop("words")
+
+
+def answer_questions(requests: DataFrame, marts: Marts) -> DataFrame:
+    """One row per line of every answer, with the step that it comes from.
+
+    Each table is worked out once for all questions, and only if one of them needs it. A step that
+    finds nothing says so, which leaves no question without a row.
+    """
+    steps = route_questions(requests).withColumn("step", F.explode("steps"))
+    needed = {row.step for row in steps.select("step").distinct().collect()}
+    inputs = {step: MODELS[step].reads[1:] for step in needed & {PROFILE, SEARCH}}
+    models = marts.get(sorted((needed & _TABLES.keys()).union(*inputs.values())))
+
+    def asking(step: str) -> DataFrame:
+        return steps.where(F.col("step") == step)
+
+    def answered(step: str) -> DataFrame:
+        if step in _TABLES:
+            lines = lookup(asking(step), _table_lines(step, models[step]), ["step"], "inner")
+        elif step == PROFILE:
+            lines = _profile_lines(reader_profiles(asking(step), *map(models.get, inputs[step])))
+        elif step == SEARCH:
+            settings = MODELS[step].settings(marts.params)
+            hits = article_search(asking(step), *map(models.get, inputs[step]), **settings)
+            lines = _search_lines(hits)
+        else:
+            lines = asking(step).withColumns({"line_no": F.lit(1), "answer": F.col("refusal")})
+        return lines.select("request_id", F.lit(step).alias("step"), "line_no", "answer")
+
+    answers = reduce(DataFrame.unionByName, map(answered, sorted(needed | {DECLINED})))
+    return steps.join(answers, ["request_id", "step"], "left").select(
+        "request_id",
+        "question",
+        "step",
+        F.coalesce("line_no", F.lit(1)).cast("long").alias("line_no"),
+        F.coalesce("answer", F.lit("Nothing was found for this question.")).alias("answer"),
+    )
+
+
+def _table_lines(name: str, rows: DataFrame) -> DataFrame:
+    topic = _TABLES[name]
+    lines = rows.select(
+        F.lit(name).alias("step"),
+        F.expr(topic.merit).alias("merit"),
+        F.format_string(topic.sentence, *map(F.expr, topic.values)).alias("answer"),
+    )
+    return top_per_key(lines, ["step"], [F.desc("merit"), "answer"], _ROWS_PER_TABLE, "line_no")
+
+
+def _profile_lines(profiles: DataFrame) -> DataFrame:
+    details = [name for name in profiles.columns if name not in ("request_id", "row_no", "section")]
+    answer = F.concat_ws(": ", "section", F.to_json(F.struct(*details)))
+    line_no = F.row_number().over(Window.partitionBy("request_id").orderBy("section", "row_no"))
+    return profiles.select("request_id", line_no.alias("line_no"), answer.alias("answer"))
+
+
+def _search_lines(hits: DataFrame) -> DataFrame:
+    answer = F.format_string(
+        "'%s' (%s, distance %.3f) was shown %d times and clicked %d times",
+        *["title", "news_id", "distance", "times_shown", "clicks"],
+    )
+    return hits.select("request_id", F.col("result_rank").alias("line_no"), answer.alias("answer"))
