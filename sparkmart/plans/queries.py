@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.params import DEFAULTS, Params
-from sparkmart.plans.catalog import models_in, stored_models
+from sparkmart.plans.catalog import GROUPS, models_in, stored_models
 from sparkmart.plans.marts import Marts
 from sparkmart.sources.scratch import output_folder
 
@@ -18,12 +18,28 @@ from sparkmart.sources.scratch import output_folder
 STRICTER = replace(DEFAULTS, trend_threshold=0.25, churn_days=14)
 
 
+def warehouse_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    params: Params = DEFAULTS,
+    groups: Sequence[str] = tuple(GROUPS),
+    resume: bool = False,
+) -> DataFrame:
+    """Store the models of ``groups`` and those that they read, and summarise the former.
+
+    With ``resume``, tables that an earlier run completed are left untouched.
+    """
+    marts = Marts(spark, data_dir, params, output_folder(spark, out_dir, "warehouse"))
+    marts.build(models_in(*groups), with_upstream=True, resume=resume)
+    return marts.warehouse.summary(models_in(*groups))
+
+
 def _build_group(
     group: str, spark: SparkSession, data_dir: str, out_dir: str | None, params: Params
 ) -> DataFrame:
-    marts = Marts(spark, data_dir, params, output_folder(spark, out_dir, "warehouse"))
-    marts.build(models_in(group), with_upstream=True)
-    return marts.warehouse.summary(models_in(group)).select("model", "row_count", "control_total")
+    summary = warehouse_build(spark, data_dir, out_dir, params, [group])
+    return summary.select("model", "row_count", "control_total")
 
 
 def shop_models_build(
