@@ -1,4 +1,4 @@
-WITH known AS (SELECT object_name || ':' || match_key[1] AS parent FROM outgoing_records),
+WITH known AS (SELECT object_name || ':' || match_key[1] AS parent FROM sent_records),
 checked AS (
     SELECT
         object_name,
@@ -12,7 +12,7 @@ checked AS (
                 OR 'Lead:' || lower(lead_key) NOT IN (SELECT parent FROM known)
                 OR (object_name = 'CampaignMember' AND (contact_key IS NULL) = (lead_key IS NULL))
         ]) AS fails
-    FROM outgoing_records
+    FROM sent_records
 ),
 checks AS (
     SELECT *, unnest(['repeated_key', 'too_long', 'broken_reference']) AS check_name

@@ -1,4 +1,4 @@
-WITH sent AS (SELECT * FROM outgoing_records WHERE applies AND object_name = 'CampaignMember')
+WITH sent AS (SELECT * FROM sent_records WHERE applies AND object_name = 'CampaignMember')
 SELECT
     record_id,
     ifnull(held.campaign_key, sent.campaign_key) AS campaign_key,

@@ -1,4 +1,4 @@
-WITH sent AS (SELECT * FROM outgoing_records WHERE applies AND object_name = 'Opportunity')
+WITH sent AS (SELECT * FROM sent_records WHERE applies AND object_name = 'Opportunity')
 SELECT
     record_id,
     ifnull(held.transaction_key, sent.transaction_key) AS transaction_key,

@@ -22,7 +22,7 @@ outcomes AS (
             ELSE if(kind = 'CampaignMember', 'skipped', 'updated')
         END AS outcome
     FROM objects
-    LEFT JOIN outgoing_records USING (object_name)
+    LEFT JOIN sent_records USING (object_name)
     LEFT JOIN held ON kind = object_name AND held_key IS NOT DISTINCT FROM match_key
 )
 SELECT

@@ -1,4 +1,4 @@
-WITH sent AS (SELECT * FROM outgoing_records WHERE applies AND object_name IN ('Contact', 'Lead'))
+WITH sent AS (SELECT * FROM sent_records WHERE applies AND object_name IN ('Contact', 'Lead'))
 SELECT
     record_id,
     ifnull(held.object_name, sent.object_name) AS object_name,

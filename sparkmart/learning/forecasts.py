@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import days_until
 from sparkmart.functions.text import space_separated
 from sparkmart.learning.scoring import feature_vector, fit_probability_model, with_probability
-from sparkmart.news.impressions import click_label
+from sparkmart.news.impressions import with_page_counts
 from sparkmart.shop.events import ADD_TO_CART, BEGIN_CHECKOUT, PURCHASE, VIEW_ITEM
 
 
@@ -34,14 +34,14 @@ def shopper_days(events: DataFrame) -> DataFrame:
 
 def reader_days(impressions: DataFrame) -> DataFrame:
     """What each reader did on each ``day`` on which they were shown something."""
-    tokens = space_separated("impressions")
     return (
-        impressions.where(F.trim("impressions") != "")
+        with_page_counts(impressions)
+        .where(F.col("articles_shown") > 0)
         .groupBy("user_id", F.col("impression_date").alias("day"))
         .agg(
             F.count("*").alias("page_loads"),
-            F.sum(F.size(tokens)).alias("shown"),
-            F.sum(F.size(F.filter(tokens, click_label))).alias("clicks"),
+            F.sum("articles_shown").alias("shown"),
+            F.sum("clicks").alias("clicks"),
             F.max(F.array_size(space_separated("history"))).alias("experience"),
         )
     )

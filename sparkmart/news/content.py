@@ -72,13 +72,14 @@ def approx_category_reach(items: DataFrame, articles: DataFrame) -> DataFrame:
 
 def entity_labels(entities: Column | str) -> Column:
     """The non-empty text labels in a JSON list of entity objects; none if it is anything else."""
-    # Variants keep JSON types apart. A struct schema would turn numbers into labels and accept a
-    # lone object as a list.
-    parsed = F.try_parse_json(entities)
-    elements = F.try_variant_get(parsed, "$", "array<map<string, variant>>")
-    labels = F.transform(elements, lambda element: element["Label"])
+    # Variants keep JSON types apart, where a struct schema would turn numbers into labels. The
+    # parser overlooks whatever follows a value, so the text is parsed inside an outer list.
+    parsed = F.try_parse_json(F.concat(F.lit("["), entities, F.lit("]")))
+    elements = F.try_variant_get(parsed, "$[0]", "array<variant>")
+    are_objects = F.forall(elements, lambda each: F.schema_of_variant(each).rlike("^(OBJECT|VOID)"))
+    labels = F.transform(elements, lambda each: F.try_variant_get(each, "$.Label", "variant"))
     texts = F.filter(labels, lambda label: F.schema_of_variant(label) == "STRING")
-    return F.coalesce(F.array_remove(texts.cast("array<string>"), ""), F.array())
+    return F.when(are_objects, F.array_remove(texts.cast("array<string>"), "")).otherwise(F.array())
 
 
 def entity_engagement(articles: DataFrame, items: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def quarantined_impressions(raw_behaviors: DataFrame) -> DataFrame:
     return unreadable.withColumn("reason", F.lit("invalid_time"))
 
 
-def click_label(token: Column) -> Column:
+def _click_label(token: Column) -> Column:
     """Whether a token such as 'N12-1', an article and its label, is a click; null if unlabelled."""
     label = F.substring_index(F.substring_index(token, "-", 2), "-", -1)
     return F.when(token.contains("-"), label == "1")
@@ -55,12 +55,19 @@ def impression_items(impressions: DataFrame, *keep: str) -> DataFrame:
             "impression_ts",
             "impression_date",
             F.substring_index(token, "-", 1).alias("news_id"),
-            click_label(token).alias("clicked"),
+            _click_label(token).alias("clicked"),
             *keep,
         )
     )
 
 
+def with_page_counts(impressions: DataFrame) -> DataFrame:
+    """Add each page load's ``articles_shown`` and ``clicks`` without unpacking it into rows."""
+    tokens = space_separated("impressions")
+    counts = {"articles_shown": F.size(tokens), "clicks": F.size(F.filter(tokens, _click_label))}
+    return impressions.withColumns(counts)
+
+
 def shown_and_clicked() -> list[Column]:
     """Aggregates over ``impression_items``: ``times_shown`` and ``clicks``."""
     return [F.count("*").alias("times_shown"), F.count_if("clicked").alias("clicks")]

@@ -12,6 +12,7 @@ from sparkmart.news.impressions import all_reads
 from sparkmart.operators.dedupe import top_per_key
 from sparkmart.operators.joins import lookup
 from sparkmart.params import DEFAULTS
+from sparkmart.sources.scratch import materialize
 
 ENGAGED = "Engaged"
 PASSIVE = "Passive"
@@ -105,7 +106,7 @@ def at_risk_topic_lift(
     )
     engaged = statuses.where(F.col("engagement_status") == ENGAGED)
     engaged_clicks = lookup(items.where("clicked"), engaged, ["user_id"], "left_semi")
-    baseline = with_category(engaged_clicks, articles).groupBy("category").count()
+    baseline = materialize(with_category(engaged_clicks, articles).groupBy("category").count())
     reads_of_status = F.sum("read_count").over(Window.partitionBy("engagement_status"))
     read_share = F.col("read_count") / reads_of_status
     engaged_share = F.zeroifnull("count") / baseline.agg(F.sum("count")).scalar()

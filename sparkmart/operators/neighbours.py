@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sparkmart.operators import vector_blocks
@@ -68,13 +68,15 @@ def nearest_in_cells(
 
     grid = blocks_per_cell(queries, "rows").join(blocks_per_cell(candidates, "columns"), "cell")
 
-    def tiled(side: DataFrame, own_axis: str, other_axis: str):
-        placed = side.select("id", "vector", "cell").join(grid, "cell")
-        return (
-            placed.withColumn(own_axis, F.pmod(F.xxhash64("id"), own_axis))
+    def tiled(side: DataFrame, own_axis: str, other_axis: str) -> GroupedData:
+        columns = ["cell", "rows", "columns", "id", "vector"]
+        placed = (
+            side.join(grid, "cell")
+            .withColumn(own_axis, F.pmod(F.xxhash64("id"), own_axis))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
-            .groupBy("cell", "rows", "columns")
         )
+        # Renaming keeps the two sides apart when both come from the same frame.
+        return placed.select(columns).toDF(*columns).groupBy("cell", "rows", "columns")
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         steps = asked.combine_chunks().to_batches(_STEP_ROWS)

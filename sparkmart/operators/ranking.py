@@ -19,18 +19,13 @@ def with_tiles(
 
     ``key`` must be unique and the measures numeric. All measures share one distributed sort.
     """
-    carried = [F.any_value(name).alias(name) for name in rows.columns if name != key]
     values = F.array(*[measure.cast("double") for measure in measures.values()])
     listed = rows.select("*", F.posexplode(values).alias("_measure", "_value"))
-    ranked = with_global_row_number(listed, ["_measure"], ["_value", key], "_rank")
-    population = ranked.where(F.col("_measure") == 0).agg(F.count("*")).scalar()
-    ranks = [F.max(F.when(F.col("_measure") == i, F.col("_rank"))) for i in range(len(measures))]
-    return (
-        ranked.groupBy(key)
-        .agg(*carried, *[rank.alias(name) for name, rank in zip(measures, ranks)])
-        .withColumn("_population", population)
-        .withColumns({name: _tile(F.col(name), F.col("_population"), tiles) for name in measures})
-        .drop("_population")
+    ranked = with_global_row_number(listed, ["_measure"], ["_value", key], "_rank", "_size")
+    tile = _tile(F.col("_rank"), F.col("_size"), tiles)
+    return ranked.groupBy(key).agg(
+        *[F.any_value(name).alias(name) for name in rows.columns if name != key],
+        *[F.max(F.when(F.col("_measure") == i, tile)).alias(name) for i, name in enumerate(measures)],
     )
 
 

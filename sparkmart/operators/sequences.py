@@ -2,9 +2,9 @@
 
 A window sends each group to a single task, which stalls when one shopper or one resent event
 holds a large part of the log. These operators first count the rows per hash slot of the keys.
-Ordinary groups get a plain window. Crowded groups are range-partitioned into consecutive pieces;
-each piece is scanned on its own and then corrected by a summary of the pieces before it. Both
-ways give the same result.
+Ordinary groups get a plain window. Crowded groups are sorted across the cluster into consecutive
+pieces; each piece is scanned on its own and then corrected by a summary of the pieces before it.
+Both ways give the same result.
 
 The count reads the key columns once more, so pass a materialized frame if they are costly.
 """
@@ -12,6 +12,7 @@ The count reads the key columns once more, so pass a materialized frame if they
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from statistics import median
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 
 from sparkmart.sources.scratch import materialize
 
-# A slot is crowded if it holds more rows than this setting and several times its fair share.
+# A slot is crowded if it exceeds the typical slot by this many rows, and by more than chance does.
 HOT_GROUP_SETTING = "spark.sparkmart.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
-_FAIR_SHARES = 4
-_SLOTS = 8192
+_NORMAL_SPREAD = 0.02
+_SLOTS = 4096
+
+_PIECE = ["_group", "_piece"]
 
 
 class _Scan(NamedTuple):
@@ -31,26 +34,26 @@ class _Scan(NamedTuple):
 
     Attributes:
         aggregate: The window aggregate of a value.
-        summarise: The same over a whole piece, as a grouped aggregate of value and position.
+        summarise: The same over a whole piece, as a grouped aggregate.
         combine: Merges the result of the earlier pieces into the result within a piece.
         last_row: Where the frame ends, relative to the current row.
     """
 
     aggregate: Callable[[Column], Column]
-    summarise: Callable[[Column, Column], Column]
+    summarise: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     last_row: int
 
 
 _RUNNING_SUM = _Scan(
     aggregate=F.sum,
-    summarise=lambda value, position: F.sum(value),
+    summarise=F.sum,
     combine=lambda earlier, own: F.coalesce(earlier + own, own, earlier),
     last_row=Window.currentRow,
 )
 _PREVIOUS_VALUE = _Scan(
     aggregate=lambda value: F.last(value, ignorenulls=True),
-    summarise=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
+    summarise=lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("_position"))),
     combine=lambda earlier, own: F.coalesce(own, earlier),
     last_row=-1,
 )
@@ -60,15 +63,25 @@ def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number the rows of each group from 1 in ascending ``order``."""
-    return with_running_sums(rows, keys, order, {name: F.lit(1)})
+    ordinary, pieces = _split_crowded(rows, keys, order)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    numbered = ordinary.withColumn(name, number.cast("long"))
+    if pieces is None:
+        return numbered
+    return numbered.unionByName(_number_pieces(pieces, materialize(_piece_offsets(pieces)), name))
 
 
 def with_global_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: str
 ) -> DataFrame:
-    """``with_row_number`` for a few groups that are all large and whose order has no ties."""
-    pieces = _cut_into_pieces(rows, [*keys, *order])
-    return _scan_pieces(pieces, keys, order, {name: F.lit(1)}, _RUNNING_SUM)
+    """``with_row_number`` for a fixed handful of large groups whose order has no ties.
+
+    Also adds the number of rows in the group as ``size``.
+    """
+    pieces = _cut_into_pieces(rows, keys, order)
+    # There is one offset for every shuffle partition, and one more for every group.
+    offsets = _piece_offsets(pieces).withColumn(size, F.sum("_rows").over(Window.partitionBy("_group")))
+    return _number_pieces(pieces, F.broadcast(offsets), name)
 
 
 def with_running_sums(
@@ -85,69 +98,78 @@ def with_previous(
     return _scan(rows, keys, order, values, _PREVIOUS_VALUE)
 
 
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, Column],
-    scan: _Scan,
-) -> DataFrame:
-    frame = _frame(keys, order, scan.last_row)
-    scanned = {name: scan.aggregate(value).over(frame) for name, value in values.items()}
-    is_crowded = _find_crowded(rows, keys)
-    if is_crowded is None:
-        return rows.withColumns(scanned)
-    # Ranges cannot separate equal rows. Their position in a written table can, and stays the
-    # same when a task is retried.
-    crowded = materialize(rows.where(is_crowded))
-    crowded = crowded.withColumn("_copy", F.monotonically_increasing_id())
-    strict_order = [*order, "_copy"]
-    pieces = _cut_into_pieces(crowded, [*keys, *strict_order])
-    return (
-        rows.where(~is_crowded)
-        .withColumns(scanned)
-        .unionByName(_scan_pieces(pieces, keys, strict_order, values, scan).drop("_copy"))
-    )
-
-
-def _find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the rows whose hash slot is crowded, or None if no slot is."""
+def _split_crowded(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary slots, and the pieces of the crowded ones if there are any."""
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
-    rows_per_slot = rows.groupBy(slot.alias("slot")).count()
+    counts = rows.groupBy(slot.alias("slot")).count().toArrow().to_pydict()
+    sizes = dict.fromkeys(range(_SLOTS), 0) | dict(zip(counts["slot"], counts["count"]))
+    typical = median(sizes.values())
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    large_slot = F.when(F.col("count") > hot_rows, F.struct("slot", "count"))
-    all_rows, large_slots = rows_per_slot.agg(F.sum("count"), F.collect_list(large_slot)).first()
-    crowded = [number for number, size in large_slots if size > _FAIR_SHARES * all_rows / _SLOTS]
-    return slot.isin(crowded) if crowded else None
+    limit = typical + max(hot_rows, typical * _NORMAL_SPREAD)
+    crowded_slots = [number for number, size in sizes.items() if size > limit]
+    if not crowded_slots:
+        return rows, None
+    is_crowded = slot.isin(crowded_slots)
+    # Ranges cannot separate equal rows. Their place in a written table can, and it stays the same
+    # when a task is retried.
+    crowded = materialize(rows.where(is_crowded)).withColumn("_copy", F.monotonically_increasing_id())
+    return rows.where(~is_crowded), _cut_into_pieces(crowded, keys, [*order, "_copy"]).drop("_copy")
+
+
+def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort the rows, adding their ``_group``, their ``_piece`` and a ``_position`` within it."""
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = {"_piece": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    # Range bounds come from a sample, so the pieces are written to fix them for every later read.
+    # As a struct, a group with null keys still equals itself in a join.
+    return materialize(in_order.withColumns(placed)).withColumn("_group", F.struct(*keys))
+
+
+def _piece_offsets(pieces: DataFrame) -> DataFrame:
+    """What must be added to the positions in each piece to number the rows of its group."""
+    extents = pieces.groupBy(*_PIECE).agg(F.count("*").alias("_rows"), F.max("_position").alias("last"))
+    last_number = F.sum("_rows").over(_frame(["_group"], ["_piece"], Window.currentRow))
+    return extents.select(*_PIECE, "_rows", (last_number - F.col("last")).alias("_offset"))
 
 
-def _cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    # Range bounds come from a sample. Writing the pieces fixes them for every later read.
-    return materialize(rows.repartitionByRange(*order).withColumn("_piece", F.spark_partition_id()))
+def _number_pieces(pieces: DataFrame, offsets: DataFrame, name: str) -> DataFrame:
+    numbered = pieces.join(offsets, _PIECE, "left").withColumn(name, F.expr("_position + _offset"))
+    return numbered.drop(*_PIECE, "_position", "_rows", "_offset")
 
 
-def _scan_pieces(
-    pieces: DataFrame,
+def _scan(
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, Column],
     scan: _Scan,
 ) -> DataFrame:
-    # As a struct, a group with null keys still equals itself in the join below.
-    pieces = pieces.withColumn("_group", F.struct(*keys))
-    piece = ["_group", "_piece"]
-    summaries = pieces.groupBy(*piece).agg(
-        *[scan.summarise(value, F.struct(*order)).alias(name) for name, value in values.items()]
+    ordinary, pieces = _split_crowded(rows, keys, order)
+    frame = _frame(keys, order, scan.last_row)
+    scanned = ordinary.withColumns(
+        {name: scan.aggregate(value).over(frame) for name, value in values.items()}
+    )
+    return scanned if pieces is None else scanned.unionByName(_scan_pieces(pieces, values, scan))
+
+
+def _scan_pieces(pieces: DataFrame, values: Mapping[str, Column], scan: _Scan) -> DataFrame:
+    summaries = pieces.groupBy(*_PIECE).agg(
+        *[scan.summarise(value).alias(name) for name, value in values.items()]
     )
     earlier_pieces = _frame(["_group"], ["_piece"], -1)
     carried = [scan.aggregate(F.col(name)).over(earlier_pieces).alias(name) for name in values]
-    carry = summaries.select(*piece, F.struct(*carried).alias("_carry"))
-    own_piece = _frame(piece, order, scan.last_row)
+    carry = materialize(summaries.select(*_PIECE, F.struct(*carried).alias("_carry")))
+    own_piece = _frame(_PIECE, ["_position"], scan.last_row)
     scanned = {
         name: scan.combine(F.col("_carry")[name], scan.aggregate(value).over(own_piece))
         for name, value in values.items()
     }
-    return pieces.join(carry, piece, "left").withColumns(scanned).drop(*piece, "_carry")
+    # Each piece goes back to a task of its own; hashing would put several on one.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pieces.join(carry, _PIECE, "left").repartitionById(tasks, "_piece")
+    return spread.withColumns(scanned).drop(*_PIECE, "_position", "_carry")
 
 
 def _frame(keys: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:

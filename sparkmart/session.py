@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     # Joins count on adaptive execution to broadcast by measured size and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Event logs compress so well that a few megabytes of Parquet are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # A full build compiles far more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows down building plans.

@@ -33,10 +33,11 @@ def has_valid_date() -> Column:
 def in_period(start_date: date, end_date: date) -> Column:
     """True for log rows with a valid date in the period, both ends included.
 
-    The bounds apply to the date as it is stored, so they prune shards and row groups.
+    Listing the days as they are stored prunes shards and row groups, and parses no date.
     """
-    first, last = (day.isoformat().replace("-", "") for day in (start_date, end_date))
-    return F.col("event_date").between(first, last) & has_valid_date()
+    days = map(date.fromordinal, range(start_date.toordinal(), end_date.toordinal() + 1))
+    listed = ", ".join(f"'{day:%Y%m%d}'" for day in days)
+    return F.expr(f"event_date IN ({listed})") if listed else F.lit(False)
 
 
 def flatten_events(log: DataFrame, *keep: str) -> DataFrame:

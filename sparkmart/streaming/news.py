@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,73 +9,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkmart.functions.dates import MICROS_PER_HOUR, floor_time
-from sparkmart.functions.text import space_separated
+from sparkmart.functions.numbers import totals
 from sparkmart.news.articles import news_articles, with_category
 from sparkmart.news.impressions import (
-    click_label,
     click_through_rate,
     impression_items,
     news_impressions,
     quarantined_impressions,
     shown_and_clicked,
+    with_page_counts,
 )
 from sparkmart.news.retention import with_engagement_status
 from sparkmart.sources.change_table import ChangeTable
-from sparkmart.sources.scratch import materialize
 from sparkmart.sources.tables import read_table
-from sparkmart.streaming.job import StreamJob, append_to
+from sparkmart.streaming.job import StreamJob, append_to, cached
 
 
 class _NewsJob(StreamJob):
-    """Upserts the changed rows of a running aggregate, and quarantines unreadable times."""
-
     source = "raw_behaviors"
-    table_name: str
-    keys: tuple[str, ...]
-
-    @abstractmethod
-    def aggregate(self, impressions: DataFrame) -> DataFrame:
-        """The running aggregate of the valid page loads, by ``keys``."""
 
-    @cached_property
-    def table(self) -> ChangeTable:
-        """The stored aggregate."""
-        return ChangeTable(self.spark, self.path(self.table_name), self.keys)
+    def quarantine(self, stream: DataFrame) -> DataStreamWriter:
+        """Appends the rows whose time cannot be read to the table ``quarantine``."""
+        return append_to(quarantined_impressions(stream), self.path("quarantine"))
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        changed = self.aggregate(news_impressions(stream)).writeStream.outputMode("update")
-        return {
-            self.table_name: changed.foreachBatch(self._upsert),
-            "quarantine": append_to(quarantined_impressions(stream), self.path("quarantine")),
-        }
 
-    def _upsert(self, changed: DataFrame, version: int) -> None:
-        if version in self.table.versions():
-            # The state store saves a batch only when it is read through, even a repeated one.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.table.commit(changed, version)
+class CategoryEngagement(_NewsJob):
+    """Keeps hourly showings and clicks per category.
 
+    A batch is counted by article before it meets the catalogue, so an article that is shown
+    everywhere costs one row an hour in the join.
+    """
 
-class CategoryEngagement(_NewsJob):
-    """Keeps hourly showings and clicks per category. The catalogue is read once, at the start."""
+    _KEYS = ("hour_start", "category")
 
-    table_name = "category_hours"
-    keys = ("hour_start", "category")
+    @cached_property
+    def hours(self) -> ChangeTable:
+        """The stored counts."""
+        return ChangeTable(self.spark, self.path("category_hours"), self._KEYS)
 
-    def aggregate(self, impressions: DataFrame) -> DataFrame:
-        articles = news_articles(read_table(self.spark, self.data_dir, "raw_news"))
-        filing = materialize(articles.select("news_id", "category", "subcategory"))
-        return (
-            with_category(impression_items(impressions), filing)
-            .withColumn("hour_start", floor_time("impression_ts", MICROS_PER_HOUR))
-            .groupBy(*self.keys)
-            .agg(*shown_and_clicked())
-        )
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        hour = floor_time("impression_ts", MICROS_PER_HOUR).alias("hour_start")
+        items = impression_items(news_impressions(stream)).select(hour, "news_id", "clicked")
+        return {
+            "category_hours": items.writeStream.foreachBatch(self._merge),
+            "quarantine": self.quarantine(stream),
+        }
 
     def result(self) -> DataFrame:
         """Showings, clicks and click-through rate per UTC hour and category."""
-        return self.table.read().select("*", click_through_rate())
+        return self.hours.read().select("*", click_through_rate())
+
+    def _merge(self, items: DataFrame, version: int) -> None:
+        articles = news_articles(read_table(self.spark, self.data_dir, "raw_news"))
+        with cached(items.groupBy("hour_start", "news_id").agg(*shown_and_clicked())) as by_article:
+            counts = with_category(by_article, articles).select(*self._KEYS, "times_shown", "clicks")
+            if self.hours.versions(before=version):
+                stored = self.hours.read(version, matching=by_article.select("hour_start"))
+                counts = counts.unionByName(stored)
+            merged = counts.groupBy(*self._KEYS).agg(*totals("times_shown", "clicks"))
+            self.hours.commit(merged, version)
 
 
 class ReaderStatus(_NewsJob):
@@ -86,27 +77,30 @@ class ReaderStatus(_NewsJob):
     is read, so readers turn passive or disengaged without their rows being rewritten.
     """
 
-    table_name = "readers"
-    keys = ("user_id",)
+    @cached_property
+    def readers(self) -> ChangeTable:
+        """The stored activity of each reader."""
+        return ChangeTable(self.spark, self.path("readers"), ["user_id"])
 
-    def aggregate(self, impressions: DataFrame) -> DataFrame:
-        tokens = space_separated("impressions")
-        page_loads = impressions.withColumns(
-            {"showed": F.size(tokens) > 0, "clicks": F.size(F.filter(tokens, click_label))}
-        )
-        moment, showed = F.col("impression_ts"), F.col("showed")
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        moment, showed = F.col("impression_ts"), F.col("articles_shown") > 0
+        page_loads = with_page_counts(news_impressions(stream))
         # A page load that showed nothing moves the clock, but is no activity of its reader.
-        return page_loads.groupBy(*self.keys).agg(
+        activity = page_loads.groupBy("user_id").agg(
             F.max(moment).alias("last_logged_ts"),
             F.max(F.when(showed, moment)).alias("last_impression_ts"),
             F.max(F.when(F.col("clicks") > 0, moment)).alias("last_click_ts"),
             F.collect_set(F.when(showed, F.col("impression_date"))).alias("active_dates"),
             F.sum("clicks").alias("clicks"),
         )
+        return {
+            "readers": activity.writeStream.outputMode("update").foreachBatch(self._upsert),
+            "quarantine": self.quarantine(stream),
+        }
 
     def result(self) -> DataFrame:
         """Each reader's activity and their status at the latest time seen so far."""
-        stored = self.table.read()
+        stored = self.readers.read()
         clock = stored.agg(F.max("last_logged_ts")).scalar()
         readers = stored.withColumn("active_days", F.size("active_dates").cast("long"))
         active = readers.where(F.col("active_days") > 0)
@@ -118,3 +112,10 @@ class ReaderStatus(_NewsJob):
             "clicks",
             "engagement_status",
         )
+
+    def _upsert(self, changed: DataFrame, version: int) -> None:
+        if version in self.readers.versions():
+            # The state store saves a batch only when it is read through, even a repeated one.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self.readers.commit(changed, version)

@@ -31,7 +31,7 @@ class EventIngest(_ShopJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         reason = F.when(has_valid_date(), "outside_period").otherwise("invalid_date")
-        others = stream.where(~self.in_period()).withColumn("reason", reason)
+        others = stream.where(~self.in_period().eqNullSafe(True)).withColumn("reason", reason)
         return {
             "events": append_to(self._flat(stream), self.path("events")).partitionBy("event_date"),
             "set_aside": append_to(others, self.path("set_aside")),

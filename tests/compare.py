@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -62,3 +64,11 @@ class SqlResults:
         types = [(column, _SPARK_TYPES.get(kind, kind.lower())) for column, kind, *_ in described]
         assert actual.dtypes == types, f"{actual.dtypes} != {types}"
         assert_same_rows(actual, expected)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that Spark ended up with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
