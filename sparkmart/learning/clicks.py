@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.learning.scoring import feature_vector, fit_probability_model
+from sparkmart.learning.scoring import ProbabilityModel, feature_vector, fit_probability_model
 from sparkmart.news.articles import with_category
 from sparkmart.news.impressions import impression_items, shown_and_clicked
 from sparkmart.operators.joins import lookup
@@ -66,7 +65,7 @@ def as_showings(pairs: DataFrame) -> DataFrame:
     return pairs.select("*", outcomes.alias("label", "weight")).where(F.col("weight") > 0)
 
 
-def fit_click_model(examples: DataFrame) -> LogisticRegressionModel:
+def fit_click_model(examples: DataFrame) -> ProbabilityModel:
     """Learn from the ``click_examples`` of the train split."""
     showings = as_showings(examples.where(F.col("split") == TRAIN))
     return fit_probability_model(showings, len(_CONTEXTS) * _FEATURES_PER_CONTEXT)

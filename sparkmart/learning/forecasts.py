@@ -9,13 +9,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import days_until
 from sparkmart.functions.text import space_separated
-from sparkmart.learning.scoring import feature_vector, fit_probability_model, with_probability
+from sparkmart.learning.scoring import (
+    ProbabilityModel,
+    feature_vector,
+    fit_probability_model,
+    with_probability,
+)
 from sparkmart.news.impressions import with_page_counts
 from sparkmart.shop.events import ADD_TO_CART, BEGIN_CHECKOUT, PURCHASE, VIEW_ITEM
 
@@ -70,13 +74,13 @@ class Forecast:
     horizon_days: int
     lookback_days: tuple[int, ...]
 
-    def fit(self, days: DataFrame, cutoff: date) -> LogisticRegressionModel:
+    def fit(self, days: DataFrame, cutoff: date) -> ProbabilityModel:
         """Learn from the last horizon before ``cutoff``."""
         examples = self._snapshot(days, cutoff - timedelta(days=self.horizon_days))
         labelled = examples.withColumns({"label": F.col("outcome"), "weight": F.lit(1.0)})
         return fit_probability_model(labelled, len(self._features()))
 
-    def score(self, days: DataFrame, cutoff: date, model: LogisticRegressionModel) -> DataFrame:
+    def score(self, days: DataFrame, cutoff: date, model: ProbabilityModel) -> DataFrame:
         """Everyone seen by ``cutoff``, with the ``probability`` of the outcome.
 
         Also gives ``days_unseen``, ``target_before`` and, for judging, the true ``outcome``.

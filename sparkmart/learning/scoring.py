@@ -5,16 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.sources.files import child, write_json
+from sparkmart.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
+ProbabilityModel = GeneralizedLinearRegressionModel
+
 
 def feature_vector(features: Sequence[Column]) -> Column:
     """Numeric terms as the ``features`` column, nulls counting 0."""
@@ -22,23 +25,27 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(values).alias("features")
 
 
-def fit_probability_model(examples: DataFrame, width: int) -> LogisticRegressionModel:
-    """Fit a logistic regression on ``features`` of that width, a boolean ``label`` and a ``weight``.
+def fit_probability_model(examples: DataFrame, width: int) -> ProbabilityModel:
+    """Fit a logistic regression on ``width`` ``features``, a boolean ``label`` and a ``weight``.
 
-    One blank example of each outcome is added, so that a model exists even where the log is too
-    short to show both.
+    With so few features, reweighted least squares needs a tenth of the passes of a gradient
+    method. One blank example of each outcome is added, so that a model exists even where the log
+    is too short to show both.
     """
     blanks = examples.sparkSession.range(2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), width)), "id", F.lit(0.5)
     )
     training = examples.select("features", F.col("label").cast("double"), "weight").union(blanks)
-    return LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-5).fit(training)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=0.01, tol=1e-4
+    )
+    with cached(training):
+        return regression.fit(training)
 
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
+def with_probability(rows: DataFrame, model: ProbabilityModel, name: str) -> DataFrame:
     """Replace ``features`` with the model's probability of a true label."""
-    kept = [column for column in rows.columns if column != "features"]
-    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias(name))
+    return model.transform(rows).withColumnRenamed("prediction", name).drop("features")
 
 
 def area_under_roc(scored: DataFrame, label: str, probability: str, weight: Column) -> float:

@@ -26,9 +26,6 @@ cloudpickle.register_pickle_by_value(vector_blocks)
 MAX_BROADCAST_QUERIES = 1024
 BLOCK_ROWS = 8192
 
-# Rows that a task multiplies with a block at a time, which bounds the matrix that it holds.
-_STEP_ROWS = 256
-
 
 def nearest(
     queries: DataFrame, candidates: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_QUERIES
@@ -47,9 +44,7 @@ def nearest(
 
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            for step in shared.value.to_batches(_STEP_ROWS):
-                if len(step) and len(block):
-                    yield from nearest_in_block(step, block, k).to_batches()
+            yield from nearest_in_block(shared.value, block, k).to_batches()
 
     return _best(candidates.mapInArrow(search, _hit_schema(queries, candidates)), k)
 
@@ -79,8 +74,7 @@ def nearest_in_cells(
         return placed.select(columns).toDF(*columns).groupBy("cell", "rows", "columns")
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        steps = asked.combine_chunks().to_batches(_STEP_ROWS)
-        return pa.concat_tables([nearest_in_block(step, offered, k) for step in steps])
+        return nearest_in_block(asked, offered, k)
 
     tiles = tiled(queries, "rows", "columns").cogroup(tiled(candidates, "columns", "rows"))
     return _best(tiles.applyInArrow(search, _hit_schema(queries, candidates)), k)
@@ -94,8 +88,7 @@ def nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def locate(vectors: pa.Array) -> pa.Array:
-        steps = [vectors[at : at + _STEP_ROWS] for at in range(0, len(vectors), _STEP_ROWS)]
-        return pa.concat_arrays([nearest_centres(step, shared.value, count) for step in steps])
+        return nearest_centres(vectors, shared.value, count)
 
     return locate("vector")
 

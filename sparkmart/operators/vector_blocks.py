@@ -5,8 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+# Rows that are multiplied with a block at a time, which bounds the matrix that a task holds.
+_STEP_ROWS = 256
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+
+def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long, non-zero vectors as a matrix whose rows have length 1."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
@@ -14,28 +17,43 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
+def _steps(matrix: np.ndarray) -> list[np.ndarray]:
+    return [matrix[at : at + _STEP_ROWS] for at in range(0, len(matrix), _STEP_ROWS)]
+
+
+def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` highest scores, best first and ties going to the left."""
+    bar = np.partition(scores, -k, axis=1)[:, [-k]]
+    row, column = np.nonzero(scores >= bar)
+    in_order = column[np.lexsort((column, -scores[row, column], row))]
+    row_starts = np.searchsorted(row, np.arange(len(scores)))
+    return in_order[row_starts[:, None] + np.arange(k)]
+
+
 def nearest_in_block(
     queries: pa.Table | pa.RecordBatch, candidates: pa.Table | pa.RecordBatch, k: int
 ) -> pa.Table:
     """Each query's ``k`` nearest candidates by cosine distance, ties going to the smaller id."""
     candidates = candidates.sort_by("id")
-    asked, offered = unit_rows(queries["vector"]), unit_rows(candidates["vector"])
-    k = min(k, len(offered))
-    # A matrix product may round differently at different places. Multiplying each distinct vector
-    # once keeps copies tied, and the winners' distances are then summed in a fixed order.
-    as_bytes = offered.view(f"V{offered.strides[0]}").ravel()
-    _, distinct, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
-    closeness = np.take(asked @ offered[distinct].T, copy_of, axis=1)
-    bar = np.partition(closeness, -k, axis=1)[:, [-k]]
-    query, candidate = np.nonzero(closeness >= bar)
-    best_first = np.lexsort((candidate, -closeness[query, candidate], query))
-    place = np.arange(len(query)) - np.searchsorted(query, query)
-    query, candidate = query[best_first][place < k], candidate[best_first][place < k]
+    k = min(k, len(candidates))
+    best = np.zeros((len(queries), k), dtype=np.int64)
+    distances = np.zeros(best.shape)
+    if best.size:
+        asked, offered = _unit_rows(queries["vector"]), _unit_rows(candidates["vector"])
+        # A matrix product can differ in the last bit from place to place. Multiplying each distinct
+        # vector once keeps copies tied, and the winners' distances are summed in a fixed order.
+        as_bytes = offered.view(f"V{offered.strides[0]}").ravel()
+        _, first_copies, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+        distinct = offered[first_copies].T
+        closeness = (np.take(step @ distinct, copy_of, axis=1) for step in _steps(asked))
+        best = np.concatenate([_best_columns(scores, k) for scores in closeness])
+        for place in range(k):
+            distances[:, place] = 1 - (asked * offered[best[:, place]]).sum(axis=1)
     return pa.table(
         {
-            "query_id": queries["id"].take(query),
-            "candidate_id": candidates["id"].take(candidate),
-            "distance": 1 - (asked[query] * offered[candidate]).sum(axis=1),
+            "query_id": queries["id"].take(np.arange(len(queries)).repeat(k)),
+            "candidate_id": candidates["id"].take(best.ravel()),
+            "distance": distances.ravel(),
         }
     )
 
@@ -43,8 +61,8 @@ def nearest_in_block(
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
     """For each vector, scaled to length 1, the numbers of its nearest centres, nearest first."""
     count = min(count, len(centres))
-    remoteness = (centres * centres).sum(axis=1) / 2 - unit_rows(vectors) @ centres.T
-    nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-    order = np.argsort(np.take_along_axis(remoteness, nearest, axis=1), axis=1)
-    numbers = np.take_along_axis(nearest, order, axis=1).astype(np.int32).ravel()
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * count, numbers)
+    handicap = (centres * centres).sum(axis=1) / 2
+    closeness = (step @ centres.T - handicap for step in _steps(_unit_rows(vectors)))
+    numbers = np.concatenate([_best_columns(scores, count) for scores in closeness])
+    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
+    return pa.ListArray.from_arrays(offsets, numbers.astype(np.int32).ravel())

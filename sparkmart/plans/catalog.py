@@ -60,7 +60,6 @@ class Model:
 
 _EVENTS = "shop_events_flat"
 _PURCHASES = "shop_purchases"
-_LINES = "shop_funnel_items"
 _SESSIONS = "shop_sessions"
 _ACQUISITION = "user_acquisition"
 _RFM = "user_rfm_churn"
@@ -83,12 +82,12 @@ GROUPS: dict[str, tuple[Model, ...]] = {
         Model(attribution.channel_attribution, (_PURCHASES, _SESSIONS, _ACQUISITION), "revenue_usd"),
         Model(customers.user_weekly_revenue, (_PURCHASES,), "active_week_number"),
         Model(customers.user_revenue_trend, ("user_weekly_revenue",), "last_week_revenue_usd"),
-        Model(products.product_affinity, (_LINES,), "transactions_with_both"),
-        Model(cross_sell.order_categories, (_PURCHASES, _LINES, _ACQUISITION)),
+        Model(products.product_affinity, (_PURCHASES,), "transactions_with_both"),
+        Model(cross_sell.order_categories, (_PURCHASES, _ACQUISITION)),
         Model(cross_sell.next_category, ("order_categories",), "transitions"),
         Model(customers.user_rfm_churn, (_EVENTS, _PURCHASES), "days_since_last_seen"),
         Model(customers.cohort_retention, (_SESSIONS,), "active_users"),
-        Model(quality.placeholder_share, (_EVENTS, _LINES), "placeholder_rows"),
+        Model(quality.placeholder_share, (_EVENTS, "shop_funnel_items"), "placeholder_rows"),
     ),
     "news": (
         Model(articles.news_articles, ("raw_news",), "length(title)", inline=True),
@@ -145,7 +144,7 @@ _ANALYSES = (
     Model(cross_sell.next_best_category, ("order_categories", "next_category")),
     Model(customers.previous_month_rfm, ("shop_events",)),
     Model(customers.rfm_segment_migration, ("previous_month_rfm", _RFM)),
-    Model(products.product_bundles, (_LINES,)),
+    Model(products.product_bundles, (_PURCHASES,)),
     Model(products.product_families, ("product_affinity",)),
     Model(identity.shopper_identity_stitching, (_EVENTS,)),
     Model(delivery.tsv_line_validation, ("tsv_lines",)),

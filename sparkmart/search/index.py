@@ -44,7 +44,9 @@ class VectorIndex:
         """Store an index of ``id`` and ``vector`` rows for searches of up to ``max_k`` results."""
         spark = vectors.sparkSession
         # Of many copies of a vector, only the first by id can ever be among the results.
-        useful = materialize(top_per_key(vectors, ["vector"], ["id"], max_k, "copy").drop("copy"))
+        hashed = vectors.withColumns({"hash": F.xxhash64("vector"), "check": F.hash("vector")})
+        first_copies = top_per_key(hashed, ["hash", "check"], ["id"], max_k, "copy")
+        useful = materialize(first_copies.select("id", "vector"))
         size = useful.count()
         centres = _train_centres(useful, size)
         filed = useful.withColumn("cell", nearest_cells(useful, centres, 1)[0])

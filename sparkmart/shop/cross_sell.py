@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from sparkmart.operators.dedupe import last_per_key, top_per_key
 from sparkmart.operators.joins import lookup
 from sparkmart.operators.sequences import with_previous
-from sparkmart.shop.orders import order_contents
+from sparkmart.shop.orders import known_item_values
 
 ALL_CUSTOMERS = "All customers"
 
 _ORDER_SEQUENCE = ("purchase_ts", "transaction_key")
 
 
-def order_categories(purchases: DataFrame, items: DataFrame, acquisition: DataFrame) -> DataFrame:
+def order_categories(purchases: DataFrame, acquisition: DataFrame) -> DataFrame:
     """Every order with its known ``categories``, possibly none, and its shopper's channel."""
-    orders = purchases.join(order_contents(items, "item_category"), "transaction_key", "left")
-    return lookup(orders, acquisition, ["user_pseudo_id"]).select(
+    return lookup(purchases, acquisition, ["user_pseudo_id"]).select(
         "user_pseudo_id",
         *_ORDER_SEQUENCE,
         "acquisition_channel",
-        F.coalesce("items", F.array()).alias("categories"),
+        known_item_values("item_category").alias("categories"),
     )
 
 

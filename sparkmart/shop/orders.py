@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import week_start
@@ -14,10 +14,11 @@ from sparkmart.shop.events import ADD_TO_CART, BEGIN_CHECKOUT, PURCHASE, VIEW_IT
 ORDER_PRECEDENCE = ("purchase_ts", "event_id")
 
 
-def reported_orders(events: DataFrame) -> DataFrame:
-    """Every purchase event as the order that it reports, reloaded and resent copies included.
+def reported_orders(events: DataFrame, *keep: str) -> DataFrame:
+    """Every purchase event as the order that it reports, also with the columns named in ``keep``.
 
-    A purchase without a known transaction id is an order of its own, keyed by its event id.
+    Reloaded and resent copies are included. A purchase without a known transaction id is an order
+    of its own, keyed by its event id.
     """
     transaction_id = F.col("transaction_id")
     key = F.when(is_known(transaction_id), transaction_id).otherwise(F.col("event_id"))
@@ -31,12 +32,16 @@ def reported_orders(events: DataFrame) -> DataFrame:
         week_start("event_date").alias("purchase_week"),
         F.col("purchase_revenue_usd").alias("revenue_usd"),
         "total_item_quantity",
+        *keep,
     )
 
 
 def shop_purchases(events: DataFrame) -> DataFrame:
-    """One row per order: the earliest purchase event that reports it, across all shoppers."""
-    return first_per_key(reported_orders(events), ["transaction_key"], ORDER_PRECEDENCE)
+    """One row per order: the earliest purchase event that reports it, across all shoppers.
+
+    The order keeps that event's ``items``, so no basket model has to go back to the log.
+    """
+    return first_per_key(reported_orders(events, "items"), ["transaction_key"], ORDER_PRECEDENCE)
 
 
 def shop_funnel_items(events: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -45,41 +50,22 @@ def shop_funnel_items(events: DataFrame, purchases: DataFrame) -> DataFrame:
     Only the purchase event that stands for its order gives lines, and only those lines have a
     ``transaction_key``. A line without revenue is valued at price times quantity.
     """
-    name = F.col("event_name")
-    browsed = events.where(name.isin(VIEW_ITEM, ADD_TO_CART, BEGIN_CHECKOUT))
-    bought = events.where(name == PURCHASE).join(
-        purchases.select("event_id", "transaction_key"), "event_id"
+    event = ["event_id", "event_name", "event_date", "event_ts", "user_pseudo_id", "session_key"]
+    browsed = events.where(F.col("event_name").isin(VIEW_ITEM, ADD_TO_CART, BEGIN_CHECKOUT))
+    bought = purchases.withColumn("event_name", F.lit(PURCHASE)).withColumnsRenamed(
+        {"purchase_date": "event_date", "purchase_ts": "event_ts"}
     )
-    list_value = F.col("item.price_in_usd") * F.col("item.quantity")
+    list_value = F.col("price_in_usd") * F.col("quantity")
     return (
         browsed.unionByName(bought, allowMissingColumns=True)
-        .withColumn("item", F.explode("items"))
-        .select(
-            "event_id",
-            "event_name",
-            "event_date",
-            "event_ts",
-            "user_pseudo_id",
-            "session_key",
-            "transaction_key",
-            "item.item_id",
-            "item.item_name",
-            "item.item_category",
-            F.col("item.price_in_usd").alias("price_usd"),
-            "item.quantity",
-            F.coalesce("item.item_revenue_in_usd", list_value).alias("item_revenue_usd"),
-        )
+        .select(*event, "transaction_key", F.inline("items"))
+        .withColumn("item_revenue_usd", F.coalesce("item_revenue_in_usd", list_value))
+        .withColumnRenamed("price_in_usd", "price_usd")
+        .drop("item_revenue_in_usd")
     )
 
 
-def order_contents(items: DataFrame, field: str) -> DataFrame:
-    """Each order's distinct known values of an item ``field``, as the sorted array ``items``.
-
-    An order's lines come from a single event, so the array is never larger than that one row.
-    Orders without any known value are left out.
-    """
-    return (
-        items.where(F.col("transaction_key").isNotNull() & is_known(F.col(field)))
-        .groupBy("transaction_key")
-        .agg(F.sort_array(F.collect_set(field)).alias("items"))
-    )
+def known_item_values(field: str) -> Column:
+    """The distinct known values of one field of an order's ``items``, sorted; never null."""
+    known = F.filter(F.col("items")[field], is_known)
+    return F.coalesce(F.sort_array(F.array_distinct(known)), F.array())

@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 from sparkmart.operators.components import connected_components
 from sparkmart.operators.itemsets import frequent_sets, pair_counts
 from sparkmart.operators.joins import lookup
-from sparkmart.shop.orders import order_contents
+from sparkmart.shop.orders import known_item_values
 from sparkmart.sources.scratch import materialize
 
 MAX_BUNDLE_SIZE = 4
 
 
-def _baskets(items: DataFrame) -> DataFrame:
-    return materialize(order_contents(items, "item_name").select("items"))
+def _baskets(purchases: DataFrame) -> DataFrame:
+    products = materialize(purchases.select(known_item_values("item_name").alias("items")))
+    return products.where(F.size("items") > 0)
 
 
-def product_affinity(items: DataFrame) -> DataFrame:
+def product_affinity(purchases: DataFrame) -> DataFrame:
     """Support, confidence and lift of every two products that share an order, in both directions.
 
     A basket is the set of an order's known product names; orders without one do not count.
     """
-    baskets = _baskets(items)
+    baskets = _baskets(purchases)
     all_baskets = baskets.agg(F.count("*")).scalar()
     per_product = baskets.select(F.explode("items").alias("product")).groupBy("product").count()
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
@@ -48,12 +49,14 @@ def product_affinity(items: DataFrame) -> DataFrame:
     )
 
 
-def product_bundles(items: DataFrame, min_orders: int = 3, one_order_in: int = 500) -> DataFrame:
+def product_bundles(
+    purchases: DataFrame, min_orders: int = 3, one_order_in: int = 500
+) -> DataFrame:
     """Sets of two to four products that are often bought in one order.
 
     A set must be in at least ``min_orders`` baskets, and in one of every ``one_order_in``.
     """
-    baskets = _baskets(items)
+    baskets = _baskets(purchases)
     all_baskets = baskets.count()
     needed = max(min_orders, math.ceil(all_baskets / one_order_in))
     return (

@@ -45,7 +45,7 @@ def shopper_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, reloaded and resent purchases counted once."""
-    return Marts(spark, data_dir)["shop_purchases"]
+    return Marts(spark, data_dir)["shop_purchases"].drop("items")
 
 
 def shop_funnel_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkmart.params import DEFAULTS, Params
 from sparkmart.sources.files import child
+from sparkmart.sources.scratch import cached
 from sparkmart.sources.tables import stream_table
 
 
@@ -74,15 +74,6 @@ def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def merge_each_batch(rows: DataFrame, merge: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch and its number to ``merge``, which may read the batch several times."""
 

@@ -21,8 +21,9 @@ from sparkmart.news.impressions import (
 )
 from sparkmart.news.retention import with_engagement_status
 from sparkmart.sources.change_table import ChangeTable
+from sparkmart.sources.scratch import cached
 from sparkmart.sources.tables import read_table
-from sparkmart.streaming.job import StreamJob, append_to, cached
+from sparkmart.streaming.job import StreamJob, append_to
 
 
 class _NewsJob(StreamJob):

@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 from pytest import approx
 
 from sparkmart import Marts
 from sparkmart.learning import forecasts, queries
 from sparkmart.learning.categories import with_predicted_category
+from sparkmart.learning.scoring import ProbabilityModel
 from tests.compare import assert_same_rows
 from tests.rows import article, keyed, write_tables
 
@@ -83,7 +83,7 @@ def test_reader_outcomes_follow_the_log_and_the_stored_model_scores_alike(
     assert_same_rows(scores.drop("dropoff_probability"), expected)
 
     days = forecasts.reader_days(Marts(spark, odd_dir)["news_impressions"])
-    model = LogisticRegressionModel.load(str(tmp_path / "model"))
+    model = ProbabilityModel.load(str(tmp_path / "model"))
     again = forecasts.READER_DROPOFF.score(days, queries.NEWS_CUTOFF, model)
     assert_same_rows(again["user_id", "probability"], scores["user_id", "dropoff_probability"])
 
