@@ -14,10 +14,9 @@ from sparkmart.learning import categories, clicks, forecasts, recommendations
 from sparkmart.learning.scoring import area_under_roc, report_metrics, with_probability
 from sparkmart.plans.marts import Marts
 from sparkmart.session import map_concurrently
-from sparkmart.shop.events import period_events
 from sparkmart.sources.files import child
 from sparkmart.sources.scratch import materialize, output_folder
-from sparkmart.sources.tables import read_table, replace_table
+from sparkmart.sources.tables import replace_table
 
 # The last days that the models may see: one horizon before the end of each log.
 SHOP_CUTOFF = date(2020, 12, 31)
@@ -37,7 +36,7 @@ def _run_forecast(
 
 
 def _shopper_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.shopper_days(period_events(read_table(spark, data_dir, "shop_events")))
+    return forecasts.shopper_days(Marts(spark, data_dir)["period_events"])
 
 
 def shopper_churn_prediction(

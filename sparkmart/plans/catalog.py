@@ -32,12 +32,15 @@ class Model:
         control: The SQL term whose sum the build summary shows. A stored model without one is a
             supporting table, which is kept for other models or for repair and is not reported.
         inline: Cheaper to repeat than to write out, since each use reads only a few columns.
+        part_of: A stored model that holds all of this one and costs more to work out. Where there
+            is a warehouse, other models read that table instead.
     """
 
     function: Callable[..., DataFrame]
     reads: tuple[str, ...]
     control: str | None = None
     inline: bool = False
+    part_of: str | None = None
 
     @property
     def name(self) -> str:
@@ -58,10 +61,12 @@ class Model:
         return inspect.getfullargspec(self.function).kwonlyargs
 
 
-_EVENTS = "shop_events_flat"
+_FLAT = "shop_events_flat"
+_EVENTS = "period_events"
 _PURCHASES = "shop_purchases"
 _SESSIONS = "shop_sessions"
 _ACQUISITION = "user_acquisition"
+_ACTIVITY = "shopper_activity"
 _RFM = "user_rfm_churn"
 _ARTICLES = "news_articles"
 _IMPRESSIONS = "news_impressions"
@@ -73,8 +78,8 @@ _STATUS = "reader_disengagement"
 GROUPS: dict[str, tuple[Model, ...]] = {
     "shop": (
         Model(events.shop_events_flat, ("shop_events",), "item_count", inline=True),
-        Model(orders.shop_purchases, (_EVENTS,), "revenue_usd"),
-        Model(orders.shop_funnel_items, (_EVENTS, _PURCHASES), "item_revenue_usd", inline=True),
+        Model(orders.shop_purchases, ("purchase_events",), "revenue_usd"),
+        Model(orders.shop_funnel_items, (_FLAT, _PURCHASES), "item_revenue_usd", inline=True),
         Model(sessions.shop_sessions, (_EVENTS, _PURCHASES), "events"),
         Model(traffic.user_acquisition, (_EVENTS,)),
         Model(traffic.funnel_daily, (_SESSIONS,), "checkout_sessions"),
@@ -123,13 +128,13 @@ GROUPS: dict[str, tuple[Model, ...]] = {
         ),
     ),
     "report": (
-        Model(kpis.report_kpis, (_SESSIONS, _RFM, _STATUS, _SHOWN, "topic_drift"), "value"),
+        Model(kpis.report_kpis, (_SESSIONS, _ACTIVITY, _STATUS, _SHOWN, "topic_drift"), "value"),
         Model(
             populations.report_trend_distribution,
             ("user_revenue_trend", "reader_engagement_trend"),
             "people",
         ),
-        Model(populations.report_retention_status, (_RFM, _STATUS), "people"),
+        Model(populations.report_retention_status, (_ACTIVITY, _STATUS), "people"),
         Model(series.report_weekly_channels, (_SESSIONS,), "revenue_usd"),
         Model(series.report_daily_categories, (_SHOWN, _ARTICLES), "readers"),
     ),
@@ -137,12 +142,15 @@ GROUPS: dict[str, tuple[Model, ...]] = {
 
 # The models that are worked out on demand, from the stored ones or from the inputs.
 _ANALYSES = (
+    Model(events.period_events, ("shop_events",), inline=True, part_of=_FLAT),
+    Model(events.purchase_events, (_EVENTS,), inline=True, part_of=_FLAT),
+    Model(customers.shopper_activity, (_EVENTS, _PURCHASES), part_of=_RFM),
     Model(traffic.traffic_channels, (_EVENTS,)),
     Model(attribution.channel_roles, (_SESSIONS, "channel_attribution")),
     Model(attribution.last_non_direct_attribution, (_SESSIONS,)),
     Model(markov.markov_attribution, (_SESSIONS,)),
     Model(cross_sell.next_best_category, ("order_categories", "next_category")),
-    Model(customers.previous_month_rfm, ("shop_events",)),
+    Model(customers.previous_month_rfm, (_EVENTS,)),
     Model(customers.rfm_segment_migration, ("previous_month_rfm", _RFM)),
     Model(products.product_bundles, (_PURCHASES,)),
     Model(products.product_families, ("product_affinity",)),
@@ -212,11 +220,19 @@ def stored_models(names: Iterable[str]) -> list[str]:
     return [name for name in GROUP_OF if name in wanted]
 
 
-def models_for(params: Params) -> dict[str, Model]:
-    """The catalog under these parameters: with ``sample_only``, CRM records are filtered."""
-    if not params.sample_only:
-        return MODELS
-    return MODELS | {each.model: _sampled(each) for each in OBJECTS if each.person_columns}
+def models_for(params: Params, has_warehouse: bool) -> dict[str, Model]:
+    """The catalog for one use: with ``sample_only``, the CRM records are filtered."""
+    models = dict(MODELS)
+    if params.sample_only:
+        models |= {each.model: _sampled(each) for each in OBJECTS if each.person_columns}
+    if has_warehouse:
+        models = {name: _reading_stored(model) for name, model in models.items()}
+    return models
+
+
+def _reading_stored(model: Model) -> Model:
+    wholes = {name: part.part_of for name, part in MODELS.items() if part.part_of}
+    return replace(model, reads=tuple(wholes.get(name, name) for name in model.reads))
 
 
 def _sampled(crm_object: CrmObject) -> Model:

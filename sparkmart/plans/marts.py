@@ -39,7 +39,7 @@ class Marts:
         self.data_dir = data_dir
         self.params = params
         self.warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
-        self._models = models_for(params)
+        self._models = models_for(params, has_warehouse=self.warehouse is not None)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.get([name])[name]

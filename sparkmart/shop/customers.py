@@ -12,7 +12,7 @@ from sparkmart.functions.numbers import to_cents, totals
 from sparkmart.operators.ranking import with_tiles
 from sparkmart.operators.trends import with_trend
 from sparkmart.params import DEFAULTS
-from sparkmart.shop.events import shop_events_flat
+from sparkmart.shop.events import purchase_events
 from sparkmart.shop.orders import shop_purchases
 
 SCORE_LEVELS = 5
@@ -71,6 +71,17 @@ def score_measures() -> dict[str, Column]:
     }
 
 
+def shopper_activity(
+    events: DataFrame,
+    purchases: DataFrame,
+    *,
+    end_date: date = DEFAULTS.end_date,
+    churn_days: int = DEFAULTS.churn_days,
+) -> DataFrame:
+    """Every shopper's activity and churn flags, for uses that need nobody ranked."""
+    return _shoppers(events, customer_totals(purchases, end_date), end_date, churn_days)
+
+
 def user_rfm_churn(
     events: DataFrame,
     purchases: DataFrame,
@@ -83,27 +94,33 @@ def user_rfm_churn(
     Scores are exact quintiles among the customers, 5 being best and ties going by shopper id.
     Shoppers who never bought have none.
     """
+    measures = score_measures()
+    customers = customer_totals(purchases, end_date)
+    scored = with_tiles(customers, "user_pseudo_id", measures, SCORE_LEVELS)
+    shoppers = _shoppers(events, scored, end_date, churn_days, *measures)
+    return shoppers.withColumn("rfm_segment", _segment())
+
+
+def _shoppers(
+    events: DataFrame, customers: DataFrame, end_date: date, churn_days: int, *scores: str
+) -> DataFrame:
     activity = events.groupBy("user_pseudo_id").agg(
         F.min("event_date").alias("first_seen_date"),
         F.max("event_date").alias("last_seen_date"),
         F.count_distinct("ga_session_id").alias("sessions"),
     )
-    measures = score_measures()
-    customers = customer_totals(purchases, end_date)
-    scored = with_tiles(customers, "user_pseudo_id", measures, SCORE_LEVELS)
     days_unseen = days_until("last_seen_date", end_date)
     has_lapsed = F.col("days_since_last_purchase") > churn_days
-    return activity.join(scored, "user_pseudo_id", "left").select(
+    return activity.join(customers, "user_pseudo_id", "left").select(
         *activity.columns,
         "last_purchase_date",
         F.zeroifnull("transactions").alias("transactions"),
         F.zeroifnull("revenue_usd").alias("revenue_usd"),
         days_unseen.alias("days_since_last_seen"),
         "days_since_last_purchase",
-        *measures,
+        *scores,
         (days_unseen > churn_days).alias("is_churned"),
         F.coalesce(has_lapsed, F.lit(False)).alias("is_lapsed_purchaser"),
-        _segment().alias("rfm_segment"),
     )
 
 
@@ -121,16 +138,13 @@ def _segment() -> Column:
 
 
 def previous_month_rfm(
-    log: DataFrame,
-    *,
-    start_date: date = DEFAULTS.start_date,
-    end_date: date = DEFAULTS.end_date,
-    churn_days: int = DEFAULTS.churn_days,
+    events: DataFrame, *, end_date: date = DEFAULTS.end_date, churn_days: int = DEFAULTS.churn_days
 ) -> DataFrame:
     """``user_rfm_churn`` as it stood at the last month end before ``end_date``'s month."""
     month_end = end_date.replace(day=1) - timedelta(days=1)
-    events = shop_events_flat(log, start_date=start_date, end_date=month_end)
-    return user_rfm_churn(events, shop_purchases(events), end_date=month_end, churn_days=churn_days)
+    by_then = events.where(F.col("event_date") <= month_end)
+    purchases = shop_purchases(purchase_events(by_then))
+    return user_rfm_churn(by_then, purchases, end_date=month_end, churn_days=churn_days)
 
 
 def rfm_segment_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -96,6 +96,11 @@ def with_event_ids(events: DataFrame) -> DataFrame:
     return numbered.select(F.concat_ws("-", *EVENT_MOMENT, "number").alias("event_id"), *columns)
 
 
+def purchase_events(events: DataFrame) -> DataFrame:
+    """The purchase events with their ids, which takes no numbering of any other event."""
+    return with_event_ids(events.where(F.col("event_name") == PURCHASE).drop("event_id"))
+
+
 def shop_events_flat(
     log: DataFrame, *, start_date: date = DEFAULTS.start_date, end_date: date = DEFAULTS.end_date
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,10 +15,15 @@ from sparkmart.shop.traffic import session_totals
 from sparkmart.sources.scratch import materialize
 
 _START = "Start"
-_RESULT_SCHEMA = """
-    channel_group string, sessions bigint, removal_effect double, credit_share double,
-    revenue_usd double
-"""
+_RESULT = pa.schema(
+    {
+        "channel_group": pa.string(),
+        "sessions": pa.int64(),
+        "removal_effect": pa.float64(),
+        "credit_share": pa.float64(),
+        "revenue_usd": pa.float64(),
+    }
+)
 
 
 def journey_steps(sessions: DataFrame) -> DataFrame:
@@ -55,7 +61,8 @@ def markov_attribution(sessions: DataFrame) -> DataFrame:
     else:
         credit = dict.fromkeys(visits, (None, None, None))
     rows = [(name, count, *credit[name]) for name, count in sorted(visits.items())]
-    return sessions.sparkSession.createDataFrame(rows, _RESULT_SCHEMA)
+    table = pa.Table.from_pylist([dict(zip(_RESULT.names, row)) for row in rows], _RESULT)
+    return sessions.sparkSession.createDataFrame(table)
 
 
 def _removal_effects(steps: list[Row]) -> dict[str, float]:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.params import DEFAULTS
 from sparkmart.plans.marts import Marts
-from sparkmart.shop import estimates, identity, traffic
+from sparkmart.shop import estimates
 from sparkmart.shop.customers import customer_totals
-from sparkmart.shop.events import period_events
 from sparkmart.shop.incremental import SessionStore
 from sparkmart.sources.files import child
 from sparkmart.sources.scratch import materialize, output_folder
@@ -19,10 +18,6 @@ from sparkmart.sources.tables import read_table, replace_table
 FIRST_LOAD_END = datetime(2021, 1, 18, tzinfo=UTC)
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return period_events(read_table(spark, data_dir, "shop_events"))
-
-
 def shop_events_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting period's events as flat rows with repeatable event and session keys."""
     return Marts(spark, data_dir)["shop_events_flat"].drop("items")
@@ -30,17 +25,17 @@ def shop_events_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel and cleaned campaign of every traffic tag in use."""
-    return traffic.traffic_channels(_events(spark, data_dir))
+    return Marts(spark, data_dir)["traffic_channels"]
 
 
 def user_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel that first won each shopper."""
-    return traffic.user_acquisition(_events(spark, data_dir))
+    return Marts(spark, data_dir)["user_acquisition"]
 
 
 def shopper_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's identity, formed by the devices that share signed-in accounts."""
-    return identity.shopper_identity_stitching(_events(spark, data_dir))
+    return Marts(spark, data_dir)["shopper_identity_stitching"]
 
 
 def shop_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, target = _locate(spark, path)
+    return file_system.isFile(target)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, target = _locate(spark, folder)

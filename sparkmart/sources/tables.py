@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmart.sources.files import child
+from sparkmart.sources.files import child, is_file
 from sparkmart.sources.schemas import INPUT_SCHEMAS
 
 
@@ -34,7 +34,8 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    pattern = f"{{{name}}}" if is_file(spark, table_path(data_dir, name)) else name
+    return reader.parquet(table_path(data_dir, pattern))
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

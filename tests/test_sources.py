@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkmart.news.delivery import OverlongLineError, load_delivery
 from sparkmart.news.queries import news_impressions
@@ -90,6 +92,16 @@ def test_csv_reads_back_without_loss(spark, tmp_path):
     assert read_csv_file(spark, str(path), rows.schema).isEmpty()
 
 
+@pytest.mark.parametrize("text", ["a\rb", "a\r\nb\r", "#a", '"', '""', "\\", " ", "\t", "a\0b"])
+def test_awkward_text_survives_any_csv_reader(spark, tmp_path, text):
+    rows = spark.range(1).select(F.lit(text).alias("first"), F.lit(text).alias("last"))
+    path = tmp_path / "table.csv"
+    write_csv_file(rows, str(path), ("first",))
+    with open(path, newline="", encoding="utf-8") as file:
+        assert list(csv.reader(file)) == [["first", "last"], [text, text]]
+    assert_same_rows(read_csv_file(spark, str(path), rows.schema), [(text, text)])
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})

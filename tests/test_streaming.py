@@ -69,6 +69,14 @@ def test_rows_outside_the_period_are_set_aside(spark, tmp_path):
     assert keyed(set_aside, "user_pseudo_id", "reason") == {"a": "outside_period", "b": "invalid_date"}
 
 
+def test_a_log_that_is_sharded_by_date_can_be_streamed(spark, tmp_path):
+    rows = [purchase("a", f"2020-11-0{day}T10:00:00", f"t{day}", 5.0) for day in (2, 3)]
+    log = spark.createDataFrame(as_arrow("shop_events", rows))
+    log.write.partitionBy("event_date").parquet(str(tmp_path / "shop_events.parquet"))
+    days = DailyRevenue(spark, str(tmp_path), str(tmp_path / "state")).catch_up()
+    assert [day.revenue_usd for day in days.collect()] == [5, 5]
+
+
 def test_an_earlier_copy_takes_an_order_from_another_session(spark, tmp_path):
     feed = _Feed(spark, Sessions, tmp_path).add(purchase("a", "2020-11-05T10:00:00", "t", 5.0))
     assert keyed(feed.catch_up(), "session_key", "revenue_usd") == {"a.1": 5}
