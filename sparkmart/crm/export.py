@@ -48,8 +48,9 @@ def export_records(
     """Write one folder of JSON lines per object, replacing an earlier export."""
 
     def write(crm_object: CrmObject) -> None:
-        writer = records[crm_object].select(to_json_record(crm_object)).write.mode("overwrite")
-        writer.option("maxRecordsPerFile", records_per_file).text(object_folder(out_dir, crm_object))
+        lines = records[crm_object].select(to_json_record(crm_object))
+        writer = lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file)
+        writer.text(object_folder(out_dir, crm_object))
 
     for crm_object in OBJECTS:
         check_fields(crm_object, records[crm_object])

@@ -36,7 +36,9 @@ _ACCOUNTS = "org_accounts"
 _PEOPLE = "org_people"
 _PERSON_VALUES = ("last_name", "last_seen_date", "sessions")
 _CUSTOMER_VALUES = ("lifetime_revenue", "rfm_segment", "next_best_category")
-_ORDER_VALUES = ("contact_key", "campaign_key", "stage_name", "close_date", "amount", "item_quantity")
+_ORDER_VALUES = (
+    "contact_key", "campaign_key", "stage_name", "close_date", "amount", "item_quantity"
+)
 
 _TARGETS = {
     objects.ACCOUNT: _Target(_ACCOUNTS, _same("name", "type", "industry")),
@@ -113,7 +115,8 @@ class CrmOrg:
         refused = records.where(fails).withColumn("reason", reason)
         refused.write.mode("overwrite").parquet(self._rejected_path(crm_object))
         table.commit(_changes(crm_object, table.read(), records.where(~fails)), version)
-        return _count_outcomes(crm_object, records.withColumn("fails", fails), table.changes(version))
+        judged = records.withColumn("fails", fails)
+        return _count_outcomes(crm_object, judged, table.changes(version))
 
     def load(self, records: Mapping[CrmObject, DataFrame]) -> DataFrame:
         """Send all objects, parents first, and return one row of counts for each.

@@ -173,7 +173,7 @@ def crm_campaign_members(sessions: DataFrame, classified: DataFrame) -> DataFram
 def crm_sample_records(
     people: DataFrame, campaigns: DataFrame, opportunities: DataFrame, members: DataFrame
 ) -> DataFrame:
-    """The keys of all that a small CRM is sent: every campaign, and the sampled people's records."""
+    """The keys of what a small CRM is sent: all campaigns, and the sampled people's records."""
     person = "user_pseudo_id"
     sample = materialize(people.where("in_sample").select(person, "crm_type", "in_sample"))
     owner = F.coalesce(*CAMPAIGN_MEMBER.person_columns)

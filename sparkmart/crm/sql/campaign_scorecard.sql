@@ -1,4 +1,6 @@
-WITH won AS (SELECT campaign_key, count(*) AS n, sum(amount) AS amount FROM crm_opportunities GROUP BY 1)
+WITH won AS (
+    SELECT campaign_key, count(*) AS n, sum(amount) AS amount FROM crm_opportunities GROUP BY 1
+)
 SELECT
     campaign_key, campaign_type, sessions,
     count(contact_key) AS contact_members,

@@ -26,6 +26,7 @@ measured AS (
 )
 SELECT
     *,
-    NOT too_long AND 1 = rank() OVER (PARTITION BY object_name, match_key ORDER BY too_long, spelled)
-        AS applies
+    NOT too_long AND 1 = rank() OVER (
+        PARTITION BY object_name, match_key ORDER BY too_long, spelled
+    ) AS applies
 FROM measured

@@ -35,12 +35,16 @@ def fit_category_model(articles: DataFrame) -> PipelineModel | None:
     if articles.isEmpty():
         return None
     # Counting a word once per article keeps one very long text from dominating its category.
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
+    )
     indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
-    labels = indexer.fit(articles)
-    bayes = NaiveBayes(smoothing=0.1).fit(labels.transform(hashing.transform(_with_words(articles))))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    return PipelineModel([hashing, bayes, naming])
+    numbering = indexer.fit(articles)
+    examples = numbering.transform(hashing.transform(_with_words(articles)))
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=numbering.labels
+    )
+    return PipelineModel([hashing, NaiveBayes(smoothing=0.1).fit(examples), naming])
 
 
 def with_predicted_category(articles: DataFrame, model: PipelineModel | None) -> DataFrame:

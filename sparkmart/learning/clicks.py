@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmart.functions.numbers import totals
 from sparkmart.learning.scoring import ProbabilityModel, feature_vector, fit_probability_model
 from sparkmart.news.articles import with_category
 from sparkmart.news.impressions import impression_items, shown_and_clicked
@@ -14,15 +15,18 @@ from sparkmart.sources.scratch import materialize
 TRAIN = "train"
 DEV = "dev"
 
-# The groups whose past behaviour describes a showing.
-_CONTEXTS = {
-    "article": ["news_id"],
+# Besides its article, these groups describe a showing by how they have behaved before.
+_READER_CONTEXTS = {
     "reader": ["user_id"],
     "reader_category": ["user_id", "category"],
     "reader_subcategory": ["user_id", "category", "subcategory"],
 }
+_CONTEXTS = ("article", *_READER_CONTEXTS)
 _FEATURES_PER_CONTEXT = 2
 
+# Showings and clicks in the train split, and reads in the histories.
+_COUNTS = ("seen", "opened", "reads")
+
 # A group's click rate is drawn towards the overall one as if it had this many average showings.
 _PRIOR_SHOWINGS = 20
 
@@ -43,12 +47,24 @@ def click_examples(impressions: DataFrame, history: DataFrame, articles: DataFra
     ).withColumns({"seen": F.col("times_shown") * is_train, "opened": F.col("clicks") * is_train})
 
     overall = facts.agg((F.sum("opened") + 1) / (F.sum("seen") + 2)).first()[0] or 0.5
-    examples, features = facts.where(F.col("split").isin(TRAIN, DEV)), []
-    for name, keys in _CONTEXTS.items():
-        sums = F.struct(*[F.sum(count).alias(count) for count in ("seen", "opened", "reads")])
-        examples = lookup(examples, facts.groupBy(*keys).agg(sums.alias(name)), keys)
-        features += [_log_click_rate(name, overall), F.log1p(f"{name}.reads")]
-    return materialize(examples.select(*pairs.columns, feature_vector(features)))
+    by_article = facts.groupBy("news_id").agg(F.struct(*totals(*_COUNTS)).alias("article"))
+    examples = lookup(facts.where(F.col("split").isin(TRAIN, DEV)), by_article, ["news_id"])
+    examples = lookup(examples, _reader_counts(facts), _READER_CONTEXTS["reader_subcategory"])
+    rates = [_log_click_rate(context, overall) for context in _CONTEXTS]
+    reads = [F.log1p(f"{context}.reads") for context in _CONTEXTS]
+    return materialize(examples.select(*pairs.columns, feature_vector(rates + reads)))
+
+
+def _reader_counts(facts: DataFrame) -> DataFrame:
+    """All reader contexts at the finest one's grain, so that a single join brings them."""
+    finest = _READER_CONTEXTS["reader_subcategory"]
+
+    def summed(keys: list[str]) -> Column:
+        group = Window.partitionBy(*keys)
+        return F.struct(*[F.sum(count).over(group).alias(count) for count in _COUNTS])
+
+    contexts = [summed(keys).alias(name) for name, keys in _READER_CONTEXTS.items()]
+    return facts.groupBy(*finest).agg(*totals(*_COUNTS)).select(*finest, *contexts)
 
 
 def _log_click_rate(context: str, overall: float) -> Column:

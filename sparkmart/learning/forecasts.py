@@ -20,7 +20,7 @@ from sparkmart.learning.scoring import (
     fit_probability_model,
     with_probability,
 )
-from sparkmart.news.impressions import with_page_counts
+from sparkmart.news.impressions import filled_page_loads
 from sparkmart.shop.events import ADD_TO_CART, BEGIN_CHECKOUT, PURCHASE, VIEW_ITEM
 
 
@@ -39,8 +39,7 @@ def shopper_days(events: DataFrame) -> DataFrame:
 def reader_days(impressions: DataFrame) -> DataFrame:
     """What each reader did on each ``day`` on which they were shown something."""
     return (
-        with_page_counts(impressions)
-        .where(F.col("articles_shown") > 0)
+        filled_page_loads(impressions)
         .groupBy("user_id", F.col("impression_date").alias("day"))
         .agg(
             F.count("*").alias("page_loads"),

@@ -89,8 +89,10 @@ def click_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = N
     model = clicks.fit_click_model(examples)
     model.write().overwrite().save(child(folder, "model"))
     dev = examples.where(F.col("split") == clicks.DEV).drop("split")
-    scores = replace_table(with_probability(dev, model, "click_probability"), child(folder, "scores"))
-    quality = area_under_roc(clicks.as_showings(scores), "label", "click_probability", F.col("weight"))
+    scored = with_probability(dev, model, "click_probability")
+    scores = replace_table(scored, child(folder, "scores"))
+    showings = clicks.as_showings(scores)
+    quality = area_under_roc(showings, "label", "click_probability", F.col("weight"))
     report_metrics(spark, folder, area_under_roc=quality)
     return scores
 

@@ -43,7 +43,10 @@ def product_touches(items: DataFrame) -> DataFrame:
 
 
 def fit_product_model(touches: DataFrame, cutoff: date) -> DataFrame:
-    """Each product's usual category, its shares of all touches and of that category's, and the prior."""
+    """Each product's usual category and its share of the touches, overall and in that category.
+
+    ``prior_touches``, the same on every row, is the learned pull towards everyone's taste.
+    """
     filings = touches.groupBy("product", "category").count()
     products = filings.groupBy("product").agg(
         F.min_by("category", F.struct(-F.col("count"), "category")).alias("category"),
@@ -81,7 +84,7 @@ def _best_prior(touches: DataFrame, shares: DataFrame, cutoff: date) -> int:
 
 
 def recommend(touches: DataFrame, model: DataFrame, count: int, personal: bool = True) -> DataFrame:
-    """Each shopper's ``count`` most likely untouched products; by popularity alone unless ``personal``.
+    """Each shopper's ``count`` most likely untouched products, or else simply the most popular.
 
     Within a category the order is the same for everyone, and so it is across all the categories
     that a shopper never touched. The best products are therefore among the first of those shelves,
@@ -99,7 +102,8 @@ def recommend(touches: DataFrame, model: DataFrame, count: int, personal: bool =
         .agg(F.count("*").alias("touched"))
         .withColumn("all_touched", F.max("touched").over(Window.partitionBy(_SHOPPER)))
     )
-    wanted = tastes.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("touched") + count)))
+    positions = F.sequence(F.lit(1), F.col("touched") + count)
+    wanted = tastes.withColumn("position", F.explode(positions))
     own = F.when(F.col("shelf") != _WHOLE_RANGE, F.col("touched") * F.col("share_in_category"))
     prior = F.col("prior_touches")
     score = (F.zeroifnull(own) + prior * F.col("popularity")) / (F.col("all_touched") + prior)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import totals
-from sparkmart.news.impressions import click_through_rate
+from sparkmart.news.impressions import click_through_rate, filled_page_loads
 from sparkmart.operators.joins import lookup
 from sparkmart.operators.trends import with_trend
 from sparkmart.params import DEFAULTS
@@ -17,15 +17,21 @@ ENGAGEMENT_CONTRACTION = "Engagement contraction"
 
 
 def reader_daily_engagement(
-    items: DataFrame, articles: DataFrame, *, trend_threshold: float = DEFAULTS.trend_threshold
+    impressions: DataFrame,
+    items: DataFrame,
+    articles: DataFrame,
+    *,
+    trend_threshold: float = DEFAULTS.trend_threshold,
 ) -> DataFrame:
     """Each reader's activity per day, their clicks labelled against their previous active day."""
-    reader_day = ["user_id", "activity_date"]
-    items = items.withColumnRenamed("impression_date", "activity_date")
-    activity = items.groupBy(*reader_day).agg(
-        F.count_distinct("impression_key").alias("impressions"),
-        F.count("*").alias("articles_shown"),
-        F.count_if("clicked").alias("clicks"),
+    reader_day = ["user_id", "impression_date"]
+    activity = (
+        filled_page_loads(impressions)
+        .groupBy(*reader_day)
+        .agg(
+            F.count_distinct("impression_key").alias("impressions"),
+            *totals("articles_shown", "clicks"),
+        )
     )
     # Only the clicks, a small part of what is shown, have to meet the catalogue.
     breadth = (
@@ -41,6 +47,7 @@ def reader_daily_engagement(
     labels = (ENGAGEMENT_EXPANSION, ENGAGEMENT_CONTRACTION)
     return with_trend(days, *reader_day, "clicks", trend_threshold, *labels).withColumnsRenamed(
         {
+            "impression_date": "activity_date",
             "period_number": "active_day_number",
             "active_periods": "active_days",
             "previous_period": "previous_active_date",

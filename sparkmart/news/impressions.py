@@ -9,6 +9,9 @@ from sparkmart.functions.dates import parse_clock_time, utc_date
 from sparkmart.functions.text import space_separated
 from sparkmart.operators.dedupe import last_per_key
 
+# A token, with the space before it, whose second piece is exactly 1.
+_CLICKED_TOKEN = " [^ -]*+-1(?![^ -])"
+
 
 def news_impressions(raw_behaviors: DataFrame) -> DataFrame:
     """One row per page load that has a reader and a valid time, repeats included.
@@ -37,15 +40,13 @@ def quarantined_impressions(raw_behaviors: DataFrame) -> DataFrame:
     return unreadable.withColumn("reason", F.lit("invalid_time"))
 
 
-def _click_label(token: Column) -> Column:
-    """Whether a token such as 'N12-1', an article and its label, is a click; null if unlabelled."""
-    label = F.substring_index(F.substring_index(token, "-", 2), "-", -1)
-    return F.when(token.contains("-"), label == "1")
-
-
 def impression_items(impressions: DataFrame, *keep: str) -> DataFrame:
-    """One row per article shown, also with the page load's columns named in ``keep``."""
+    """One row per article shown, also with the page load's columns named in ``keep``.
+
+    A token such as 'N12-1' is an article and its label. ``clicked`` is null without a label.
+    """
     token = F.col("token")
+    label = F.substring_index(F.substring_index(token, "-", 2), "-", -1)
     return (
         impressions.withColumn("token", F.explode(F.split("impressions", " ")))
         .where(token != "")
@@ -55,17 +56,25 @@ def impression_items(impressions: DataFrame, *keep: str) -> DataFrame:
             "impression_ts",
             "impression_date",
             F.substring_index(token, "-", 1).alias("news_id"),
-            _click_label(token).alias("clicked"),
+            F.when(token.contains("-"), label == "1").alias("clicked"),
             *keep,
         )
     )
 
 
 def with_page_counts(impressions: DataFrame) -> DataFrame:
-    """Add each page load's ``articles_shown`` and ``clicks`` without unpacking it into rows."""
-    tokens = space_separated("impressions")
-    counts = {"articles_shown": F.size(tokens), "clicks": F.size(F.filter(tokens, _click_label))}
-    return impressions.withColumns(counts)
+    """Add each page load's ``articles_shown`` and ``clicks``.
+
+    This counts what ``impression_items`` would give, without a row for every article.
+    """
+    shown = F.size(space_separated("impressions"))
+    clicks = F.regexp_count(F.concat(F.lit(" "), "impressions"), F.lit(_CLICKED_TOKEN))
+    return impressions.withColumns({"articles_shown": shown, "clicks": clicks})
+
+
+def filled_page_loads(impressions: DataFrame) -> DataFrame:
+    """The page loads that showed something, with their counts."""
+    return with_page_counts(impressions.where(F.trim("impressions") != ""))
 
 
 def shown_and_clicked() -> list[Column]:

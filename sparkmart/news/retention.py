@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import whole_hours_between
 from sparkmart.functions.numbers import totals
 from sparkmart.news.articles import UNKNOWN, with_category
-from sparkmart.news.impressions import all_reads
+from sparkmart.news.impressions import all_reads, filled_page_loads
 from sparkmart.operators.dedupe import top_per_key
 from sparkmart.operators.joins import lookup
 from sparkmart.params import DEFAULTS
@@ -42,16 +42,13 @@ def with_engagement_status(readers: DataFrame, clock: Column, disengaged_days: i
 
 
 def reader_disengagement(
-    impressions: DataFrame, items: DataFrame, *, disengaged_days: int = DEFAULTS.disengaged_days
+    impressions: DataFrame, *, disengaged_days: int = DEFAULTS.disengaged_days
 ) -> DataFrame:
     """Whether each reader is engaged, passive or disengaged at the last moment of the log.
 
     A disengaged reader has stopped coming; a passive one still comes but has stopped clicking.
     """
-    # Going through page loads keeps the two distinct counts off the far more numerous items.
-    page_loads = items.groupBy("user_id", "impression_key", "impression_ts", "impression_date").agg(
-        F.count_if("clicked").alias("clicks")
-    )
+    page_loads = filled_page_loads(impressions)
     readers = page_loads.groupBy("user_id").agg(
         F.min("impression_ts").alias("first_impression_ts"),
         F.max("impression_ts").alias("last_impression_ts"),

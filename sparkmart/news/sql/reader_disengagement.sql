@@ -1,5 +1,7 @@
 WITH timed AS (
-    SELECT *, date_sub('hour', impression_ts, (SELECT max(impression_ts) FROM news_impressions)) AS age
+    SELECT
+        *,
+        date_sub('hour', impression_ts, (SELECT max(impression_ts) FROM news_impressions)) AS age
     FROM impression_items
 )
 SELECT

@@ -55,9 +55,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
     items that its basket could still add. After each count the tails lose the items that proved
     rare, so a large basket costs what its frequent subsets cost, not what all its subsets would.
     """
-    growing = baskets.select(
-        F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("tail"), F.lit(1).alias("weight")
-    )
+    growing = baskets.selectExpr("slice(items, 1, 0) AS prefix", "items AS tail", "1 AS weight")
     levels = []
     for size in range(1, max_size + 1):
         extensions = materialize(

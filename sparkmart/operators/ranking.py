@@ -23,9 +23,10 @@ def with_tiles(
     listed = rows.select("*", F.posexplode(values).alias("_measure", "_value"))
     ranked = with_global_row_number(listed, ["_measure"], ["_value", key], "_rank", "_size")
     tile = _tile(F.col("_rank"), F.col("_size"), tiles)
+    per_measure = [F.max(F.when(F.col("_measure") == i, tile)) for i in range(len(measures))]
     return ranked.groupBy(key).agg(
         *[F.any_value(name).alias(name) for name in rows.columns if name != key],
-        *[F.max(F.when(F.col("_measure") == i, tile)).alias(name) for i, name in enumerate(measures)],
+        *[column.alias(name) for column, name in zip(per_measure, measures)],
     )
 
 

@@ -79,8 +79,9 @@ def with_global_row_number(
     Also adds the number of rows in the group as ``size``.
     """
     pieces = _cut_into_pieces(rows, keys, order)
+    group_rows = F.sum("_rows").over(Window.partitionBy("_group"))
     # There is one offset for every shuffle partition, and one more for every group.
-    offsets = _piece_offsets(pieces).withColumn(size, F.sum("_rows").over(Window.partitionBy("_group")))
+    offsets = _piece_offsets(pieces).withColumn(size, group_rows)
     return _number_pieces(pieces, F.broadcast(offsets), name)
 
 
@@ -114,8 +115,10 @@ def _split_crowded(
     is_crowded = slot.isin(crowded_slots)
     # Ranges cannot separate equal rows. Their place in a written table can, and it stays the same
     # when a task is retried.
-    crowded = materialize(rows.where(is_crowded)).withColumn("_copy", F.monotonically_increasing_id())
-    return rows.where(~is_crowded), _cut_into_pieces(crowded, keys, [*order, "_copy"]).drop("_copy")
+    crowded = materialize(rows.where(is_crowded))
+    distinct = crowded.withColumn("_copy", F.monotonically_increasing_id())
+    pieces = _cut_into_pieces(distinct, keys, [*order, "_copy"])
+    return rows.where(~is_crowded), pieces.drop("_copy")
 
 
 def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -129,7 +132,9 @@ def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def _piece_offsets(pieces: DataFrame) -> DataFrame:
     """What must be added to the positions in each piece to number the rows of its group."""
-    extents = pieces.groupBy(*_PIECE).agg(F.count("*").alias("_rows"), F.max("_position").alias("last"))
+    extents = pieces.groupBy(*_PIECE).agg(
+        F.count("*").alias("_rows"), F.max("_position").alias("last")
+    )
     last_number = F.sum("_rows").over(_frame(["_group"], ["_piece"], Window.currentRow))
     return extents.select(*_PIECE, "_rows", (last_number - F.col("last")).alias("_offset"))
 

@@ -12,14 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.crm import audiences, people, records
 from sparkmart.crm.objects import OBJECTS, CrmObject
-from sparkmart.news import articles, content, delivery, drift, engagement, impressions, profiles
-from sparkmart.news import quality as news_quality
-from sparkmart.news import retention
+from sparkmart.news import (
+    articles,
+    content,
+    coverage,
+    delivery,
+    drift,
+    engagement,
+    impressions,
+    profiles,
+    retention,
+)
 from sparkmart.params import Params
 from sparkmart.reports import kpis, populations, reconciliation, series, summary
 from sparkmart.search import embeddings, semantic_drift
-from sparkmart.shop import attribution, cross_sell, customers, events, identity, markov, orders
-from sparkmart.shop import products, quality, sessions, traffic
+from sparkmart.shop import (
+    attribution,
+    cross_sell,
+    customers,
+    events,
+    identity,
+    markov,
+    orders,
+    products,
+    quality,
+    sessions,
+    traffic,
+)
 
 
 @dataclass(frozen=True)
@@ -72,6 +91,7 @@ _ARTICLES = "news_articles"
 _IMPRESSIONS = "news_impressions"
 _SHOWN = "impression_items"
 _HISTORY = "reader_history"
+_READS = "pre_disengagement_reads"
 _STATUS = "reader_disengagement"
 
 # The models that a warehouse stores, upstream first.
@@ -84,7 +104,9 @@ GROUPS: dict[str, tuple[Model, ...]] = {
         Model(traffic.user_acquisition, (_EVENTS,)),
         Model(traffic.funnel_daily, (_SESSIONS,), "checkout_sessions"),
         Model(traffic.channel_performance, (_SESSIONS,), "users"),
-        Model(attribution.channel_attribution, (_PURCHASES, _SESSIONS, _ACQUISITION), "revenue_usd"),
+        Model(
+            attribution.channel_attribution, (_PURCHASES, _SESSIONS, _ACQUISITION), "revenue_usd"
+        ),
         Model(customers.user_weekly_revenue, (_PURCHASES,), "active_week_number"),
         Model(customers.user_revenue_trend, ("user_weekly_revenue",), "last_week_revenue_usd"),
         Model(products.product_affinity, (_PURCHASES,), "transactions_with_both"),
@@ -96,18 +118,26 @@ GROUPS: dict[str, tuple[Model, ...]] = {
     ),
     "news": (
         Model(articles.news_articles, ("raw_news",), "length(title)", inline=True),
-        Model(impressions.news_impressions, ("raw_behaviors",), "day(impression_date)", inline=True),
+        Model(
+            impressions.news_impressions, ("raw_behaviors",), "day(impression_date)", inline=True
+        ),
         Model(impressions.quarantined_impressions, ("raw_behaviors",)),
         Model(impressions.impression_items, (_IMPRESSIONS,), "clicked", inline=True),
         Model(impressions.reader_history, (_IMPRESSIONS,), "recency_rank"),
-        Model(engagement.reader_daily_engagement, (_SHOWN, _ARTICLES), "clicked_categories"),
+        Model(
+            engagement.reader_daily_engagement,
+            (_IMPRESSIONS, _SHOWN, _ARTICLES),
+            "clicked_categories",
+        ),
         Model(engagement.reader_engagement_trend, ("reader_daily_engagement",), "last_day_clicks"),
         Model(content.category_performance, (_SHOWN, _HISTORY, _ARTICLES), "readers_clicked"),
         Model(drift.topic_drift, (_SHOWN, _HISTORY, _ARTICLES), "drift_score"),
-        Model(retention.reader_disengagement, (_IMPRESSIONS, _SHOWN), "hours_since_last_impression"),
-        Model(retention.pre_disengagement_reads, (_STATUS, _SHOWN, _HISTORY, _ARTICLES), "read_rank"),
+        Model(retention.reader_disengagement, (_IMPRESSIONS,), "hours_since_last_impression"),
+        Model(
+            retention.pre_disengagement_reads, (_STATUS, _SHOWN, _HISTORY, _ARTICLES), "read_rank"
+        ),
         Model(
-            news_quality.news_quality_summary,
+            coverage.news_quality_summary,
             (_ARTICLES, _IMPRESSIONS, _SHOWN, _HISTORY),
             "shown_missing_from_news",
         ),
@@ -160,16 +190,10 @@ _ANALYSES = (
     Model(content.entity_engagement, (_ARTICLES, _SHOWN)),
     Model(content.approx_category_reach, (_SHOWN, _ARTICLES)),
     Model(drift.drifting_reader_reads, ("topic_drift", _HISTORY, _ARTICLES, _STATUS)),
-    Model(retention.at_risk_topic_lift, ("pre_disengagement_reads", _STATUS, _SHOWN, _ARTICLES)),
+    Model(retention.at_risk_topic_lift, (_READS, _STATUS, _SHOWN, _ARTICLES)),
     Model(
         profiles.reader_profiles,
-        (
-            "profile_requests",
-            "reader_engagement_trend",
-            _STATUS,
-            "topic_drift",
-            "pre_disengagement_reads",
-        ),
+        ("profile_requests", "reader_engagement_trend", _STATUS, "topic_drift", _READS),
     ),
     Model(embeddings.article_embeddings, (_ARTICLES, "article_vectors"), inline=True),
     Model(embeddings.article_search, ("search_requests", "article_embeddings", _SHOWN)),

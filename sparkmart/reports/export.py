@@ -25,7 +25,9 @@ REPORT_KEYS = {
 _CAPTIONS = ("label", "definition")
 
 
-def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+def export_reports(
+    spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str
+) -> DataFrame:
     """Write each report to ``out_dir/<report>.csv`` and return the cells as they read back.
 
     The result has one row per cell other than the captions, for checking an export against its

@@ -48,7 +48,8 @@ def article_search(
     """
     asked = usable_vectors(requests, "request_id", dimensions)
     hits = nearest(asked, usable_vectors(embeddings, "news_id", dimensions), top_k)
-    found = lookup(hits.withColumnRenamed("candidate_id", "news_id"), embeddings, ["news_id"], "inner")
+    hits = hits.withColumnRenamed("candidate_id", "news_id")
+    found = lookup(hits, embeddings, ["news_id"], "inner")
     engagement = items.groupBy("news_id").agg(*shown_and_clicked())
     return lookup(found, engagement, ["news_id"]).select(
         F.col("query_id").alias("request_id"),

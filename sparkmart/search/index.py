@@ -40,7 +40,9 @@ class VectorIndex:
         self.max_k = max_k
 
     @classmethod
-    def build(cls, vectors: DataFrame, folder: str, max_k: int, recall: float = 0.98) -> VectorIndex:
+    def build(
+        cls, vectors: DataFrame, folder: str, max_k: int, recall: float = 0.98
+    ) -> VectorIndex:
         """Store an index of ``id`` and ``vector`` rows for searches of up to ``max_k`` results."""
         spark = vectors.sparkSession
         # Of many copies of a vector, only the first by id can ever be among the results.

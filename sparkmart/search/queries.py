@@ -55,7 +55,8 @@ def approx_related_articles(
     """For every article, about the ten others that are closest in meaning."""
     vectors = usable_vectors(Marts(spark, data_dir)["article_embeddings"], "news_id")
     folder = output_folder(spark, out_dir, "article-index")
-    return related_articles(vectors, VectorIndex.build(vectors, folder, top_k + 1, recall=0.9), top_k)
+    index = VectorIndex.build(vectors, folder, top_k + 1, recall=0.9)
+    return related_articles(vectors, index, top_k)
 
 
 def article_text_embedder(
@@ -75,7 +76,8 @@ def article_topic_clusters(
     """Group the articles into 24 topics by meaning, and store the topics' centres."""
     assigned = topics.assign_topics(Marts(spark, data_dir)["article_embeddings"])
     path = child(output_folder(spark, out_dir, "topics"), "topic_centres")
-    return topics.article_topic_clusters(assigned, replace_table(topics.topic_centres(assigned), path))
+    centres = replace_table(topics.topic_centres(assigned), path)
+    return topics.article_topic_clusters(assigned, centres)
 
 
 def at_risk_theme_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

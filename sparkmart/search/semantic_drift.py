@@ -27,10 +27,11 @@ def reader_semantic_drift(
         "news_id", "embedding", F.try_divide(F.lit(1.0), "vector_norm").alias("scale")
     )
     # A cosine ignores length, so sums serve as well as averages.
+    mix = vector_sum("embedding", dimensions, "scale")
     periods = (
         lookup(all_reads(items, history), vectors, ["news_id"], "inner")
         .groupBy("user_id", "is_past")
-        .agg(F.count("*").alias("clicks"), vector_sum("embedding", dimensions, "scale").alias("mix"))
+        .agg(F.count("*").alias("clicks"), mix.alias("mix"))
     )
 
     def period(is_wanted: Column) -> Column:

@@ -48,7 +48,7 @@ class OrderStore:
         is_first = not self.orders.versions(before=version)
         if not is_first:
             # An event's number depends on all events of its moment, so those are numbered anew.
-            neighbours = self._events.read(version, matching=purchases.select(*EVENT_MOMENT))
+            neighbours = self._events.read(before=version, matching=purchases.select(*EVENT_MOMENT))
             purchases = purchases.unionByName(neighbours.drop("event_id"))
         self._events.commit(with_event_ids(purchases), version)
 
@@ -65,14 +65,14 @@ class OrderStore:
         deleted, and so wins only if nothing else claims its key.
         """
         keys = new_claims.select(F.explode(F.array("transaction_key", "event_id")))
-        contested = self.orders.read(version, matching=keys.toDF("transaction_key"))
+        contested = self.orders.read(before=version, matching=keys.toDF("transaction_key"))
         renumbered = new_claims.select("event_id", F.lit(True).alias(DELETED))
         return contested.join(renumbered, "event_id", "left").fillna({DELETED: False})
 
     def sessions_affected(self, version: int) -> DataFrame:
         """The sessions that may have gained or lost an order in a version after the first."""
         changed = self.orders.changes(version)
-        replaced = self.orders.read(version, matching=changed.select("transaction_key"))
+        replaced = self.orders.read(before=version, matching=changed.select("transaction_key"))
         return changed.unionByName(replaced).select(*SESSION)
 
 
@@ -91,10 +91,11 @@ class SessionStore:
         activity, touched = session_activity(events), None
         if self.sessions.versions(before=version):
             touched = activity.select(*SESSION).union(self._order_store.sessions_affected(version))
-            stored = self.sessions.read(version, matching=touched).select(activity.columns)
+            stored = self.sessions.read(before=version, matching=touched).select(activity.columns)
             activity = merge_activity(activity.unionByName(stored))
-        orders = self._order_store.orders.read(version + 1, matching=touched)
-        self.sessions.commit(describe_sessions(activity, orders, "first_event", "first_tag"), version)
+        orders = self._order_store.orders.read(before=version + 1, matching=touched)
+        sessions = describe_sessions(activity, orders, "first_event", "first_tag")
+        self.sessions.commit(sessions, version)
 
     def refresh(
         self, log: DataFrame, received_before: datetime | None = None, params: Params = DEFAULTS
@@ -118,7 +119,7 @@ class SessionStore:
             self._merge_arrivals(log, version, params)
 
     def arrival_bound(self, version: int) -> int | None:
-        """The arrival time, in microseconds, below which a refresh takes rows; None if not begun."""
+        """The arrival, in microseconds, below which a refresh takes rows; None if not begun."""
         record = read_json(self._spark, self._bound_path(version))
         return record["received_before"] if record else None
 
@@ -128,10 +129,11 @@ class SessionStore:
 
     def changes_since(self, version: int) -> DataFrame:
         """The overview, with the ``action`` that ``version`` and later ones took on each session."""
-        earlier = self.overview(version).select("session_key", F.struct(*_OVERVIEW).alias("earlier"))
+        shown = F.struct(*_OVERVIEW)
+        earlier = self.overview(before=version).select("session_key", shown.alias("earlier"))
         action = (
             F.when(F.isnull("earlier"), "inserted")
-            .when(F.col("earlier") == F.struct(*_OVERVIEW), "unchanged")
+            .when(F.col("earlier") == shown, "unchanged")
             .otherwise("updated")
         )
         compared = self.overview().join(earlier, "session_key", "left")

@@ -162,7 +162,7 @@ def sessions_incremental_merge(
     out_dir: str | None = None,
     first_load_end: datetime = FIRST_LOAD_END,
 ) -> DataFrame:
-    """Store the sessions as of ``first_load_end``, merge all later arrivals, and show the changes."""
+    """Store the sessions as of ``first_load_end``, merge later arrivals, and show the changes."""
     log = read_table(spark, data_dir, "shop_events")
     store = SessionStore(spark, output_folder(spark, out_dir, "sessions"))
     store.refresh(log, first_load_end)

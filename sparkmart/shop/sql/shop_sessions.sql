@@ -3,7 +3,9 @@ WITH cleaned AS (
         * EXCLUDE (device_category, country, event_campaign),
         device_category AS raw_device, country AS raw_country, event_campaign AS raw_campaign,
         regexp_replace(
-            ifnull(nullif(COLUMNS(['device_category', 'country', 'event_campaign']), ''), '(not set)'),
+            ifnull(
+                nullif(COLUMNS(['device_category', 'country', 'event_campaign']), ''), '(not set)'
+            ),
             '^(<Other>|\(data deleted\))$', '(obfuscated)'
         )
     FROM shop_events_flat

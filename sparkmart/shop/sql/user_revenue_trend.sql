@@ -16,4 +16,5 @@ SELECT
     w.revenue_change_pct AS last_revenue_change_pct,
     w.trend AS latest_trend
 FROM lifetime l
-JOIN user_weekly_revenue w ON w.user_pseudo_id = l.user_pseudo_id AND week_start = last_purchase_week
+JOIN user_weekly_revenue w
+    ON w.user_pseudo_id = l.user_pseudo_id AND week_start = last_purchase_week

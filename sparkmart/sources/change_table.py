@@ -92,7 +92,8 @@ class ChangeTable:
             return self._latest_rows(parts, wanted)
         # Other columns can change, so a key that matched once may no longer do so.
         ever_matched = _restrict(reduce(DataFrame.unionByName, parts), wanted)
-        return _restrict(self._latest_rows(parts, ever_matched.select(self._keys).distinct()), wanted)
+        candidates = self._latest_rows(parts, ever_matched.select(self._keys).distinct())
+        return _restrict(candidates, wanted)
 
     def _parts(self, before: int | None) -> list[DataFrame]:
         versions = self.versions(before)

@@ -62,8 +62,9 @@ class CategoryEngagement(_NewsJob):
 
     def _merge(self, items: DataFrame, version: int) -> None:
         articles = news_articles(read_table(self.spark, self.data_dir, "raw_news"))
-        with cached(items.groupBy("hour_start", "news_id").agg(*shown_and_clicked())) as by_article:
-            counts = with_category(by_article, articles).select(*self._KEYS, "times_shown", "clicks")
+        by_article = items.groupBy("hour_start", "news_id").agg(*shown_and_clicked())
+        with cached(by_article):
+            counts = with_category(by_article, articles).drop("news_id", "subcategory")
             if self.hours.versions(before=version):
                 stored = self.hours.read(version, matching=by_article.select("hour_start"))
                 counts = counts.unionByName(stored)

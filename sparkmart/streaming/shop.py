@@ -11,7 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from sparkmart.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from sparkmart.functions.numbers import total
 from sparkmart.operators.joins import lookup
-from sparkmart.shop.events import BEGIN_CHECKOUT, PURCHASE, flatten_events, has_valid_date, in_period
+from sparkmart.shop.events import (
+    BEGIN_CHECKOUT,
+    PURCHASE,
+    flatten_events,
+    has_valid_date,
+    in_period,
+)
 from sparkmart.shop.incremental import OrderStore, SessionStore
 from sparkmart.sources.change_table import DELETED, ChangeTable
 from sparkmart.sources.tables import stream_table
@@ -25,6 +31,10 @@ class _ShopJob(StreamJob):
         """True for the log rows of the reporting period."""
         return in_period(self.params.start_date, self.params.end_date)
 
+    def flat_events(self, stream: DataFrame, *keep: str) -> DataFrame:
+        """The flat events of the reporting period, also with the log columns in ``keep``."""
+        return flatten_events(stream.where(self.in_period()), *keep)
+
 
 class EventIngest(_ShopJob):
     """Lands flat events in ``events``, partitioned by date, and all other rows in ``set_aside``."""
@@ -58,7 +68,7 @@ class EventIngest(_ShopJob):
         )
 
     def _flat(self, stream: DataFrame) -> DataFrame:
-        return flatten_events(stream.where(self.in_period()), "received_timestamp")
+        return self.flat_events(stream, "received_timestamp")
 
 
 class DailyRevenue(_ShopJob):
@@ -70,8 +80,8 @@ class DailyRevenue(_ShopJob):
         return OrderStore(self.spark, self.state_dir)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        purchases = stream.where(self.in_period() & (F.col("event_name") == PURCHASE))
-        return {"orders": merge_each_batch(flatten_events(purchases).drop("items"), self.store.merge)}
+        purchases = self.flat_events(stream).where(F.col("event_name") == PURCHASE)
+        return {"orders": merge_each_batch(purchases.drop("items"), self.store.merge)}
 
     def result(self) -> DataFrame:
         """Orders and revenue per day, and how many of the orders have no known transaction id."""
@@ -96,7 +106,7 @@ class Sessions(_ShopJob):
         return SessionStore(self.spark, self.state_dir)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        events = flatten_events(stream.where(self.in_period())).drop("items")
+        events = self.flat_events(stream).drop("items")
         return {"sessions": merge_each_batch(events, self.store.merge)}
 
     def result(self) -> DataFrame:
@@ -128,11 +138,9 @@ class AbandonedCheckouts(_ShopJob):
         return ChangeTable(self.spark, self.path("abandoned_checkouts"), self._CHECKOUT)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        relevant = stream.where(self.in_period() & F.col("event_name").isin(BEGIN_CHECKOUT, PURCHASE))
-        micros = F.col("event_timestamp")
-        slotted = flatten_events(relevant).withColumn(
-            "slot", micros - F.pmod(micros, F.lit(self.wait_micros))
-        )
+        name, micros = F.col("event_name"), F.col("event_timestamp")
+        relevant = self.flat_events(stream).where(name.isin(BEGIN_CHECKOUT, PURCHASE))
+        slotted = relevant.withColumn("slot", micros - F.pmod(micros, F.lit(self.wait_micros)))
         events = slotted.select(*self._CHECKOUT, "event_name", "item_count")
         return {"checkouts": merge_each_batch(events, self._merge)}
 
@@ -143,23 +151,27 @@ class AbandonedCheckouts(_ShopJob):
 
     def _merge(self, events: DataFrame, version: int) -> None:
         name = F.col("event_name")
-        purchases = events.where(name == PURCHASE).select(*self._CHECKOUT)
+        self._record_purchases(events.where(name == PURCHASE).select(*self._CHECKOUT), version)
         checkouts = events.where(name == BEGIN_CHECKOUT).select(*self._CHECKOUT, "item_count")
         reach = None
         if self.abandoned.versions(before=version):
             # A new purchase can settle the stored checkouts of its own slot and of the one before.
-            stored = self.abandoned.read(version, matching=self._slots_around(events, -1, 0))
+            stored = self.abandoned.read(before=version, matching=self._slots_around(events, -1, 0))
             checkouts = checkouts.unionByName(stored)
-            known = self.purchase_slots.read(version, matching=purchases.select(*self._SLOT))
-            purchases = purchases.union(known.select(*self._SLOT, F.explode(F.array("first", "last"))))
             reach = self._slots_around(events, -1, 0, 1)
+        checkouts = checkouts.groupBy(*self._CHECKOUT).agg(F.max("item_count").alias("item_count"))
+        slots = self.purchase_slots.read(before=version + 1, matching=reach)
+        self.abandoned.commit(self._mark_settled(checkouts, slots), version)
+
+    def _record_purchases(self, purchases: DataFrame, version: int) -> None:
+        if self.purchase_slots.versions(before=version):
+            known = self.purchase_slots.read(before=version, matching=purchases.select(*self._SLOT))
+            known_times = known.select(*self._SLOT, F.explode(F.array("first", "last")))
+            purchases = purchases.union(known_times)
         slots = purchases.groupBy(*self._SLOT).agg(
             F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last")
         )
         self.purchase_slots.commit(slots, version)
-        checkouts = checkouts.groupBy(*self._CHECKOUT).agg(F.max("item_count").alias("item_count"))
-        settled = self._mark_settled(checkouts, self.purchase_slots.read(version + 1, reach))
-        self.abandoned.commit(settled, version)
 
     def _slots_around(self, events: DataFrame, *steps: int) -> DataFrame:
         slots = F.array(*[F.col("slot") + step * self.wait_micros for step in steps])

@@ -90,8 +90,8 @@ def shop_rows(random: Random, count: int = 700) -> list[dict]:
         )
         made["event_params"] += pick([[], [], [None], [{"key": "source", "value": None}]])
         random.shuffle(made["event_params"])
-        faults = [{"event_params": None}, {"traffic_source": None}, {"event_date": pick(_BAD_DATES)}]
-        return made | pick([{}] * 30 + faults)
+        missing = [{"event_params": None}, {"traffic_source": None}]
+        return made | pick([{}] * 30 + missing + [{"event_date": pick(_BAD_DATES)}])
 
     def moment() -> str:
         offset = timedelta(days=pick(_DAYS), minutes=pick([0, 1, 29, 30, 31, 60]))
@@ -199,9 +199,12 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         shop_events=shop_rows(random),
         raw_news=_news_rows(random),
         raw_behaviors=behavior_rows(random),
-        article_vectors=[{"news_id": n, "embedding": _embedding(random)} for n in [*_ARTICLES, "N99"]],
+        article_vectors=[
+            {"news_id": n, "embedding": _embedding(random)} for n in [*_ARTICLES, "N99"]
+        ],
         search_requests=[
-            {"request_id": i, "question": "ball", "embedding": _embedding(random)} for i in range(12)
+            {"request_id": i, "question": "ball", "embedding": _embedding(random)}
+            for i in range(12)
         ],
         profile_requests=[{"request_id": i, "reader_id": name} for i, name in enumerate(asked)],
         tsv_lines=[

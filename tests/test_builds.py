@@ -27,12 +27,14 @@ def _files(folder: Path) -> set[tuple[str, int]]:
 def test_stored_models_are_listed_upstream_first():
     position = list(GROUP_OF).index
     for name in GROUP_OF:
-        assert all(position(read) < position(name) for read in MODELS[name].reads if read in GROUP_OF)
+        stored_inputs = GROUP_OF.keys() & MODELS[name].reads
+        assert all(position(read) < position(name) for read in stored_inputs)
 
 
 def test_a_full_build_stores_what_the_definitions_say(spark, sql, any_dir, tmp_path):
     summary = queries.warehouse_build(spark, any_dir, tmp_path).collect()
-    assert Counter(row.model_group for row in summary) == {"shop": 14, "news": 11, "crm": 7, "report": 5}
+    groups = Counter(row.model_group for row in summary)
+    assert groups == {"shop": 14, "news": 11, "crm": 7, "report": 5}
     for row in summary:
         name = "kpi_values" if row.model == "report_kpis" else row.model
         totals = f"count(*), ifnull(sum(({MODELS[row.model].control})::DOUBLE), 0)"
@@ -48,7 +50,9 @@ def test_a_second_build_replaces_the_tables(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize("built_before", [False, True])
-def test_resuming_finishes_a_stopped_build(spark, sql, odd_dir, tmp_path, monkeypatch, built_before):
+def test_resuming_finishes_a_stopped_build(
+    spark, sql, odd_dir, tmp_path, monkeypatch, built_before
+):
     def marts() -> Marts:
         return Marts(spark, odd_dir, warehouse_dir=tmp_path)
 
@@ -81,7 +85,8 @@ def test_resuming_with_other_parameters_rebuilds_what_they_reach(spark, odd_dir,
 
 
 def test_only_the_selected_models_take_the_new_parameters(spark, sql, small_dir, tmp_path):
-    counts = keyed(queries.selected_models_rebuild(spark, small_dir, tmp_path), "model label", "row_count")
+    rebuilt = queries.selected_models_rebuild(spark, small_dir, tmp_path)
+    counts = keyed(rebuilt, "model label", "row_count")
     conditions = {
         ("user_weekly_revenue", "Contraction"): "revenue_change_pct < -0.25",
         ("user_revenue_trend", "Contraction"): "last_revenue_change_pct < -0.1",

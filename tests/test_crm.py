@@ -52,7 +52,9 @@ def _as_exported(crm_object: objects.CrmObject, row: dict) -> dict:
 def test_the_export_reads_back_as_the_records(spark, records, tmp_path):
     export_records(spark, records, str(tmp_path))
     export_records(spark, records, str(tmp_path), records_per_file=20)
-    exported = keyed(read_export(spark, str(tmp_path)), "object_name record_key", "record field_names")
+    exported = keyed(
+        read_export(spark, str(tmp_path)), "object_name record_key", "record field_names"
+    )
     for crm_object in OBJECTS:
         for row in records[crm_object].collect():
             key = "|".join(row[name] for name in crm_object.keys if row[name] is not None)
@@ -102,6 +104,7 @@ def test_loading_again_after_a_stop_duplicates_nothing(records, open_org):
         open_org().load(sound)
     open_org().load(sound)
     repeated = open_org()
-    assert set(keyed(repeated.load(sound), "object_name", "attempted inserted").values()) == {(True, 0)}
+    report = keyed(repeated.load(sound), "object_name", "attempted inserted")
+    assert set(report.values()) == {(True, 0)}
     for each in OBJECTS:
         assert_same_rows(repeated.read(each).drop("action"), unbroken.read(each).drop("action"))

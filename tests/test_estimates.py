@@ -22,7 +22,8 @@ def test_channel_reach_is_within_five_percent(spark, sql, any_dir):
             visitors[cell].append(shopper)
     reach = queries.approx_channel_reach(spark, any_dir)
     assert keyed(reach, "channel_group week_start", "sessions approx_users") == {
-        cell: (len(seen), approx(len(set(seen)), rel=0.05, abs=2)) for cell, seen in visitors.items()
+        cell: (len(seen), approx(len(set(seen)), rel=0.05, abs=2))
+        for cell, seen in visitors.items()
     }
 
 

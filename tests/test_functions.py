@@ -106,11 +106,13 @@ def test_half_cents_go_away_from_zero(value_of):
 def test_descending_text_reverses_byte_order(spark):
     texts = ["", "a", "a\0", "ab", "b", "é", "～", "😀"]
     rows = spark.createDataFrame([(each,) for each in texts], "value string")
-    assert [row.value for row in rows.orderBy(text.descending_text("value")).collect()] == texts[::-1]
+    ordered = rows.orderBy(text.descending_text("value"))
+    assert [row.value for row in ordered.collect()] == texts[::-1]
 
 
 def test_words_ignore_case_and_punctuation(value_of):
-    assert value_of(text.words(F.lit('"Straße", STRASSE-2 é!'))) == ["strasse", "strasse", "2", "é"]
+    found = value_of(text.words(F.lit('"Straße", STRASSE-2 é!')))
+    assert found == ["strasse", "strasse", "2", "é"]
 
 
 @pytest.mark.parametrize(

@@ -107,7 +107,9 @@ def test_clicks_of_the_dev_split_are_predicted(spark, sql, large_dir, tmp_path):
 
 def test_held_out_categories_are_predicted(spark, large_dir, tmp_path):
     rows = queries.article_category_prediction(spark, large_dir, tmp_path).collect()
-    right = [row.category == row.predicted_category for row in rows if row.article_set == "held_out"]
+    right = [
+        row.category == row.predicted_category for row in rows if row.article_set == "held_out"
+    ]
     assert _metrics(tmp_path)["held_out_accuracy"] == approx(np.mean(right))
     assert np.mean(right) >= 0.75
     unfiled = Marts(spark, large_dir)["news_articles"].where("category IS NULL")
@@ -132,9 +134,10 @@ def test_recommendations_beat_the_most_popular_products(spark, sql, large_dir, t
     popular = sorted(shoppers, key=lambda product: (-shoppers[product], product))
     new = {each: later[each] - known[each] for each in known if later[each] - known[each]}
     own = np.mean([bool(wanted & offers[each]) for each, wanted in new.items()])
-    baseline = np.mean(
-        [not new[each].isdisjoint([p for p in popular if p not in known[each]][:10]) for each in new]
-    )
+    most_popular = {
+        each: [name for name in popular if name not in known[each]][:10] for each in new
+    }
+    baseline = np.mean([not new[each].isdisjoint(most_popular[each]) for each in new])
     assert own > baseline
     assert _metrics(tmp_path) == approx({"hit_rate": own, "popularity_hit_rate": baseline})
 

@@ -26,13 +26,15 @@ from tests.rows import keyed
 
 @pytest.fixture(scope="module")
 def skewed(spark) -> DataFrame:
-    """A third of the rows under 'hot', a third under a null key, and values that are mostly null."""
+    """A third of the rows under 'hot' and a third under a null key; most values are null."""
     random = Random(1)
     rows = [
         (random.choice(["hot", None, f"k{step // 6}"]), step, random.choice([None] * 30 + [1, 5]))
         for step in range(900)
     ]
-    return spark.createDataFrame(random.sample(rows, len(rows)), "key string, step long, value long")
+    return spark.createDataFrame(
+        random.sample(rows, len(rows)), "key string, step long, value long"
+    )
 
 
 def _largest_task_share(rows: DataFrame) -> float:
@@ -59,7 +61,9 @@ class TestCrowdedGroups:
     def test_previous_values_equal_a_window(self, skewed):
         before = self.in_order.rowsBetween(Window.unboundedPreceding, -1)
         expected = skewed.withColumn("last", F.last("value", ignorenulls=True).over(before))
-        assert_same_rows(with_previous(skewed, ["key"], ["step"], {"last": F.col("value")}), expected)
+        assert_same_rows(
+            with_previous(skewed, ["key"], ["step"], {"last": F.col("value")}), expected
+        )
 
     def test_identical_rows_are_numbered_by_many_tasks(self, spark):
         copies = spark.range(4000).select(F.lit("same").alias("key"), F.lit(0).alias("step"))
@@ -135,7 +139,8 @@ def test_pair_counts_do_not_depend_on_the_block_size(spark, baskets, block_items
 
 def test_frequent_sets_equal_brute_force(spark, baskets):
     rows = spark.createDataFrame([(items,) for items in baskets], "items array<string>")
-    expected = [(list(each), n) for each, n in _subset_counts(baskets, 1, 2, 3, 4).items() if n >= 8]
+    counts = _subset_counts(baskets, 1, 2, 3, 4)
+    expected = [(list(items), count) for items, count in counts.items() if count >= 8]
     assert any(len(items) == 4 for items, _ in expected)
     assert_same_rows(frequent_sets(rows, 8, 4), expected)
 
@@ -168,6 +173,8 @@ def test_nearest_neighbours_equal_brute_force(spark, search):
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
     expected = []
     for query in range(9):
-        distances = sorted((1 - float((unit[query] * other).sum()), i) for i, other in enumerate(unit))
+        distances = sorted(
+            (1 - float((unit[query] * other).sum()), i) for i, other in enumerate(unit)
+        )
         expected += [(query, i, far, rank) for rank, (far, i) in enumerate(distances[:7], start=1)]
     assert_same_rows(search(rows.where("id < 9"), rows, 7), expected)

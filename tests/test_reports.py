@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -25,9 +26,9 @@ def test_every_exported_cell_reads_back(spark, sql, any_dir, tmp_path):
         for row in rows:
             row_key = "|".join(str(row[key]) for key in keys)
             for column, value in row.items():
-                is_text = not isinstance(value, int | float | None)
-                cell = (str(value), None) if is_text else (None, value if value is None else float(value))
-                expected.append((report, row_key, column, *cell))
+                text = str(value) if isinstance(value, str | date) else None
+                number = float(value) if isinstance(value, int | float) else None
+                expected.append((report, row_key, column, text, number))
     assert_same_rows(cells, expected)
 
 

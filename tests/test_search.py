@@ -65,7 +65,8 @@ def test_a_stored_index_copes_with_copies_and_with_vectors_that_do_not_cluster(s
     VectorIndex.build(vectors, str(tmp_path), 11, recall=0.9)
     index = VectorIndex.load(spark, str(tmp_path))
     assert index.entries.count() == 800 + 11
-    assert _hit_share(related_articles(vectors, index, 10), _distances_to_others(_unit(rows))) >= 0.9
+    related = related_articles(vectors, index, 10)
+    assert _hit_share(related, _distances_to_others(_unit(rows))) >= 0.9
     with pytest.raises(ValueError, match="at most 11"):
         index.search(vectors, 12)
 
@@ -85,7 +86,9 @@ def test_topic_distances_are_measured_from_the_stored_means(spark, sql, any_dir,
 
 
 def test_topics_are_much_tighter_than_a_single_group(spark, sql, small_dir):
-    points = np.array([*_unit(sql(small_dir).rows("searchable_articles", "news_id, vector")).values()])
+    points = np.array(
+        [*_unit(sql(small_dir).rows("searchable_articles", "news_id, vector")).values()]
+    )
     spread = queries.article_topic_clusters(spark, small_dir).groupBy().sum("squared_distance")
     assert spread.first()[0] <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
 

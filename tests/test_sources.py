@@ -53,7 +53,8 @@ def test_a_strict_load_leaves_the_tables_as_they_were(spark, tmp_path):
     load_delivery(spark, good, data, strict=True)
     with pytest.raises(OverlongLineError, match="6 fields, expected 5"):
         load_delivery(spark, bad, data, strict=True)
-    assert [read_table(spark, data, name).count() for name in ("raw_news", "raw_behaviors")] == [3, 1]
+    assert read_table(spark, data, "raw_news").count() == 3
+    assert read_table(spark, data, "raw_behaviors").count() == 1
 
 
 def test_a_file_that_both_splits_lack_is_an_error(spark, tmp_path):
@@ -123,7 +124,9 @@ class TestChangeTable:
 
     @pytest.fixture
     def rows(self, spark):
-        return lambda *rows: spark.createDataFrame(rows, "key int, value string, is_deleted boolean")
+        return lambda *rows: spark.createDataFrame(
+            rows, "key int, value string, is_deleted boolean"
+        )
 
     def test_later_versions_win_across_snapshots(self, spark, table, rows):
         table.commit(rows((1, "a", False), (2, "a", False), (3, "a", False)), 0)
@@ -133,7 +136,9 @@ class TestChangeTable:
         table.commit(rows((9, "repeated version", False)), 3)
         assert_same_rows(table.read(), [(1, "b"), (2, "c"), (3, "b"), (4, "a")])
         assert_same_rows(table.read(before=2), [(1, "b"), (3, "a")])
-        assert_same_rows(table.read(matching=spark.createDataFrame([("a",)], ["value"])), [(4, "a")])
+        assert_same_rows(
+            table.read(matching=spark.createDataFrame([("a",)], ["value"])), [(4, "a")]
+        )
         assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
 
     def test_a_half_written_version_is_invisible(self, table, rows):

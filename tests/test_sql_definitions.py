@@ -50,7 +50,8 @@ def test_splitting_hot_keys_changes_no_result(spark, sql, odd_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["shop_sessions", "news_impressions", "reader_disengagement", "stream_category_engagement"]
+    "name",
+    ["shop_sessions", "news_impressions", "reader_disengagement", "stream_category_engagement"],
 )
 def test_session_time_zone_changes_no_result(spark, sql, odd_dir, configure, name):
     configure({"spark.sql.session.timeZone": "Pacific/Marquesas"})

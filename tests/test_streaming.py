@@ -46,7 +46,9 @@ class _Feed:
 
 
 @pytest.mark.parametrize(("job", "name", "table"), JOBS)
-def test_batches_crashes_and_replays_change_no_result(spark, sql, odd_dir, tmp_path, job, name, table):
+def test_batches_crashes_and_replays_change_no_result(
+    spark, sql, odd_dir, tmp_path, job, name, table
+):
     rows = pq.read_table(f"{odd_dir}/{job.source}.parquet").to_pylist()
     (tmp_path / "raw_news.parquet").write_bytes(Path(odd_dir, "raw_news.parquet").read_bytes())
     feed = _Feed(spark, job, tmp_path).add(*rows[0::4]).add(*rows[1::4])
@@ -62,11 +64,14 @@ def test_batches_crashes_and_replays_change_no_result(spark, sql, odd_dir, tmp_p
 
 def test_rows_outside_the_period_are_set_aside(spark, tmp_path):
     early, inside = event("a", "2020-10-31T10:00:00"), event("b", "2020-11-01T10:00:00")
-    feed = _Feed(spark, EventIngest, tmp_path).add(early, inside, inside | {"event_date": "20201131"})
+    feed = _Feed(spark, EventIngest, tmp_path).add(
+        early, inside, inside | {"event_date": "20201131"}
+    )
     assert keyed(feed.catch_up(), "event_name", "events") == {"page_view": 1}
     assert (feed.state / "events/event_date=2020-11-01").is_dir()
     set_aside = spark.read.parquet(str(feed.state / "set_aside"))
-    assert keyed(set_aside, "user_pseudo_id", "reason") == {"a": "outside_period", "b": "invalid_date"}
+    reasons = keyed(set_aside, "user_pseudo_id", "reason")
+    assert reasons == {"a": "outside_period", "b": "invalid_date"}
 
 
 def test_a_log_that_is_sharded_by_date_can_be_streamed(spark, tmp_path):
@@ -104,7 +109,9 @@ def test_a_late_purchase_settles_checkouts_up_to_half_an_hour_old(spark, tmp_pat
 
 def test_a_reader_disengages_when_others_move_the_clock(spark, tmp_path):
     visits = [page_load("U1", f"11/{day}/2019 1:00:00 PM", "N1-1") for day in (9, 10)]
-    feed = _Feed(spark, ReaderStatus, tmp_path).add(*visits, page_load("U2", "11/12/2019 1:59:59 PM", ""))
+    feed = _Feed(spark, ReaderStatus, tmp_path).add(
+        *visits, page_load("U2", "11/12/2019 1:59:59 PM", "")
+    )
     assert keyed(feed.catch_up(), "user_id", "engagement_status") == {"U1": "Engaged"}
     feed.add(page_load("U2", "11/12/2019 2:00:00 PM", ""))
     assert keyed(feed.catch_up(), "user_id", "engagement_status") == {"U1": "Disengaged"}

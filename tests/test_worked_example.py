@@ -87,7 +87,9 @@ def test_product_affinity(marts):
 
 def test_next_category(marts):
     everyone = marts["next_category"].where("segment = 'All customers'")
-    steps = keyed(everyone, "from_category to_category", "transitions purchase_pairs rank_in_segment")
+    steps = keyed(
+        everyone, "from_category to_category", "transitions purchase_pairs rank_in_segment"
+    )
     assert steps["Apparel", "Drinkware"] == (2, 3, 1)
     assert steps["Apparel", "Bags"] == (1, 3, 2)
     assert ("Bags", "Apparel") not in steps
@@ -148,7 +150,9 @@ def test_logged_clicks_come_before_history(marts):
 
 
 def test_content_coverage(marts):
-    sections = keyed(marts["category_performance"], "subcategory", "times_shown clicks readers_shown")
+    sections = keyed(
+        marts["category_performance"], "subcategory", "times_shown clicks readers_shown"
+    )
     assert (sections["part6"], sections["(unknown)"]) == ((5, 3, 3), (1, 0, 1))
     summary = marts["news_quality_summary"].first()
     assert (summary.news_articles, summary.news_missing_abstract, summary.readers) == (6, 1, 4)

@@ -39,7 +39,9 @@ def shop_log() -> list[dict]:
     start, to_cart = "session_start", ("view_item", "add_to_cart")
     cheap_tote, cheap_mug = TOTE | {"price_in_usd": 15.0}, MUG | {"price_in_usd": 25.0}
     return [
-        *_visit("u1", 1, "2020-11-02", ORGANIC, start, *to_cart, "begin_checkout", ("t1", TEE, TOTE)),
+        *_visit(
+            "u1", 1, "2020-11-02", ORGANIC, start, *to_cart, "begin_checkout", ("t1", TEE, TOTE)
+        ),
         *_visit("u1", 2, "2020-11-10", EMAIL, start, ("t2", TEE, MUG)),
         *_visit("u1", 3, "2020-11-17", DIRECT, start, ("t3", TOTE)),
         *_visit("u1", 4, "2021-01-25", (), "page_view"),
