@@ -115,8 +115,8 @@ class CrmOrg:
         refused = records.where(fails).withColumn("reason", reason)
         refused.write.mode("overwrite").parquet(self._rejected_path(crm_object))
         table.commit(_changes(crm_object, table.read(), records.where(~fails)), version)
-        judged = records.withColumn("fails", fails)
-        return _count_outcomes(crm_object, judged, table.changes(version))
+        checked = records.withColumn("fails", fails)
+        return _count_outcomes(crm_object, checked, table.changes(version))
 
     def load(self, records: Mapping[CrmObject, DataFrame]) -> DataFrame:
         """Send all objects, parents first, and return one row of counts for each.

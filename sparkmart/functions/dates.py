@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Times like '11/9/2019 1:05:00 PM'. Spark's parser alone also takes year 0 and padded fields.
 _CLOCK_TIME_SHAPE = r"\A\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d:\d\d [AaPp][Mm]\z"

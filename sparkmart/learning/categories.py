@@ -44,7 +44,9 @@ def fit_category_model(articles: DataFrame) -> PipelineModel | None:
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=numbering.labels
     )
-    return PipelineModel([hashing, NaiveBayes(smoothing=0.1).fit(examples), naming])
+    # The complement form learns each category from all the others, so small ones are not drowned.
+    bayes = NaiveBayes(modelType="complement").fit(examples)
+    return PipelineModel([hashing, bayes, naming])
 
 
 def with_predicted_category(articles: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -82,7 +82,7 @@ class Forecast:
     def score(self, days: DataFrame, cutoff: date, model: ProbabilityModel) -> DataFrame:
         """Everyone seen by ``cutoff``, with the ``probability`` of the outcome.
 
-        Also gives ``days_unseen``, ``target_before`` and, for judging, the true ``outcome``.
+        Also gives ``days_unseen``, ``target_before`` and, for measuring, the true ``outcome``.
         """
         return with_probability(self._snapshot(days, cutoff), model, "probability")
 

@@ -1,4 +1,4 @@
-"""Entry points that fit a model, store it, score with it and judge it on held-out outcomes.
+"""Entry points that fit a model, store it, score with it and measure it on held-out outcomes.
 
 Each leaves ``model``, ``scores`` and ``metrics.json`` in its output folder.
 """
@@ -121,7 +121,7 @@ def product_recommendations(
     cutoff: date = SHOP_CUTOFF,
     count: int = 10,
 ) -> DataFrame:
-    """The ten products to offer each shopper next, judged against offering the most popular."""
+    """The ten products to offer each shopper next, measured against offering the most popular."""
     folder = output_folder(spark, out_dir, "recommendations")
     items = Marts(spark, data_dir)["shop_funnel_items"]
     touches = materialize(recommendations.product_touches(items))

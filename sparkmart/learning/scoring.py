@@ -1,4 +1,4 @@
-"""Fitting, storing and judging the models that give a probability."""
+"""Fitting, storing and measuring the models that give a probability."""
 
 from __future__ import annotations
 
@@ -18,6 +18,10 @@ log = logging.getLogger(__name__)
 
 ProbabilityModel = GeneralizedLinearRegressionModel
 
+# Coefficients are held near zero as firmly as this many examples would, so short logs stay sane.
+_PRIOR_EXAMPLES = 50
+_MIN_PENALTY = 0.01
+
 
 def feature_vector(features: Sequence[Column]) -> Column:
     """Numeric terms as the ``features`` column, nulls counting 0."""
@@ -36,11 +40,10 @@ def fit_probability_model(examples: DataFrame, width: int) -> ProbabilityModel:
         array_to_vector(F.array_repeat(F.lit(0.0), width)), "id", F.lit(0.5)
     )
     training = examples.select("features", F.col("label").cast("double"), "weight").union(blanks)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=0.01, tol=1e-4
-    )
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-4)
     with cached(training):
-        return regression.fit(training)
+        penalty = max(_MIN_PENALTY, _PRIOR_EXAMPLES / training.count())
+        return regression.setRegParam(penalty).fit(training)
 
 
 def with_probability(rows: DataFrame, model: ProbabilityModel, name: str) -> DataFrame:
@@ -50,11 +53,11 @@ def with_probability(rows: DataFrame, model: ProbabilityModel, name: str) -> Dat
 
 def area_under_roc(scored: DataFrame, label: str, probability: str, weight: Column) -> float:
     """The chance that a true example is scored above a false one."""
-    judged = scored.select(F.col(label).cast("double"), probability, weight.alias("weight"))
+    outcomes = scored.select(F.col(label).cast("double"), probability, weight.alias("weight"))
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol=probability, labelCol=label, weightCol="weight"
     )
-    return evaluator.evaluate(judged)
+    return evaluator.evaluate(outcomes)
 
 
 def report_metrics(spark: SparkSession, folder: str, **metrics: float | None) -> None:

@@ -66,7 +66,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
         )
         levels.append(extensions)
         if size < max_size:
-            growing = _extend_prefixes(growing, extensions)
+            growing = materialize(_extend_prefixes(growing, extensions))
     found = reduce(DataFrame.unionByName, levels)
     return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Container, Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ class Marts:
 
     Without a warehouse, ``marts["shop_sessions"]`` works the model out from the inputs. With one,
     stored models are read from it, analyses are worked out from those, and ``build`` fills it.
+    ``inputs`` supplies input tables as DataFrames, in place of the files in ``data_dir``.
     """
 
     def __init__(
@@ -34,11 +35,13 @@ class Marts:
         data_dir: str | None = None,
         params: Params = DEFAULTS,
         warehouse_dir: str | None = None,
+        inputs: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
         self.warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+        self._inputs = dict(inputs or {})
         self._models = models_for(params, has_warehouse=self.warehouse is not None)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -111,6 +114,8 @@ class Marts:
     def _load(self, name: str) -> DataFrame:
         if name in GROUP_OF:
             return self.warehouse.read(name)
+        if name in self._inputs:
+            return self._inputs[name]
         if self.data_dir is None:
             raise MissingTableError(f"The input table {name} is needed, but no data_dir is given")
         return read_table(self.spark, self.data_dir, name)

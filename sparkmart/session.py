@@ -69,11 +69,13 @@ def run_upstream_first(
     """
     order = TopologicalSorter({name: upstream.keys() & needs for name, needs in upstream.items()})
     order.prepare()
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {}
+    pool, running = ThreadPoolExecutor(CONCURRENT_JOBS), {}
+    try:
         while order.is_active():
             for name in order.get_ready():
                 running[pool.submit(inheritable_thread_target(spark)(job), name)] = name
             for future in wait(running, return_when=FIRST_COMPLETED).done:
                 future.result()
                 order.done(running.pop(future))
+    finally:
+        pool.shutdown(cancel_futures=True)

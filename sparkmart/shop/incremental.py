@@ -128,7 +128,7 @@ class SessionStore:
         return self.sessions.read(before).select("session_key", *_OVERVIEW)
 
     def changes_since(self, version: int) -> DataFrame:
-        """The overview, with the ``action`` that ``version`` and later ones took on each session."""
+        """The overview, with the ``action`` that ``version`` and later ones took on each row."""
         shown = F.struct(*_OVERVIEW)
         earlier = self.overview(before=version).select("session_key", shown.alias("earlier"))
         action = (

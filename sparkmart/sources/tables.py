@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmart.sources.files import child, is_file
 from sparkmart.sources.schemas import INPUT_SCHEMAS
 
+# A stream works off a backlog in batches of this size, so that a stop loses little.
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 class MissingTableError(LookupError):
     """A job needs a stored table that has not been written, or not completely."""
@@ -33,6 +36,8 @@ def stream_table(
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{{{name}}}" if is_file(spark, table_path(data_dir, name)) else name
     return reader.parquet(table_path(data_dir, pattern))

@@ -24,7 +24,8 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
 
 
@@ -66,9 +67,14 @@ class SqlResults:
         assert_same_rows(actual, expected)
 
 
+def planned(rows: DataFrame) -> str:
+    """The physical plan of a query."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that Spark ended up with."""
     rows.collect()
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return planned(rows).split("== Initial Plan ==")[0]

@@ -61,9 +61,10 @@ def test_shopper_outcomes_follow_the_log(spark, sql, odd_dir):
         ages[shopper].append(age)
         purchases[shopper] += [age >= 0] * is_purchase
     known = [shopper for shopper in ages if max(ages[shopper]) >= 0]
+    unseen = {shopper: min(age for age in ages[shopper] if age >= 0) for shopper in known}
     assert_same_rows(
         queries.shopper_churn_prediction(spark, odd_dir).drop("churn_probability"),
-        [(each, min(age for age in ages[each] if age >= 0), min(ages[each]) >= 0) for each in known],
+        [(each, unseen[each], min(ages[each]) >= 0) for each in known],
     )
     assert_same_rows(
         queries.purchase_propensity(spark, odd_dir).drop("purchase_probability"),

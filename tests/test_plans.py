@@ -8,7 +8,7 @@ import pytest
 
 from sparkmart import Marts
 from sparkmart.plans.catalog import MODELS
-from tests.compare import executed_plan
+from tests.compare import executed_plan, planned
 
 
 @pytest.fixture
@@ -21,9 +21,14 @@ def _columns_read(plan: str) -> str:
     return " ".join(re.findall(r"ReadSchema: (\S+)", plan))
 
 
-@pytest.mark.parametrize("name", MODELS)
-def test_no_model_has_a_cross_join_or_a_row_by_row_udf(plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(name))
+def test_no_step_of_any_model_has_a_cross_join_or_a_row_by_row_udf(spark, odd_dir, monkeypatch):
+    written, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda df: written.append(df) or writer(df)))
+    results = Marts(spark, odd_dir).get(MODELS)
+    assert written
+    for rows in [*results.values(), *written]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", planned(rows))
 
 
 def test_a_model_without_event_ids_neither_numbers_events_nor_reads_their_lists(plan_of):

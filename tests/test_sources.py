@@ -93,6 +93,7 @@ def test_csv_reads_back_without_loss(spark, tmp_path):
     assert read_csv_file(spark, str(path), rows.schema).isEmpty()
 
 
+# Made-up cell values with the characters that CSV writers and readers tend to mangle.
 @pytest.mark.parametrize("text", ["a\rb", "a\r\nb\r", "#a", '"', '""', "\\", " ", "\t", "a\0b"])
 def test_awkward_text_survives_any_csv_reader(spark, tmp_path, text):
     rows = spark.range(1).select(F.lit(text).alias("first"), F.lit(text).alias("last"))

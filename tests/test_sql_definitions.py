@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import pytest
+from pyspark.sql import DataFrame
 
 from sparkmart.crm import queries as crm
 from sparkmart.news import queries as news
 from sparkmart.plans.sql_definitions import definitions, standalone_sql
 from sparkmart.reports import queries as reports
 from sparkmart.search import queries as search
+from sparkmart.session import map_concurrently
 from sparkmart.shop import queries as shop
 from sparkmart.streaming import queries as streaming
 from tests.compare import assert_same_rows
@@ -32,10 +36,33 @@ WITH_HOT_KEYS = [
     "pre_disengagement_reads",
 ]
 
+WITH_TIMES = [
+    "shop_sessions",
+    "news_impressions",
+    "reader_disengagement",
+    "stream_category_engagement",
+]
+
+
+@pytest.fixture
+def compare(spark, sql, subtests):
+    """Runs the named queries side by side, and compares each in a subtest of its own."""
+
+    def run(names: Collection[str], data_dir: str) -> None:
+        def computed(name: str) -> DataFrame:
+            result = STATED[name](spark, data_dir)
+            result.collect()
+            return result
+
+        for name, result in zip(names, map_concurrently(spark, computed, names)):
+            with subtests.test(name):
+                sql(data_dir).assert_matches(result, name)
+
+    return run
+
 
-@pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_definition(spark, sql, any_dir, name):
-    sql(any_dir).assert_matches(STATED[name](spark, any_dir), name)
+def test_results_equal_their_definitions(compare, any_dir):
+    compare(STATED, any_dir)
 
 
 def test_kpis_equal_their_definition(spark, sql, any_dir):
@@ -44,18 +71,13 @@ def test_kpis_equal_their_definition(spark, sql, any_dir):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", WITH_HOT_KEYS)
-def test_splitting_hot_keys_changes_no_result(spark, sql, odd_dir, name):
-    sql(odd_dir).assert_matches(STATED[name](spark, odd_dir), name)
+def test_splitting_hot_keys_changes_no_result(compare, odd_dir):
+    compare(WITH_HOT_KEYS, odd_dir)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["shop_sessions", "news_impressions", "reader_disengagement", "stream_category_engagement"],
-)
-def test_session_time_zone_changes_no_result(spark, sql, odd_dir, configure, name):
+def test_session_time_zone_changes_no_result(compare, odd_dir, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Marquesas"})
-    sql(odd_dir).assert_matches(STATED[name](spark, odd_dir), name)
+    compare(WITH_TIMES, odd_dir)
 
 
 def test_standalone_statement_needs_only_the_input_tables(sql, odd_dir):
