@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.crm.integrity import check_fields
 from sparkmart.crm.objects import OBJECTS, PARENTS, CrmObject
+from sparkmart.operators.reshape import union_all
 from sparkmart.session import map_concurrently
 from sparkmart.sources.files import child
 
@@ -71,7 +71,7 @@ def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
             F.array_join(F.sort_array(F.json_object_keys("record")), ",").alias("field_names"),
         )
 
-    return reduce(DataFrame.unionByName, map(read, OBJECTS))
+    return union_all(map(read, OBJECTS))
 
 
 def _json_path(crm_object: CrmObject, column: str) -> str:

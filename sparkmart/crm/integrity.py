@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkmart.crm.objects import ACCOUNT, MAX_LENGTHS, OBJECTS, PARENTS, CrmObject
 from sparkmart.functions.numbers import total, totals
 from sparkmart.operators.joins import lookup
+from sparkmart.operators.reshape import union_all
 
 CHECKS = ("repeated_key", "too_long", "broken_reference")
 
@@ -47,7 +47,7 @@ def integrity_report(records: Mapping[CrmObject, DataFrame]) -> DataFrame:
         check_fields(crm_object, records[crm_object])
     counts = [_count_failures(each, records) for each in OBJECTS if each is not ACCOUNT]
     return (
-        reduce(DataFrame.unionByName, counts)
+        union_all(counts)
         .unpivot(["object_name", "checked_rows"], list(CHECKS), "check_name", "failing_rows")
         .select("object_name", "check_name", "checked_rows", "failing_rows")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,7 @@ from sparkmart.crm.integrity import check_fields, overlong_fields
 from sparkmart.crm.objects import OBJECTS, CrmObject
 from sparkmart.operators.dedupe import first_per_key
 from sparkmart.operators.joins import lookup
+from sparkmart.operators.reshape import union_all
 from sparkmart.session import map_concurrently
 from sparkmart.sources.change_table import VERSION, ChangeTable
 from sparkmart.sources.files import child
@@ -137,7 +137,7 @@ class CrmOrg:
                 )
             )
             attempted = attempted and self.rejected(crm_object).isEmpty()
-        return reduce(DataFrame.unionByName, report)
+        return union_all(report)
 
     def _rejected_path(self, crm_object: CrmObject) -> str:
         return child(self._folder, "rejected", crm_object.name)

@@ -6,7 +6,7 @@ between then and the cutoff. Nothing after the cutoff reaches the model or its i
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -115,8 +115,20 @@ class Forecast:
         return [F.log1p(term) for term in terms]
 
 
-_SHOP_MEASURES = ("events", "views", "carts", "purchases")
-
-SHOPPER_CHURN = Forecast("user_pseudo_id", _SHOP_MEASURES, "events", True, 31, (10, 30))
-PURCHASE_PROPENSITY = Forecast("user_pseudo_id", _SHOP_MEASURES, "purchases", False, 31, (10, 30))
-READER_DROPOFF = Forecast("user_id", ("page_loads", "shown", "clicks"), "clicks", True, 2, (1, 3))
+SHOPPER_CHURN = Forecast(
+    person="user_pseudo_id",
+    measures=("events", "views", "carts", "purchases"),
+    target="events",
+    of_absence=True,
+    horizon_days=31,
+    lookback_days=(10, 30),
+)
+PURCHASE_PROPENSITY = replace(SHOPPER_CHURN, target="purchases", of_absence=False)
+READER_DROPOFF = Forecast(
+    person="user_id",
+    measures=("page_loads", "shown", "clicks"),
+    target="clicks",
+    of_absence=True,
+    horizon_days=2,
+    lookback_days=(1, 3),
+)

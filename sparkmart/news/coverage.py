@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import total
 from sparkmart.news.impressions import shown_and_clicked
+from sparkmart.operators.reshape import union_all
 
 
 def news_quality_summary(
@@ -28,7 +27,7 @@ def news_quality_summary(
         F.max("impression_ts").alias("data_end_ts"),
     )
     parts = [catalogue, page_loads, _article_use(articles, items, history)]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    stacked = union_all(parts, fill_missing=True)
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns]).withColumns(
         {
             "overall_click_through_rate": F.try_divide("clicks", "articles_shown"),

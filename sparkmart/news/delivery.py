@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.operators.reshape import union_all
 from sparkmart.session import map_concurrently
 from sparkmart.sources.files import child, exists
 from sparkmart.sources.schemas import BEHAVIOR_FIELDS, NEWS_FIELDS
@@ -102,7 +102,7 @@ def _delivered_lines(spark: SparkSession, delivery_dir: str, file: DeliveredFile
             log.warning("%s is missing", path)
     if not parts:
         raise FileNotFoundError(f"{delivery_dir} has no {file.name} in {' or '.join(SPLITS)}")
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def _overlong_lines(lines: DataFrame, file: DeliveredFile) -> DataFrame:

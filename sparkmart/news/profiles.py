@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.operators.joins import lookup
+from sparkmart.operators.reshape import union_all
 
 READER_ID = "U[0-9]{1,12}"
 
@@ -43,7 +42,7 @@ def reader_profiles(
         _section("topic_drift", drift.withColumn("row_no", F.row_number().over(by_change))),
         _section("recent_reads", reads.withColumnRenamed("read_rank", "row_no")),
     ]
-    profiles = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
+    profiles = union_all(sections, fill_missing=True)
     reader_id = F.col("reader_id")
     is_valid = reader_id.rlike(rf"\A{READER_ID}\z")
     checked = requests.withColumn("user_id", F.when(is_valid, reader_id))

@@ -7,12 +7,11 @@ shuffled is one row per distinct combination and task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.joins import lookup
+from sparkmart.operators.reshape import union_all
 from sparkmart.sources.scratch import materialize
 
 BLOCK_ITEMS = 64
@@ -67,7 +66,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
         levels.append(extensions)
         if size < max_size:
             growing = materialize(_extend_prefixes(growing, extensions))
-    found = reduce(DataFrame.unionByName, levels)
+    found = union_all(levels)
     return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
 

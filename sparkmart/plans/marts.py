@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
+from copy import copy
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,6 @@ class Marts:
 
     Without a warehouse, ``marts["shop_sessions"]`` works the model out from the inputs. With one,
     stored models are read from it, analyses are worked out from those, and ``build`` fills it.
-    ``inputs`` supplies input tables as DataFrames, in place of the files in ``data_dir``.
     """
 
     def __init__(
@@ -35,18 +35,23 @@ class Marts:
         data_dir: str | None = None,
         params: Params = DEFAULTS,
         warehouse_dir: str | None = None,
-        inputs: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
         self.warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
-        self._inputs = dict(inputs or {})
+        self._inputs: dict[str, DataFrame] = {}
         self._models = models_for(params, has_warehouse=self.warehouse is not None)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.get([name])[name]
 
+    def with_inputs(self, **inputs: DataFrame) -> Marts:
+        """The same models, with these DataFrames in place of the input tables of their names."""
+        other = copy(self)
+        other._inputs = self._inputs | inputs
+        return other
+
     def get(self, names: Iterable[str], reused: bool = False) -> dict[str, DataFrame]:
         """Several models at once, with what they have in common computed only once.
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.operators.reshape import union_all
 from sparkmart.params import DEFAULTS, Params
 from sparkmart.plans.catalog import GROUPS, models_in, stored_models
 from sparkmart.plans.marts import Marts
@@ -93,7 +93,7 @@ def selected_models_rebuild(
         for name, label in labels.items()
     ]
     return (
-        reduce(DataFrame.unionByName, labelled)
+        union_all(labelled)
         .groupBy("model", "label")
         .agg(F.count("*").alias("row_count"))
     )

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkmart.operators.reshape import union_all
 from sparkmart.plans.catalog import GROUP_OF, MODELS
 from sparkmart.sources.files import child, exists, read_json, write_json
 from sparkmart.sources.tables import MissingTableError
@@ -84,7 +84,7 @@ class Warehouse:
             )
 
         reported = [name for name in dict.fromkeys(names) if MODELS[name].control]
-        return reduce(DataFrame.unionByName, map(describe, reported))
+        return union_all(map(describe, reported))
 
     def _last_run(self) -> dict[str, Any]:
         return read_json(self.spark, self._record_path("_last_run")) or {"run": 0, "models": []}

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from sparkmart.operators.reshape import RowValues, expand_rows, union_all
 from sparkmart.session import map_concurrently
 from sparkmart.sources.csv_files import read_csv_file, write_csv_file
 from sparkmart.sources.files import child
@@ -39,21 +39,18 @@ def export_reports(
         write_csv_file(reports[name], path, REPORT_KEYS[name])
         return _cells(name, read_csv_file(spark, path, reports[name].schema))
 
-    return reduce(DataFrame.unionByName, map_concurrently(spark, export, reports))
+    return union_all(map_concurrently(spark, export, reports))
 
 
 def _cells(name: str, report: DataFrame) -> DataFrame:
-    def cell(field: StructField) -> Column:
-        value, empty = F.col(field.name), F.lit(None)
-        text, number = (empty, value) if isinstance(field.dataType, NumericType) else (value, empty)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            text.cast("string").alias("text_value"),
-            number.cast("double").alias("number_value"),
-        )
-
-    return report.select(
-        F.lit(name).alias("report"),
-        F.concat_ws("|", *REPORT_KEYS[name]).alias("row_key"),
-        F.inline(F.array(*[cell(field) for field in report.schema if field.name not in _CAPTIONS])),
-    )
+    def cell(field: StructField) -> RowValues:
+        value, is_number = F.col(field.name), isinstance(field.dataType, NumericType)
+        return {
+            "report": name,
+            "row_key": F.concat_ws("|", *REPORT_KEYS[name]),
+            "column_name": field.name,
+            "text_value": None if is_number else value.cast("string"),
+            "number_value": value.cast("double") if is_number else None,
+        }
+
+    return expand_rows(report, [cell(each) for each in report.schema if each.name not in _CAPTIONS])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.news.drift import DRIFTING_AWAY
 from sparkmart.news.retention import DISENGAGED, PASSIVE
+from sparkmart.operators.reshape import RowValues, aggregate_rows, union_all
 
 # The names under which dashboards know the shop's log and the news site's log.
 SHOP = "GA4"
@@ -50,7 +50,11 @@ _METRICS = {
 
 
 def report_kpis(
-    sessions: DataFrame, rfm: DataFrame, statuses: DataFrame, items: DataFrame, drift: DataFrame
+    sessions: DataFrame,
+    shoppers: DataFrame,
+    statuses: DataFrame,
+    items: DataFrame,
+    drift: DataFrame,
 ) -> DataFrame:
     """One row per headline metric, with its label, unit and definition.
 
@@ -70,7 +74,7 @@ def report_kpis(
             avg_order_value_usd=F.try_divide(F.sum("revenue_usd"), F.sum("transactions")),
         ),
         _metric_rows(
-            rfm,
+            shoppers,
             customers=customers,
             churned_share=F.try_divide(F.count_if("is_churned"), rows),
             lapsed_customer_share=F.try_divide(F.count_if("is_lapsed_purchaser"), customers),
@@ -89,24 +93,23 @@ def report_kpis(
             drifting_readers=F.count_distinct("user_id"),
         ),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def _metric_rows(table: DataFrame, /, **aggregates: Column) -> DataFrame:
-    def row(name: str, value: Column) -> Column:
+    def row(name: str) -> RowValues:
         metric = _METRICS[name]
-        return F.struct(
-            F.lit(metric.source).alias("source"),
-            F.lit(metric.sort_order).cast("long").alias("sort_order"),
-            F.lit(name).alias("metric"),
-            F.lit(metric.label).alias("label"),
-            value.cast("double").alias("value"),
-            F.lit(_unit(name)).alias("unit"),
-            F.lit(metric.definition).alias("definition"),
-        )
-
-    metrics = F.array(*[row(name, value) for name, value in aggregates.items()])
-    return table.agg(metrics.alias("metrics")).select(F.inline("metrics"))
+        return {
+            "source": metric.source,
+            "sort_order": metric.sort_order,
+            "metric": name,
+            "label": metric.label,
+            "value": aggregates[name].cast("double"),
+            "unit": _unit(name),
+            "definition": metric.definition,
+        }
+
+    return aggregate_rows(table, map(row, aggregates))
 
 
 def _unit(metric: str) -> str:

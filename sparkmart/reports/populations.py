@@ -48,12 +48,12 @@ def report_trend_distribution(customer_trends: DataFrame, reader_trends: DataFra
     )
 
 
-def report_retention_status(rfm: DataFrame, statuses: DataFrame) -> DataFrame:
+def report_retention_status(activity: DataFrame, statuses: DataFrame) -> DataFrame:
     """How many shoppers, customers and readers are still active. A customer is also a shopper."""
     shopper_status = F.when(F.col("is_churned"), "Churned").otherwise("Active")
     customer_status = F.when(F.col("is_lapsed_purchaser"), "Lapsed").otherwise("Buying recently")
     shoppers = (
-        rfm.select(
+        activity.select(
             F.lit(SHOP).alias("source"),
             shopper_status.alias("Shoppers"),
             F.when(F.col("transactions") > 0, customer_status).alias("Customers"),

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.numbers import total
+from sparkmart.operators.reshape import aggregate_rows, union_all
 from sparkmart.shop.attribution import ATTRIBUTION_MODELS
 from sparkmart.shop.events import PURCHASE
 
@@ -49,7 +49,7 @@ def stage_totals(
         *[_totals(rows, name, F.col("transactions"), revenue) for name, rows in summed.items()],
         _split_totals(attribution, models, F.col("conversions"), revenue),
     ]
-    return reduce(DataFrame.unionByName, stages)
+    return union_all(stages)
 
 
 def _totals(rows: DataFrame, stage: str, orders: Column, revenue: Column) -> DataFrame:
@@ -61,14 +61,14 @@ def _split_totals(
 ) -> DataFrame:
     """One row per stage, totalled in a single pass over the rows that meet its condition."""
     per_stage = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            total(F.when(belongs, orders)).cast("double").alias("orders"),
-            total(F.when(belongs, revenue)).alias("revenue_usd"),
-        )
+        {
+            "stage": stage,
+            "orders": total(F.when(belongs, orders)).cast("double"),
+            "revenue_usd": total(F.when(belongs, revenue)),
+        }
         for stage, belongs in stages.items()
     ]
-    return rows.agg(F.array(*per_stage).alias("stages")).select(F.inline("stages"))
+    return aggregate_rows(rows, per_stage)
 
 
 def broken_laws(totals: DataFrame) -> list[str]:

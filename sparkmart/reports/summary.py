@@ -7,6 +7,7 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.operators.reshape import expand_rows
 from sparkmart.reports.kpis import NEWS, SHOP
 
 # Names in braces are metrics, or a population and a trend such as Customers_Flat.
@@ -53,14 +54,10 @@ def report_summary(kpis: DataFrame, trends: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("figures"))
     )
     lines = [
-        F.struct(
-            F.lit(number).cast("long").alias("line_no"),
-            F.lit(source).cast("string").alias("source"),
-            _filled(template).alias("sentence"),
-        )
+        {"line_no": number, "source": source, "sentence": _filled(template)}
         for number, (source, template) in enumerate(_SENTENCES, start=1)
     ]
-    return figures.select(F.inline(F.array(*lines))).where(F.col("sentence").isNotNull())
+    return expand_rows(figures, lines).where(F.col("sentence").isNotNull())
 
 
 def _filled(template: str) -> Column:

@@ -43,7 +43,8 @@ def approx_article_search(
     folder = output_folder(spark, out_dir, "article-index")
     vectors = usable_vectors(Marts(spark, data_dir)["article_embeddings"], "news_id")
     requests = usable_vectors(read_table(spark, data_dir, "search_requests"), "request_id")
-    hits = VectorIndex.build(vectors, folder, top_k).search(requests, top_k)
+    VectorIndex.build(vectors, folder, top_k)
+    hits = VectorIndex.load(spark, folder).search(requests, top_k)
     return hits.select("query_id", "result_rank", "candidate_id", "distance").toDF(
         "request_id", "result_rank", "news_id", "distance"
     )

@@ -6,19 +6,17 @@ the result tables listed here can be read, so no question can reach raw rows or
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.text import words
-from sparkmart.news.profiles import READER_ID, reader_profiles
+from sparkmart.news.profiles import READER_ID
 from sparkmart.operators.dedupe import top_per_key
 from sparkmart.operators.joins import lookup
-from sparkmart.plans.catalog import MODELS
+from sparkmart.operators.reshape import union_all
 from sparkmart.plans.marts import Marts
-from sparkmart.search.embeddings import article_search
 
 
 class _Topic(NamedTuple):
@@ -141,26 +139,25 @@ def answer_questions(requests: DataFrame, marts: Marts) -> DataFrame:
     """
     steps = route_questions(requests).withColumn("step", F.explode("steps"))
     needed = {row.step for row in steps.select("step").distinct().collect()}
-    inputs = {step: MODELS[step].reads[1:] for step in needed & {PROFILE, SEARCH}}
-    models = marts.get(sorted((needed & _TABLES.keys()).union(*inputs.values())))
 
     def asking(step: str) -> DataFrame:
         return steps.where(F.col("step") == step)
 
+    marts = marts.with_inputs(profile_requests=asking(PROFILE), search_requests=asking(SEARCH))
+    results = marts.get(sorted(needed - {DECLINED}))
+
     def answered(step: str) -> DataFrame:
-        if step in _TABLES:
-            lines = lookup(asking(step), _table_lines(step, models[step]), ["step"], "inner")
+        if step == DECLINED:
+            lines = asking(step).withColumns({"line_no": F.lit(1), "answer": F.col("refusal")})
         elif step == PROFILE:
-            lines = _profile_lines(reader_profiles(asking(step), *map(models.get, inputs[step])))
+            lines = _profile_lines(results[step])
         elif step == SEARCH:
-            settings = MODELS[step].settings(marts.params)
-            hits = article_search(asking(step), *map(models.get, inputs[step]), **settings)
-            lines = _search_lines(hits)
+            lines = _search_lines(results[step])
         else:
-            lines = asking(step).withColumns({"line_no": F.lit(1), "answer": F.col("refusal")})
+            lines = lookup(asking(step), _table_lines(step, results[step]), ["step"], "inner")
         return lines.select("request_id", F.lit(step).alias("step"), "line_no", "answer")
 
-    answers = reduce(DataFrame.unionByName, map(answered, sorted(needed | {DECLINED})))
+    answers = union_all(map(answered, sorted(needed | {DECLINED})))
     return steps.join(answers, ["request_id", "step"], "left").select(
         "request_id",
         "question",

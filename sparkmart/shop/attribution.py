@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.labels import CHANNELS
 from sparkmart.functions.numbers import to_cents, total, totals
+from sparkmart.operators.reshape import union_all
 from sparkmart.operators.sequences import with_previous, with_running_sums
 from sparkmart.sources.scratch import materialize
 
@@ -37,7 +36,7 @@ def channel_attribution(
     }
     labelled = [rows.withColumn("attribution_model", F.lit(name)) for name, rows in credits.items()]
     return (
-        reduce(DataFrame.unionByName, labelled)
+        union_all(labelled)
         .groupBy("attribution_model", "channel_group")
         .agg(F.sum("conversions").alias("conversions"), F.sum("revenue_usd").alias("revenue_usd"))
     )

@@ -129,7 +129,8 @@ class SessionStore:
 
     def changes_since(self, version: int) -> DataFrame:
         """The overview, with the ``action`` that ``version`` and later ones took on each row."""
-        shown = F.struct(*_OVERVIEW)
+        # Adding the same orders up again can move the last bit of the revenue, which is no change.
+        shown = F.struct(*_OVERVIEW).withField("revenue_usd", F.round("revenue_usd", 6))
         earlier = self.overview(before=version).select("session_key", shown.alias("earlier"))
         action = (
             F.when(F.isnull("earlier"), "inserted")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.labels import is_known, is_obfuscated
+from sparkmart.operators.reshape import RowValues, aggregate_rows
 from sparkmart.shop.events import PURCHASE
 
 
@@ -17,6 +18,17 @@ class _Check(NamedTuple):
     column: str
     applies: Column
 
+    def counts(self) -> RowValues:
+        """The aggregates of this check's row."""
+        value = F.col(self.column)
+        return {
+            "grain": self.grain,
+            "field": self.field,
+            "total_rows": F.count_if(self.applies),
+            "placeholder_rows": F.count_if(self.applies & ~is_known(value)),
+            "obfuscated_rows": F.count_if(self.applies & is_obfuscated(value)),
+        }
+
 
 def placeholder_share(events: DataFrame, items: DataFrame) -> DataFrame:
     """The share of placeholders in each field that the models rely on.
@@ -39,24 +51,8 @@ def placeholder_share(events: DataFrame, items: DataFrame) -> DataFrame:
         _Check("items", "items.item_category", "item_category", always),
     ]
     return (
-        _run_checks(events, event_checks)
-        .unionByName(_run_checks(items, item_checks))
+        aggregate_rows(events, [check.counts() for check in event_checks])
+        .unionByName(aggregate_rows(items, [check.counts() for check in item_checks]))
         .where(F.col("total_rows") > 0)
         .withColumn("placeholder_share", F.try_divide("placeholder_rows", "total_rows"))
     )
-
-
-def _run_checks(rows: DataFrame, checks: list[_Check]) -> DataFrame:
-    """One row of counts per check, from a single pass over ``rows``."""
-
-    def counts(check: _Check) -> Column:
-        value = F.col(check.column)
-        return F.struct(
-            F.lit(check.grain).alias("grain"),
-            F.lit(check.field).alias("field"),
-            F.count_if(check.applies).alias("total_rows"),
-            F.count_if(check.applies & ~is_known(value)).alias("placeholder_rows"),
-            F.count_if(check.applies & is_obfuscated(value)).alias("obfuscated_rows"),
-        )
-
-    return rows.agg(F.array(*map(counts, checks)).alias("checks")).select(F.inline("checks"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from sparkmart.operators.dedupe import last_per_key
 from sparkmart.operators.joins import lookup
+from sparkmart.operators.reshape import union_all
 from sparkmart.sources.files import child, list_names, write_text
 from sparkmart.sources.tables import MissingTableError
 
@@ -80,7 +80,7 @@ class ChangeTable:
         return rows.drop(DELETED) if with_version else rows.drop(DELETED, VERSION)
 
     def _latest_rows(self, parts: list[DataFrame], among: DataFrame | None = None) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, parts)
+        rows = union_all(parts)
         if among is not None:
             rows = _restrict(rows, among)
         if len(parts) > 1:
@@ -91,7 +91,7 @@ class ChangeTable:
         if len(parts) == 1 or set(wanted.columns) <= set(self._keys):
             return self._latest_rows(parts, wanted)
         # Other columns can change, so a key that matched once may no longer do so.
-        ever_matched = _restrict(reduce(DataFrame.unionByName, parts), wanted)
+        ever_matched = _restrict(union_all(parts), wanted)
         candidates = self._latest_rows(parts, ever_matched.select(self._keys).distinct())
         return _restrict(candidates, wanted)
 
