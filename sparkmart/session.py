@@ -15,18 +15,20 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 6
 
-SESSION_SETTINGS = {
+# Fixed when the application starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins count on adaptive execution to broadcast by measured size and to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Event logs compress so well that a few megabytes of Parquet are worth several tasks.
-    "spark.sql.files.openCostInBytes": "1m",
     # A full build compiles far more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used unless the cluster or the caller has chosen otherwise.
+_PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Event logs compress so well that a few megabytes of Parquet are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Streams never close a key to late rows, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,7 +47,10 @@ def build_session(
     builder = SparkSession.builder.appName("sparkmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in _PREFERRED_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, _PREFERRED_SETTINGS[key])
+    return spark
 
 
 def map_concurrently(

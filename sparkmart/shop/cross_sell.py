@@ -9,6 +9,7 @@ from sparkmart.operators.dedupe import last_per_key, top_per_key
 from sparkmart.operators.joins import lookup
 from sparkmart.operators.sequences import with_previous
 from sparkmart.shop.orders import known_item_values
+from sparkmart.sources.scratch import materialize
 
 ALL_CUSTOMERS = "All customers"
 
@@ -37,7 +38,7 @@ def next_category(orders: DataFrame) -> DataFrame:
     """
     earlier = {"earlier": F.col("categories")}
     steps = (
-        with_previous(orders, ["user_pseudo_id"], _ORDER_SEQUENCE, earlier)
+        with_previous(materialize(orders), ["user_pseudo_id"], _ORDER_SEQUENCE, earlier)
         .withColumn("added", F.array_except("categories", "earlier"))
         .groupBy("acquisition_channel", "earlier", "added")
         .count()
