@@ -263,7 +263,8 @@ def _sampled(crm_object: CrmObject) -> Model:
     model = MODELS[crm_object.model]
 
     @wraps(model.function)
-    def sampled_records(crm_people: DataFrame, *inputs: DataFrame) -> DataFrame:
+    def sampled_records(crm_people: DataFrame, *inputs: DataFrame, sample_only: bool) -> DataFrame:
+        # Taking the flag puts it on the table's record, so that a resumed build sees it change.
         return people.keep_sampled(model.function(*inputs), crm_people, crm_object.person_columns)
 
     return replace(model, function=sampled_records, reads=("crm_people", *model.reads))

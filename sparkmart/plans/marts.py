@@ -73,7 +73,7 @@ class Marts:
 
         Other stored models are read as they are, unless ``with_upstream`` builds them too. Unknown
         names and missing tables are refused before anything is written. With ``resume``, a table
-        is left alone if it is complete, has the same settings, and reads nothing being rebuilt.
+        is left alone if it is complete, has the same settings, and is no older than its upstream.
         """
         if self.warehouse is None:
             raise ValueError("Building models needs a warehouse_dir")
@@ -109,8 +109,13 @@ class Marts:
 
     def _unfinished(self, names: Sequence[str]) -> list[str]:
         settings = {name: self._models[name].settings(self.params) for name in names}
-        owed = set(names) - self.warehouse.finished(settings)
-        return [name for name in names if owed & set(self._lineage([name], rebuilt=names))]
+        runs = self.warehouse.finished(settings)
+
+        def is_current(name: str) -> bool:
+            sources = self._lineage([name], rebuilt=names).keys() & names
+            return sources <= runs.keys() and runs[name] == max(runs[each] for each in sources)
+
+        return [name for name in names if not is_current(name)]
 
     def _load_inputs(self, names: Iterable[str], lineage: _Lineage) -> dict[str, DataFrame]:
         needed = set(names).union(*lineage.values()) - set(lineage)

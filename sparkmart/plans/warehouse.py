@@ -58,17 +58,16 @@ class Warehouse:
         write_json(self.spark, self._record_path("_last_run"), {"run": run, "models": list(names)})
         return run
 
-    def finished(self, settings: Mapping[str, Mapping[str, Any]]) -> set[str]:
-        """Which of these models are complete, with their settings, and not owed by the last run."""
-        last = self._last_run()
-
-        def is_finished(name: str) -> bool:
+    def finished(self, settings: Mapping[str, Mapping[str, Any]]) -> dict[str, int]:
+        """The run of each model that is complete with these settings and not owed by the last."""
+        last, runs = self._last_run(), {}
+        for name, wanted in settings.items():
             record = self.record(name)
-            if record is None or record["settings"] != _as_text(settings[name]):
-                return False
-            return name not in last["models"] or record["run"] == last["run"]
-
-        return set(filter(is_finished, settings))
+            if record is None or record["settings"] != _as_text(wanted):
+                continue
+            if name not in last["models"] or record["run"] == last["run"]:
+                runs[name] = record["run"]
+        return runs
 
     def summary(self, names: Sequence[str]) -> DataFrame:
         """Each model's group, run, row count and control total, read back from its table."""

@@ -84,6 +84,20 @@ def test_resuming_with_other_parameters_rebuilds_what_they_reach(spark, odd_dir,
     assert stricter.build(_CHAIN, resume=True) == _CHAIN[2:]
 
 
+def test_resuming_catches_up_with_a_model_that_was_rebuilt_alone(spark, odd_dir, tmp_path):
+    marts = Marts(spark, odd_dir, warehouse_dir=tmp_path)
+    marts.build(_CHAIN)
+    marts.build(["user_weekly_revenue"])
+    assert marts.build(_CHAIN, resume=True) == ["user_revenue_trend"]
+
+
+def test_resuming_notices_that_the_sample_was_switched_on(spark, empty_dir, tmp_path):
+    names = ["crm_people", "crm_leads"]
+    Marts(spark, empty_dir, warehouse_dir=tmp_path).build(names, with_upstream=True)
+    sampling = Marts(spark, empty_dir, Params(sample_only=True), tmp_path)
+    assert sampling.build(names, resume=True) == ["crm_leads"]
+
+
 def test_only_the_selected_models_take_the_new_parameters(spark, sql, small_dir, tmp_path):
     rebuilt = queries.selected_models_rebuild(spark, small_dir, tmp_path)
     counts = keyed(rebuilt, "model label", "row_count")
