@@ -38,7 +38,10 @@ class _Feed:
 
     def add(self, *rows: dict) -> _Feed:
         name = f"part-{len(list(self.table.iterdir()))}.parquet"
-        pq.write_table(as_arrow(self.table.stem, list(rows)), self.table / name)
+        # Spark overlooks names with a leading dot, so a running job never sees half a file.
+        hidden = self.table / f".{name}"
+        pq.write_table(as_arrow(self.table.stem, list(rows)), hidden)
+        hidden.rename(self.table / name)
         return self
 
     def catch_up(self):
@@ -82,6 +85,21 @@ def test_a_log_that_is_sharded_by_date_can_be_streamed(spark, tmp_path):
     assert [day.revenue_usd for day in days.collect()] == [5, 5]
 
 
+def test_a_running_job_follows_new_files_past_a_snapshot(spark, tmp_path):
+    feed = _Feed(spark, ReaderStatus, tmp_path)
+    queries = feed.job().start(every="1 millisecond", files_per_batch=1)
+    try:
+        for _ in range(22):
+            feed.add(page_load("U1", "11/9/2019 1:00:00 PM", "N1-1"))
+        for query in queries:
+            query.processAllAvailable()
+        assert keyed(feed.job().result(), "user_id", "clicks") == {"U1": 22}
+    finally:
+        for query in queries:
+            query.stop()
+    assert (feed.state / "readers/snapshot").is_dir()
+
+
 def test_an_earlier_copy_takes_an_order_from_another_session(spark, tmp_path):
     feed = _Feed(spark, Sessions, tmp_path).add(purchase("a", "2020-11-05T10:00:00", "t", 5.0))
     assert keyed(feed.catch_up(), "session_key", "revenue_usd") == {"a.1": 5}
