@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.joins import lookup
-from sparkmart.sources.scratch import materialize
+from sparkmart.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(earlier)
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(roots)

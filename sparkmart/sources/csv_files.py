@@ -31,7 +31,7 @@ def write_csv_file(rows: DataFrame, path: str, order: tuple[str, ...]) -> None:
     if rows.isEmpty():
         write_text(spark, path, "")
         return
-    staging = child(temporary_folder(spark), "csv")
+    staging = child(temporary_folder(spark).path, "csv")
     rows.repartition(1).sortWithinPartitions(*order).write.options(**_DIALECT).csv(staging)
     (part,) = [name for name in list_names(spark, staging) if name.startswith("part-")]
     copy_file(spark, child(staging, part), path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -78,10 +79,30 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    file_system, target = _locate(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(f"{path} exists already and cannot serve as a temporary folder")
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new name that is not in use."""
+    file_system, old = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(old, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+class OwnFolder:
+    """A new folder with a random name below ``parent``: the only thing that the library removes.
+
+    A ``temporary`` one goes by itself when the application ends.
+    """
+
+    def __init__(
+        self, spark: SparkSession, parent: str, prefix: str = "", temporary: bool = False
+    ) -> None:
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = child(parent, self.name)
+        self._file_system, self._target = _locate(spark, self.path)
+        self._file_system.mkdirs(self._target)
+        if temporary:
+            self._file_system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
+        self._file_system.delete(self._target, True)
+        self._file_system.cancelDeleteOnExit(self._target)

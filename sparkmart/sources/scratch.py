@@ -7,15 +7,18 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmart.sources.files import child, make_temporary_folder
+from sparkmart.sources.files import OwnFolder, child
 
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -25,15 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sparkmart-"))
+    local = OwnFolder(spark, tempfile.gettempdir(), "sparkmart-", temporary=True)
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()
 
 
-def temporary_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the application."""
-    folder = child(shared_folder(spark), "sparkmart-scratch", uuid4().hex)
-    make_temporary_folder(spark, folder)
-    return folder
+def temporary_folder(spark: SparkSession) -> OwnFolder:
+    """A new shared folder that lasts until it is removed or the application ends."""
+    return OwnFolder(spark, child(shared_folder(spark), "sparkmart-scratch"), temporary=True)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -51,10 +53,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors, cuts the lineage, and tells the optimizer
     its true size.
     """
-    spark = rows.sparkSession
-    path = child(temporary_folder(spark), "rows")
+    folder = temporary_folder(rows.sparkSession)
+    path = child(folder.path, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove()
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block."""
+    table = materialize(rows)
+    try:
+        yield table
+    finally:
+        release(table)
 
 
 @contextmanager
