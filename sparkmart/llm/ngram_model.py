@@ -120,7 +120,7 @@ def fit_ngram_model(
 
     counted = texts.mapInArrow(count, "shard bigint, keys binary, counts binary")
     shards = materialize(counted.groupBy("shard").applyInArrow(build, _SHARD_SCHEMA))
-    totals = shards.agg(*map(F.sum, ["tokens", "words", F.round("quantised_tokens")])).first()
+    totals = shards.agg(F.sum("tokens"), F.sum("words"), F.round(F.sum("quantised_tokens"))).first()
     return NgramModel(shards, shard_count, order, layout, *(int(total or 0) for total in totals))
 
 
