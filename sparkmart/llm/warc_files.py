@@ -129,7 +129,7 @@ def _records(content: pa.Buffer) -> Iterator[tuple]:
     stream = pa.BufferReader(content)
     is_packed = content[:2].to_pybytes() == b"\x1f\x8b"
     try:
-        yield from _parse(io.BufferedReader(gzip.GzipFile(fileobj=stream) if is_packed else stream))
+        yield from _parse(gzip.GzipFile(fileobj=stream) if is_packed else io.BufferedReader(stream))
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None, None, "damaged compression"
 
