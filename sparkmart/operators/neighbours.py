@@ -8,8 +8,6 @@ only each query's best few leave a task. Results have the columns ``query_id``,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,35 +16,31 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators import vector_blocks
 from sparkmart.operators.dedupe import top_per_key
+from sparkmart.operators.joins import lookup
 from sparkmart.operators.vector_blocks import nearest_centres, nearest_in_block
 
 # The block arithmetic travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(vector_blocks)
 
-MAX_BROADCAST_QUERIES = 1024
 BLOCK_ROWS = 8192
 
+_TILE = ["cell", "rows", "columns"]
+
 
 def nearest(
-    queries: DataFrame, candidates: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_QUERIES
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_rows: int = BLOCK_ROWS,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """The exact ``k`` nearest candidates of every query.
+    """The exact ``k`` nearest candidates of every query: each block of one meets each of the other.
 
-    Up to ``max_broadcast`` queries are sent to where the candidates lie, which shuffles no vector.
-    More than that meet the candidates block by block.
+    Upper bounds on the ``sizes`` of the two sides, where they are known, save counting them.
     """
-    queries, candidates = queries.select("id", "vector"), candidates.select("id", "vector")
-    few = queries.limit(max_broadcast + 1).toArrow()
-    if len(few) > max_broadcast:
-        in_one_cell = [side.withColumn("cell", F.lit(0)) for side in (queries, candidates)]
-        return nearest_in_cells(*in_one_cell, k)
-    shared = queries.sparkSession.sparkContext.broadcast(few.combine_chunks())
-
-    def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            yield from nearest_in_block(shared.value, block, k).to_batches()
-
-    return _best(candidates.mapInArrow(search, _hit_schema(queries, candidates)), k)
+    blocks = [size // block_rows + 1 for size in sizes or (queries.count(), candidates.count())]
+    grid = dict(zip(_TILE, map(F.lit, [0, *blocks])))
+    return _search_tiles(queries.withColumns(grid), candidates.withColumns(grid), k)
 
 
 def nearest_in_cells(
@@ -62,22 +56,27 @@ def nearest_in_cells(
         return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
 
     grid = blocks_per_cell(queries, "rows").join(blocks_per_cell(candidates, "columns"), "cell")
+    sides = [side.select("cell", "id", "vector") for side in (queries, candidates)]
+    return _search_tiles(*[lookup(side, grid, ["cell"], "inner") for side in sides], k)
+
+
+def _search_tiles(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Both sides name their ``cell``, and how many ``rows`` and ``columns`` of blocks it has."""
 
     def tiled(side: DataFrame, own_axis: str, other_axis: str) -> GroupedData:
-        columns = ["cell", "rows", "columns", "id", "vector"]
-        placed = (
-            side.join(grid, "cell")
-            .withColumn(own_axis, F.pmod(F.xxhash64("id"), own_axis))
-            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
-        )
+        own = F.pmod(F.xxhash64("id"), own_axis)
+        others = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_axis) - 1))
+        placed = side.withColumn(own_axis, own).withColumn(other_axis, others)
         # Renaming keeps the two sides apart when both come from the same frame.
-        return placed.select(columns).toDF(*columns).groupBy("cell", "rows", "columns")
+        columns = [*_TILE, "id", "vector"]
+        return placed.select(columns).toDF(*columns).groupBy(*_TILE)
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return nearest_in_block(asked, offered, k)
 
     tiles = tiled(queries, "rows", "columns").cogroup(tiled(candidates, "columns", "rows"))
-    return _best(tiles.applyInArrow(search, _hit_schema(queries, candidates)), k)
+    hits = tiles.applyInArrow(search, _hit_schema(queries, candidates))
+    return top_per_key(hits, ["query_id"], ["distance", "candidate_id"], k, "result_rank")
 
 
 def nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Column:
@@ -96,7 +95,3 @@ def nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Column:
 def _hit_schema(queries: DataFrame, candidates: DataFrame) -> str:
     query_type, candidate_type = (dict(side.dtypes)["id"] for side in (queries, candidates))
     return f"query_id {query_type}, candidate_id {candidate_type}, distance double"
-
-
-def _best(hits: DataFrame, k: int) -> DataFrame:
-    return top_per_key(hits, ["query_id"], ["distance", "candidate_id"], k, "result_rank")

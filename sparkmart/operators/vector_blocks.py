@@ -7,6 +7,7 @@ import pyarrow as pa
 
 # Rows that are multiplied with a block at a time, which bounds the matrix that a task holds.
 _STEP_ROWS = 256
+_BISECTION_PASSES = 5
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -66,3 +67,39 @@ def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Ar
     numbers = np.concatenate([_best_columns(scores, count) for scores in closeness])
     offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
     return pa.ListArray.from_arrays(offsets, numbers.astype(np.int32).ravel())
+
+
+def split_into_cells(vectors: pa.Table, cell_rows: int) -> pa.Table:
+    """Bisect vectors until no cell has more than ``cell_rows``, and add each cell's ``place``.
+
+    The first vector of each cell also gets the cell's ``centre`` and ``rows``.
+    """
+    vectors = vectors.sort_by("id")
+    points = _unit_rows(vectors["vector"])
+    places, sizes = np.zeros((2, len(points)), np.int64)
+    centres = [None] * len(points)
+    pending, place = [np.arange(len(points))], 0
+    while pending:
+        members = pending.pop()
+        if len(members) > cell_rows:
+            pending += [members[side] for side in _bisect(points[members])]
+        else:
+            mean = points[members].mean(axis=0)
+            centres[members[0]] = mean if mean.any() else points[members[0]]
+            places[members], sizes[members[0]] = place, len(members)
+            place += 1
+    added = {"place": places, "centre": pa.array(centres, pa.list_(pa.float64())), "rows": sizes}
+    return pa.table(dict(zip(vectors.column_names, vectors.columns)) | added)
+
+
+def _bisect(points: np.ndarray) -> list[np.ndarray]:
+    """The rows on either side of a 2-means boundary; neither side gets under an eighth."""
+    centred = points - points.mean(axis=0)
+    sides = centred @ centred[(centred * centred).sum(axis=1).argmax()]
+    smallest = max(len(points) // 8, 1)
+    for _ in range(_BISECTION_PASSES):
+        cut = np.clip((sides < 0).sum(), smallest, len(points) - smallest)
+        halves = np.split(np.argsort(sides, kind="stable"), [cut])
+        lower, upper = (points[half].mean(axis=0) for half in halves)
+        sides = (points - (lower + upper) / 2) @ (upper - lower)
+    return halves

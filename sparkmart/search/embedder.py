@@ -1,8 +1,14 @@
 """A text embedding learned from the articles themselves, for search without an outside model.
 
-It is latent semantic analysis by one step of randomised power iteration. With X the TF-IDF matrix
-of the texts and R random signs, the word vectors are X'XR: words that occur in similar texts point
-the same way. The model is a table with a row per word, so no vocabulary is too large for it.
+An embedding has two halves. With X the TF-IDF matrix of the texts, and R and S random signs for the
+words and for the texts:
+
+- The topic half is latent semantic analysis by one step of randomised power iteration. A word's
+  vector is X'XR, so words that occur in similar texts point the same way.
+- The source half remembers where a word occurs. Its vector is the mean of S over those texts, so a
+  rare name leads straight to the articles that hold it.
+
+The model is a table with a row for every word, so no vocabulary is too large for it.
 """
 
 from __future__ import annotations
@@ -15,11 +21,25 @@ from sparkmart.functions.vectors import is_usable, unit_vector, vector_sum
 from sparkmart.operators.joins import lookup
 from sparkmart.sources.scratch import materialize
 
-# One dimension for each bit of a word's hash, which supplies its random signs.
-DIMENSIONS = 64
+# A half has one dimension for each bit of a hash, which supplies the random signs.
+_HALF = 64
+DIMENSIONS = 2 * _HALF
+
+# How much longer the topic half is than the other, for a text whose words are well attested.
+_TOPIC_WEIGHT = 2.0
+# The topic half has half that weight if the text's words occur so often in further texts.
+_ATTESTING_TEXTS = 20
+
+
+def _signed_sums(bits: str, weight: str) -> Column:
+    """Aggregate: the sum of a hash's bits as signs, each row multiplied by a SQL term."""
+    sums = ", ".join(f"sum({weight} * (2 * getbit({bits}, {i}) - 1))" for i in range(_HALF))
+    return F.expr(f"array({sums})")
 
-# A word that occurs in a single text relates it to no other.
-_MIN_TEXTS = 2
+
+def _unit_or_zero(vector: str, dimensions: int) -> Column:
+    zero = F.array_repeat(F.lit(0.0), dimensions)
+    return F.when(is_usable(vector, dimensions), unit_vector(vector)).otherwise(zero)
 
 
 def _text_key() -> Column:
@@ -37,33 +57,34 @@ def _term_weights(texts: DataFrame) -> DataFrame:
 
 
 def fit_word_vectors(texts: DataFrame) -> DataFrame:
-    """Learn each ``word``'s ``idf`` and ``vector`` from the column ``content``."""
+    """Learn every ``word``'s ``texts``, ``idf``, ``topic`` and ``source`` from ``content``."""
     terms = materialize(_term_weights(texts))
     all_texts = terms.agg(F.count_distinct("text_key")).scalar()
-    rarity = (
-        terms.groupBy("word")
-        .count()
-        .where(F.col("count") >= _MIN_TEXTS)
-        .select("word", F.log((all_texts + 1) / F.col("count")).alias("idf"))
+    mean_signs = F.transform("source", lambda sign: sign / F.col("texts")).cast("array<float>")
+    vocabulary = materialize(
+        terms.withColumn("bits", F.xxhash64("text_key"))
+        .groupBy("word")
+        .agg(F.count("*").alias("texts"), _signed_sums("bits", "1").alias("source"))
+        .withColumns({"idf": F.log((all_texts + 1) / F.col("texts")), "source": mean_signs})
     )
     # Each text's row holds only its own distinct words, so it is no larger than the text.
-    signed_sums = ", ".join(f"sum(weight * (2 * getbit(bits, {i}) - 1))" for i in range(DIMENSIONS))
     sketches = (
-        lookup(terms, rarity, ["word"], "inner")
+        lookup(terms, vocabulary, ["word"], "inner")
         .withColumns({"weight": F.col("tf") * F.col("idf"), "bits": F.xxhash64("word")})
         .groupBy("text_key")
         .agg(
-            F.expr(f"array({signed_sums})").alias("sketch"),
+            _signed_sums("bits", "weight").alias("sketch"),
             F.sum(F.pow("weight", 2)).alias("energy"),
-            F.collect_list(F.struct("word", "idf", "weight")).alias("terms"),
+            F.collect_list(F.struct("word", "weight")).alias("terms"),
         )
     )
-    return (
+    topics = (
         sketches.select("sketch", "energy", F.inline("terms"))
         .withColumn("share", F.col("weight") / F.col("energy"))
-        .groupBy("word", "idf")
-        .agg(vector_sum("sketch", DIMENSIONS, "share").cast("array<float>").alias("vector"))
+        .groupBy("word")
+        .agg(vector_sum("sketch", _HALF, "share").cast("array<float>").alias("topic"))
     )
+    return vocabulary.join(topics, "word")
 
 
 def embed_texts(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
@@ -71,15 +92,20 @@ def embed_texts(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
 
     Texts that differ only in case are embedded once, and so get the very same vector.
     """
+    halves = ("topic", "source")
+    attested = F.sum(F.col("texts") - 1)
     sums = (
         lookup(_term_weights(texts), word_vectors, ["word"], "inner")
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .groupBy("text_key")
-        .agg(vector_sum("vector", DIMENSIONS, "weight").alias("total"))
-    )
-    embedding = F.when(is_usable("total", DIMENSIONS), unit_vector("total")).otherwise(
-        F.array_repeat(F.lit(0.0), DIMENSIONS)
+        .agg(
+            *[vector_sum(half, _HALF, "weight").alias(half) for half in halves],
+            (_TOPIC_WEIGHT * attested / (attested + _ATTESTING_TEXTS)).alias("trust"),
+        )
+        .withColumns({half: _unit_or_zero(half, _HALF) for half in halves})
     )
-    return lookup(texts.select("*", _text_key()), sums, ["text_key"]).select(
-        *texts.columns, embedding.cast("array<float>").alias("embedding")
+    joined = F.concat(F.transform("topic", lambda value: value * F.col("trust")), "source")
+    totals = sums.select("text_key", joined.alias("total"))
+    return lookup(texts.select("*", _text_key()), totals, ["text_key"]).select(
+        *texts.columns, _unit_or_zero("total", DIMENSIONS).cast("array<float>").alias("embedding")
     )

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.vectors import is_usable, vector_norm
-from sparkmart.news.articles import article_text
+from sparkmart.news.articles import article_text, news_articles
 from sparkmart.news.impressions import shown_and_clicked
 from sparkmart.operators.joins import lookup
 from sparkmart.operators.neighbours import nearest
 from sparkmart.params import DEFAULTS
+from sparkmart.sources.scratch import materialize
 
 
 def article_embeddings(articles: DataFrame, replies: DataFrame) -> DataFrame:
@@ -34,9 +35,17 @@ def usable_vectors(rows: DataFrame, key: str, dimensions: int = DEFAULTS.dimensi
     return usable.select(F.col(key).alias("id"), F.col("embedding").alias("vector"))
 
 
+def searchable_vectors(
+    articles: DataFrame, replies: DataFrame, *, dimensions: int = DEFAULTS.dimensions
+) -> DataFrame:
+    """The ``id`` and ``vector`` of the articles that can be found; no text is read for them."""
+    return usable_vectors(replies.join(articles, "news_id", "left_semi"), "news_id", dimensions)
+
+
 def article_search(
     requests: DataFrame,
-    embeddings: DataFrame,
+    raw_news: DataFrame,
+    replies: DataFrame,
     items: DataFrame,
     *,
     top_k: int = DEFAULTS.top_k,
@@ -47,11 +56,14 @@ def article_search(
     A request without a usable vector gets no rows.
     """
     asked = usable_vectors(requests, "request_id", dimensions)
-    hits = nearest(asked, usable_vectors(embeddings, "news_id", dimensions), top_k)
-    hits = hits.withColumnRenamed("candidate_id", "news_id")
-    found = lookup(hits, embeddings, ["news_id"], "inner")
-    engagement = items.groupBy("news_id").agg(*shown_and_clicked())
-    return lookup(found, engagement, ["news_id"]).select(
+    offered = searchable_vectors(news_articles(raw_news), replies, dimensions=dimensions)
+    hits = nearest(asked, offered, top_k, sizes=(requests.count(), replies.count()))
+    # Once the hits are stored, Spark knows how few they are and can filter the scans by them.
+    hits = materialize(hits.withColumnRenamed("candidate_id", "news_id"))
+    texts = news_articles(raw_news.join(hits.select("news_id"), "news_id", "left_semi"))
+    shown = lookup(items, hits.select("news_id"), ["news_id"], "left_semi")
+    engagement = shown.groupBy("news_id").agg(*shown_and_clicked())
+    return lookup(lookup(hits, texts, ["news_id"]), engagement, ["news_id"]).select(
         F.col("query_id").alias("request_id"),
         "result_rank",
         "news_id",

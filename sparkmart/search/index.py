@@ -1,124 +1,195 @@
-"""A stored inverted-file index for approximate search among vectors."""
+"""A stored two-level index for approximate search among vectors."""
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sparkmart.operators.clustering import SEED, fit_centres
+from sparkmart.operators.clustering import fit_centres
 from sparkmart.operators.dedupe import top_per_key
-from sparkmart.operators.neighbours import nearest, nearest_cells, nearest_in_cells
+from sparkmart.operators.joins import lookup
+from sparkmart.operators.neighbours import nearest_cells, nearest_in_cells
+from sparkmart.operators.vector_blocks import split_into_cells
 from sparkmart.session import map_concurrently
 from sparkmart.sources.files import child, read_json, write_json
-from sparkmart.sources.scratch import materialize
-from sparkmart.sources.tables import MissingTableError, replace_table
-
-# The bound on the centres, which are the only part of the index that is broadcast.
-MAX_CELLS = 16_384
-
-_TRAINING_ROWS_PER_CELL = 64
+from sparkmart.sources.scratch import materialize, release
+from sparkmart.sources.tables import MissingTableError
+
+CELL_ROWS = 128
+PROBES = 16
+REGIONS_OPENED = 4
+
+# The regions' centres are all that is broadcast: 32 MB at most with 64 dimensions. Beyond two
+# billion vectors the regions hold more cells instead, and the cells stay as small as ever.
+_MAX_REGIONS = 2**16
+# One task cuts about this many vectors into cells; a larger region is shared by several.
+_TASK_ROWS = 2**16
 _TRAINING_PASSES = 4
-_TRIAL_QUERIES = 200
-_MIN_PROBES = 8
+# A scan is told at most so many ranges of cells, which cover all that are probed.
+_SCAN_RANGES = 32
+_BY_CELL = ("cells", "entries", "members")
+# A cell's number holds its region, its task within the region, and its place within the task.
+_TASK_BITS = 24
+_PLACE_BITS = 20
 
 
 class VectorIndex:
-    """Vectors filed under their nearest k-means centre; a search opens only a few such cells.
-
-    How many cells it opens is measured when the index is built, so the share of true neighbours
-    found does not depend on how well the vectors happen to cluster. Distances are always exact.
+    """Vectors filed in small cells, which are filed in regions.
+
+    Regions come from k-means over all vectors, and each is bisected until no cell has more than
+    ``cell_rows`` vectors. A search picks the nearest regions, then the nearest cells in them, and
+    reads only those. So it compares a query with a fixed number of vectors, and with a number of
+    centres that grows like a square root. Distances are always exact.
+
+    Attributes:
+        regions: The centre of each region.
+        cells: The centre and the ``rows`` of each cell.
+        entries: Every distinct vector once, under the smallest id that has it.
+        members: Every id, with the ``entry_id`` of its vector.
     """
 
-    def __init__(self, entries: DataFrame, centres: np.ndarray, probes: int, max_k: int) -> None:
+    def __init__(
+        self, regions: np.ndarray, cells: DataFrame, entries: DataFrame, members: DataFrame
+    ) -> None:
+        self.regions = regions
+        self.cells = cells
         self.entries = entries
-        self.centres = centres
-        self.probes = probes
-        self.max_k = max_k
+        self.members = members
 
     @classmethod
-    def build(
-        cls, vectors: DataFrame, folder: str, max_k: int, recall: float = 0.98
-    ) -> VectorIndex:
-        """Store an index of ``id`` and ``vector`` rows for searches of up to ``max_k`` results."""
+    def build(cls, vectors: DataFrame, folder: str, cell_rows: int = CELL_ROWS) -> VectorIndex:
+        """Store an index of all ``id`` and ``vector`` rows."""
         spark = vectors.sparkSession
-        # Of many copies of a vector, only the first by id can ever be among the results.
-        hashed = vectors.withColumns({"hash": F.xxhash64("vector"), "check": F.hash("vector")})
-        first_copies = top_per_key(hashed, ["hash", "check"], ["id"], max_k, "copy")
-        useful = materialize(first_copies.select("id", "vector"))
-        size = useful.count()
-        centres = _train_centres(useful, size)
-        filed = useful.withColumn("cell", nearest_cells(useful, centres, 1)[0])
-        # Sorted files let Parquet skip cells; the id spreads a crowded cell over several files.
-        by_cell = filed.repartitionByRange("cell", "id").sortWithinPartitions("cell")
-        listed = pa.table({"cell": range(len(centres)), "centre": list(centres)})
-        tables = {"entries": by_cell, "centres": spark.createDataFrame(listed).coalesce(1)}
+        given = materialize(vectors.select("id", "vector"))
+        distinct = materialize(given.groupBy("vector").agg(F.min("id").alias("id")))
+        size = distinct.count()
+        wanted = math.ceil(max(math.sqrt(size / cell_rows), 2 * size / _TASK_ROWS))
+        regions = fit_centres(distinct, min(wanted, _MAX_REGIONS), _TRAINING_PASSES, "random")
+        located = materialize(distinct.withColumn("region", nearest_cells(distinct, regions, 1)[0]))
+        filed = materialize(_cut_into_cells(located, cell_rows))
+
+        entries = filed.select("region", "cell", "id", "vector")
+        by_vector = entries.withColumnRenamed("id", "entry_id")
+        described = filed.where(F.col("centre").isNotNull())
+        listed = pa.table({"number": range(len(regions)), "centre": list(regions)})
+        tables = {
+            "regions": spark.createDataFrame(listed).coalesce(1),
+            "cells": described.select("region", "cell", "centre", "rows"),
+            "entries": entries,
+            "members": lookup(given, by_vector, ["vector"], "inner").drop("vector"),
+        }
         write_json(spark, child(folder, "index.json"), {})
-        entries, _ = map_concurrently(
-            spark, lambda name: replace_table(tables[name], child(folder, name)), tables
+        map_concurrently(
+            spark, lambda name: _store(tables[name], child(folder, name), cell_rows), tables
         )
-        probes = _probes_needed(entries, size, centres, max_k, recall)
-        write_json(spark, child(folder, "index.json"), {"probes": probes, "max_k": max_k})
-        return cls(entries, centres, probes, max_k)
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        write_json(spark, child(folder, "index.json"), schemas)
+        release(given, distinct, located, filed)
+        return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
         """Open a stored index."""
-        settings = read_json(spark, child(folder, "index.json"))
-        if not settings:
+        schemas = read_json(spark, child(folder, "index.json"))
+        if not schemas:
             raise MissingTableError(f"{folder} holds no complete vector index")
-        centres = spark.read.parquet(child(folder, "centres")).toArrow().sort_by("cell")
-        entries = spark.read.parquet(child(folder, "entries"))
-        return cls(entries, np.array(centres["centre"].to_pylist()), **settings)
-
-    def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """About the ``k`` nearest entries of each query, in the form that ``nearest`` gives."""
-        if k > self.max_k:
-            raise ValueError(f"This index was built for at most {self.max_k} results, not {k}")
-        cells = nearest_cells(queries, self.centres, self.probes)
-        probing = materialize(queries.select("id", "vector", cells.alias("cells")))
-        return nearest_in_cells(probing.withColumn("cell", F.explode("cells")), self.entries, k)
-
-
-def _sample(rows: DataFrame, size: int, wanted: int) -> DataFrame:
-    return rows if size <= wanted else rows.sample(wanted / size, seed=SEED)
-
-
-def _train_centres(vectors: DataFrame, size: int) -> np.ndarray:
-    cells = min(math.isqrt(size), MAX_CELLS)
-    training = _sample(vectors, size, cells * _TRAINING_ROWS_PER_CELL)
-    return fit_centres(training, cells, _TRAINING_PASSES, start="random")
 
-
-def _probes_needed(
-    entries: DataFrame, size: int, centres: np.ndarray, k: int, recall: float
-) -> int:
-    """The cells that a search must open to reach ``recall`` and always find ``k`` entries."""
-    trials = _sample(entries, size, _TRIAL_QUERIES)
-    visits = trials.select(
-        F.col("id").alias("query_id"), nearest_cells(trials, centres, len(centres)).alias("cells")
-    )
-    true_neighbours = nearest(trials, entries, k).where(F.col("query_id") != F.col("candidate_id"))
-    for_recall = (
-        true_neighbours.join(entries.withColumnRenamed("id", "candidate_id"), "candidate_id")
-        .join(visits, "query_id")
-        .agg(F.percentile(F.array_position("cells", F.col("cell")), recall))
-        .first()[0]
-    )
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for cell, count in entries.groupBy("cell").count().collect():
-        sizes[cell] = count
-    for_full_results = np.searchsorted(np.cumsum(np.sort(sizes)), k) + 1
-    return max(_MIN_PROBES, math.ceil(for_recall or 0), int(for_full_results))
-
-
-def related_articles(vectors: DataFrame, index: VectorIndex, k: int) -> DataFrame:
+        def read(name: str) -> DataFrame:
+            reader = spark.read.schema(StructType.fromJson(schemas[name]))
+            return reader.parquet(child(folder, name))
+
+        regions = read("regions").toArrow().sort_by("number")["centre"]
+        return cls(np.stack(regions.to_numpy()), *map(read, _BY_CELL))
+
+    def search(
+        self, queries: DataFrame, k: int, probes: int = PROBES, regions: int = REGIONS_OPENED
+    ) -> DataFrame:
+        """About the ``k`` nearest ids of each query, in the form that ``nearest`` gives.
+
+        A query opens its ``probes`` nearest cells, or ``k`` if that is more, among those of its
+        nearest ``regions``. More of either find more of the true neighbours, and vectors that do
+        not cluster need many.
+        """
+        probing = materialize(self._probed_cells(queries, k, max(probes, k), regions))
+        is_probed = _covering_filter(probing)
+        found = nearest_in_cells(probing, self.entries.where(is_probed), k)
+        # Of many ids with one vector, only the first can be among the results.
+        firsts = top_per_key(self.members.where(is_probed), ["entry_id"], ["id"], k, "copy")
+        ids = firsts.select("entry_id", F.col("id").alias("candidate_id"))
+        hits = lookup(found.withColumnRenamed("candidate_id", "entry_id"), ids, ["entry_id"])
+        hits = hits.select("query_id", "candidate_id", "distance")
+        return top_per_key(hits, ["query_id"], ["distance", "candidate_id"], k, "result_rank")
+
+    def _probed_cells(self, queries: DataFrame, k: int, probes: int, regions: int) -> DataFrame:
+        """Each query's ``id`` and ``vector``, once for every ``cell`` that it opens."""
+        sizes = self.cells.groupBy("region").agg(F.sum("rows").alias("rows"))
+        smallest = [row.rows for row in sizes.orderBy("rows").take(k)]
+        # Even the smallest regions must hold k vectors between them.
+        opened = max(regions, int(np.searchsorted(np.cumsum(smallest), k)) + 1)
+        nearby = nearest_cells(queries, self.regions, opened).alias("regions")
+        located = materialize(queries.select("id", "vector", nearby))
+        visits = located.withColumn("cell", F.explode("regions"))
+        centres = self.cells.select("region", "cell", "centre").toDF("cell", "id", "vector")
+        chosen = nearest_in_cells(visits, centres, probes).select("query_id", "candidate_id")
+        return chosen.toDF("id", "cell").join(located.drop("regions"), "id")
+
+
+def related_articles(
+    vectors: DataFrame,
+    index: VectorIndex,
+    k: int,
+    probes: int = PROBES,
+    regions: int = REGIONS_OPENED,
+) -> DataFrame:
     """About the ``k`` other articles closest to each article, from an index of all of them."""
-    others = index.search(vectors, k + 1).where(F.col("query_id") != F.col("candidate_id"))
+    found = index.search(vectors, k + 1, probes, regions)
+    others = found.where(F.col("query_id") != F.col("candidate_id"))
     ranked = top_per_key(others, ["query_id"], ["result_rank"], k, "rank")
     return ranked.select("query_id", "rank", "candidate_id", "distance").toDF(
         "news_id", "result_rank", "related_news_id", "distance"
     )
+
+
+def _cut_into_cells(located: DataFrame, cell_rows: int) -> DataFrame:
+    """Add each vector's ``cell``, and to one vector of each cell its ``centre`` and ``rows``."""
+    tasks = located.groupBy("region").agg(F.ceil(F.count("*") / _TASK_ROWS).alias("tasks"))
+    first_task = F.shiftleft(F.col("region").cast("long"), _TASK_BITS)
+    task = first_task + F.pmod(F.xxhash64("id"), "tasks")
+    shared = lookup(located, tasks, ["region"]).select(*located.columns, task.alias("task"))
+    kept = ", ".join(map(" ".join, shared.dtypes))
+    schema = f"{kept}, place bigint, centre array<double>, rows bigint"
+
+    def cut(vectors: pa.Table) -> pa.Table:
+        return split_into_cells(vectors, cell_rows)
+
+    cells = shared.groupBy("task").applyInArrow(cut, schema)
+    return cells.withColumn("cell", F.shiftleft("task", _PLACE_BITS) + F.col("place"))
+
+
+def _store(rows: DataFrame, path: str, cell_rows: int) -> None:
+    """With a folder for each region and sorted pages of a cell's size, scans skip other cells."""
+    writer = rows.write
+    if "cell" in rows.columns:
+        in_order = rows.hint("rebalance", "region").sortWithinPartitions("region", "cell")
+        writer = in_order.write.partitionBy("region")
+        writer = writer.option("parquet.page.row.count.limit", max(cell_rows // 2, 1))
+    writer.mode("overwrite").parquet(path)
+
+
+def _covering_filter(probing: DataFrame) -> Column:
+    """A filter of bounded length that a scan can use, and that all probed cells pass."""
+    cells = probing.select("cell").distinct().repartitionByRange(_SCAN_RANGES, "cell")
+    ranges = cells.groupBy(F.spark_partition_id()).agg(F.min("cell"), F.max("cell")).collect()
+    shift = _TASK_BITS + _PLACE_BITS
+    within = [
+        F.col("region").between(low >> shift, high >> shift) & F.col("cell").between(low, high)
+        for _, low, high in ranges
+    ]
+    return reduce(or_, within, F.lit(False))

@@ -78,3 +78,10 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that Spark ended up with."""
     rows.collect()
     return planned(rows).split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> list[int]:
+    """How many rows each scan gave, for a query that was collected without adaptive execution."""
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [scans.apply(number).metrics().get("numOutputRows") for number in range(scans.size())]
+    return [metric.get().value() for metric in metrics if metric.isDefined()]

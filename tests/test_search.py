@@ -1,19 +1,25 @@
-"""Approximate search, topics, the text embedder and the answering of questions."""
+"""Exact and approximate search, topics and the text embedder."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from sparkmart import Marts
+from sparkmart.operators.neighbours import nearest
 from sparkmart.search import queries
-from sparkmart.search.embedder import embed_texts
+from sparkmart.search.embedder import DIMENSIONS, embed_texts, fit_word_vectors
+from sparkmart.search.embeddings import usable_vectors
 from sparkmart.search.index import VectorIndex, related_articles
-from sparkmart.search.questions import answer_questions
+from sparkmart.search.topics import NO_TOPIC, at_risk_theme_summaries
 from sparkmart.sources.schemas import INPUT_SCHEMAS
+from tests.compare import executed_plan, rows_scanned
 from tests.rows import keyed, vector
 
 
@@ -57,18 +63,45 @@ def test_related_articles_are_the_true_neighbours(spark, sql, any_dir):
     assert _hit_share(related, _distances_to_others(vectors)) >= 0.8
 
 
+def _as_vectors(spark, points: np.ndarray):
+    rows = pa.table({"id": [f"N{number}" for number in range(len(points))], "vector": list(points)})
+    return spark.createDataFrame(rows), _unit(zip(rows["id"].to_pylist(), points))
+
+
 def test_a_stored_index_copes_with_copies_and_with_vectors_that_do_not_cluster(spark, tmp_path):
     points = np.random.default_rng(5).normal(size=(1200, 64))
     points[::3] = points[0]
-    rows = [(f"N{number}", values) for number, values in enumerate(points.tolist())]
-    vectors = spark.createDataFrame(rows, "id string, vector array<double>")
-    VectorIndex.build(vectors, str(tmp_path), 11, recall=0.9)
+    vectors, by_id = _as_vectors(spark, points)
+    VectorIndex.build(vectors, str(tmp_path))
     index = VectorIndex.load(spark, str(tmp_path))
-    assert index.entries.count() == 800 + 11
-    related = related_articles(vectors, index, 10)
-    assert _hit_share(related, _distances_to_others(_unit(rows))) >= 0.9
-    with pytest.raises(ValueError, match="at most 11"):
-        index.search(vectors, 12)
+    assert index.entries.count() == 801
+    assert sorted(row.id for row in index.members.collect()) == sorted(by_id)
+    assert _hit_share(related_articles(vectors, index, 10), _distances_to_others(by_id)) >= 0.9
+
+
+@pytest.mark.parametrize("size", [5_000, 40_000])
+def test_a_request_reads_a_few_cells_at_any_size(spark, tmp_path, configure, size):
+    random = np.random.default_rng(6)
+    points = random.normal(size=(size // 50, 16)).repeat(50, axis=0)
+    vectors, by_id = _as_vectors(spark, points + 0.2 * random.normal(size=points.shape))
+    index = VectorIndex.build(vectors, str(tmp_path), cell_rows=64)
+    assert index.cells.agg(F.sum("rows"), F.max("rows") <= 64).first() == (size, True)
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    hits = index.search(vectors.where("id = 'N7'"), 10, probes=10)
+    ranked = hits.select("query_id", "result_rank", "candidate_id", "distance")
+    distances = {"N7": {name: 1 - other @ by_id["N7"] for name, other in by_id.items()}}
+    assert _hit_share(ranked, distances) >= 0.9
+    assert all(rows <= 2 * 10 * 64 for rows in rows_scanned(ranked)) and any(rows_scanned(ranked))
+
+
+def test_many_requests_are_searched_exactly_without_a_nested_loop(spark, example_dir):
+    asked = [(number, "", vector(float(number % 2), 1.0)) for number in range(2000)]
+    requests = spark.createDataFrame(asked, INPUT_SCHEMAS["search_requests"])
+    articles = Marts(spark, example_dir)["searchable_vectors"]
+    best = nearest(usable_vectors(requests, "request_id"), articles, 1)
+    assert not re.search("NestedLoop|Cartesian", executed_plan(best))
+    assert keyed(best, "query_id", "candidate_id") == dict(enumerate(["N80", "N72"] * 1000))
 
 
 def test_topic_distances_are_measured_from_the_stored_means(spark, sql, any_dir, tmp_path):
@@ -106,7 +139,7 @@ def test_learned_embeddings_bring_like_articles_together(spark, sql, small_dir,
     model = spark.read.parquet(str(tmp_path / "word_vectors"))
     embedded = keyed(embed_texts(questions, model), "content", "embedding")
     assert embedded[rows[0].content.upper()] == approx(rows[0].embedding, abs=1e-6)
-    assert embedded["zzz?"] == vector()
+    assert embedded["zzz?"] == [0] * DIMENSIONS
 
 
 def test_every_article_is_embedded_and_equal_texts_alike(spark, sql, any_dir):
@@ -116,41 +149,41 @@ def test_every_article_is_embedded_and_equal_texts_alike(spark, sql, any_dir):
     assert all(row.embedding == by_text[row.content.lower()] for row in rows)
 
 
-def test_themes_account_for_every_last_read_with_a_vector(spark, sql, any_dir):
-    texts = dict(sql(any_dir).rows("searchable_articles", "news_id, concat(title, ' ', abstract)"))
-    reads = sql(any_dir).rows("pre_disengagement_reads", "engagement_status, news_id")
-    counted = Counter()
+def test_a_word_from_a_single_article_finds_it(spark, small_dir, tmp_path):
+    articles = queries.article_text_embedder(spark, small_dir, tmp_path).collect()
+    model = spark.read.parquet(str(tmp_path / "word_vectors"))
+    rare = embed_texts(model.where("texts = 1").selectExpr("word AS content"), model).collect()
+    asked, offered = (np.array([row.embedding for row in rows]) for rows in (rare, articles))
+    closest = (asked @ offered.T).argmax(axis=1)
+    found = [word.content in articles[at].content.casefold() for word, at in zip(rare, closest)]
+    assert np.mean(found) >= 0.9
+
+
+def test_a_catalogue_of_one_article_can_be_searched(spark):
+    texts = spark.createDataFrame([("Night ferry",)], ["content"])
+    (embedded,) = embed_texts(texts, fit_word_vectors(texts)).collect()
+    assert np.linalg.norm(embedded.embedding) == approx(1)
+
+
+def test_themes_account_for_every_last_read(spark, sql, any_dir):
+    reads = sql(any_dir).rows("pre_disengagement_reads", "engagement_status")
+    expected, counted = Counter(status for (status,) in reads), Counter()
     for theme in queries.at_risk_theme_summaries(spark, any_dir).collect():
         counted[theme.engagement_status] += theme.read_count
-        assert theme.keywords in theme.summary and theme.top_title in theme.summary
+        assert theme.read_share == theme.read_count / expected[theme.engagement_status]
         assert 0 < theme.readers <= theme.read_count
-    assert counted == Counter(status for status, article in reads if article in texts)
-
-
-def test_questions_reach_the_right_steps(spark, odd_dir):
-    # Made-up questions; the last one tries to smuggle in a statement.
-    routes = {
-        "Which campaigns convert, and what does first-touch say?": {
-            "channel_performance",
-            "channel_attribution",
-        },
-        "Overall trends, churn and cohort retention?": {
-            "report_summary",
-            "report_trend_distribution",
-            "report_retention_status",
-            "cohort_retention",
-        },
-        "Which products are abandoned?": {"product_affinity", "lead_abandonment"},
-        "From which categories are readers drifting?": {"category_performance", "topic_drift"},
-        "Summarise U1's engagement": {"reader_profiles"},
-        "How much revenue do readers bring?": {"declined"},
-        "Which shoppers are also readers?": {"declined"},
-        "ball games'; DROP TABLE raw_events; --": {"article_search"},
+    assert counted == expected
+
+
+def test_a_theme_is_described_by_what_sets_it_apart(spark, example_dir):
+    assigned = spark.createDataFrame([("N71", 0), ("N72", 0), ("N80", 1)], ["news_id", "topic_id"])
+    themes = at_risk_theme_summaries(Marts(spark, example_dir)["pre_disengagement_reads"], assigned)
+    summaries = keyed(themes.where("engagement_status = 'Passive'"), "topic_id", "summary")
+    # 'night' is in both harbour articles, but says less of the budget than its own words do.
+    assert summaries == {
+        0: "50.0% of the last reads of passive readers are mainly harbour articles about "
+        "night, catch, ferry, herring, of, such as 'Night catch of herring'.",
+        1: "25.0% of the last reads of passive readers are mainly council articles about "
+        "a, budget, long, vote, night, such as 'Budget vote'.",
+        NO_TOPIC: "25.0% of the last reads of passive readers are articles without a vector.",
     }
-    rows = [(number, question, vector(1.0)) for number, question in enumerate(routes)]
-    requests = spark.createDataFrame([*rows, (99, "?", None)], INPUT_SCHEMAS["search_requests"])
-    answers = answer_questions(requests, Marts(spark, odd_dir))
-    lines = keyed(answers, "question step line_no", "answer")
-    assert lines.pop(("?", "article_search", 1)).startswith("Nothing was found")
-    assert not any(answer.startswith("Nothing was found") for answer in lines.values())
-    assert {asked: {key[1] for key in lines if key[0] == asked} for asked in routes} == routes
