@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmart.news.articles import article_text
 from sparkmart.params import DEFAULTS
 from sparkmart.plans.marts import Marts
+from sparkmart.questions.answers import answer_questions
 from sparkmart.search import topics
 from sparkmart.search.embedder import embed_texts, fit_word_vectors
 from sparkmart.search.embeddings import usable_vectors
 from sparkmart.search.index import VectorIndex, related_articles
-from sparkmart.search.questions import answer_questions
 from sparkmart.sources.files import child
 from sparkmart.sources.scratch import materialize, output_folder
 from sparkmart.sources.tables import read_table, replace_table
@@ -41,10 +41,9 @@ def approx_article_search(
 ) -> DataFrame:
     """Store an index of the article vectors, and answer the analysts' questions from it."""
     folder = output_folder(spark, out_dir, "article-index")
-    vectors = usable_vectors(Marts(spark, data_dir)["article_embeddings"], "news_id")
     requests = usable_vectors(read_table(spark, data_dir, "search_requests"), "request_id")
-    VectorIndex.build(vectors, folder, top_k)
-    hits = VectorIndex.load(spark, folder).search(requests, top_k)
+    index = VectorIndex.build(Marts(spark, data_dir)["searchable_vectors"], folder)
+    hits = index.search(requests, top_k)
     return hits.select("query_id", "result_rank", "candidate_id", "distance").toDF(
         "request_id", "result_rank", "news_id", "distance"
     )
@@ -54,10 +53,9 @@ def approx_related_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, top_k: int = DEFAULTS.top_k
 ) -> DataFrame:
     """For every article, about the ten others that are closest in meaning."""
-    vectors = usable_vectors(Marts(spark, data_dir)["article_embeddings"], "news_id")
+    vectors = Marts(spark, data_dir)["searchable_vectors"]
     folder = output_folder(spark, out_dir, "article-index")
-    index = VectorIndex.build(vectors, folder, top_k + 1, recall=0.9)
-    return related_articles(vectors, index, top_k)
+    return related_articles(vectors, VectorIndex.build(vectors, folder), top_k)
 
 
 def article_text_embedder(
@@ -89,5 +87,6 @@ def at_risk_theme_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyst_question_answer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each analyst's question from the result tables, a reader's profile or a search."""
-    return answer_questions(read_table(spark, data_dir, "search_requests"), Marts(spark, data_dir))
+    """Answer every part of each analyst's question from the result tables, profiles or a search."""
+    questions = read_table(spark, data_dir, "analyst_questions")
+    return answer_questions(questions, Marts(spark, data_dir))

@@ -49,6 +49,7 @@ INPUT_SCHEMAS = {
     "tsv_lines": "line_no bigint, split string, file_name string, line string",
     "article_vectors": "news_id string, embedding array<float>",
     "search_requests": "request_id bigint, question string, embedding array<float>",
+    "analyst_questions": "question_id bigint, question string, embedding array<float>",
     "profile_requests": "request_id bigint, reader_id string",
     "org_campaigns": """
         record_id bigint, campaign_key string, campaign_name string, owner_team string
