@@ -6,6 +6,8 @@ version, and repeating a version after a stop changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,20 @@ from sparkmart.operators.dedupe import first_per_key
 from sparkmart.params import DEFAULTS, Params
 from sparkmart.shop.events import EVENT_MOMENT, PURCHASE, period_events, with_event_ids
 from sparkmart.shop.orders import ORDER_PRECEDENCE, reported_orders
-from sparkmart.shop.sessions import SESSION, describe_sessions, merge_activity, session_activity
-from sparkmart.sources.change_table import DELETED, ChangeTable
+from sparkmart.shop.sessions import (
+    SESSION,
+    describe_sessions,
+    merge_activity,
+    session_activity,
+    shopper_visits,
+)
+from sparkmart.sources.change_table import DELETED, ChangeTable, Layout, by_week
 from sparkmart.sources.files import child, read_json, write_json
+from sparkmart.sources.scratch import cached
+
+_SESSION_KEY = [*SESSION, "ga_session_id"]
+_ORDER_KEY = [*_SESSION_KEY, "transaction_key"]
+_ORDER_BUCKETS = 16
 
 # What a session's overview shows besides its key.
 _OVERVIEW = (
@@ -38,27 +51,41 @@ class OrderStore:
     """A stored ``shop_purchases``, in which an earlier copy of a purchase can still take over."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        event_key = [*EVENT_MOMENT, "event_id"]
-        self._events = ChangeTable(spark, child(folder, "purchase_events"), event_key)
-        self.orders = ChangeTable(spark, child(folder, "orders"), ["transaction_key"])
+        path, event_key = child(folder, "purchase_events"), [*EVENT_MOMENT, "event_id"]
+        self._events = ChangeTable(spark, path, event_key, by_week("event_timestamp"))
+        # Keys made from event ids lie apart, so that they widen no range of the shop's own ids.
+        key = F.col("transaction_key")
+        bucket = F.when(key.contains(f"-{PURCHASE}-"), _ORDER_BUCKETS).otherwise(
+            F.pmod(F.xxhash64(key), F.lit(_ORDER_BUCKETS))
+        )
+        layout = Layout(bucket, "transaction_key")
+        self.orders = ChangeTable(spark, child(folder, "orders"), ["transaction_key"], layout)
 
     def merge(self, events: DataFrame, version: int) -> None:
         """Merge newly arrived flat events into the orders."""
+        with self.merging(events, version):
+            pass
+
+    @contextmanager
+    def merging(self, events: DataFrame, version: int) -> Iterator[DataFrame]:
+        """Merge, and lend the block what changed: the new orders, and the old marked as deleted."""
         purchases = events.where(F.col("event_name") == PURCHASE).drop("items")
         is_first = not self.orders.versions(before=version)
         if not is_first:
             # An event's number depends on all events of its moment, so those are numbered anew.
             neighbours = self._events.read(before=version, matching=purchases.select(*EVENT_MOMENT))
             purchases = purchases.unionByName(neighbours.drop("event_id"))
-        self._events.commit(with_event_ids(purchases), version)
+        with cached(purchases):
+            self._events.commit(with_event_ids(purchases), version)
 
         claims = reported_orders(self._events.changes(version)).withColumn(DELETED, F.lit(False))
-        if not is_first:
-            claims = claims.unionByName(self._standing_claims(claims, version))
-        winners = first_per_key(claims, ["transaction_key"], [DELETED, *ORDER_PRECEDENCE])
-        self.orders.commit(winners, version)
+        with cached(claims.limit(0) if is_first else self._standing(claims, version)) as standing:
+            precedence = [DELETED, *ORDER_PRECEDENCE]
+            winners = first_per_key(claims.unionByName(standing), ["transaction_key"], precedence)
+            self.orders.commit(winners, version)
+            yield winners.unionByName(standing.withColumn(DELETED, F.lit(True)))
 
-    def _standing_claims(self, new_claims: DataFrame, version: int) -> DataFrame:
+    def _standing(self, new_claims: DataFrame, version: int) -> DataFrame:
         """The stored orders that new claims contest.
 
         One whose event has just been numbered anew no longer stands on its own: it is marked as
@@ -69,33 +96,41 @@ class OrderStore:
         renumbered = new_claims.select("event_id", F.lit(True).alias(DELETED))
         return contested.join(renumbered, "event_id", "left").fillna({DELETED: False})
 
-    def sessions_affected(self, version: int) -> DataFrame:
-        """The sessions that may have gained or lost an order in a version after the first."""
-        changed = self.orders.changes(version)
-        replaced = self.orders.read(before=version, matching=changed.select("transaction_key"))
-        return changed.unionByName(replaced).select(*SESSION)
-
 
 class SessionStore:
-    """A stored ``shop_sessions`` whose sessions stay open to late events."""
+    """A stored ``shop_sessions`` whose sessions stay open to late events.
+
+    Session ids are the second at which the session began, so the tables are laid out by them. A
+    merge then opens the weeks of its own sessions, however late their events are. Other ids are
+    merged just as exactly, with less left unread.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
         self._order_store = OrderStore(spark, folder)
-        self.sessions = ChangeTable(spark, child(folder, "sessions"), SESSION)
+        layout = by_week("ga_session_id", units_per_second=1)
+        self._orders = ChangeTable(spark, child(folder, "session_orders"), _ORDER_KEY, layout)
+        self.sessions = ChangeTable(spark, child(folder, "sessions"), _SESSION_KEY, layout)
 
     def merge(self, events: DataFrame, version: int) -> None:
         """Merge newly arrived flat events into the orders, and then into the sessions."""
-        self._order_store.merge(events, version)
-        activity, touched = session_activity(events), None
-        if self.sessions.versions(before=version):
-            touched = activity.select(*SESSION).union(self._order_store.sessions_affected(version))
-            stored = self.sessions.read(before=version, matching=touched).select(activity.columns)
-            activity = merge_activity(activity.unionByName(stored))
-        orders = self._order_store.orders.read(before=version + 1, matching=touched)
-        sessions = describe_sessions(activity, orders, "first_event", "first_tag")
-        self.sessions.commit(sessions, version)
+        with self._order_store.merging(events, version) as moves:
+            session_id = F.substring_index("session_key", ".", -1).cast("long")
+            filed = moves.withColumn("ga_session_id", session_id).where(session_id.isNotNull())
+            filed = filed.select(*_ORDER_KEY, "revenue_usd", DELETED)
+            self._orders.commit(first_per_key(filed, _ORDER_KEY, [DELETED]), version)
+
+        with cached(session_activity(shopper_visits(events))) as arrived:
+            activity, touched = arrived, None
+            if self.sessions.versions(before=version):
+                reordered = self._orders.changes(version).select(*_SESSION_KEY)
+                touched = arrived.select(*_SESSION_KEY).union(reordered)
+                stored = self.sessions.read(before=version, matching=touched)
+                activity = merge_activity(arrived.unionByName(stored.select(arrived.columns)))
+            orders = self._orders.read(before=version + 1, matching=touched)
+            sessions = describe_sessions(activity, orders, "first_event", "first_tag")
+            self.sessions.commit(sessions, version)
 
     def refresh(
         self, log: DataFrame, received_before: datetime | None = None, params: Params = DEFAULTS

@@ -2,64 +2,102 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import itemgetter, or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkmart.operators.dedupe import last_per_key
 from sparkmart.operators.joins import lookup
-from sparkmart.operators.reshape import union_all
-from sparkmart.sources.files import child, list_names, write_text
+from sparkmart.sources.files import OwnFolder, child, list_names, read_json, write_json
 from sparkmart.sources.tables import MissingTableError
 
 DELETED = "is_deleted"
 VERSION = "version"
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+# A repeated batch needs the version before its own, and a running reader perhaps one more.
+KEPT_VERSIONS = 3
+# So many folders of a partition that are equally often merged become one.
+MERGED_AT_ONCE = 8
+
+_SECONDS_PER_WEEK = 7 * 86_400
+_WEEKS = 128
+
+# For each partition, its folders from old to new and how often each has been merged.
+_Folders = dict[str, list[tuple[str, int]]]
+
+
+class Layout(NamedTuple):
+    """Where a row is stored: one of a few numbered ``partition``s, sorted by a key, ``order``."""
+
+    partition: Column
+    order: str
+
+
+def by_week(time_key: str, units_per_second: int = 1_000_000) -> Layout:
+    """The layout for a key that is a time. Partitions are used again after two and a half years."""
+    week = F.floor(F.col(time_key).cast("long") / (_SECONDS_PER_WEEK * units_per_second))
+    return Layout(F.pmod(week, F.lit(_WEEKS)), time_key)
 
 
 class ChangeTable:
-    """A keyed table stored as numbered folders of changed rows; a key's latest row wins.
+    """A keyed table stored as folders of changed rows; a key's latest row wins.
 
-    An upsert writes only what changed and touches no earlier file. A version counts once its
-    marker exists, so a half-written one is invisible and committing one again does nothing. Every
-    ``snapshot_every`` versions the whole table is written out, which bounds the folders that a
-    read has to merge. Folders older than the last two snapshots are no longer read.
+    An upsert writes only what changed, and a lookup opens only the partitions and key ranges that
+    it asks for. A version counts once its record exists, so a half-written one is invisible and
+    committing one again does nothing. Only partitions that keep changing are compacted, small
+    folders with small ones, so a row is rewritten a few times in its life.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20
+        self, spark: SparkSession, path: str, keys: Sequence[str], layout: Layout | None = None
     ) -> None:
         self._spark = spark
         self._path = path
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-        self._schema: StructType | None = None
+        self._layout = layout or Layout(F.lit(0), self._keys[0])
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def versions(self, before: int | None = None) -> list[int]:
-        """The committed versions in order, or only those below ``before``."""
-        return self._committed(_CHANGES, before)
+        """The latest versions, which can still be read, or only those below ``before``."""
+        return [record[VERSION] for record in self._records(before)]
 
     def next_version(self) -> int:
         """The number that follows the last committed version."""
         return max(self.versions(), default=-1) + 1
 
     def commit(self, changes: DataFrame, version: int) -> None:
-        """Upsert ``changes``, which hold one row per key. A true ``is_deleted`` removes its key."""
-        if version in self.versions():
+        """Upsert ``changes``, which hold one row per key. A true ``is_deleted`` removes its key.
+
+        Folders that this object wrote are removed once no readable version needs them.
+        """
+        records = self._records()
+        if records and version <= records[-1][VERSION]:
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self._write(_CHANGES, version, changes.withColumn(VERSION, F.lit(version).cast("long")))
-        if version - max(self._committed(_SNAPSHOT), default=0) >= self._snapshot_every:
-            self._write(_SNAPSHOT, version, self._latest_rows(self._parts(None)))
+        changes = changes.withColumn(VERSION, F.lit(version).cast("long"))
+        folders = records[-1]["folders"] if records else {}
+        written = self._add_folder(folders, changes, merges=0)
+        self._compact(folders, changes.schema)
+
+        slot = (records[-1]["slot"] + 1) % KEPT_VERSIONS if records else 0
+        record = {VERSION: version, "slot": slot, "changes": written, "folders": folders}
+        record["schema"] = changes.schema.jsonValue()
+        write_json(self._spark, self._record_path(slot), record)
+        for name in self._own_folders.keys() - self._needed_folders():
+            self._own_folders.pop(name).remove()
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version wrote, deletions included."""
-        return self._load(_CHANGES, version).drop(VERSION, DELETED)
+        record = self._record(before=version + 1)
+        reader = self._spark.read.schema(_schema_of(record))
+        rows = reader.parquet(child(self._path, "data", record["changes"]))
+        return rows.drop(VERSION, DELETED, "part")
 
     def read(
         self,
@@ -69,55 +107,87 @@ class ChangeTable:
     ) -> DataFrame:
         """The table as it is now, or as it was ``before`` a version.
 
-        ``matching`` keeps only the rows that equal one of its own in all its columns, and merges
-        the versions of no others. ``with_version`` adds the version that last wrote each row.
+        ``matching`` has some of the key columns, among them those of the layout, and keeps only the
+        rows that equal one of its own. ``with_version`` adds the version that last wrote each row.
         """
-        parts = self._parts(before)
+        record = self._record(before)
+        folders, schema = record["folders"], _schema_of(record)
         if matching is None:
-            rows = self._latest_rows(parts)
+            rows = self._scan(folders, folders, schema)
         else:
-            rows = self._latest_matching(parts, matching.distinct())
+            rows = self._scan_for(matching, folders, schema)
+        if any(len(own) > 1 for own in folders.values()):
+            rows = last_per_key(rows, self._keys, [VERSION])
+        rows = rows.where(~F.col(DELETED))
         return rows.drop(DELETED) if with_version else rows.drop(DELETED, VERSION)
 
-    def _latest_rows(self, parts: list[DataFrame], among: DataFrame | None = None) -> DataFrame:
-        rows = union_all(parts)
-        if among is not None:
-            rows = _restrict(rows, among)
-        if len(parts) > 1:
-            rows = last_per_key(rows, self._keys, [VERSION])
-        return rows.where(~F.col(DELETED))
-
-    def _latest_matching(self, parts: list[DataFrame], wanted: DataFrame) -> DataFrame:
-        if len(parts) == 1 or set(wanted.columns) <= set(self._keys):
-            return self._latest_rows(parts, wanted)
-        # Other columns can change, so a key that matched once may no longer do so.
-        ever_matched = _restrict(union_all(parts), wanted)
-        candidates = self._latest_rows(parts, ever_matched.select(self._keys).distinct())
-        return _restrict(candidates, wanted)
-
-    def _parts(self, before: int | None) -> list[DataFrame]:
-        versions = self.versions(before)
-        if not versions:
-            raise MissingTableError(f"Nothing has been committed to {self._path}")
-        snapshot = max(self._committed(_SNAPSHOT, before), default=-1)
-        later = [self._load(_CHANGES, version) for version in versions if version > snapshot]
-        return later if snapshot < 0 else [self._load(_SNAPSHOT, snapshot), *later]
-
-    def _committed(self, kind: str, before: int | None = None) -> list[int]:
-        markers = list_names(self._spark, child(self._path, "_committed", kind))
-        return [version for version in map(int, markers) if before is None or version < before]
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(child(self._path, kind, f"{version:08d}"))
-        write_text(self._spark, child(self._path, "_committed", kind, f"{version:08d}"), "")
-        self._schema = rows.schema
-
-    def _load(self, kind: str, version: int) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(child(self._path, kind, f"{version:08d}"))
-        self._schema = rows.schema
-        return rows
-
-
-def _restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return lookup(rows, wanted, wanted.columns, "left_semi").select(rows.columns)
+    def unused_folders(self) -> list[str]:
+        """What earlier runs left behind. It can be deleted while no job writes to the table."""
+        names = set(list_names(self._spark, child(self._path, "data"))) - self._needed_folders()
+        return [child(self._path, "data", name) for name in sorted(names)]
+
+    def _scan_for(self, wanted: DataFrame, folders: _Folders, schema: StructType) -> DataFrame:
+        partition, order = self._layout
+        by_partition = wanted.groupBy(partition.cast("string").alias("part"))
+        ranges = by_partition.agg(F.min(order), F.max(order)).toArrow().to_pydict().values()
+        partitions, lowest, highest = ranges
+        in_range = reduce(or_, map(F.col(order).between, lowest, highest), F.lit(False))
+        rows = self._scan(folders, partitions, schema).where(in_range)
+        return lookup(rows, wanted.distinct(), wanted.columns, "left_semi").select(rows.columns)
+
+    def _scan(self, folders: _Folders, partitions: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [
+            child(self._path, "data", name, f"part={partition}")
+            for partition in partitions
+            for name, _ in folders.get(partition, ())
+        ]
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _add_folder(self, folders: _Folders, rows: DataFrame, merges: int) -> str:
+        folder = OwnFolder(self._spark, child(self._path, "data"))
+        self._own_folders[folder.name] = folder
+        placed = rows.withColumn("part", self._layout.partition).hint("rebalance", "part")
+        in_order = placed.sortWithinPartitions("part", self._layout.order)
+        in_order.write.mode("append").partitionBy("part").parquet(folder.path)
+        for name in list_names(self._spark, folder.path):
+            if name.startswith("part="):
+                folders.setdefault(name.removeprefix("part="), []).append((folder.name, merges))
+        return folder.name
+
+    def _compact(self, folders: _Folders, schema: StructType) -> None:
+        merges = 0
+        while due := {
+            partition: own[-MERGED_AT_ONCE:]
+            for partition, own in folders.items()
+            if [count for _, count in own[-MERGED_AT_ONCE:]] == [merges] * MERGED_AT_ONCE
+        }:
+            for partition in due:
+                del folders[partition][-MERGED_AT_ONCE:]
+            # A deletion matters only as long as an older folder may hold its key.
+            has_older = self._layout.partition.isin([int(each) for each in due if folders[each]])
+            latest = last_per_key(self._scan(due, due, schema), self._keys, [VERSION])
+            merges += 1
+            self._add_folder(folders, latest.where(~F.col(DELETED) | has_older), merges)
+
+    def _needed_folders(self) -> set[str]:
+        records = self._records()
+        listed = (own for record in records for own in record["folders"].values())
+        return {name for own in listed for name, _ in own} | {each["changes"] for each in records}
+
+    def _record(self, before: int | None) -> dict:
+        records = self._records(before)
+        if not records:
+            raise MissingTableError(f"{self._path} holds no such version")
+        return records[-1]
+
+    def _records(self, before: int | None = None) -> list[dict]:
+        stored = (read_json(self._spark, self._record_path(slot)) for slot in range(KEPT_VERSIONS))
+        wanted = [each for each in stored if each and (before is None or each[VERSION] < before)]
+        return sorted(wanted, key=itemgetter(VERSION))
+
+    def _record_path(self, slot: int) -> str:
+        return child(self._path, "_committed", f"{slot}.json")
+
+
+def _schema_of(record: dict) -> StructType:
+    return StructType.fromJson(record["schema"])

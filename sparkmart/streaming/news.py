@@ -20,8 +20,8 @@ from sparkmart.news.impressions import (
     with_page_counts,
 )
 from sparkmart.news.retention import with_engagement_status
-from sparkmart.sources.change_table import ChangeTable
-from sparkmart.sources.scratch import cached
+from sparkmart.sources.change_table import ChangeTable, by_week
+from sparkmart.sources.scratch import cached, materialize
 from sparkmart.sources.tables import read_table
 from sparkmart.streaming.job import StreamJob, append_to
 
@@ -46,7 +46,14 @@ class CategoryEngagement(_NewsJob):
     @cached_property
     def hours(self) -> ChangeTable:
         """The stored counts."""
-        return ChangeTable(self.spark, self.path("category_hours"), self._KEYS)
+        layout = by_week("hour_start", units_per_second=1)
+        return ChangeTable(self.spark, self.path("category_hours"), self._KEYS, layout)
+
+    @cached_property
+    def filing(self) -> DataFrame:
+        """Each article's category, taken from the catalogue once for the whole run."""
+        articles = news_articles(read_table(self.spark, self.data_dir, "raw_news"))
+        return materialize(articles.select("news_id", "category", "subcategory"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         hour = floor_time("impression_ts", MICROS_PER_HOUR).alias("hour_start")
@@ -61,10 +68,9 @@ class CategoryEngagement(_NewsJob):
         return self.hours.read().select("*", click_through_rate())
 
     def _merge(self, items: DataFrame, version: int) -> None:
-        articles = news_articles(read_table(self.spark, self.data_dir, "raw_news"))
         by_article = items.groupBy("hour_start", "news_id").agg(*shown_and_clicked())
         with cached(by_article):
-            counts = with_category(by_article, articles).drop("news_id", "subcategory")
+            counts = with_category(by_article, self.filing).drop("news_id", "subcategory")
             if self.hours.versions(before=version):
                 stored = self.hours.read(version, matching=by_article.select("hour_start"))
                 counts = counts.unionByName(stored)

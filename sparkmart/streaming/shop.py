@@ -19,7 +19,7 @@ from sparkmart.shop.events import (
     in_period,
 )
 from sparkmart.shop.incremental import OrderStore, SessionStore
-from sparkmart.sources.change_table import DELETED, ChangeTable
+from sparkmart.sources.change_table import DELETED, ChangeTable, by_week
 from sparkmart.sources.tables import stream_table
 from sparkmart.streaming.job import StreamJob, append_to, merge_each_batch
 
@@ -130,12 +130,13 @@ class AbandonedCheckouts(_ShopJob):
     @cached_property
     def purchase_slots(self) -> ChangeTable:
         """The first and last purchase of each shopper in each slot."""
-        return ChangeTable(self.spark, self.path("purchase_slots"), self._SLOT)
+        return ChangeTable(self.spark, self.path("purchase_slots"), self._SLOT, by_week("slot"))
 
     @cached_property
     def abandoned(self) -> ChangeTable:
         """The checkouts that nothing has settled so far."""
-        return ChangeTable(self.spark, self.path("abandoned_checkouts"), self._CHECKOUT)
+        path = self.path("abandoned_checkouts")
+        return ChangeTable(self.spark, path, self._CHECKOUT, by_week("slot"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         name, micros = F.col("event_name"), F.col("event_timestamp")

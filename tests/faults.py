@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
 
 from sparkmart.sources import change_table
+from sparkmart.sources.files import write_text
 
 
 @contextmanager
 def crash_before_commit(table: str, version: int) -> Iterator[None]:
-    """Expect the block to die with a version of ``table`` written but not yet committed."""
-    write_marker = change_table.write_text
+    """Expect the block to die with a version of ``table`` written and its record cut short."""
+    write_record = change_table.write_json
 
-    def dying(spark, path: str, text: str) -> None:
-        if f"/{table}/_committed/" in path and int(path.rsplit("/", 1)[1]) == version:
+    def dying(spark, path: str, record: dict) -> None:
+        if f"/{table}/_committed/" in path and record["version"] == version:
+            write_text(spark, path, json.dumps(record)[:20])
             raise RuntimeError("staged crash")
-        write_marker(spark, path, text)
+        write_record(spark, path, record)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
-        patch.setattr(change_table, "write_text", dying)
+        patch.setattr(change_table, "write_json", dying)
         yield

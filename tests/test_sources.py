@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from sparkmart.news.delivery import OverlongLineError, load_delivery
 from sparkmart.news.queries import news_impressions
 from sparkmart.shop.events import period_events
-from sparkmart.sources.change_table import ChangeTable
+from sparkmart.sources import change_table
+from sparkmart.sources.change_table import ChangeTable, Layout
 from sparkmart.sources.csv_files import read_csv_file, write_csv_file
 from sparkmart.sources.scratch import materialize, shared_folder
 from sparkmart.sources.tables import MissingTableError, read_table
@@ -120,27 +122,49 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 
 class TestChangeTable:
     @pytest.fixture
-    def table(self, spark, tmp_path) -> ChangeTable:
-        return ChangeTable(spark, str(tmp_path / "stock"), ["key"], snapshot_every=2)
+    def open_table(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(change_table, "MERGED_AT_ONCE", 2)
+        by_tens = Layout(F.floor(F.col("key") / 10), "key")
+        return lambda: ChangeTable(spark, str(tmp_path / "stock"), ["key"], by_tens)
+
+    @pytest.fixture
+    def table(self, open_table) -> ChangeTable:
+        return open_table()
 
     @pytest.fixture
     def rows(self, spark):
-        return lambda *rows: spark.createDataFrame(
-            rows, "key int, value string, is_deleted boolean"
-        )
-
-    def test_later_versions_win_across_snapshots(self, spark, table, rows):
-        table.commit(rows((1, "a", False), (2, "a", False), (3, "a", False)), 0)
-        table.commit(rows((1, "b", False), (2, "a", True)), 1)
-        table.commit(rows((4, "a", False)), 2)
-        table.commit(rows((2, "c", False), (3, "b", False)), 3)
-        table.commit(rows((9, "repeated version", False)), 3)
-        assert_same_rows(table.read(), [(1, "b"), (2, "c"), (3, "b"), (4, "a")])
-        assert_same_rows(table.read(before=2), [(1, "b"), (3, "a")])
-        assert_same_rows(
-            table.read(matching=spark.createDataFrame([("a",)], ["value"])), [(4, "a")]
-        )
-        assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+        schema = "key int, value string, is_deleted boolean"
+        return lambda *rows: spark.createDataFrame(rows, schema).coalesce(1)
+
+    def test_later_versions_win_across_compactions(self, spark, table, rows):
+        random, states = Random(2), [{}]
+        for version in range(9):
+            keys = random.sample(range(15), 4)
+            changes = [(key, f"v{version}", random.random() < 0.3) for key in keys]
+            table.commit(rows(*changes), version)
+            table.commit(rows((9, "repeated version", False)), version)
+            state = states[-1] | {key: None if gone else value for key, value, gone in changes}
+            states.append({key: value for key, value in state.items() if value})
+            assert_same_rows(table.read(), states[-1].items())
+        assert_same_rows(table.changes(8), [change[:2] for change in changes])
+        assert_same_rows(table.read(before=8), states[8].items())
+        odd_keys = spark.range(1, 40, 2).selectExpr("int(id) AS key")
+        assert_same_rows(table.read(matching=odd_keys), [r for r in states[-1].items() if r[0] % 2])
+        with pytest.raises(MissingTableError):
+            table.read(before=3)
+
+    def test_only_changing_partitions_are_rewritten_and_only_own_folders_go(
+        self, open_table, rows, tmp_path
+    ):
+        open_table().commit(rows((1, "old", False), (50, "cold", False)), 0)
+        open_table().commit(rows((1, "from an earlier run", False)), 1)
+        earlier, cold = set(tmp_path.glob("stock/data/*")), list(tmp_path.glob("**/part=5/*"))
+        table = open_table()
+        for version in range(2, 12):
+            table.commit(rows((1, f"v{version}", False)), version)
+        assert_same_rows(table.read(), [(1, "v11"), (50, "cold")])
+        assert list(tmp_path.glob("**/part=5/*")) == cold
+        assert set(map(Path, table.unused_folders())) < earlier < set(tmp_path.glob("stock/data/*"))
 
     def test_a_half_written_version_is_invisible(self, table, rows):
         with crash_before_commit("stock", 0):

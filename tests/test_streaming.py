@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +10,7 @@ import pytest
 
 from sparkmart.shop.incremental import SessionStore
 from sparkmart.shop.queries import sessions_incremental_merge
+from sparkmart.sources.change_table import ChangeTable
 from sparkmart.sources.tables import read_table
 from sparkmart.streaming.news import CategoryEngagement, ReaderStatus
 from sparkmart.streaming.shop import AbandonedCheckouts, DailyRevenue, EventIngest, Sessions
@@ -85,7 +86,7 @@ def test_a_log_that_is_sharded_by_date_can_be_streamed(spark, tmp_path):
     assert [day.revenue_usd for day in days.collect()] == [5, 5]
 
 
-def test_a_running_job_follows_new_files_past_a_snapshot(spark, tmp_path):
+def test_a_running_job_follows_new_files_and_removes_what_they_supersede(spark, tmp_path):
     feed = _Feed(spark, ReaderStatus, tmp_path)
     queries = feed.job().start(every="1 millisecond", files_per_batch=1)
     try:
@@ -97,7 +98,50 @@ def test_a_running_job_follows_new_files_past_a_snapshot(spark, tmp_path):
     finally:
         for query in queries:
             query.stop()
-    assert (feed.state / "readers/snapshot").is_dir()
+    assert len(list(feed.state.glob("readers/data/*"))) == 2 + 6
+
+
+@pytest.mark.parametrize(("job", "name", "table"), JOBS[1:4])
+def test_a_small_late_batch_leaves_most_files_unread(
+    spark, sql, tmp_path, monkeypatch, job, name, table
+):
+    def visit(day: int, order: str) -> list[dict]:
+        start = f"{date(2020, 11, 1) + timedelta(day)}T10:00:00"
+        session, later = micros(start) // 10**6, start.replace("T10", "T12")
+        checkout = event(f"s{day}", start, "begin_checkout", session)
+        return [checkout, purchase(f"s{day}", later, order, 5.0, session=session)]
+
+    history, late = [row for day in range(90) for row in visit(day, f"t{day}")], visit(10, "t40")
+    feed = _Feed(spark, job, tmp_path).add(*history)
+    feed.catch_up()
+    stored = {f"file://{path}" for path in feed.state.rglob("*.parquet")}
+    read, scan = [], ChangeTable._scan
+
+    def recording_scan(*arguments):
+        read.extend((rows := scan(*arguments)).inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ChangeTable, "_scan", recording_scan)
+        for query in feed.add(*late).job().start():
+            query.awaitTermination()
+    assert 0 < len(stored.intersection(read)) < len(stored) / 5
+    order_files = [path for path in read if "/orders/" in path]
+    assert len(order_files) == len(set(order_files))
+    whole_log = write_tables(tmp_path / "whole", shop_events=history + late)
+    sql(whole_log).assert_matches(feed.job().result(), name)
+
+
+def test_the_catalogue_is_read_once_for_all_batches(spark, example_dir, tmp_path):
+    catalogue = tmp_path / "raw_news.parquet"
+    catalogue.write_bytes(Path(example_dir, "raw_news.parquet").read_bytes())
+    visit = page_load("U1", "11/9/2019 1:00:00 PM", "N71-1")
+    feed = _Feed(spark, CategoryEngagement, tmp_path).add(visit)
+    job = feed.job()
+    job.catch_up()
+    catalogue.write_bytes(b"made up, and no longer Parquet")
+    feed.add(visit)
+    assert keyed(job.catch_up(), "category", "clicks") == {"harbour": 2}
 
 
 def test_an_earlier_copy_takes_an_order_from_another_session(spark, tmp_path):
