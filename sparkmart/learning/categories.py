@@ -16,7 +16,7 @@ HELD_OUT = "held_out"
 UNFILED = "unfiled"
 
 # Words are hashed into this many buckets, which bounds the model whatever the vocabulary.
-_WORD_BUCKETS = 2**15
+WORD_BUCKETS = 2**15
 
 
 def article_set() -> Column:
@@ -30,13 +30,15 @@ def _with_words(articles: DataFrame) -> DataFrame:
     return articles.withColumn("words", words(article_text()))
 
 
-def fit_category_model(articles: DataFrame) -> PipelineModel | None:
+def fit_category_model(
+    articles: DataFrame, word_buckets: int = WORD_BUCKETS
+) -> PipelineModel | None:
     """Learn ``category`` from the title and abstract; None if there is nothing to learn from."""
     if articles.isEmpty():
         return None
     # Counting a word once per article keeps one very long text from dominating its category.
     hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
+        inputCol="words", outputCol="features", numFeatures=word_buckets, binary=True
     )
     indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
     numbering = indexer.fit(articles)

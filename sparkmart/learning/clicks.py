@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions.numbers import totals
-from sparkmart.learning.scoring import ProbabilityModel, feature_vector, fit_probability_model
-from sparkmart.news.articles import with_category
+from sparkmart.functions.numbers import total, totals
+from sparkmart.learning.scoring import (
+    ProbabilityModel,
+    feature_vector,
+    fit_probability_model,
+    with_probability,
+)
+from sparkmart.news.articles import UNKNOWN, with_category
 from sparkmart.news.impressions import impression_items, shown_and_clicked
 from sparkmart.operators.joins import lookup
+from sparkmart.sources.files import child, read_json, write_json
 from sparkmart.sources.scratch import materialize
+from sparkmart.sources.tables import MissingTableError, replace_table
 
 TRAIN = "train"
 DEV = "dev"
@@ -30,29 +39,95 @@ _COUNTS = ("seen", "opened", "reads")
 # A group's click rate is drawn towards the overall one as if it had this many average showings.
 _PRIOR_SHOWINGS = 20
 
+# Written last, so it also says that a stored model is complete.
+_SUMMARY = "summary.json"
 
-def click_examples(impressions: DataFrame, history: DataFrame, articles: DataFrame) -> DataFrame:
-    """Per split, reader and article: the labelled ``times_shown``, ``clicks`` and ``features``.
 
-    For each context, the features are its click rate in the train split and its number of reads
-    in the histories. A training row's own labels are taken out of its rates, so that it looks to
-    the model as an unseen row would. Dev labels enter no feature.
-    """
+def labelled_pairs(impressions: DataFrame) -> DataFrame:
+    """Per split, reader and article: the labelled ``times_shown`` and the ``clicks``."""
     labelled = impression_items(impressions, "split").where(F.col("clicked").isNotNull())
-    pairs = labelled.groupBy("split", "user_id", "news_id").agg(*shown_and_clicked())
-    past_reads = history.select("user_id", "news_id", F.lit(1).alias("reads"))
-    is_train = (F.col("split") == TRAIN).cast("int")
-    facts = materialize(
-        with_category(pairs.unionByName(past_reads, allowMissingColumns=True), articles)
-    ).withColumns({"seen": F.col("times_shown") * is_train, "opened": F.col("clicks") * is_train})
-
-    overall = facts.agg((F.sum("opened") + 1) / (F.sum("seen") + 2)).first()[0] or 0.5
-    by_article = facts.groupBy("news_id").agg(F.struct(*totals(*_COUNTS)).alias("article"))
-    examples = lookup(facts.where(F.col("split").isin(TRAIN, DEV)), by_article, ["news_id"])
-    examples = lookup(examples, _reader_counts(facts), _READER_CONTEXTS["reader_subcategory"])
-    rates = [_log_click_rate(context, overall) for context in _CONTEXTS]
-    reads = [F.log1p(f"{context}.reads") for context in _CONTEXTS]
-    return materialize(examples.select(*pairs.columns, feature_vector(rates + reads)))
+    return labelled.groupBy("split", "user_id", "news_id").agg(*shown_and_clicked())
+
+
+@dataclass(frozen=True)
+class ClickCounts:
+    """How articles and readers have behaved, which is all that the features are made from.
+
+    Attributes:
+        overall_rate: The share of all training showings that were clicked.
+        articles: The filing and the counts of every article.
+        readers: The counts of every reader in every subcategory that they met.
+    """
+
+    overall_rate: float
+    articles: DataFrame
+    readers: DataFrame
+
+    def with_features(self, pairs: DataFrame, are_counted: bool = False) -> DataFrame:
+        """Add the ``features`` of each ``user_id`` and ``news_id``, known or not.
+
+        For each context, they are its click rate and its number of reads in the histories. Pairs
+        that ``are_counted`` have their own labels taken out of the rates, so that they look to the
+        model as unseen ones would.
+        """
+        finest = _READER_CONTEXTS["reader_subcategory"]
+        filed = lookup(pairs, self.articles, ["news_id"]).fillna(UNKNOWN, finest[1:])
+        asked = self.readers.unionByName(filed.select(*finest), allowMissingColumns=True)
+        own = _own_counts() if are_counted else {"seen": F.lit(0), "opened": F.lit(0)}
+        described = lookup(filed, _reader_counts(asked), finest).withColumns(own)
+        rates = [_log_click_rate(context, self.overall_rate) for context in _CONTEXTS]
+        reads = [F.log1p(f"{context}.reads") for context in _CONTEXTS]
+        return described.select(*pairs.columns, feature_vector(rates + reads))
+
+
+@dataclass(frozen=True)
+class ClickModel:
+    """A regression with the counts that it rests on, so that it can score without the log."""
+
+    counts: ClickCounts
+    regression: ProbabilityModel
+
+    @classmethod
+    def fit(
+        cls, training: DataFrame, history: DataFrame, articles: DataFrame, folder: str
+    ) -> ClickModel:
+        """Learn from some ``labelled_pairs`` and the histories, and store the model in a folder."""
+        spark = training.sparkSession
+        write_json(spark, child(folder, _SUMMARY), {})
+        past_reads = history.select("user_id", "news_id", F.lit(1).alias("reads"))
+        facts = training.withColumns(_own_counts()).unionByName(past_reads, True)
+        by_article = facts.groupBy("news_id").agg(F.struct(*totals(*_COUNTS)).alias("article"))
+        filing = materialize(articles.select("news_id", "category", "subcategory"))
+        by_reader = with_category(facts, filing).groupBy(*_READER_CONTEXTS["reader_subcategory"])
+        counts = ClickCounts(
+            training.agg((total("clicks") + 1) / (total("times_shown") + 2)).first()[0],
+            replace_table(filing.join(by_article, "news_id", "full"), child(folder, "articles")),
+            replace_table(by_reader.agg(*totals(*_COUNTS)), child(folder, "readers")),
+        )
+        showings = as_showings(counts.with_features(training, are_counted=True))
+        regression = fit_probability_model(showings, len(_CONTEXTS) * _FEATURES_PER_CONTEXT)
+        regression.write().overwrite().save(child(folder, "model"))
+        write_json(spark, child(folder, _SUMMARY), {"overall_rate": counts.overall_rate})
+        return cls(counts, regression)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ClickModel:
+        """Open a stored model."""
+        summary = read_json(spark, child(folder, _SUMMARY))
+        if not summary:
+            raise MissingTableError(f"{folder} holds no complete click model")
+        tables = [spark.read.parquet(child(folder, name)) for name in ("articles", "readers")]
+        counts = ClickCounts(summary["overall_rate"], *tables)
+        return cls(counts, ProbabilityModel.load(child(folder, "model")))
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``click_probability`` of each ``user_id`` and ``news_id``, known or not."""
+        described = self.counts.with_features(pairs)
+        return with_probability(described, self.regression, "click_probability")
+
+
+def _own_counts() -> dict[str, Column]:
+    return {"seen": F.col("times_shown"), "opened": F.col("clicks")}
 
 
 def _reader_counts(facts: DataFrame) -> DataFrame:
@@ -79,9 +154,3 @@ def as_showings(pairs: DataFrame) -> DataFrame:
     unclicked = F.col("times_shown") - F.col("clicks")
     outcomes = F.stack(F.lit(2), F.lit(True), "clicks", F.lit(False), unclicked)
     return pairs.select("*", outcomes.alias("label", "weight")).where(F.col("weight") > 0)
-
-
-def fit_click_model(examples: DataFrame) -> ProbabilityModel:
-    """Learn from the ``click_examples`` of the train split."""
-    showings = as_showings(examples.where(F.col("split") == TRAIN))
-    return fit_probability_model(showings, len(_CONTEXTS) * _FEATURES_PER_CONTEXT)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.learning import categories, clicks, forecasts, recommendations
-from sparkmart.learning.scoring import area_under_roc, report_metrics, with_probability
+from sparkmart.learning.scoring import area_under_roc, report_metrics
 from sparkmart.plans.marts import Marts
 from sparkmart.session import map_concurrently
 from sparkmart.sources.files import child
@@ -84,13 +84,12 @@ def reader_dropoff_prediction(
 def click_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The chance of a click for each reader and article of the dev split, learned from train."""
     folder = output_folder(spark, out_dir, "click-model")
-    inputs = Marts(spark, data_dir).get(["news_impressions", "reader_history", "news_articles"])
-    examples = clicks.click_examples(*inputs.values())
-    model = clicks.fit_click_model(examples)
-    model.write().overwrite().save(child(folder, "model"))
-    dev = examples.where(F.col("split") == clicks.DEV).drop("split")
-    scored = with_probability(dev, model, "click_probability")
-    scores = replace_table(scored, child(folder, "scores"))
+    marts, split = Marts(spark, data_dir), F.col("split")
+    inputs = [clicks.labelled_pairs(marts["news_impressions"]), marts["reader_history"]]
+    pairs, history = map_concurrently(spark, materialize, inputs)
+    training, dev = pairs.where(split == clicks.TRAIN), pairs.where(split == clicks.DEV)
+    model = clicks.ClickModel.fit(training, history, marts["news_articles"], folder)
+    scores = replace_table(model.score(dev.drop("split")), child(folder, "scores"))
     showings = clicks.as_showings(scores)
     quality = area_under_roc(showings, "label", "click_probability", F.col("weight"))
     report_metrics(spark, folder, area_under_roc=quality)

@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 ProbabilityModel = GeneralizedLinearRegressionModel
 
 # Coefficients are held near zero as firmly as this many examples would, so short logs stay sane.
-_PRIOR_EXAMPLES = 50
-_MIN_PENALTY = 0.01
+PRIOR_EXAMPLES = 50
+MIN_PENALTY = 0.01
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -29,12 +29,18 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(values).alias("features")
 
 
-def fit_probability_model(examples: DataFrame, width: int) -> ProbabilityModel:
+def fit_probability_model(
+    examples: DataFrame,
+    width: int,
+    prior_examples: float = PRIOR_EXAMPLES,
+    min_penalty: float = MIN_PENALTY,
+) -> ProbabilityModel:
     """Fit a logistic regression on ``width`` ``features``, a boolean ``label`` and a ``weight``.
 
     With so few features, reweighted least squares needs a tenth of the passes of a gradient
     method. One blank example of each outcome is added, so that a model exists even where the log
-    is too short to show both.
+    is too short to show both. The ridge penalty is ``prior_examples`` over the number of examples,
+    but at least ``min_penalty``; with no prior examples it is the same at every size.
     """
     blanks = examples.sparkSession.range(2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), width)), "id", F.lit(0.5)
@@ -42,7 +48,7 @@ def fit_probability_model(examples: DataFrame, width: int) -> ProbabilityModel:
     training = examples.select("features", F.col("label").cast("double"), "weight").union(blanks)
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-4)
     with cached(training):
-        penalty = max(_MIN_PENALTY, _PRIOR_EXAMPLES / training.count())
+        penalty = max(min_penalty, prior_examples / training.count())
         return regression.setRegParam(penalty).fit(training)
 
 

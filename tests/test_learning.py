@@ -15,6 +15,7 @@ from pytest import approx
 from sparkmart import Marts
 from sparkmart.learning import forecasts, queries
 from sparkmart.learning.categories import with_predicted_category
+from sparkmart.learning.clicks import ClickModel
 from sparkmart.learning.scoring import ProbabilityModel
 from tests.compare import assert_same_rows
 from tests.rows import article, keyed, write_tables
@@ -200,3 +201,15 @@ def test_held_out_categories_have_no_bearing(spark, tmp_path):
 @pytest.mark.parametrize("query", [*FROM_LOGS, queries.article_category_prediction])
 def test_empty_logs_give_no_scores(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_a_stored_click_model_scores_new_pairs_without_the_log(spark, example_dir, tmp_path):
+    scores = queries.click_prediction(spark, example_dir, tmp_path)
+    known = keyed(scores, "user_id news_id", "click_probability")
+    new = [("U300", "N90"), ("U4000", "N90"), ("U404", "N0")]
+    pairs = spark.createDataFrame([*known, *new], ["user_id", "news_id"])
+    scored = ClickModel.load(spark, tmp_path).score(pairs)
+    assert all(str(tmp_path) in path for path in scored.inputFiles())
+    chances = keyed(scored, "user_id news_id", "click_probability")
+    assert {pair: chances[pair] for pair in known} == approx(known)
+    assert len({chances[pair] for pair in new}) == 3 and all(0 < p < 1 for p in chances.values())
