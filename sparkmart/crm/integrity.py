@@ -62,8 +62,14 @@ def _count_failures(crm_object: CrmObject, records: Mapping[CrmObject, DataFrame
     for column in crm_object.parent_columns:
         parent = PARENTS[column]
         known = records[parent].select(F.lower(parent.keys[0]).alias("_parent")).distinct()
-        found = known.withColumn(f"has_{column}", F.lit(True))
-        rows = lookup(rows.withColumn("_parent", F.lower(column)), found, ["_parent"])
+        if parent is ACCOUNT:
+            # Every record names the one house account, which as a join key would gather them.
+            accounts = known.agg(F.collect_list("_parent")).scalar()
+            is_known = F.when(F.array_contains(accounts, F.lower(column)), True)
+            rows = rows.withColumn(f"has_{column}", is_known)
+        else:
+            found = known.withColumn(f"has_{column}", F.lit(True))
+            rows = lookup(rows.withColumn("_parent", F.lower(column)), found, ["_parent"])
         is_broken |= F.isnotnull(column) & F.isnull(f"has_{column}")
     per_key = rows.groupBy(crm_object.match_key()).agg(
         F.count("*").alias("checked_rows"),

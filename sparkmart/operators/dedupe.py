@@ -36,9 +36,16 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle (up to its
-    ``windowGroupLimitThreshold``, 1,000 by default), so a hot key never gathers in one place.
+    A hot key never gathers in one place. Spark applies a small limit in every task before the
+    shuffle; for a limit beyond its threshold, salted shares of each key are cut down first.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    top = rows.withColumn(rank, position).where(F.col(rank) <= limit)
-    return top.withColumn(rank, F.col(rank).cast("long"))
+
+    def first_rows(candidates: DataFrame, *salt: Column) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
+        return candidates.withColumn(rank, position).where(F.col(rank) <= limit)
+
+    settings = rows.sparkSession.conf
+    if limit > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shares = int(settings.get("spark.sql.shuffle.partitions"))
+        rows = first_rows(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(shares)))
+    return first_rows(rows).withColumn(rank, F.col(rank).cast("long"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.joins import lookup
 from sparkmart.operators.reshape import union_all
-from sparkmart.sources.scratch import materialize
+from sparkmart.sources.scratch import materialize, release
 
 BLOCK_ITEMS = 64
 
@@ -65,17 +65,23 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
         )
         levels.append(extensions)
         if size < max_size:
-            growing = materialize(_extend_prefixes(growing, extensions))
+            shorter, growing = growing, materialize(_extend_prefixes(growing, extensions, size))
+            if size > 1:
+                release(shorter)
     found = union_all(levels)
     return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
 
-def _extend_prefixes(growing: DataFrame, extensions: DataFrame) -> DataFrame:
+def _extend_prefixes(growing: DataFrame, extensions: DataFrame, size: int) -> DataFrame:
     # A prefix has at most (basket lines / min_baskets) frequent extensions.
     frequent = extensions.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+    if size == 1:
+        # All baskets start from the empty prefix, which as a join key would gather them.
+        offered = growing.withColumn("frequent", extensions.agg(F.collect_list("item")).scalar())
+    else:
+        offered = lookup(growing, frequent, ["prefix"], "inner")
     return (
-        lookup(growing, frequent, ["prefix"], "inner")
-        .withColumn("tail", F.sort_array(F.array_intersect("tail", "frequent")))
+        offered.withColumn("tail", F.sort_array(F.array_intersect("tail", "frequent")))
         .select("prefix", "tail", "weight", F.posexplode("tail").alias("index", "item"))
         .where(F.col("index") + 1 < F.size("tail"))
         .groupBy(

@@ -164,7 +164,7 @@ def _in_one_cell(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
 
 
 @pytest.mark.parametrize(
-    "search", [nearest, lambda *args: nearest(*args, max_broadcast=3), _in_one_cell]
+    "search", [nearest, lambda *args: nearest(*args, block_rows=4), _in_one_cell]
 )
 def test_nearest_neighbours_equal_brute_force(spark, search):
     points = np.random.default_rng(4).normal(size=(60, 5))
@@ -178,3 +178,19 @@ def test_nearest_neighbours_equal_brute_force(spark, search):
         )
         expected += [(query, i, far, rank) for rank, (far, i) in enumerate(distances[:7], start=1)]
     assert_same_rows(search(rows.where("id < 9"), rows, 7), expected)
+
+
+def test_a_limit_beyond_sparks_own_is_applied_to_salted_shares_first(skewed, configure):
+    expected = top_per_key(skewed, ["key"], ["step"], 20, "rank").collect()
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": "10"})
+    salted = top_per_key(skewed, ["key"], ["step"], 20, "rank")
+    assert executed_plan(salted).count("Window ") == 2
+    assert_same_rows(salted, expected)
+
+
+def test_components_keep_only_their_last_pass_on_disk(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": str(tmp_path)})
+    chain = spark.range(9).selectExpr("id", "id + 1 AS next")
+    assert_same_rows(connected_components(chain, "id", "next"), [(node, 0) for node in range(10)])
+    assert len(list(tmp_path.glob("*/*"))) == 1
