@@ -61,13 +61,13 @@ def tsv_line_validation(lines: DataFrame) -> DataFrame:
 
 
 def load_delivery(
-    spark: SparkSession, delivery_dir: str, data_dir: str, strict: bool = False
+    spark: SparkSession, delivery_dir: str, data_dir: str, strict: bool = False, id_prefix: str = ""
 ) -> DataFrame:
     """Replace ``raw_news`` and ``raw_behaviors`` in ``data_dir``, and return both as stored.
 
     A missing split is tolerated, but a file that both splits lack is an error. Lines with too many
     fields go to ``data_dir/quarantine/<table>``. With ``strict``, any such line stops the load
-    before either table is touched.
+    before either table is touched. ``id_prefix`` is put before every impression id.
     """
     lines = {file: _delivered_lines(spark, delivery_dir, file) for file in FILES}
 
@@ -83,6 +83,8 @@ def load_delivery(
 
     def store(file: DeliveredFile) -> DataFrame:
         rows = split_lines(lines[file], file.fields, "split")
+        if "impression_id" in file.fields:
+            rows = rows.withColumn("impression_id", F.concat(F.lit(id_prefix), "impression_id"))
         rows.write.mode("overwrite").parquet(table_path(data_dir, file.table))
         stored = read_table(spark, data_dir, file.table)
         return stored.select(F.lit(file.kind).alias("raw_table"), "split", *file.fields)

@@ -1,4 +1,4 @@
-"""Which products are bought together: pairs, bundles and families."""
+"""How each product sells, and which are bought together: pairs, bundles and families."""
 
 from __future__ import annotations
 
@@ -7,14 +7,52 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.functions.labels import is_known
+from sparkmart.functions.numbers import total, totals
 from sparkmart.operators.components import connected_components
 from sparkmart.operators.itemsets import frequent_sets, pair_counts
 from sparkmart.operators.joins import lookup
+from sparkmart.shop.events import ADD_TO_CART, BEGIN_CHECKOUT, PURCHASE, VIEW_ITEM
 from sparkmart.shop.orders import known_item_values
 from sparkmart.sources.scratch import materialize
 
 MAX_BUNDLE_SIZE = 4
 
+_STAGES = {"view": VIEW_ITEM, "cart": ADD_TO_CART, "checkout": BEGIN_CHECKOUT, "purchase": PURCHASE}
+
+
+def product_funnel(items: DataFrame) -> DataFrame:
+    """The sessions that viewed, carted, checked out, bought and abandoned each product.
+
+    A product is a known item name. Stages are counted on their own, and a session abandons a
+    product that it carted but did not buy. Orders outside any session count for the orders, units
+    and revenue alone.
+    """
+    is_bought = F.col("event_name") == PURCHASE
+    # An order belongs to one session, so its count can be added up over the sessions.
+    visits = (
+        items.where(is_known(F.col("item_name")))
+        .groupBy("item_name", "session_key")
+        .agg(
+            *[F.bool_or(F.col("event_name") == name).alias(each) for each, name in _STAGES.items()],
+            F.count_distinct("transaction_key").alias("transactions"),
+            total(F.when(is_bought, F.col("quantity"))).alias("units"),
+            total(F.when(is_bought, F.col("item_revenue_usd"))).alias("revenue_usd"),
+        )
+    )
+    in_session = F.isnotnull("session_key")
+    products = visits.groupBy("item_name").agg(
+        *[F.count_if(in_session & F.col(stage)).alias(f"{stage}_sessions") for stage in _STAGES],
+        F.count_if(in_session & F.col("cart") & ~F.col("purchase")).alias("abandoned_sessions"),
+        *totals("transactions", "units", "revenue_usd"),
+    )
+    return products.withColumns(
+        {
+            "view_to_cart_rate": F.try_divide("cart_sessions", "view_sessions"),
+            "abandonment_rate": F.try_divide("abandoned_sessions", "cart_sessions"),
+        }
+    )
+
 
 def _baskets(purchases: DataFrame) -> DataFrame:
     products = materialize(purchases.select(known_item_values("item_name").alias("items")))

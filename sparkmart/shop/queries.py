@@ -113,6 +113,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return Marts(spark, data_dir)["cohort_retention"]
 
 
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is viewed, carted, abandoned and bought, and what it earns."""
+    return Marts(spark, data_dir)["product_funnel"]
+
+
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, confidence and lift of the products that are bought together."""
     return Marts(spark, data_dir)["product_affinity"]
@@ -167,4 +172,4 @@ def sessions_incremental_merge(
     store = SessionStore(spark, output_folder(spark, out_dir, "sessions"))
     store.refresh(log, first_load_end)
     store.refresh(log)
-    return store.changes_since(1)
+    return store.changes_since(max(store.sessions.versions()[-1], 1))
