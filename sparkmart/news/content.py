@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.numbers import totals
+from sparkmart.functions.numbers import total, totals
 from sparkmart.functions.sketches import distinct_estimate
 from sparkmart.news.articles import with_category
 from sparkmart.news.impressions import click_through_rate, shown_and_clicked
@@ -13,6 +13,7 @@ from sparkmart.operators.joins import lookup
 from sparkmart.sources.scratch import materialize
 
 _SECTION = ["category", "subcategory"]
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def article_engagement(articles: DataFrame, items: DataFrame) -> DataFrame:
@@ -26,31 +27,31 @@ def article_engagement(articles: DataFrame, items: DataFrame) -> DataFrame:
 
 def category_performance(items: DataFrame, history: DataFrame, articles: DataFrame) -> DataFrame:
     """Showings, clicks and readers per category and subcategory, and the clicks before the log."""
-    shown = items.groupBy("news_id").agg(*shown_and_clicked())
+    shown = items.groupBy("news_id", "user_id").agg(*shown_and_clicked())
     read_before = history.groupBy("news_id").agg(F.count("*").alias("history_clicks"))
-    volume = (
-        with_category(shown.join(read_before, "news_id", "full"), articles)
-        .groupBy(*_SECTION)
-        .agg(
-            F.count("times_shown").alias("articles_shown_distinct"),
-            *totals("times_shown", "clicks", "history_clicks"),
-        )
+    # One aggregation totals each section both by article and by reader.
+    grains = [[*_SECTION, "news_id"], [*_SECTION, "user_id"]]
+    counts = ("times_shown", "clicks", "history_clicks")
+    subtotals = (
+        with_category(shown.unionByName(read_before, allowMissingColumns=True), articles)
+        .groupingSets(grains, *_SECTION, "news_id", "user_id")
+        .agg((F.grouping("user_id") == 1).alias("is_article"), *totals(*counts))
     )
-    reach = (
-        with_category(items, articles)
-        .groupBy(*_SECTION, "user_id")
-        .agg(F.bool_or("clicked").alias("clicked"))
-        .groupBy(*_SECTION)
-        .agg(F.count("*").alias("readers_shown"), F.count_if("clicked").alias("readers_clicked"))
+    is_article, was_shown = F.col("is_article"), F.col("times_shown") > 0
+    sections = subtotals.groupBy(*_SECTION).agg(
+        *[total(F.when(is_article, F.col(name))).alias(name) for name in counts],
+        F.count_if(is_article & was_shown).alias("articles_shown_distinct"),
+        F.count_if(~is_article & was_shown).alias("readers_shown"),
+        F.count_if(~is_article & (F.col("clicks") > 0)).alias("readers_clicked"),
     )
-    return volume.join(reach, _SECTION, "left").select(
+    return sections.select(
         *_SECTION,
         "articles_shown_distinct",
         "times_shown",
         "clicks",
         click_through_rate(),
-        F.zeroifnull("readers_shown").alias("readers_shown"),
-        F.zeroifnull("readers_clicked").alias("readers_clicked"),
+        "readers_shown",
+        "readers_clicked",
         "history_clicks",
     )
 
@@ -72,14 +73,21 @@ def approx_category_reach(items: DataFrame, articles: DataFrame) -> DataFrame:
 
 def entity_labels(entities: Column | str) -> Column:
     """The non-empty text labels in a JSON list of entity objects; none if it is anything else."""
-    # Variants keep JSON types apart, where a struct schema would turn numbers into labels. The
-    # parser overlooks whatever follows a value, so the text is parsed inside an outer list.
-    parsed = F.try_parse_json(F.concat(F.lit("["), entities, F.lit("]")))
-    elements = F.try_variant_get(parsed, "$[0]", "array<variant>")
-    are_objects = F.forall(elements, lambda each: F.schema_of_variant(each).rlike("^(OBJECT|VOID)"))
-    labels = F.transform(elements, lambda each: F.try_variant_get(each, "$.Label", "variant"))
-    texts = F.filter(labels, lambda label: F.schema_of_variant(label) == "STRING")
-    return F.when(are_objects, F.array_remove(texts.cast("array<string>"), "")).otherwise(F.array())
+    # The parser overlooks whatever follows a value. So the text is parsed in an outer list, and
+    # must be followed directly by its own digest, which it cannot have brought along.
+    seal = F.md5(entities)
+    sealed = F.concat(F.lit("["), entities, F.lit(',[{"Label":"'), seal, F.lit('"}]]'))
+    # A variant keeps JSON types apart, where a string field would turn numbers into labels.
+    parsed = F.from_json(sealed, "array<array<struct<Label: variant>>>", _STRICT_JSON)
+
+    def labels(lists: Column) -> Column:
+        objects, following = F.get(lists, 0), F.get(F.get(lists, 1), 0)
+        is_whole = (following["Label"].try_cast("string") == seal) & F.forall(objects, F.isnotnull)
+        texts = F.filter(objects["Label"], lambda label: F.schema_of_variant(label) == "STRING")
+        return F.when(is_whole, F.array_remove(texts.cast("array<string>"), ""))
+
+    # Going through a list of one parses the text once, however often it is looked at.
+    return F.coalesce(F.flatten(F.transform(F.array(parsed), labels)), F.array())
 
 
 def entity_engagement(articles: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import whole_hours_between
 from sparkmart.functions.numbers import totals
 from sparkmart.news.articles import UNKNOWN, with_category
-from sparkmart.news.impressions import all_reads, filled_page_loads
+from sparkmart.news.impressions import all_reads, with_page_counts
 from sparkmart.operators.dedupe import top_per_key
 from sparkmart.operators.joins import lookup
 from sparkmart.params import DEFAULTS
@@ -41,24 +41,44 @@ def with_engagement_status(readers: DataFrame, clock: Column, disengaged_days: i
     return readers.withColumns(gaps).withColumn("engagement_status", status)
 
 
+def reader_activity(impressions: DataFrame) -> DataFrame:
+    """Each reader's totals and last moments, from one pass over the log.
+
+    A page load that showed nothing counts only for ``last_logged_ts``.
+    """
+
+    def if_filled(column: str) -> Column:
+        return F.when(F.col("articles_shown") > 0, F.col(column))
+
+    return (
+        with_page_counts(impressions)
+        .groupBy("user_id")
+        .agg(
+            F.min(if_filled("impression_ts")).alias("first_impression_ts"),
+            F.max(if_filled("impression_ts")).alias("last_impression_ts"),
+            F.max(F.when(F.col("clicks") > 0, F.col("impression_ts"))).alias("last_click_ts"),
+            F.count_distinct(if_filled("impression_date")).alias("active_days"),
+            F.count_distinct(if_filled("impression_key")).alias("impressions"),
+            *totals("clicks", "articles_shown"),
+            F.max("impression_ts").alias("last_logged_ts"),
+        )
+    )
+
+
+def end_of_log(activity: DataFrame) -> DataFrame:
+    """The last moment of the news log, as a single value."""
+    return activity.agg(F.max("last_logged_ts").alias("end_of_log"))
+
+
 def reader_disengagement(
-    impressions: DataFrame, *, disengaged_days: int = DEFAULTS.disengaged_days
+    activity: DataFrame, clock: DataFrame, *, disengaged_days: int = DEFAULTS.disengaged_days
 ) -> DataFrame:
     """Whether each reader is engaged, passive or disengaged at the last moment of the log.
 
     A disengaged reader has stopped coming; a passive one still comes but has stopped clicking.
     """
-    page_loads = filled_page_loads(impressions)
-    readers = page_loads.groupBy("user_id").agg(
-        F.min("impression_ts").alias("first_impression_ts"),
-        F.max("impression_ts").alias("last_impression_ts"),
-        F.max(F.when(F.col("clicks") > 0, F.col("impression_ts"))).alias("last_click_ts"),
-        F.count_distinct("impression_date").alias("active_days"),
-        F.count_distinct("impression_key").alias("impressions"),
-        *totals("clicks"),
-    )
-    end_of_log = impressions.agg(F.max("impression_ts")).scalar()
-    return with_engagement_status(readers, end_of_log, disengaged_days)
+    readers = activity.where(F.col("active_days") > 0).drop("articles_shown", "last_logged_ts")
+    return with_engagement_status(readers, clock.scalar(), disengaged_days)
 
 
 def pre_disengagement_reads(
@@ -75,10 +95,9 @@ def pre_disengagement_reads(
     """
     at_risk = statuses.where(F.col("engagement_status").isin(DISENGAGED, PASSIVE))
     newest_first = [F.desc_nulls_last("clicked_at"), "recency_rank", "news_id"]
-    reads = top_per_key(
-        all_reads(items, history), ["user_id"], newest_first, last_reads, "read_rank"
-    )
-    return lookup(reads.join(at_risk, "user_id"), articles, ["news_id"]).select(
+    their_reads = lookup(all_reads(items, history), at_risk, ["user_id"], "inner")
+    reads = top_per_key(their_reads, ["user_id"], newest_first, last_reads, "read_rank")
+    return lookup(reads, articles, ["news_id"]).select(
         "user_id",
         "engagement_status",
         "read_rank",

@@ -7,7 +7,7 @@ mentions AS (
     FROM (
         SELECT news_id, unnest(elements) AS element
         FROM lists
-        WHERE len(list_filter(elements, lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) = 0
+        WHERE len(list_filter(elements, lambda e: json_type(e) <> 'OBJECT')) = 0
     )
     WHERE json_type(element, '$.Label') = 'VARCHAR' AND entity <> ''
 )

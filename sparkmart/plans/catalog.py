@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass, replace
 from functools import wraps
 from typing import Any
@@ -53,6 +53,8 @@ class Model:
         inline: Cheaper to repeat than to write out, since each use reads only a few columns.
         part_of: A stored model that holds all of this one and costs more to work out. Where there
             is a warehouse, other models read that table instead.
+        shortcut: One of ``reads``, and a model that serves as well and is read in its place
+            whenever it has to be worked out anyway.
     """
 
     function: Callable[..., DataFrame]
@@ -60,12 +62,20 @@ class Model:
     control: str | None = None
     inline: bool = False
     part_of: str | None = None
+    shortcut: tuple[str, str] | None = None
 
     @property
     def name(self) -> str:
         """The name of the model and of its table."""
         return self.function.__name__
 
+    def reads_beside(self, others: Container[str]) -> tuple[str, ...]:
+        """What it reads if ``others`` are worked out too."""
+        if self.shortcut is None or self.shortcut[1] not in others:
+            return self.reads
+        usual, at_hand = self.shortcut
+        return tuple(at_hand if name == usual else name for name in self.reads)
+
     def settings(self, params: Params) -> dict[str, Any]:
         """The parameters on which this model depends directly."""
         return {name: value for name, value in vars(params).items() if name in self._arguments}
@@ -82,6 +92,7 @@ class Model:
 
 _FLAT = "shop_events_flat"
 _EVENTS = "period_events"
+_VISITS = "shopper_visits"
 _PURCHASES = "shop_purchases"
 _SESSIONS = "shop_sessions"
 _ACQUISITION = "user_acquisition"
@@ -92,6 +103,8 @@ _IMPRESSIONS = "news_impressions"
 _SHOWN = "impression_items"
 _HISTORY = "reader_history"
 _READS = "pre_disengagement_reads"
+_READERS = "reader_activity"
+_READER_TRENDS = "reader_engagement_trend"
 _STATUS = "reader_disengagement"
 
 # The models that a warehouse stores, upstream first.
@@ -100,8 +113,8 @@ GROUPS: dict[str, tuple[Model, ...]] = {
         Model(events.shop_events_flat, ("shop_events",), "item_count", inline=True),
         Model(orders.shop_purchases, ("purchase_events",), "revenue_usd"),
         Model(orders.shop_funnel_items, (_FLAT, _PURCHASES), "item_revenue_usd", inline=True),
-        Model(sessions.shop_sessions, (_EVENTS, _PURCHASES), "events"),
-        Model(traffic.user_acquisition, (_EVENTS,)),
+        Model(sessions.shop_sessions, (_VISITS, _PURCHASES), "events"),
+        Model(traffic.user_acquisition, (_EVENTS,), shortcut=(_EVENTS, _VISITS)),
         Model(traffic.funnel_daily, (_SESSIONS,), "checkout_sessions"),
         Model(traffic.channel_performance, (_SESSIONS,), "users"),
         Model(
@@ -112,7 +125,7 @@ GROUPS: dict[str, tuple[Model, ...]] = {
         Model(products.product_affinity, (_PURCHASES,), "transactions_with_both"),
         Model(cross_sell.order_categories, (_PURCHASES, _ACQUISITION)),
         Model(cross_sell.next_category, ("order_categories",), "transitions"),
-        Model(customers.user_rfm_churn, (_EVENTS, _PURCHASES), "days_since_last_seen"),
+        Model(customers.user_rfm_churn, (_VISITS, _PURCHASES), "days_since_last_seen"),
         Model(customers.cohort_retention, (_SESSIONS,), "active_users"),
         Model(quality.placeholder_share, (_EVENTS, "shop_funnel_items"), "placeholder_rows"),
     ),
@@ -132,7 +145,9 @@ GROUPS: dict[str, tuple[Model, ...]] = {
         Model(engagement.reader_engagement_trend, ("reader_daily_engagement",), "last_day_clicks"),
         Model(content.category_performance, (_SHOWN, _HISTORY, _ARTICLES), "readers_clicked"),
         Model(drift.topic_drift, (_SHOWN, _HISTORY, _ARTICLES), "drift_score"),
-        Model(retention.reader_disengagement, (_IMPRESSIONS,), "hours_since_last_impression"),
+        Model(
+            retention.reader_disengagement, (_READERS, "end_of_log"), "hours_since_last_impression"
+        ),
         Model(
             retention.pre_disengagement_reads, (_STATUS, _SHOWN, _HISTORY, _ARTICLES), "read_rank"
         ),
@@ -158,11 +173,14 @@ GROUPS: dict[str, tuple[Model, ...]] = {
         ),
     ),
     "report": (
-        Model(kpis.report_kpis, (_SESSIONS, _ACTIVITY, _STATUS, _SHOWN, "topic_drift"), "value"),
         Model(
-            populations.report_trend_distribution,
-            ("user_revenue_trend", "reader_engagement_trend"),
-            "people",
+            kpis.report_kpis,
+            (_SESSIONS, _ACTIVITY, _STATUS, _READER_TRENDS, "topic_drift"),
+            "value",
+            shortcut=(_READER_TRENDS, _READERS),
+        ),
+        Model(
+            populations.report_trend_distribution, ("user_revenue_trend", _READER_TRENDS), "people"
         ),
         Model(populations.report_retention_status, (_ACTIVITY, _STATUS), "people"),
         Model(series.report_weekly_channels, (_SESSIONS,), "revenue_usd"),
@@ -174,7 +192,8 @@ GROUPS: dict[str, tuple[Model, ...]] = {
 _ANALYSES = (
     Model(events.period_events, ("shop_events",), inline=True, part_of=_FLAT),
     Model(events.purchase_events, (_EVENTS,), inline=True, part_of=_FLAT),
-    Model(customers.shopper_activity, (_EVENTS, _PURCHASES), part_of=_RFM),
+    Model(sessions.shopper_visits, (_EVENTS,)),
+    Model(customers.shopper_activity, (_VISITS, _PURCHASES), part_of=_RFM),
     Model(traffic.traffic_channels, (_EVENTS,)),
     Model(attribution.channel_roles, (_SESSIONS, "channel_attribution")),
     Model(attribution.last_non_direct_attribution, (_SESSIONS,)),
@@ -182,10 +201,13 @@ _ANALYSES = (
     Model(cross_sell.next_best_category, ("order_categories", "next_category")),
     Model(customers.previous_month_rfm, (_EVENTS,)),
     Model(customers.rfm_segment_migration, ("previous_month_rfm", _RFM)),
+    Model(products.product_funnel, ("shop_funnel_items",)),
     Model(products.product_bundles, (_PURCHASES,)),
     Model(products.product_families, ("product_affinity",)),
     Model(identity.shopper_identity_stitching, (_EVENTS,)),
     Model(delivery.tsv_line_validation, ("tsv_lines",)),
+    Model(retention.reader_activity, (_IMPRESSIONS,)),
+    Model(retention.end_of_log, (_READERS,), inline=True),
     Model(content.article_engagement, (_ARTICLES, _SHOWN)),
     Model(content.entity_engagement, (_ARTICLES, _SHOWN)),
     Model(content.approx_category_reach, (_SHOWN, _ARTICLES)),
@@ -193,10 +215,11 @@ _ANALYSES = (
     Model(retention.at_risk_topic_lift, (_READS, _STATUS, _SHOWN, _ARTICLES)),
     Model(
         profiles.reader_profiles,
-        ("profile_requests", "reader_engagement_trend", _STATUS, "topic_drift", _READS),
+        ("profile_requests", _READER_TRENDS, _STATUS, "topic_drift", _READS),
     ),
     Model(embeddings.article_embeddings, (_ARTICLES, "article_vectors"), inline=True),
-    Model(embeddings.article_search, ("search_requests", "article_embeddings", _SHOWN)),
+    Model(embeddings.searchable_vectors, (_ARTICLES, "article_vectors"), inline=True),
+    Model(embeddings.article_search, ("search_requests", "raw_news", "article_vectors", _SHOWN)),
     Model(semantic_drift.reader_semantic_drift, (_SHOWN, _HISTORY, "article_embeddings")),
     Model(people.classified_shoppers, (_SESSIONS, _PURCHASES)),
     Model(
@@ -208,11 +231,11 @@ _ANALYSES = (
     Model(
         audiences.campaign_scorecard, ("crm_campaigns", "crm_campaign_members", "crm_opportunities")
     ),
-    Model(summary.report_summary, ("report_kpis", "report_trend_distribution")),
+    Model(summary.report_summary, ("report_kpis", "report_trend_distribution", _SESSIONS, _STATUS)),
     Model(
         reconciliation.stage_totals,
         (
-            _EVENTS,
+            "purchase_events",
             _PURCHASES,
             "crm_opportunities",
             "user_weekly_revenue",
@@ -244,6 +267,11 @@ def stored_models(names: Iterable[str]) -> list[str]:
     return [name for name in GROUP_OF if name in wanted]
 
 
+def covers_period(name: str) -> bool:
+    """Whether a model rests on the shop's log, and so holds one reporting period."""
+    return name == "shop_events" or name in MODELS and any(map(covers_period, MODELS[name].reads))
+
+
 def models_for(params: Params, has_warehouse: bool) -> dict[str, Model]:
     """The catalog for one use: with ``sample_only``, the CRM records are filtered."""
     models = dict(MODELS)

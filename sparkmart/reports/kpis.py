@@ -53,7 +53,7 @@ def report_kpis(
     sessions: DataFrame,
     shoppers: DataFrame,
     statuses: DataFrame,
-    items: DataFrame,
+    readers: DataFrame,
     drift: DataFrame,
 ) -> DataFrame:
     """One row per headline metric, with its label, unit and definition.
@@ -87,7 +87,9 @@ def report_kpis(
             disengaged_share=F.try_divide(F.count_if(status == DISENGAGED), rows),
             passive_share=F.try_divide(F.count_if(status == PASSIVE), rows),
         ),
-        _metric_rows(items, click_through_rate=F.try_divide(F.count_if("clicked"), rows)),
+        _metric_rows(
+            readers, click_through_rate=F.try_divide(F.sum("clicks"), F.sum("articles_shown"))
+        ),
         _metric_rows(
             drift.where(F.col("direction") == DRIFTING_AWAY),
             drifting_readers=F.count_distinct("user_id"),

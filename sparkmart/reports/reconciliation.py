@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sparkmart.functions.numbers import total
 from sparkmart.operators.reshape import aggregate_rows, union_all
 from sparkmart.shop.attribution import ATTRIBUTION_MODELS
-from sparkmart.shop.events import PURCHASE
 
 # Orders that no session-based model sees. They explain a gap and are not a stage themselves.
 SESSIONLESS = "orders_without_session"
@@ -27,7 +26,7 @@ LAWS = {
 
 
 def stage_totals(
-    events: DataFrame,
+    purchase_events: DataFrame,
     purchases: DataFrame,
     opportunities: DataFrame,
     weekly: DataFrame,
@@ -38,7 +37,6 @@ def stage_totals(
 ) -> DataFrame:
     """The orders and revenue of every stage, each totalled from its own model."""
     each_row, revenue = F.lit(1), F.col("revenue_usd")
-    purchase_events = events.where(F.col("event_name") == PURCHASE)
     summed = {"weekly": weekly, "rfm": rfm, "sessions": sessions, "report": report}
     models = {name: F.col("attribution_model") == name for name in ATTRIBUTION_MODELS}
     orders = {"purchases": F.lit(True), SESSIONLESS: F.isnull("session_key")}

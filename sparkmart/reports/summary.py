@@ -7,29 +7,36 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.functions.dates import utc_date
 from sparkmart.operators.reshape import expand_rows
 from sparkmart.reports.kpis import NEWS, SHOP
 
-# Names in braces are metrics, or a population and a trend such as Customers_Flat.
+# Names in braces are metrics, a log's period, or a population and a trend such as Customers_Flat.
 _SENTENCES = (
-    (SHOP, "The shop had {sessions} sessions from {users} shoppers; {conversion_rate} ordered."),
+    (
+        SHOP,
+        "From {shop_period}, the shop had {sessions} sessions from {users} shoppers; "
+        "{conversion_rate} ordered.",
+    ),
     (SHOP, "{transactions} orders brought in {revenue_usd}, or {avg_order_value_usd} each."),
     (SHOP, "{churned_share} of all shoppers have churned."),
     (SHOP, "Of {customers} customers, {lapsed_customer_share} have stopped ordering."),
     (
         SHOP,
         "Against their previous buying week, {Customers_Expansion} customers spent more, "
-        "{Customers_Contraction} less and {Customers_Flat} about the same.",
+        "{Customers_Contraction} less and {Customers_Flat} about the same; "
+        "{Customers_Insufficient history} have too little history to tell.",
     ),
     (
         NEWS,
-        "{readers} readers made {impressions} page loads and opened {clicks} articles, "
-        "{click_through_rate} of those shown.",
+        "From {news_period}, {readers} readers made {impressions} page loads and opened "
+        "{clicks} articles, {click_through_rate} of those shown.",
     ),
     (
         NEWS,
         "Against their previous active day, {Readers_Expansion} readers clicked more, "
-        "{Readers_Contraction} less and {Readers_Flat} about as much.",
+        "{Readers_Contraction} less and {Readers_Flat} about as much; "
+        "{Readers_Insufficient history} have too little history to tell.",
     ),
     (
         NEWS,
@@ -40,26 +47,41 @@ _SENTENCES = (
 )
 
 
-def report_summary(kpis: DataFrame, trends: DataFrame) -> DataFrame:
-    """One row per sentence. A sentence is left out if one of its metrics has no value."""
+def report_summary(
+    kpis: DataFrame, trends: DataFrame, sessions: DataFrame, statuses: DataFrame
+) -> DataFrame:
+    """The reports in words, one row per sentence.
+
+    A sentence is left out if its log is empty, or if one of its metrics has no value.
+    """
     value, unit = F.col("value"), F.col("unit")
     spelled = (
         F.when(unit == "usd", F.concat(F.lit("$"), F.format_number(value, 2)))
         .when(unit == "ratio", F.concat(F.format_number(value * 100, 1), F.lit("%")))
         .otherwise(F.format_number(value, 0))
     )
+    shop_period = _period(F.col("session_date"), F.col("session_date"))
+    news_period = _period(utc_date("first_impression_ts"), utc_date("last_impression_ts"))
     figures = (
         kpis.select("metric", spelled)
         .union(trends.select(F.concat_ws("_", "population", "trend"), F.format_number("people", 0)))
+        .union(sessions.agg(F.lit("shop_period"), shop_period))
+        .union(statuses.agg(F.lit("news_period"), news_period))
         .agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("figures"))
     )
+    has_shop, has_news = (F.isnotnull(f"figures.{log}_period") for log in ("shop", "news"))
+    applies = {SHOP: has_shop, NEWS: has_news, None: has_shop & has_news}
     lines = [
-        {"line_no": number, "source": source, "sentence": _filled(template)}
-        for number, (source, template) in enumerate(_SENTENCES, start=1)
+        {"line_no": number, "source": source, "sentence": F.when(applies[source], _filled(text))}
+        for number, (source, text) in enumerate(_SENTENCES, start=1)
     ]
     return expand_rows(figures, lines).where(F.col("sentence").isNotNull())
 
 
+def _period(first_day: Column, last_day: Column) -> Column:
+    return F.concat(F.min(first_day).cast("string"), F.lit(" to "), F.max(last_day).cast("string"))
+
+
 def _filled(template: str) -> Column:
     pieces = []
     for text, name, _, _ in Formatter().parse(template):

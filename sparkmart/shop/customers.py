@@ -14,6 +14,7 @@ from sparkmart.operators.trends import with_trend
 from sparkmart.params import DEFAULTS
 from sparkmart.shop.events import purchase_events
 from sparkmart.shop.orders import shop_purchases
+from sparkmart.shop.sessions import shopper_visits
 
 SCORE_LEVELS = 5
 _HIGH_SCORE = 4
@@ -72,18 +73,18 @@ def score_measures() -> dict[str, Column]:
 
 
 def shopper_activity(
-    events: DataFrame,
+    visits: DataFrame,
     purchases: DataFrame,
     *,
     end_date: date = DEFAULTS.end_date,
     churn_days: int = DEFAULTS.churn_days,
 ) -> DataFrame:
     """Every shopper's activity and churn flags, for uses that need nobody ranked."""
-    return _shoppers(events, customer_totals(purchases, end_date), end_date, churn_days)
+    return _shoppers(visits, customer_totals(purchases, end_date), end_date, churn_days)
 
 
 def user_rfm_churn(
-    events: DataFrame,
+    visits: DataFrame,
     purchases: DataFrame,
     *,
     end_date: date = DEFAULTS.end_date,
@@ -97,17 +98,17 @@ def user_rfm_churn(
     measures = score_measures()
     customers = customer_totals(purchases, end_date)
     scored = with_tiles(customers, "user_pseudo_id", measures, SCORE_LEVELS)
-    shoppers = _shoppers(events, scored, end_date, churn_days, *measures)
+    shoppers = _shoppers(visits, scored, end_date, churn_days, *measures)
     return shoppers.withColumn("rfm_segment", _segment())
 
 
 def _shoppers(
-    events: DataFrame, customers: DataFrame, end_date: date, churn_days: int, *scores: str
+    visits: DataFrame, customers: DataFrame, end_date: date, churn_days: int, *scores: str
 ) -> DataFrame:
-    activity = events.groupBy("user_pseudo_id").agg(
-        F.min("event_date").alias("first_seen_date"),
-        F.max("event_date").alias("last_seen_date"),
-        F.count_distinct("ga_session_id").alias("sessions"),
+    activity = visits.groupBy("user_pseudo_id").agg(
+        F.min("first_date").alias("first_seen_date"),
+        F.max("last_date").alias("last_seen_date"),
+        F.count("session_key").alias("sessions"),
     )
     days_unseen = days_until("last_seen_date", end_date)
     has_lapsed = F.col("days_since_last_purchase") > churn_days
@@ -143,8 +144,8 @@ def previous_month_rfm(
     """``user_rfm_churn`` as it stood at the last month end before ``end_date``'s month."""
     month_end = end_date.replace(day=1) - timedelta(days=1)
     by_then = events.where(F.col("event_date") <= month_end)
-    purchases = shop_purchases(purchase_events(by_then))
-    return user_rfm_churn(by_then, purchases, end_date=month_end, churn_days=churn_days)
+    visits, purchases = shopper_visits(by_then), shop_purchases(purchase_events(by_then))
+    return user_rfm_churn(visits, purchases, end_date=month_end, churn_days=churn_days)
 
 
 def rfm_segment_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:

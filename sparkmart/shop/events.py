@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.events import event_param
 from sparkmart.operators.sequences import with_row_number
 from sparkmart.params import DEFAULTS
+from sparkmart.sources.scratch import materialize
 
 PAGE_VIEW = "page_view"
 VIEW_ITEM = "view_item"
@@ -97,8 +98,9 @@ def with_event_ids(events: DataFrame) -> DataFrame:
 
 
 def purchase_events(events: DataFrame) -> DataFrame:
-    """The purchase events with their ids, which takes no numbering of any other event."""
-    return with_event_ids(events.where(F.col("event_name") == PURCHASE).drop("event_id"))
+    """The purchase events with their ids, from one pass that numbers no other event."""
+    purchases = events.where(F.col("event_name") == PURCHASE).drop("event_id")
+    return with_event_ids(materialize(purchases))
 
 
 def shop_events_flat(

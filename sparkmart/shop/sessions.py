@@ -15,6 +15,7 @@ from sparkmart.functions.dates import week_start
 from sparkmart.functions.labels import DIRECT_SOURCE, NO_MEDIUM, channel_group, clean_label
 from sparkmart.functions.numbers import total
 from sparkmart.shop.events import ADD_TO_CART, BEGIN_CHECKOUT, PAGE_VIEW, VIEW_ITEM
+from sparkmart.shop.traffic import ACQUISITION_ORDER
 
 SESSION = ["user_pseudo_id", "session_key"]
 
@@ -38,10 +39,23 @@ def _activity_measures() -> dict[str, tuple[Callable[[Column | str], Column], Co
     }
 
 
-def session_activity(events: DataFrame) -> DataFrame:
-    """Summarise the events of each session in a single aggregation."""
-    measures = [merge(value).alias(name) for name, (merge, value) in _activity_measures().items()]
-    return events.where(F.col("session_key").isNotNull()).groupBy(*SESSION).agg(*measures)
+def shopper_visits(events: DataFrame) -> DataFrame:
+    """One summary for each session, and one for each shopper's events outside any session.
+
+    This single pass over the log holds all that sessions, acquisition and churn need of it.
+    """
+    visits = events.groupBy(*SESSION).agg(
+        *[merge(value).alias(name) for name, (merge, value) in _activity_measures().items()],
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+        F.min(F.struct(*ACQUISITION_ORDER)).alias("earliest"),
+    )
+    return visits.select("*", "earliest.*").drop("earliest")
+
+
+def session_activity(visits: DataFrame) -> DataFrame:
+    """The mergeable summary of each session among the ``shopper_visits``."""
+    return visits.where(F.col("session_key").isNotNull()).select(*SESSION, *_activity_measures())
 
 
 def merge_activity(summaries: DataFrame) -> DataFrame:
@@ -86,11 +100,11 @@ def describe_sessions(activity: DataFrame, purchases: DataFrame, *keep: str) ->
     )
 
 
-def shop_sessions(events: DataFrame, purchases: DataFrame) -> DataFrame:
+def shop_sessions(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per session.
 
     The earliest event gives the start, device and country, and the earliest event with a source
     or medium gives the traffic tag; a session without one is direct. A session has reached the
     purchase stage only if an order counts for it, so a reloaded receipt does not convert.
     """
-    return describe_sessions(session_activity(events), purchases)
+    return describe_sessions(session_activity(visits), purchases)

@@ -9,6 +9,11 @@ from sparkmart.functions.labels import channel_group, clean_label
 from sparkmart.functions.numbers import totals
 from sparkmart.operators.dedupe import first_per_key
 
+_FIRST_TOUCH = ["first_touch_source", "first_touch_medium", "first_touch_campaign"]
+
+# Of a shopper's events, the first in this order says how they were won.
+ACQUISITION_ORDER = ["event_ts", "event_name", *_FIRST_TOUCH]
+
 
 def traffic_channels(events: DataFrame) -> DataFrame:
     """Every traffic tag in use with its channel and cleaned campaign, to find bad tagging."""
@@ -26,15 +31,17 @@ def traffic_channels(events: DataFrame) -> DataFrame:
 
 
 def user_acquisition(events: DataFrame) -> DataFrame:
-    """The channel that first won each shopper, as their earliest event records it."""
-    first_touch = ["first_touch_source", "first_touch_medium", "first_touch_campaign"]
-    order = ["event_ts", "event_name", *first_touch]
-    earliest = first_per_key(events.select("user_pseudo_id", *order), ["user_pseudo_id"], order)
+    """The channel that first won each shopper, as their earliest event records it.
+
+    The rows of ``shopper_visits`` give the same result as the events themselves.
+    """
+    touches = events.select("user_pseudo_id", *ACQUISITION_ORDER)
+    earliest = first_per_key(touches, ["user_pseudo_id"], ACQUISITION_ORDER)
     channel = channel_group(F.col("first_touch_source"), F.col("first_touch_medium"))
     return earliest.select(
         "user_pseudo_id",
         F.col("event_ts").alias("first_event_ts"),
-        *first_touch,
+        *_FIRST_TOUCH,
         channel.alias("acquisition_channel"),
     )
 

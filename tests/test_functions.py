@@ -11,6 +11,7 @@ from sparkmart.functions import dates, labels, text, vectors
 from sparkmart.functions.events import event_param
 from sparkmart.functions.numbers import to_cents
 from sparkmart.functions.sketches import distinct_estimate
+from sparkmart.news.content import entity_labels
 from sparkmart.sources.schemas import INPUT_SCHEMAS
 from tests.rows import event
 
@@ -133,3 +134,25 @@ def test_vector_arithmetic(value_of):
 def test_a_sketch_counts_empty_text_but_not_null(spark):
     rows = spark.createDataFrame([("",), ("a",), ("a",), (None,)], "value string")
     assert rows.agg(distinct_estimate(F.col("value"))).first()[0] == 2
+
+
+def test_entities_come_only_from_one_whole_list_of_objects(spark):
+    # Made-up texts, most of them deliberately malformed.
+    labels = {
+        ' [{"Label":"A", "Type":1}, {}, {"Label":7}, {"Label":""}, {"Label":"b "}] ': ["A", "b "],
+        '[{"Type": "P", "Type": "O", "Label": "A"}]': ["A"],
+        '[{"Label":"A"}]]': [],
+        '[{"Label":"A"}],1': [],
+        '[{"Label":"A"}],[{"Label":"B"}]': [],
+        '[{"Label":"A"}],[{"Label":"B"}]]': [],
+        '[null,{"Label":"A"}]': [],
+        '[{"Label":"A"},"B"]': [],
+        '[{"Label":"A"},[]]': [],
+        '[{"Label":"A"}': [],
+        '{"Label":"A"}': [],
+        "[{'Label':'A'}]": [],
+        '[{"label":"A"}]': [],
+        None: [],
+    }
+    texts = spark.createDataFrame(zip(labels), "text string")
+    assert dict(texts.select("text", entity_labels("text")).collect()) == labels

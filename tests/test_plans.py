@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkmart import Marts
 from sparkmart.plans.catalog import MODELS
+from sparkmart.sources.tables import read_table
 from tests.compare import executed_plan, planned
 
 
@@ -21,24 +25,59 @@ def _columns_read(plan: str) -> str:
     return " ".join(re.findall(r"ReadSchema: (\S+)", plan))
 
 
-def test_no_step_of_any_model_has_a_cross_join_or_a_row_by_row_udf(spark, odd_dir, monkeypatch):
-    written, frame_type = [], type(spark.range(0))
+@pytest.fixture
+def written(spark, monkeypatch) -> list[DataFrame]:
+    """Every frame that is written during the test."""
+    frames, frame_type = [], type(spark.range(0))
     writer = frame_type.write.fget
-    monkeypatch.setattr(frame_type, "write", property(lambda df: written.append(df) or writer(df)))
+    monkeypatch.setattr(frame_type, "write", property(lambda df: frames.append(df) or writer(df)))
+    return frames
+
+
+def test_no_step_of_any_model_has_a_cross_join_or_a_row_by_row_udf(spark, odd_dir, written):
     results = Marts(spark, odd_dir).get(MODELS)
     assert written
     for rows in [*results.values(), *written]:
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", planned(rows))
 
 
+@pytest.mark.parametrize(
+    ("name", "shop_passes", "news_passes"),
+    [
+        ("crm_contacts", 2, 0),
+        ("channel_attribution", 2, 0),
+        ("stage_totals", 2, 0),
+        ("report_kpis", 2, 3),
+        ("pre_disengagement_reads", 0, 3),
+        ("category_performance", 0, 2),
+    ],
+)
+def test_the_logs_are_passed_over_few_times(spark, example_dir, name, shop_passes, news_passes):
+    def counted(table: str) -> tuple[DataFrame, Accumulator]:
+        rows, passes = read_table(spark, example_dir, table), spark.sparkContext.accumulator(0.0)
+        share = 1 / rows.count()
+        tick = F.udf(lambda: passes.add(share) or True, "boolean").asNondeterministic()
+        return rows.where(tick()), passes
+
+    (shop, over_shop), (news, over_news) = counted("shop_events"), counted("raw_behaviors")
+    Marts(spark, example_dir).with_inputs(shop_events=shop, raw_behaviors=news)[name].collect()
+    assert (over_shop.value, over_news.value) == pytest.approx((shop_passes, news_passes))
+
+
+def test_exact_search_groups_only_the_texts_of_its_hits(plan_of):
+    from_grouping_to_scan = r"(?s)partial_min\(struct.*?abstract.*?raw_news"
+    assert "LeftSemi" in re.search(from_grouping_to_scan, plan_of("article_search"))[0]
+
+
 def test_a_model_without_event_ids_neither_numbers_events_nor_reads_their_lists(plan_of):
     plan = plan_of("user_acquisition")
     assert "Window" not in plan
     assert not re.search("event_params|items", _columns_read(plan))
 
 
-def test_only_purchases_of_the_period_are_numbered_for_orders(plan_of):
-    (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema", plan_of("shop_purchases"))
+def test_only_purchases_of_the_period_are_numbered_for_orders(plan_of, written):
+    assert "shop_events" not in plan_of("shop_purchases")
+    (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema", planned(*written))
     assert "EqualTo(event_name,purchase)" in pushed and "In(event_date" in pushed
 
 
