@@ -46,6 +46,11 @@ class Params:
     top_k: int = 10
     dimensions: int = 64
 
+    @property
+    def period(self) -> str:
+        """The reporting period in words."""
+        return f"{self.start_date} to {self.end_date}"
+
     def __post_init__(self) -> None:
         if self.start_date > self.end_date:
             raise ValueError(f"start_date {self.start_date} is after end_date {self.end_date}")

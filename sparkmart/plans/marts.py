@@ -62,6 +62,8 @@ class Marts:
             raise ValueError(f"Unknown models: {sorted(set(names) - self._models.keys())}")
         lineage = self._lineage(names)
         frames = self._load_inputs(names, lineage)
+        if any("end_date" in self._models[name].settings(self.params) for name in lineage):
+            self._check_period(frames)
         shared = _read_twice(lineage, names) | set(names if reused else ())
         self._derive(lineage, frames, lambda name, rows: self._keep(name, rows, shared))
         return {name: frames[name] for name in names}
@@ -72,8 +74,9 @@ class Marts:
         """Store the named models, upstream first, and return the names of those written.
 
         Other stored models are read as they are, unless ``with_upstream`` builds them too. Unknown
-        names and missing tables are refused before anything is written. With ``resume``, a table
-        is left alone if it is complete, has the same settings, and is no older than its upstream.
+        names, missing tables and tables of another reporting period are refused before anything is
+        written. With ``resume``, a table is left alone if it is complete, has the same settings,
+        and is no older than its upstream.
         """
         if self.warehouse is None:
             raise ValueError("Building models needs a warehouse_dir")
@@ -84,28 +87,39 @@ class Marts:
             selected = self._unfinished(selected)
         lineage = self._lineage(selected, rebuilt=selected)
         frames = self._load_inputs(selected, lineage)
+        self._check_period(frames)
         run = self.warehouse.begin_run(selected)
 
         def store(name: str, rows: DataFrame) -> DataFrame:
             if name not in selected:
                 return self._keep(name, rows, _read_twice(lineage))
-            self.warehouse.write(name, rows, run, self._models[name].settings(self.params))
+            settings = self._models[name].settings(self.params)
+            self.warehouse.write(name, rows, run, settings, self.params.period)
             log.info("built %s", name)
             return self.warehouse.read(name)
 
         self._derive(lineage, frames, store)
         return selected
 
-    def _lineage(self, names: Iterable[str], rebuilt: Container[str] = ()) -> _Lineage:
+    def _lineage(self, names: Sequence[str], rebuilt: Container[str] = ()) -> _Lineage:
         """What has to be worked out for ``names``, each with what it reads."""
-        lineage, pending = {}, list(names)
-        while pending:
-            name = pending.pop()
-            is_stored = self.warehouse is not None and name in GROUP_OF and name not in rebuilt
-            if name in self._models and name not in lineage and not is_stored:
-                lineage[name] = self._models[name].reads
-                pending.extend(lineage[name])
-        return lineage
+
+        def trace(beside: Container[str]) -> _Lineage:
+            lineage, pending = {}, list(names)
+            while pending:
+                name = pending.pop()
+                is_stored = self.warehouse is not None and name in GROUP_OF and name not in rebuilt
+                if name in self._models and name not in lineage and not is_stored:
+                    lineage[name] = self._models[name].reads_beside(beside)
+                    pending.extend(lineage[name])
+            return lineage
+
+        return trace(beside=trace(beside=()))
+
+    def _check_period(self, loaded: Container[str]) -> None:
+        if self.warehouse is not None:
+            stored = [name for name in GROUP_OF if name in loaded]
+            self.warehouse.check_period(stored, self.params.period)
 
     def _unfinished(self, names: Sequence[str]) -> list[str]:
         settings = {name: self._models[name].settings(self.params) for name in names}

@@ -12,6 +12,7 @@ from sparkmart.operators.reshape import union_all
 from sparkmart.params import DEFAULTS, Params
 from sparkmart.plans.catalog import GROUPS, models_in, stored_models
 from sparkmart.plans.marts import Marts
+from sparkmart.plans.news_refresh import NewsStore
 from sparkmart.sources.scratch import output_folder
 
 # A stricter reading of the customers: wider bands for a flat trend, and a shorter churn window.
@@ -36,10 +37,16 @@ def warehouse_build(
 
 
 def _build_group(
-    group: str, spark: SparkSession, data_dir: str, out_dir: str | None, params: Params
+    group: str,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    params: Params,
+    with_upstream: bool = False,
 ) -> DataFrame:
-    summary = warehouse_build(spark, data_dir, out_dir, params, [group])
-    return summary.select("model", "row_count", "control_total")
+    marts = Marts(spark, data_dir, params, output_folder(spark, out_dir, "warehouse"))
+    marts.build(models_in(group), with_upstream=with_upstream or out_dir is None)
+    return marts.warehouse.summary(models_in(group)).select("model", "row_count", "control_total")
 
 
 def shop_models_build(
@@ -57,17 +64,33 @@ def news_models_build(
 
 
 def crm_models_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: Params = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    params: Params = DEFAULTS,
+    with_upstream: bool = False,
 ) -> DataFrame:
-    """Store the CRM models after the shop models that they read, and summarise the former."""
-    return _build_group("crm", spark, data_dir, out_dir, params)
+    """Store the CRM models from the shop models in ``out_dir``, and summarise them.
+
+    A missing shop model is an error. They are built first only ``with_upstream``, or if no folder
+    is given.
+    """
+    return _build_group("crm", spark, data_dir, out_dir, params, with_upstream)
 
 
 def report_models_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: Params = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    params: Params = DEFAULTS,
+    with_upstream: bool = False,
 ) -> DataFrame:
-    """Store the reports after the shop and news models that they read, and summarise the former."""
-    return _build_group("report", spark, data_dir, out_dir, params)
+    """Store the reports from the shop and news models in ``out_dir``, and summarise them.
+
+    A missing model is an error. They are built first only ``with_upstream``, or if no folder is
+    given.
+    """
+    return _build_group("report", spark, data_dir, out_dir, params, with_upstream)
 
 
 def selected_models_rebuild(
@@ -77,7 +100,10 @@ def selected_models_rebuild(
     names: Sequence[str] = ("user_weekly_revenue", "user_rfm_churn"),
     params: Params = STRICTER,
 ) -> DataFrame:
-    """Store the customer models, rebuild only ``names`` with ``params``, and count their labels."""
+    """Rebuild only ``names`` in ``out_dir`` with ``params``, and count the customers' labels.
+
+    If no folder is given, the customer models are first stored in a new one with the defaults.
+    """
     labels = {
         "user_weekly_revenue": F.col("trend"),
         "user_revenue_trend": F.col("latest_trend"),
@@ -85,15 +111,29 @@ def selected_models_rebuild(
     }
     folder = output_folder(spark, out_dir, "warehouse")
     selected = stored_models(names)
-    Marts(spark, data_dir, DEFAULTS, folder).build(labels, with_upstream=True)
+    if out_dir is None:
+        Marts(spark, data_dir, DEFAULTS, folder).build(labels, with_upstream=True)
     stored = Marts(spark, data_dir, params, folder)
     stored.build(selected)
     labelled = [
         stored[name].select(F.lit(name).alias("model"), label.alias("label"))
         for name, label in labels.items()
     ]
-    return (
-        union_all(labelled)
-        .groupBy("model", "label")
-        .agg(F.count("*").alias("row_count"))
-    )
+    return union_all(labelled).groupBy("model", "label").agg(F.count("*").alias("row_count"))
+
+
+def news_delivery_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    delivery_dir: str,
+    out_dir: str | None = None,
+    params: Params = DEFAULTS,
+) -> DataFrame:
+    """Add a delivery to the stored news tables and models, and show how each reader's status moved.
+
+    An empty ``out_dir`` is first filled from the raw tables in ``data_dir``.
+    """
+    store = NewsStore(spark, output_folder(spark, out_dir, "news"), params)
+    store.start(data_dir)
+    return store.add(name, delivery_dir)

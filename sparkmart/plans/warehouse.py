@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkmart.operators.reshape import union_all
-from sparkmart.plans.catalog import GROUP_OF, MODELS
+from sparkmart.plans.catalog import GROUP_OF, MODELS, covers_period
 from sparkmart.sources.files import child, exists, read_json, write_json
 from sparkmart.sources.tables import MissingTableError
 
@@ -31,7 +31,7 @@ class Warehouse:
         return child(self.root, name)
 
     def record(self, name: str) -> dict[str, Any] | None:
-        """The ``run``, ``settings`` and ``schema`` of a complete table, or None."""
+        """The ``run``, ``settings``, ``period`` and ``schema`` of a complete table, or None."""
         record = read_json(self.spark, self._record_path(name))
         return record if record and exists(self.spark, self.path(name)) else None
 
@@ -45,11 +45,25 @@ class Warehouse:
         reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
         return reader.parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame, run: int, settings: Mapping[str, Any]) -> None:
+    def check_period(self, names: Iterable[str], period: str) -> None:
+        """Raise if one of the stored models was built for another reporting period."""
+        for name in names:
+            stored = (self.record(name) or {}).get("period", period)
+            if stored != period:
+                raise ValueError(
+                    f"{name} was built for {stored}, not for {period}; "
+                    "use that period, or build the upstream models too"
+                )
+
+    def write(
+        self, name: str, rows: DataFrame, run: int, settings: Mapping[str, Any], period: str
+    ) -> None:
         """Replace a stored model."""
         write_json(self.spark, self._record_path(name), {})
         rows.write.mode("overwrite").parquet(self.path(name))
         record = {"run": run, "settings": _as_text(settings), "schema": rows.schema.jsonValue()}
+        if covers_period(name):
+            record["period"] = period
         write_json(self.spark, self._record_path(name), record)
 
     def begin_run(self, names: Sequence[str]) -> int:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -19,6 +18,55 @@ from tests.rows import keyed
 
 _CHAIN = ["shop_events_flat", "shop_purchases", "user_weekly_revenue", "user_revenue_trend"]
 
+# The term that each model's control total adds up.
+_CONTROLS = {
+    "shop": {
+        "shop_events_flat": "item_count",
+        "shop_purchases": "revenue_usd",
+        "shop_funnel_items": "item_revenue_usd",
+        "shop_sessions": "events",
+        "funnel_daily": "checkout_sessions",
+        "channel_performance": "users",
+        "channel_attribution": "revenue_usd",
+        "user_weekly_revenue": "active_week_number",
+        "user_revenue_trend": "last_week_revenue_usd",
+        "product_affinity": "transactions_with_both",
+        "next_category": "transitions",
+        "user_rfm_churn": "days_since_last_seen",
+        "cohort_retention": "active_users",
+        "placeholder_share": "placeholder_rows",
+    },
+    "news": {
+        "news_articles": "length(title)",
+        "news_impressions": "dayofmonth(impression_date)",
+        "impression_items": "clicked",
+        "reader_history": "recency_rank",
+        "reader_daily_engagement": "clicked_categories",
+        "reader_engagement_trend": "last_day_clicks",
+        "category_performance": "readers_clicked",
+        "topic_drift": "drift_score",
+        "reader_disengagement": "hours_since_last_impression",
+        "pre_disengagement_reads": "read_rank",
+        "news_quality_summary": "shown_missing_from_news",
+    },
+    "crm": {
+        "crm_people": "in_sample",
+        "crm_accounts": "1",
+        "crm_campaigns": "users",
+        "crm_contacts": "lifetime_revenue",
+        "crm_leads": "sessions",
+        "crm_opportunities": "amount",
+        "crm_campaign_members": "status = 'Responded'",
+    },
+    "report": {
+        "report_kpis": "value",
+        "report_trend_distribution": "people",
+        "report_retention_status": "people",
+        "report_weekly_channels": "revenue_usd",
+        "report_daily_categories": "readers",
+    },
+}
+
 
 def _files(folder: Path) -> set[tuple[str, int]]:
     return {(path.name, path.stat().st_mtime_ns) for path in folder.iterdir()}
@@ -31,16 +79,45 @@ def test_stored_models_are_listed_upstream_first():
         assert all(position(read) < position(name) for read in stored_inputs)
 
 
-def test_a_full_build_stores_what_the_definitions_say(spark, sql, any_dir, tmp_path):
-    summary = queries.warehouse_build(spark, any_dir, tmp_path).collect()
-    groups = Counter(row.model_group for row in summary)
-    assert groups == {"shop": 14, "news": 11, "crm": 7, "report": 5}
-    for row in summary:
-        name = "kpi_values" if row.model == "report_kpis" else row.model
-        totals = f"count(*), ifnull(sum(({MODELS[row.model].control})::DOUBLE), 0)"
-        assert_same_rows([(row.row_count, row.control_total)], sql(any_dir).rows(name, totals))
-        stored = spark.read.parquet(str(tmp_path / row.model))
-        sql(any_dir).assert_matches(stored.drop("items", "label", "definition"), name)
+def test_the_four_builds_store_what_the_definitions_say(spark, sql, any_dir, tmp_path):
+    written = {}
+    for group, controls in _CONTROLS.items():
+        summary = getattr(queries, f"{group}_models_build")(spark, any_dir, tmp_path).collect()
+        assert sorted(row.model for row in summary) == sorted(controls)
+        for row in summary:
+            name = "kpi_values" if row.model == "report_kpis" else row.model
+            totals = f"count(*), ifnull(sum(({controls[row.model]})::DOUBLE), 0)"
+            assert_same_rows([(row.row_count, row.control_total)], sql(any_dir).rows(name, totals))
+            stored = spark.read.parquet(str(tmp_path / row.model))
+            sql(any_dir).assert_matches(stored.drop("items", "label", "definition"), name)
+            written[row.model] = _files(tmp_path / row.model)
+    assert written == {name: _files(tmp_path / name) for name in written}
+
+
+@pytest.mark.parametrize(
+    "build",
+    [queries.crm_models_build, queries.report_models_build, queries.selected_models_rebuild],
+)
+def test_a_build_into_a_given_folder_needs_its_upstream(spark, odd_dir, tmp_path, build):
+    with pytest.raises(MissingTableError, match="is not built"):
+        build(spark, odd_dir, tmp_path)
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_a_build_without_a_folder_brings_its_upstream(spark, example_dir):
+    summary = queries.crm_models_build(spark, example_dir)
+    assert keyed(summary, "model", "row_count control_total")["crm_contacts"] == (3, 223)
+
+
+def test_a_rebuild_for_another_period_is_refused(spark, example_dir, tmp_path):
+    Marts(spark, example_dir, warehouse_dir=tmp_path).build(["user_rfm_churn"], with_upstream=True)
+    stored = _files(tmp_path / "user_rfm_churn")
+    shorter = Marts(spark, example_dir, Params(end_date=date(2020, 12, 31)), tmp_path)
+    with pytest.raises(ValueError, match="was built for 2020-11-01 to 2021-01-31"):
+        shorter.build(["user_rfm_churn"])
+    assert _files(tmp_path / "user_rfm_churn") == stored
+    shorter.build(["user_rfm_churn"], with_upstream=True)
+    assert keyed(shorter["user_rfm_churn"], "user_pseudo_id", "days_since_last_seen")["kiosk"] == 22
 
 
 def test_a_second_build_replaces_the_tables(spark, odd_dir, tmp_path):
@@ -99,7 +176,7 @@ def test_resuming_notices_that_the_sample_was_switched_on(spark, empty_dir, tmp_
 
 
 def test_only_the_selected_models_take_the_new_parameters(spark, sql, small_dir, tmp_path):
-    rebuilt = queries.selected_models_rebuild(spark, small_dir, tmp_path)
+    rebuilt = queries.selected_models_rebuild(spark, small_dir)
     counts = keyed(rebuilt, "model label", "row_count")
     conditions = {
         ("user_weekly_revenue", "Contraction"): "revenue_change_pct < -0.25",
