@@ -15,15 +15,17 @@ from sparkmart import build_session
 from tests.compare import SqlResults
 from tests.odd_data import write_odd_tables
 from tests.rows import write_tables
+from tests.worked_example import write_example
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     # Collected timestamps come back in the local zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
@@ -87,6 +89,11 @@ def empty_dir(spark: SparkSession, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def example_dir(spark: SparkSession, tmp_path_factory) -> str:
+    return write_example(tmp_path_factory.mktemp("example"))
+
+
 @pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
 def any_dir(request) -> str:
     return request.getfixturevalue(request.param)

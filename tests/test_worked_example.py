@@ -1,206 +1,356 @@
-"""The models give the figures that were worked out by hand for a small example."""
+"""The models against figures that were worked out by hand for the bicycle shop and the paper."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
-from hashlib import md5
 
 import pytest
 from pytest import approx
 
 from sparkmart import Marts, Params
-from sparkmart.plans.catalog import GROUPS, models_in
-from tests.rows import keyed
-from tests.worked_example import browsers, write_example
+from sparkmart.crm import queries as crm
+from sparkmart.plans.catalog import MODELS
+from tests.rows import keyed, micros
 
-
-@pytest.fixture(scope="module")
-def marts(spark, tmp_path_factory) -> Marts:
-    folder = tmp_path_factory.mktemp("example")
-    built = Marts(spark, write_example(folder / "data"), warehouse_dir=folder / "warehouse")
-    built.build(models_in(*GROUPS))
-    return built
+_NO_ID = f"phone-{micros('2021-01-12T22:15:00')}-purchase-1"
 
 
 @pytest.fixture(scope="module")
-def sampled(spark, tmp_path_factory) -> Marts:
-    folder = tmp_path_factory.mktemp("sample")
-    params = Params(max_contacts=2, max_leads=1, sample_only=True)
-    built = Marts(spark, write_example(folder / "data", browsers()), params, folder / "warehouse")
-    built.build(models_in("crm"), with_upstream=True)
-    return built
+def figures(spark, example_dir) -> Callable[[str, str, str], dict]:
+    """A model of the example as a dictionary. Two contacts are sampled, and one category named."""
+    params = Params(max_contacts=2, max_leads=0, top_categories=1, top_channels=1)
+    models = Marts(spark, example_dir, params).get(MODELS)
+    return lambda name, keys, values: keyed(models[name], keys, values)
+
+
+def test_each_order_counts_once_for_its_earliest_event(figures):
+    orders = figures("shop_purchases", "transaction_key", "user_pseudo_id session_key revenue_usd")
+    assert orders == {
+        "R-7": ("kiosk", "kiosk.2", 80),
+        "r-7": ("Kiosk", "Kiosk.1", 33),
+        "R-8": ("kiosk", "kiosk.3", 88),
+        "R-9": ("kiosk", "kiosk.4", 22),
+        _NO_ID: ("phone", None, None),
+    }
+    stages = figures("stage_totals", "stage", "orders revenue_usd")
+    assert (stages["purchase_events"], stages["sessions"]) == ((7, 803), (4, 223))
+
+
+def test_sessions_and_their_funnel(figures):
+    assert figures("shop_sessions", "session_key", "channel_group campaign events revenue_usd") == {
+        "kiosk.1": ("Display", "Thaw", 1, 0),
+        "kiosk.2": ("Direct", "(not set)", 4, 80),
+        "kiosk.3": ("Affiliates", "(not set)", 1, 88),
+        "kiosk.4": ("Direct", "(not set)", 1, 22),
+        "Kiosk.1": ("Social", "thaw", 3, 33),
+        "laptop.6": ("Display", "Thaw", 2, 0),
+        "tablet.1": ("Social", "thaw", 1, 0),
+    }
+    measures = "sessions users new_user_sessions conversion_rate avg_order_value_usd"
+    assert figures("channel_performance", "channel_group", measures) == {
+        "Display": (2, 2, 1, 0, None),
+        "Direct": (2, 1, 0, 1, 51),
+        "Affiliates": (1, 1, 0, 1, 88),
+        "Social": (2, 2, 2, 0.5, 33),
+    }
+    rates = "cart_to_checkout_rate checkout_to_purchase_rate"
+    funnel = figures("funnel_daily", "session_date channel_group", rates)
+    assert funnel[date(2020, 11, 4), "Social"] == (0, None)
+    assert funnel[date(2020, 12, 9), "Display"] == (None, 0)
+
+
+def test_attribution_shares_out_only_the_orders_with_a_session(figures):
+    # Linear: R-7 goes to two sessions, R-8 to three, and R-9 to four, two of them direct.
+    credit = figures("channel_attribution", "attribution_model channel_group", "revenue_usd")
+    assert credit == approx(
+        {
+            ("first_touch", "Display"): 190,
+            ("first_touch", "Social"): 33,
+            ("last_touch", "Direct"): 102,
+            ("last_touch", "Affiliates"): 88,
+            ("last_touch", "Social"): 33,
+            ("linear", "Display"): 80 / 2 + 88 / 3 + 22 / 4,
+            ("linear", "Direct"): 80 / 2 + 88 / 3 + 22 / 2,
+            ("linear", "Affiliates"): 88 / 3 + 22 / 4,
+            ("linear", "Social"): 33,
+        }
+    )
+    keys = "channel_group credited_channel"
+    assert figures("last_non_direct_attribution", keys, "sessions transactions revenue_usd") == {
+        ("Direct", "Display"): (1, 1, 80),
+        ("Direct", "Affiliates"): (1, 1, 22),
+        ("Display", "Display"): (2, 0, 0),
+        ("Affiliates", "Affiliates"): (1, 1, 88),
+        ("Social", "Social"): (2, 1, 33),
+    }
 
 
-def test_an_order_reported_twice_counts_once(marts):
-    revenue = keyed(marts["shop_purchases"], "transaction_key", "revenue_usd")
-    assert revenue == {"t1": 30, "t2": 45, "t3": 20, "t4": 30, "t5": 25, "t6": 25}
-    assert marts["shop_funnel_items"].where("transaction_key = 't4'").count() == 2
+def test_ten_percent_more_is_flat_and_weeks_without_orders_are_skipped(figures):
+    assert figures("user_weekly_revenue", "user_pseudo_id week_start", "revenue_usd trend") == {
+        ("kiosk", date(2020, 11, 2)): (80, "Baseline"),
+        ("kiosk", date(2020, 12, 7)): (88, "Flat"),
+        ("kiosk", date(2021, 1, 25)): (22, "Contraction"),
+        ("Kiosk", date(2020, 11, 2)): (33, "Insufficient history"),
+        ("phone", date(2021, 1, 11)): (0, "Insufficient history"),
+    }
+    latest = figures("user_revenue_trend", "user_pseudo_id", "revenue_usd last_revenue_change_pct")
+    assert latest == {"kiosk": (190, -0.75), "Kiosk": (33, None), "phone": (0, None)}
+
+
+def test_scores_churn_and_cohorts(figures):
+    scores = "sessions days_since_last_seen is_churned recency_score frequency_score monetary_score"
+    assert figures("user_rfm_churn", "user_pseudo_id", scores) == {
+        "kiosk": (4, 4, False, 3, 3, 3),
+        "Kiosk": (1, 88, True, 1, 1, 2),
+        "phone": (0, 19, False, 2, 2, 1),
+        "laptop": (1, 53, True, None, None, None),
+        "tablet": (1, 30, False, None, None, None),
+    }
+    moves = "shoppers newly_churned reactivated"
+    assert figures("rfm_segment_migration", "from_segment to_segment", moves) == {
+        ("Lapsing customer", "Lapsing customer"): (2, 0, 0),
+        ("Non-purchaser", "Lapsing customer"): (1, 0, 1),
+        ("Non-purchaser", "Non-purchaser"): (1, 1, 0),
+        ("(new)", "Non-purchaser"): (1, 0, 0),
+    }
+    assert figures("cohort_retention", "cohort_week week_number", "retention_rate") == {
+        **{(date(2020, 11, 2), week): 0.5 for week in (5, 12)},
+        **{(date(2020, *day), 0): 1 for day in ((11, 2), (12, 7), (12, 28))},
+    }
 
 
-def test_session_channels(marts):
-    channels = keyed(marts["shop_sessions"], "session_key", "channel_group campaign")
-    assert len(channels) == 9
-    assert channels["u1.4"] == ("Direct", "(not set)")
-    assert channels["u3.1"] == ("Obfuscated", "(obfuscated)")
-    assert channels["u4.2"][0] == "Social"
+def test_accounts_join_devices_unless_they_are_placeholders_or_differ_in_case(figures):
+    identity = "identity_id devices accounts"
+    assert figures("shopper_identity_stitching", "user_pseudo_id", identity) == {
+        **dict.fromkeys(["Kiosk", "kiosk", "laptop"], ("Kiosk", 3, 2)),
+        "phone": ("phone", 1, 0),
+        "tablet": ("tablet", 1, 1),
+    }
 
 
-def test_a_rate_over_an_empty_stage_is_null(marts):
-    rates = "view_to_cart_rate cart_to_checkout_rate checkout_to_purchase_rate"
-    assert keyed(marts["funnel_daily"], "session_date", rates)[date(2020, 11, 3)] == (1, 0, None)
+def test_products(figures):
+    pairs = figures("product_affinity", "product_a product_b", "support confidence lift")
+    assert len(pairs) == 6
+    assert pairs["Chain", "Pump"] == approx((3 / 5, 1, 5 / 3))
+    assert pairs["Lamp", "Chain"] == approx((1 / 5, 1 / 2, 5 / 6))
+    bundles = figures("product_bundles", "product_1 product_2 product_3", "transactions support")
+    assert bundles == {("Chain", "Pump", None): (3, 0.6)}
+    families = figures("product_families", "product", "family_id family_size links")
+    assert families == {"Chain": ("Chain", 2, 1), "Pump": ("Chain", 2, 1)}
+    stages = "view_sessions cart_sessions purchase_sessions transactions"
+    assert figures("product_funnel", "item_name", f"{stages} revenue_usd abandonment_rate") == {
+        "Chain": (2, 1, 3, 3, 36, 0),
+        "Pump": (0, 0, 3, 3, 27, None),
+        "Lamp": (0, 0, 1, 2, 28, None),
+        "Helmet": (0, 0, 1, 1, 88, None),
+        "Saddle": (0, 2, 0, 0, 0, 1),
+    }
+    fields = figures("placeholder_share", "field", "total_rows placeholder_rows obfuscated_rows")
+    assert fields["ecommerce.transaction_id"] == (7, 1, 1)
+    assert fields["items.item_category"] == (15, 1, 0)
+
+
+def test_next_categories(figures):
+    moves = {("Parts", "Safety"): 1, ("Tools", "Safety"): 1}
+    moves |= {("Safety", "Parts"): 1, ("Safety", "Tools"): 2}
+    assert figures("next_category", "segment from_category to_category", "rank_in_segment") == {
+        (segment, *move): rank
+        for segment in ("All customers", "Display")
+        for move, rank in moves.items()
+    }
+    assert figures("next_best_category", "user_pseudo_id", "next_best_category segment") == {
+        "kiosk": ("Safety", "Display"),
+        "phone": ("Parts", "All customers"),
+        "Kiosk": (None, None),
+    }
 
 
-def test_channel_performance(marts):
-    figures = "sessions users transactions revenue_usd conversion_rate avg_order_value_usd"
-    performance = keyed(marts["channel_performance"], "channel_group", figures)
-    assert performance["Paid Search"] == (2, 1, 1, 30, 0.5, 30)
-    assert performance["Organic Search"] == (2, 2, 2, 55, 1, 27.5)
+def test_crm_audiences_and_scorecard(figures):
+    sizes = "contacts churned_contacts lifetime_revenue top_channel"
+    assert figures("contact_audiences", "audience_type audience", sizes) == {
+        ("win_back", "Lapsing customer"): (1, 1, 33, "Social"),
+        ("cross_sell", "Safety"): (1, 0, 190, "Display"),
+        ("cross_sell", "Parts"): (1, 0, 0, "Affiliates"),
+    }
+    keys, counts = "acquisition_channel highest_funnel_stage", "people leads reachable_leads"
+    assert figures("lead_abandonment", keys, f"{counts} abandonment_rate") == {
+        ("Display", "Checkout"): (2, 1, 0, 0.5),
+        ("Social", "Add to cart"): (2, 1, 1, 0.5),
+    }
+    score = "sessions contact_members lead_members response_rate opportunities won_amount"
+    assert figures("campaign_scorecard", "campaign_key", score) == {
+        "Display|Thaw": (2, 1, 1, 0, 0, 0),
+        "Direct|(not set)": (2, 1, 0, 1, 2, 102),
+        "Affiliates|(not set)": (1, 1, 0, 1, 1, 88),
+        "Social|thaw": (2, 1, 1, 1, 1, 33),
+    }
 
 
-def test_attribution_models_share_the_same_total_differently(marts):
-    credit = keyed(marts["channel_attribution"], "attribution_model channel_group", "revenue_usd")
-    for model in ("first_touch", "last_touch", "linear"):
-        assert sum(value for key, value in credit.items() if key[0] == model) == approx(175)
-    assert credit["first_touch", "Organic Search"] == 145
-    assert credit["last_touch", "Organic Search"] == 55
-    assert credit["linear", "Email"] == approx(45 / 2 + 20 / 3)
-    roles = keyed(marts["channel_roles"], "channel_group", "channel_role")
-    assert (roles["Organic Search"], roles["Email"]) == ("Introducer", "Closer")
+def test_the_sample_holds_everything_of_its_people_and_all_campaigns(figures):
+    # The MD5 digests of the contacts begin with 4b for 'kiosk', 6a for 'Kiosk' and f7 for 'phone'.
+    campaigns = ["Display|Thaw", "Direct|(not set)", "Affiliates|(not set)", "Social|thaw"]
+    assert figures("crm_sample_records", "object_name record_key", "person_key") == {
+        **{("Campaign", key): None for key in campaigns},
+        ("Contact", "kiosk"): "kiosk",
+        ("Contact", "Kiosk"): "Kiosk",
+        **{("Opportunity", key): "kiosk" for key in ("R-7", "R-8", "R-9")},
+        ("Opportunity", "r-7"): "Kiosk",
+        **{("CampaignMember", key): "kiosk" for key in campaigns[:3]},
+        ("CampaignMember", "Social|thaw"): "Kiosk",
+    }
 
 
-def test_spending_trends(marts):
-    weekly = keyed(marts["user_weekly_revenue"], "user_pseudo_id active_week_number", "trend")
-    assert [weekly["u1", week] for week in (1, 2, 3)] == ["Baseline", "Expansion", "Contraction"]
-    assert keyed(marts["user_revenue_trend"], "user_pseudo_id", "revenue_usd latest_trend") == {
-        "u1": (95, "Contraction"),
-        "u2": (30, "Insufficient history"),
-        "u4": (50, "Flat"),
+def test_people_are_upserted_ignoring_case(spark, example_dir):
+    stored = crm.crm_people_upsert(spark, example_dir)
+    values = "action record_id sessions next_best_category owner_team"
+    assert keyed(stored, "object_name user_pseudo_id", values) == {
+        ("Contact", "PHONE"): ("updated", 1, 0, "Parts", "north"),
+        ("Contact", "Kiosk"): ("inserted", None, 1, None, None),
+        ("Lead", "kiosk"): ("kept", 2, None, None, None),
+        ("Lead", "laptop"): ("inserted", None, 1, None, None),
+        ("Lead", "tablet"): ("inserted", None, 1, None, None),
     }
 
 
-def test_product_affinity(marts):
-    pairs = keyed(marts["product_affinity"], "product_a product_b", "support confidence lift")
-    assert pairs["Tee", "Tote"] == approx((3 / 6, 3 / 4, (3 / 4) / (4 / 6)))
-    assert pairs["Mug", "Tee"][1] == 0.5
-    assert ("Tote", "Mug") not in pairs
+def test_orders_are_upserted_ignoring_case(spark, example_dir):
+    stored = crm.crm_opportunity_upsert(spark, example_dir)
+    assert keyed(stored, "transaction_key", "action amount campaign_key owner_team") == {
+        "r-8": ("updated", 88, "Affiliates|(not set)", "south"),
+        None: ("kept", 5, None, "south"),
+        "R-7": ("inserted", 80, "Direct|(not set)", None),
+        "R-9": ("inserted", 22, "Direct|(not set)", None),
+        _NO_ID: ("inserted", 0, None, None),
+    }
 
 
-def test_next_category(marts):
-    everyone = marts["next_category"].where("segment = 'All customers'")
-    steps = keyed(
-        everyone, "from_category to_category", "transitions purchase_pairs rank_in_segment"
-    )
-    assert steps["Apparel", "Drinkware"] == (2, 3, 1)
-    assert steps["Apparel", "Bags"] == (1, 3, 2)
-    assert ("Bags", "Apparel") not in steps
-    assert keyed(marts["next_best_category"], "user_pseudo_id", "next_best_category segment") == {
-        "u1": ("Drinkware", "Organic Search"),
-        "u2": ("Drinkware", "All customers"),
-        "u4": ("Bags", "Organic Search"),
+def test_stored_memberships_never_change(spark, example_dir):
+    # A cart or an order is a response; the checkout of 'laptop' alone is none.
+    stored = crm.crm_member_insert(spark, example_dir)
+    assert keyed(stored, "campaign_key contact_key lead_key", "action status") == {
+        ("social|THAW", None, "Tablet"): ("already_member", "Sent"),
+        ("Display|Thaw", None, "kiosk"): ("kept", "Sent"),
+        ("Display|Thaw", "kiosk", None): ("inserted", "Sent"),
+        ("Display|Thaw", None, "laptop"): ("inserted", "Sent"),
+        ("Direct|(not set)", "kiosk", None): ("inserted", "Responded"),
+        ("Affiliates|(not set)", "kiosk", None): ("inserted", "Responded"),
+        ("Social|thaw", "Kiosk", None): ("inserted", "Responded"),
     }
 
 
-def test_churn_and_cohorts(marts):
-    flags = "days_since_last_seen is_churned is_lapsed_purchaser monetary_score"
-    shoppers = keyed(marts["user_rfm_churn"], "user_pseudo_id", flags)
-    assert shoppers["u1"] == (6, False, True, 3)
-    assert shoppers["u3"] == (61, True, False, None)
-    first_cohort = marts["cohort_retention"].where("cohort_week = '2020-11-02'")
-    assert keyed(first_cohort, "week_number", "active_users") == {0: 3, 1: 2, 2: 1, 12: 1}
+def test_what_is_shown_and_clicked(figures):
+    assert figures("article_engagement", "news_id", "category times_shown click_through_rate") == {
+        "N71": ("harbour", 4, 0.75),
+        "N72": ("harbour", 2, 0.5),
+        "N80": ("council", 4, 0.5),
+        "N90": ("Council", 1, 1),
+        "N99": (None, 0, None),
+    }
+    reach = "articles_shown_distinct clicks readers_shown readers_clicked history_clicks"
+    assert figures("category_performance", "category subcategory", reach) == {
+        ("harbour", "ferries"): (1, 3, 4, 3, 2),
+        ("harbour", "fishing"): (1, 1, 2, 1, 1),
+        ("council", "budget"): (1, 2, 2, 1, 2),
+        ("Council", "(unknown)"): (1, 1, 1, 1, 1),
+        ("(unknown)", "(unknown)"): (1, 0, 1, 0, 1),
+    }
+    volume = "times_shown clicks readers"
+    days = figures("report_daily_categories", "activity_date category", volume)
+    assert {(day.day, category): counts for (day, category), counts in days.items()} == {
+        (10, "harbour"): (3, 3, 2),
+        (10, "Other"): (1, 0, 1),
+        (11, "harbour"): (1, 0, 1),
+        (12, "harbour"): (1, 1, 1),
+        (12, "Other"): (1, 0, 1),
+        (13, "Other"): (1, 0, 1),
+        (14, "harbour"): (1, 0, 1),
+        (14, "Other"): (3, 3, 1),
+    }
+    gaps = "news_missing_abstract impressions shown_without_click_label history_missing_from_news"
+    assert figures("news_quality_summary", "news_articles", gaps) == {5: (4, 8, 1, 1)}
 
 
-def test_placeholder_share(marts):
-    counts = keyed(marts["placeholder_share"], "field", "placeholder_rows obfuscated_rows")
-    assert counts["event_params.source"] == (2, 2)
-    assert counts["items.item_name"] == (0, 0)
+def test_readers_trends_and_statuses(figures):
+    assert figures("reader_engagement_trend", "user_id", "impressions clicks latest_trend") == {
+        "U20": (2, 4, "Engagement expansion"),
+        "U300": (2, 2, "Engagement contraction"),
+        "U4000": (2, 0, "Flat"),
+        "U5": (1, 1, "Insufficient history"),
+    }
+    gaps = "hours_since_last_impression hours_since_last_click engagement_status"
+    assert figures("reader_disengagement", "user_id", gaps) == {
+        "U20": (18, 18, "Engaged"),
+        "U300": (21, 107, "Passive"),
+        "U4000": (49, None, "Disengaged"),
+        "U5": (49, 49, "Insufficient history"),
+    }
 
 
-def test_reader_trends_and_statuses(marts):
-    assert keyed(marts["reader_engagement_trend"], "user_id", "clicks latest_trend") == {
-        "U1": (3, "Engagement contraction"),
-        "U2": (2, "Insufficient history"),
-        "U3": (3, "Engagement contraction"),
-        "U4": (2, "Flat"),
+def test_last_reads_come_from_the_log_and_then_from_the_history(figures):
+    assert figures("pre_disengagement_reads", "user_id read_rank", "news_id source") == {
+        ("U300", 1): ("N71", "impression_log"),
+        ("U300", 2): ("N72", "impression_log"),
+        ("U300", 3): ("N80", "history"),
+        ("U300", 4): ("N404", "history"),
+        ("U4000", 1): ("N90", "history"),
     }
-    status = "hours_since_last_impression engagement_status"
-    assert keyed(marts["reader_disengagement"], "user_id", status) == {
-        "U1": (27, "Passive"),
-        "U2": (152, "Insufficient history"),
-        "U3": (0, "Engaged"),
-        "U4": (135, "Disengaged"),
+    shares = "read_count readers read_share engaged_share lift"
+    assert figures("at_risk_topic_lift", "engagement_status category", shares) == {
+        ("Passive", "harbour"): (2, 1, 0.5, 0.25, 2),
+        ("Passive", "council"): (1, 1, 0.25, 0.5, 0.5),
+        ("Passive", "(unknown)"): (1, 1, 0.25, 0, None),
+        ("Disengaged", "Council"): (1, 1, 1, 0.25, 4),
     }
 
 
-def test_topic_drift(marts):
-    assert keyed(marts["topic_drift"], "user_id category", "direction drift_score") == {
-        ("U1", "sports"): ("Drifting away", approx(2 / 3)),
-        ("U1", "finance"): ("Growing interest", approx(2 / 3)),
+def test_drift_by_category_and_by_meaning(figures):
+    assert figures("topic_drift", "user_id category", "share_change drift_score direction") == {
+        ("U20", "harbour"): (-0.5, 0.5, "Drifting away"),
+        ("U20", "council"): (0.25, 0.5, "Growing interest"),
+        ("U20", "Council"): (0.25, 0.5, "Growing interest"),
     }
-    (case,) = marts["drifting_reader_reads"].collect()
-    assert (case.last_news_id, case.gaining_category) == ("N2", "finance")
+    # The unit vectors add up to (2.6, 1.8) before the log, and to (1, 2) in it.
+    drift = figures("reader_semantic_drift", "user_id", "past_clicks current_clicks similarity")
+    assert drift == {"U20": (4, 3, approx(6.2 / 50**0.5))}
 
 
-def test_logged_clicks_come_before_history(marts):
-    reads = marts["pre_disengagement_reads"].where("user_id = 'U4'")
-    assert keyed(reads, "read_rank", "news_id source") == {
-        1: ("N3", "impression_log"),
-        2: ("N6", "impression_log"),
-        3: ("N6", "history"),
+def test_search(figures):
+    assert figures("article_search", "result_rank", "news_id distance times_shown clicks") == {
+        1: ("N71", approx(0), 4, 3),
+        2: ("N72", approx(0.4), 2, 1),
+        3: ("N80", approx(1), 4, 2),
     }
 
 
-def test_content_coverage(marts):
-    sections = keyed(
-        marts["category_performance"], "subcategory", "times_shown clicks readers_shown"
-    )
-    assert (sections["part6"], sections["(unknown)"]) == ((5, 3, 3), (1, 0, 1))
-    summary = marts["news_quality_summary"].first()
-    assert (summary.news_articles, summary.news_missing_abstract, summary.readers) == (6, 1, 4)
-    assert (summary.articles_shown, summary.clicks, summary.shown_missing_from_news) == (18, 10, 1)
-
-
-def test_profiles_refuse_bad_and_unknown_ids(marts):
-    sections = marts["reader_profiles"].groupBy("request_id", "section").count()
-    assert keyed(sections, "request_id section", "count") == {
-        (0, "engagement"): 1,
-        (0, "status"): 1,
-        (0, "topic_drift"): 2,
-        (0, "recent_reads"): 6,
-        (1, "unknown_reader"): 1,
-        (2, "invalid_id"): 1,
-    }
-
-
-def test_reports(marts):
-    kpis = keyed(marts["report_kpis"], "metric", "value")
-    assert (kpis["sessions"], kpis["revenue_usd"], kpis["churned_share"]) == (9, 175, 0.75)
-    assert (kpis["click_through_rate"], kpis["drifting_readers"]) == (approx(10 / 18), 1)
-    assert marts["report_kpis"].where("source = 'MIND' AND unit = 'usd'").isEmpty()
-    weekly = keyed(marts["report_weekly_channels"], "week_start channel", "sessions")
-    assert sum(weekly.values()) == 9
-    assert weekly[date(2020, 11, 30), "Other"] == 1
-
-
-def test_summary_sentences(marts):
-    sentences = keyed(marts["report_summary"], "line_no", "sentence")
-    assert sentences[1] == "The shop had 9 sessions from 4 shoppers; 66.7% ordered."
-    assert sentences[2] == "6 orders brought in $175.00, or $29.17 each."
-    assert "0 customers spent more, 1 less and 1 about the same" in sentences[5]
-
-
-def test_leads_and_the_sample(sampled):
-    people = keyed(sampled["crm_people"], "user_pseudo_id", "crm_type highest_funnel_stage")
-    assert (people["u5"], people["u6"]) == (("Lead", "Add to cart"), ("Lead", "Checkout"))
-    assert "u7" not in people
-    chosen = set(sorted(["u1", "u2", "u4"], key=lambda user: md5(user.encode()).hexdigest())[:2])
-    assert {row.user_pseudo_id for row in sampled["crm_contacts"].collect()} == chosen
-    assert {row.contact_key for row in sampled["crm_opportunities"].collect()} == chosen
-    (lead,) = sampled["crm_leads"].collect()
-    members = {row.contact_key or row.lead_key for row in sampled["crm_campaign_members"].collect()}
-    assert members == chosen | {lead.user_pseudo_id}
-
-
-def test_campaign_figures_ignore_the_sample(sampled):
-    figures = "sessions users revenue_usd conversion_rate_pct campaign_type"
-    campaigns = keyed(sampled["crm_campaigns"], "campaign_key", figures)
-    assert campaigns["Paid Search|winter_sale"] == (3, 2, 30, 33.33, "Advertisement")
+def test_reports(figures):
+    assert figures("report_retention_status", "population status", "people share") == {
+        ("Shoppers", "Active"): (3, 0.6),
+        ("Shoppers", "Churned"): (2, 0.4),
+        ("Customers", "Buying recently"): (2, 2 / 3),
+        ("Customers", "Lapsed"): (1, 1 / 3),
+        **{("Readers", status): (1, 0.25) for status in ("Engaged", "Passive", "Disengaged")},
+        ("Readers", "Insufficient history"): (1, 0.25),
+    }
+    weeks = figures("report_weekly_channels", "week_start channel", "sessions revenue_usd")
+    assert weeks[date(2020, 11, 2), "Direct"] == (1, 80)
+    assert weeks[date(2020, 11, 2), "Other"] == (2, 33)
+    summary = figures("report_summary", "line_no", "sentence")
+    assert [summary[number] for number in sorted(summary)] == [
+        "From 2020-11-03 to 2021-01-27, the shop had 7 sessions from 4 shoppers; 57.1% ordered.",
+        "4 orders brought in $223.00, or $55.75 each.",
+        "40.0% of all shoppers have churned.",
+        "Of 3 customers, 33.3% have stopped ordering.",
+        "Against their previous buying week, 0 customers spent more, 1 less and 0 about the same; "
+        "2 have too little history to tell.",
+        "From 2022-03-10 to 2022-03-14, 4 readers made 7 page loads and opened 7 articles, "
+        "58.3% of those shown.",
+        "Against their previous active day, 1 readers clicked more, 1 less and 1 about as much; "
+        "1 have too little history to tell.",
+        "25.0% of readers have stopped coming, 25.0% come without clicking, and 1 are turning away "
+        "from a category.",
+        "Shoppers and readers are different people, and the news figures involve no money.",
+    ]
+
+
+def test_empty_logs_have_no_summary(spark, empty_dir):
+    assert Marts(spark, empty_dir)["report_summary"].isEmpty()

@@ -1,92 +1,116 @@
-"""A made-up shop and news site, small enough for every figure to be worked out by hand."""
+"""A made-up bicycle shop and town paper, small enough to work every figure out by hand.
 
-from __future__ import annotations
+The shop has five orders:
 
-from pathlib import Path
+    order   shopper  day     revenue  session             products
+    R-7     kiosk    Nov  4       80  kiosk.2 Direct      Chain, Pump
+    r-7     Kiosk    Nov  4       33  Kiosk.1 Social      Chain, Pump, Lamp
+    R-8     kiosk    Dec  9       88  kiosk.3 Affiliates  Helmet
+    (no id) phone    Jan 12        -  none                Lamp
+    R-9     kiosk    Jan 27       22  kiosk.4 Direct      Chain, Pump
+
+'kiosk' and 'Kiosk' are two shoppers, and 'R-7' and 'r-7' two orders. 'laptop' reports R-8 in the
+very microsecond that 'kiosk' does, and loses the tie. 'tablet' carts a Saddle and never returns,
+and 'watch' comes only outside the period.
 
-from tests.rows import article, event, item, page_load, purchase, write_tables
+The paper's log ends on 14 March at 18:30, with a page load that shows nothing. U20 still clicks,
+U300 comes without clicking, U4000 left exactly 49 hours before the end, and U5 came on one day
+only.
+"""
 
-ORGANIC = ("findly", "organic", "(organic)")
-PAID = ("findly", "cpc", "winter_sale")
-EMAIL = ("newsletter", "email", "nov_newsletter")
-DIRECT = ("(direct)", "(none)")
-WITHHELD = ("<Other>", "<Other>", "<Other>")
+from __future__ import annotations
 
-TEE = item("Tee", "Apparel", 10.0)
-TOTE = item("Tote", "Bags", 20.0)
-MUG = item("Mug", "Drinkware", 35.0)
+from datetime import date
+from pathlib import Path
 
-_WON_BY = {"u2": DIRECT, "u3": WITHHELD, "u5": PAID, "u6": EMAIL, "u7": DIRECT}
+from tests.rows import article, event, item, page_load, purchase, vector, write_tables
 
+_CHAIN, _PUMP = item("Chain", "Parts", 12.0), item("Pump", "Tools", 9.0)
+_LAMP, _HELMET = item("Lamp", "Safety", 14.0), item("Helmet", "Safety", 88.0)
+_SADDLE, _WITHHELD = item("Saddle", "Parts", 41.0), item("<Other>", "(not set)", 1.0)
 
-def _visit(user: str, number: int, day: str, tag: tuple, *steps: str | tuple) -> list[dict]:
-    """A session with one step a minute: an event name, or an order id followed by its items."""
-    rows = []
-    for minute, step in enumerate(steps):
-        moment = f"{day}T10:0{minute}:00"
-        details = {"session": number, "tag": tag, "won_by": _WON_BY.get(user, ORGANIC)}
-        if isinstance(step, str):
-            rows.append(event(user, moment, step, **details))
-        else:
-            order, *items = step
-            revenue = sum(line["price_in_usd"] for line in items)
-            rows.append(purchase(user, moment, order, revenue, *items, **details))
-    return rows
+_BANNER = ("ridemag", "banner", "Thaw")
+_CLUB = ("cycleclub", "affiliate")
+_VIDEO = ("YouTube", "video", "thaw")
 
 
-def shop_log() -> list[dict]:
-    """Four shoppers, nine sessions and six orders worth $175, one of them reported twice."""
-    start, to_cart = "session_start", ("view_item", "add_to_cart")
-    cheap_tote, cheap_mug = TOTE | {"price_in_usd": 15.0}, MUG | {"price_in_usd": 25.0}
+def _shop_events() -> list[dict]:
+    first_order = purchase("kiosk", "2020-11-04T16:20:00", "R-7", 80.0, _CHAIN, _PUMP, session=2)
     return [
-        *_visit(
-            "u1", 1, "2020-11-02", ORGANIC, start, *to_cart, "begin_checkout", ("t1", TEE, TOTE)
-        ),
-        *_visit("u1", 2, "2020-11-10", EMAIL, start, ("t2", TEE, MUG)),
-        *_visit("u1", 3, "2020-11-17", DIRECT, start, ("t3", TOTE)),
-        *_visit("u1", 4, "2021-01-25", (), "page_view"),
-        *_visit("u2", 1, "2020-11-03", PAID, start, *to_cart),
-        *_visit("u2", 2, "2020-11-04", PAID, start, ("t4", TEE, TOTE), ("t4", TEE, TOTE)),
-        *_visit("u3", 1, "2020-12-01", WITHHELD, start, "page_view"),
-        *_visit("u4", 1, "2020-11-05", ORGANIC, start, ("t5", TEE, cheap_tote)),
-        *_visit("u4", 2, "2020-11-12", ("facebook", "social"), start, ("t6", cheap_mug)),
+        event("kiosk", "2020-11-03T07:45:00", "view_item", 1, _BANNER, _BANNER[:2], items=[_CHAIN]),
+        event("kiosk", "2020-11-04T16:05:00", "add_to_cart", 2, items=[_CHAIN, _SADDLE]),
+        event("kiosk", "2020-11-04T16:10:00", "begin_checkout", 2, user_id="staff"),
+        first_order,
+        first_order,
+        purchase("kiosk", "2020-12-09T11:11:00", "R-8", 88.0, _HELMET, session=3, tag=_CLUB),
+        purchase("kiosk", "2021-01-27T08:30:00", "R-9", 22.0, _CHAIN, _PUMP, _WITHHELD, session=4),
+        # Sent together: the event whose name sorts first gives the session its tag.
+        event("Kiosk", "2020-11-04T16:20:00", "view_item", 1, _CLUB, items=[_CHAIN]),
+        event("Kiosk", "2020-11-04T16:20:00", "add_to_cart", 1, _VIDEO, _VIDEO[:2]),
+        purchase("Kiosk", "2020-11-04T16:20:00", "r-7", 33.0, _CHAIN, _PUMP, _LAMP)
+        | {"user_id": "staff"},
+        event("laptop", "2020-12-09T11:00:00", "begin_checkout", 6, _BANNER, _BANNER[:2])
+        | {"user_id": "ana"},
+        purchase("laptop", "2020-12-09T11:11:00", "R-8", 500.0, session=6, user_id="staff"),
+        event("phone", "2020-11-20T21:00:00", session=None, user_id="(not set)", won_by=_CLUB),
+        purchase("phone", "2021-01-12T22:15:00", "(data deleted)", None, _LAMP, session=None),
+        event("tablet", "2021-01-01T13:00:00", "add_to_cart", 1, _VIDEO, _VIDEO[:2])
+        | {"items": [_SADDLE], "user_id": "Ana", "device": {"category": "tablet"}},
+        purchase("watch", "2021-02-01T00:00:00", "R-10", 999.0),
     ]
 
 
-def browsers() -> list[dict]:
-    """Three more shoppers: one who carts, one who reaches checkout and one who only looks."""
-    return [
-        *_visit("u5", 1, "2020-12-10", PAID, "view_item", "add_to_cart"),
-        *_visit("u6", 1, "2021-01-20", EMAIL, "add_to_cart", "begin_checkout"),
-        *_visit("u7", 1, "2021-01-05", (), "page_view"),
-    ]
+_ARTICLES = [
+    article("N71", "harbour", subcategory="ferries", title="Night ferry to Skarholm"),
+    article("N71", "council", "dev", title="An edit that the train split overrules"),
+    article("N72", "harbour", subcategory="fishing", title="Night catch of herring"),
+    article("N80", "council", subcategory="budget", title="Budget vote", abstract="A long night."),
+    article("N90", "Council", title="Mayor opens the bridge"),
+    article("N99", "", title="Notices"),
+]
 
+_PAGE_LOADS = [
+    page_load("U20", "3/10/2022 7:00:00 AM", "N71-1 N80-0", "N90", "11"),
+    page_load("U20", "3/14/2022 12:00:00 AM", "N80-1  N80-1 N90-1 N72", "N71 N72 N71 N80", "11")
+    | {"split": "dev"},
+    page_load("U300", "3/10/2022 7:00:00 AM", "N72-1 N71-1", "N404 N80", "12"),
+    page_load("U300", "3/13/2022 9:15:00 PM", "N80-0", "", "13"),
+    page_load("U4000", "3/11/2022 1:00:00 PM", "N71-0", "N90", "14"),
+    page_load("U4000", "3/12/2022 5:30:00 PM", "N404-0", "N90", "15"),
+    page_load("U5", "3/12/2022 5:30:00 PM", "N71-1", "", "16"),
+    page_load("U5", "3/14/2022 6:30:00 PM", "", "", "17"),
+    page_load("U5", "3/32/2022 6:30:00 PM", "N72-1", "", "18"),
+]
 
-def write_example(folder: Path, extra_events: list[dict] | None = None) -> str:
-    """Write the shop log, and a news log of four readers with 10 clicks in 18 showings."""
-    categories = ["sports", "sports", "finance", "health", "finance", "lifestyle"]
-    news = [
-        article(f"N{n}", category, subcategory=f"part{n}", abstract="" if n == 5 else "Text")
-        for n, category in enumerate(categories, start=1)
-    ]
-    loads = [
-        ("U1", "11/9/2019 9:00:00 AM", "N3-1 N4-0 N1-0", "N1 N2 N3"),
-        ("U1", "11/10/2019 10:00:00 AM", "N5-1 N3-1 N6-0", "N1 N2 N3"),
-        ("U1", "11/14/2019 8:00:00 PM", "N4-0 N1-0 N99-0", "N1 N2 N3"),
-        ("U2", "11/9/2019 1:00:00 PM", "N1-1 N2-0", ""),
-        ("U2", "11/9/2019 3:00:00 PM", "N2-1", ""),
-        ("U3", "11/11/2019 7:00:00 AM", "N4-1 N6-1", "N4"),
-        ("U3", "11/15/2019 11:00:00 PM", "N6-1", "N4"),
-        ("U4", "11/9/2019 8:00:00 AM", "N6-1", "N6"),
-        ("U4", "11/10/2019 8:00:00 AM", "N6-0 N3-1", "N6"),
-    ]
+_VECTORS = {"N71": vector(2.0), "N72": vector(3.0, 4.0), "N80": vector(0.0, 1.0), "N90": vector()}
+
+# What the CRM holds before a load.
+_STORED_PEOPLE = [
+    {"record_id": 1, "object_name": "Contact", "user_pseudo_id": "PHONE", "last_name": "Old"}
+    | {"sessions": 9, "next_best_category": "Bags", "owner_team": "north"},
+    {"record_id": 2, "object_name": "Lead", "user_pseudo_id": "kiosk", "last_name": "Old"},
+]
+_STORED_ORDERS = [
+    {"record_id": number, "transaction_key": key, "stage_name": "Open", "amount": 5.0}
+    | {"close_date": date(2020, 1, 1), "owner_team": "south"}
+    for number, key in ((1, "r-8"), (2, None))
+]
+_STORED_MEMBERS = [
+    {"record_id": 1, "campaign_key": "social|THAW", "lead_key": "Tablet", "status": "Sent"},
+    {"record_id": 2, "campaign_key": "Display|Thaw", "lead_key": "kiosk", "status": "Sent"},
+]
+
+
+def write_example(folder: Path) -> str:
+    """Write the example as a data folder."""
     return write_tables(
         folder,
-        shop_events=shop_log() + (extra_events or []),
-        raw_news=[*news, article("N4", "edited", "dev")],
-        raw_behaviors=[page_load(*load, key=str(key)) for key, load in enumerate(loads)],
-        profile_requests=[
-            {"request_id": number, "reader_id": reader}
-            for number, reader in enumerate(["U1", "U9", "U1' OR '1'='1"])
-        ],
+        shop_events=_shop_events(),
+        raw_news=_ARTICLES,
+        raw_behaviors=_PAGE_LOADS,
+        article_vectors=[{"news_id": key, "embedding": each} for key, each in _VECTORS.items()],
+        search_requests=[{"request_id": 1, "question": "boats", "embedding": vector(5.0)}],
+        org_people=_STORED_PEOPLE,
+        org_opportunities=_STORED_ORDERS,
+        org_members=_STORED_MEMBERS,
     )
