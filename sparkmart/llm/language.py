@@ -84,9 +84,9 @@ def fit_language_tagger(
 ) -> LanguageTagger:
     """Learn the languages in the column ``lang`` from ``text``.
 
-    The fit takes at most ``sample_documents`` distinct texts of each language, chosen by their hash,
-    and from each of them at most 64 words reach the optimiser. Rows with a null label or without a
-    letter teach nothing. If no row is left, the model calls every text undetermined.
+    The fit takes at most ``sample_documents`` distinct texts of each language, chosen by their
+    hash, and from each of them at most 64 words reach the optimiser. Rows with a null label or
+    without a letter teach nothing. If no row is left, the model calls every text undetermined.
     """
     with materialized(_sample(labelled, sample_documents)) as sample:
         lexicons = _lexicons(sample, lexicon_words)
@@ -143,7 +143,7 @@ def keep_languages(
 
 
 def label_words(documents: DataFrame, model: LanguageTagger) -> DataFrame:
-    """A row for every word: ``doc_id``, ``position`` from 0, ``word``, ``language``, ``probability``.
+    """Every ``word`` with its ``doc_id``, ``position`` from 0, ``language`` and ``probability``.
 
     Null texts and those without a letter give no rows, and a repeated row gives its words again.
     Other columns are ignored; all else is as in ``identify_languages``.
@@ -225,15 +225,16 @@ def _features(words: pa.Array, lexicons: list[list[str]]) -> crf.Features:
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """A filter on the hash leaves about twice as many texts as needed, so few are shuffled."""
-    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    usable = labelled.select("lang", "text").dropna()
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
     shares = chain.from_iterable((F.lit(name), F.lit(2 * per_language / n)) for name, n in sizes)
     drawn = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     limit = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
     few = drawn.where(F.col("draw") <= limit).where(F.col("text").rlike(r"\p{L}")).distinct()
-    return top_per_key(few, ["lang"], ["draw", "text"], per_language, "place").select("lang", "text")
+    chosen = top_per_key(few, ["lang"], ["draw", "text"], per_language, "place")
+    return chosen.select("lang", "text")
 
 
 def _lexicons(sample: DataFrame, size: int) -> dict[str, list[str]]:
@@ -245,7 +246,8 @@ def _lexicons(sample: DataFrame, size: int) -> dict[str, list[str]]:
             languages = chunk["lang"].take(owners_of(words.counts))
             yield pa.record_batch({"lang": languages, "word": words.distinct.take(words.index)})
 
-    counts = sample.mapInArrow(list_words, "lang string, word string").groupBy("lang", "word").count()
+    listed = sample.mapInArrow(list_words, "lang string, word string")
+    counts = listed.groupBy("lang", "word").count()
     top = top_per_key(counts, ["lang"], [F.desc("count"), "word"], size, "place")
     return dict(sorted(top.groupBy("lang").agg(F.sort_array(F.collect_list("word"))).collect()))
 

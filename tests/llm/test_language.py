@@ -27,7 +27,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, uses = np.zeros_like(scores), np.zeros((3, 3))
     for words in np.split(np.arange(len(scores)), lengths.cumsum()[:-1]):
         paths = [np.array(path, int) for path in product(range(3), repeat=len(words))]
-        totals = [scores[words, path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths]
+        totals = [scores[words, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
         for path, chance in zip(paths, np.exp(totals) / np.exp(totals).sum()):
             marginals[words, path] += chance
             for move in pairwise(path):
@@ -85,7 +85,8 @@ def test_a_fit_without_usable_labels_finds_every_text_undetermined(spark, odd, n
         assert found.select("lang_pred", "score").distinct().collect() == [("und", 0)]
 
 
-def test_a_single_labelled_word_is_enough_to_fit(spark):
-    labelled = documents(spark, [(1, "語", "zh"), (2, "anything", None)], "lang")
-    found = language.identify_languages(labelled, language.fit_language_tagger(labelled))
-    assert found.select("lang_pred", "score").collect() == [("zh", 1), ("zh", 1)]
+def test_many_copies_of_a_single_labelled_word_are_enough_to_fit(spark):
+    labelled = documents(spark, [(1, "語", "zh")] * 5000 + [(2, "anything", None)], "lang")
+    tagger = language.fit_language_tagger(labelled, sample_documents=1)
+    found = language.identify_languages(labelled, tagger)
+    assert found.select("lang_pred", "score").distinct().collect() == [("zh", 1)]
