@@ -64,12 +64,10 @@ def remove_boilerplate(
 
 
 def line_occurrences(documents: DataFrame, site: str = "source") -> DataFrame:
-    """The document ``identity``, ``site_hash``, ``position`` and 128-bit ``line_hash`` of each line."""
-    texts = documents.select(
-        F.array(document_identity()).alias("identities"), F.xxhash64(site).alias("site_hash"), "text"
-    )
-    # Unpacking the identity first hashes the text once for the document, not once for each line.
-    identified = texts.select(F.explode("identities").alias("identity"), "site_hash", "text")
+    """Each line's document ``identity``, ``site_hash``, ``position`` and 128-bit ``line_hash``."""
+    # Coming from a generator, the text's hash is not put off and repeated for each of its lines.
+    identity = F.explode(F.array(document_identity())).alias("identity")
+    identified = documents.select(identity, F.xxhash64(site).alias("site_hash"), "text")
     lines = identified.select("*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     content = F.btrim("line", F.lit(WHITE_SPACE))
     line_hash = F.unhex(F.md5(content)).alias("line_hash")
@@ -90,7 +88,7 @@ def merge_line_spread(*sketches: DataFrame) -> DataFrame:
 def boilerplate_lines(
     lines: DataFrame, sketches: DataFrame, min_sites: int = MIN_SITES, precision: int = PRECISION
 ) -> DataFrame:
-    """Each ``line_hash`` on at least ``min_sites`` sites: its ``sites`` and whether ``is_exact``."""
+    """Each ``line_hash`` on at least ``min_sites`` sites, its ``sites``, and ``is_exact``."""
     if min_sites < 2:
         raise ValueError(f"min_sites must be at least 2, got {min_sites}")
     margin = min_sites * _DOUBTFUL_ERRORS * 1.04 / math.sqrt(2**precision)

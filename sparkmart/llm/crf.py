@@ -48,7 +48,7 @@ class Chains:
 def forward_backward(
     scores: np.ndarray, transitions: np.ndarray, chains: Chains
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's label probabilities given its whole chain, and each transition's expected uses."""
+    """Each word's label probabilities given its chain, and each transition's expected uses."""
     own = np.exp(scores - scores.max(axis=1, keepdims=True))[chains.order]
     moves = np.exp(transitions)
     total = np.ones((len(moves), 1))
@@ -80,7 +80,7 @@ def fit(
     chains: Chains,
     shape: tuple[int, int],
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights (labels by features) and transitions of greatest penalised likelihood, by Adam."""
+    """The weights (labels by features) and transitions of best penalised likelihood, by Adam."""
     label_count, feature_count = shape
     truth = np.eye(label_count)[labels]
     laid_out = truth[chains.order]

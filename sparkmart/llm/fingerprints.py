@@ -4,7 +4,8 @@ A sketch is the ascending list of the ``size`` smallest distinct shingle hashes
 "On the resemblance and containment of documents", 1997). It is a uniform sample of the shingles,
 taken by the same rule in every text, so sketches can be compared and merged without the texts.
 Estimates are exact for texts with fewer than ``size`` shingles; otherwise their standard error is
-about ``1 / sqrt(size)``. Sketches that are used together must have been made with the same settings.
+about ``1 / sqrt(size)``. Sketches that are used together must have been made with the same
+settings.
 
 Everything here is a column expression or an aggregate and runs in the JVM.
 """

@@ -3,8 +3,8 @@
 The code has 4,096 codewords of 23 bits and is perfect: every 23-bit word lies within three bits of
 exactly one of them. The fuzzy hash of a word is the set of codewords that the word and its 23
 neighbours decode to, which is always one or six. Two words that differ in at most two bits have a
-neighbour in common, or are neighbours, so their sets meet (Berkovich and El-Qawasmeh, "Reversing the
-error-correction scheme for a fault-tolerant indexing", 2000).
+neighbour in common, or are neighbours, so their sets meet (Berkovich and El-Qawasmeh, "Reversing
+the error-correction scheme for a fault-tolerant indexing", 2000).
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _GENERATOR = 0b110001110101
 
 def bit_flips(bits: int, at_most: int) -> list[int]:
     """Every mask of ``bits`` bits that has ``at_most`` so many of them set."""
-    choices = (places for flips in range(at_most + 1) for places in combinations(range(bits), flips))
+    choices = (each for flips in range(at_most + 1) for each in combinations(range(bits), flips))
     return [sum(1 << place for place in places) for places in choices]
 
 

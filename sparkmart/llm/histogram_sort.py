@@ -1,10 +1,10 @@
 """Histogram sort: a range partitioning whose bounds come from exact counts, not from a sample.
 
-Each pass counts the weight between some candidate keys, the probes, over all partitions. Wherever no
-probe is yet close enough to an ideal cut, the next pass spreads new probes over the interval that
-holds it. Only then are the rows exchanged, once (Kale and Krishnan, "A comparison based parallel
-sorting algorithm", 1993). The passes read a table of keys and weights alone and return a histogram
-whose size depends on the number of partitions, never on the number of rows.
+Each pass counts the weight between some candidate keys, the probes, over all partitions. Wherever
+no probe is yet close enough to an ideal cut, the next pass spreads new probes over the interval
+that holds it. Only then are the rows exchanged, once (Kale and Krishnan, "A comparison based
+parallel sorting algorithm", 1993). The passes read a table of keys and weights alone and return a
+histogram whose size depends on the number of partitions, never on the number of rows.
 
 The counts also say exactly what lies before each partition. So rows get their place in the whole
 order without a second exchange, and a part of any size is sorted by many tasks.

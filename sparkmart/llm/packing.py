@@ -77,7 +77,8 @@ def pack_documents(
         for chunk in in_chunks(batches):
             ids = encoder().encode(chunk["text"])
             lengths = ids.value_lengths().to_numpy().astype(np.int64)
-            ended = np.insert(ids.flatten().to_numpy().astype(stored_type), lengths.cumsum(), end_id)
+            narrowed = ids.flatten().to_numpy().astype(stored_type)
+            ended = np.insert(narrowed, lengths.cumsum(), end_id)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],

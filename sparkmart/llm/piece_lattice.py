@@ -42,17 +42,18 @@ class PieceVocabulary:
         sizes: The characters in each piece; the unknown piece covers one.
         scores: The score of each piece.
         shorter: For each piece, the next shorter one that ends wherever it does.
+        edges: Those three for each piece, as plain numbers.
     """
 
     def __init__(self, model: bytes) -> None:
         self.processor = processor = SentencePieceProcessor(model_proto=model)
         self.unknown = processor.unk_id()
         names = processor.id_to_piece(list(range(len(processor))))
-        reserved = processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
+        special = processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
         self.ids = {
             name: piece
             for piece, name in enumerate(names)
-            if not any(is_kind(piece) for is_kind in reserved)
+            if not any(is_kind(piece) for is_kind in special)
         }
         if any(re.search(f"[^{WORD_MARK}]{WORD_MARK}", name) for name in self.ids):
             raise ValueError("Models whose pieces span several words are not supported")
@@ -62,6 +63,7 @@ class PieceVocabulary:
         self.sizes = np.array([len(name) if name in self.ids else 1 for name in names])
         self.scores = self._log_probabilities()
         self.shorter = np.array([self._next_shorter(name) for name in names])
+        self.edges = np.stack([self.sizes, self.scores, self.shorter], axis=1).tolist()
         self._spellings = pa.array(map(self._spelling, range(len(names)), names), pa.binary())
         self._index_endings()
 
@@ -92,7 +94,8 @@ class PieceVocabulary:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         joined = pc.binary_join(as_lists(self._spellings.take(flat), offsets), b"")
         added_space = b" " if self.processor.normalize("a").startswith(WORD_MARK) else b""
-        texts = [text.removeprefix(added_space).decode(errors="replace") for text in as_objects(joined)]
+        trimmed = (text.removeprefix(added_space) for text in as_objects(joined))
+        texts = [text.decode(errors="replace") for text in trimmed]
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
     def _log_probabilities(self) -> np.ndarray:
@@ -118,7 +121,7 @@ class PieceVocabulary:
         return text.encode()
 
     def _index_endings(self) -> None:
-        """Build a trie of the pieces spelled backward, whose first states are the single letters."""
+        """Build a trie of the pieces spelled backward, whose first states are the letters."""
         letters = {letter: at for at, letter in enumerate(sorted(set("".join(self.ids))), 1)}
         moves = {number: number for number in letters.values()}
         pieces = {}
@@ -145,7 +148,6 @@ class Lattice:
 
     def __init__(self, vocabulary: PieceVocabulary, words: pa.Array) -> None:
         self._vocabulary = vocabulary
-        self._edges = np.stack([vocabulary.sizes, vocabulary.scores, vocabulary.shorter], 1).tolist()
         # A node has the number of the character before it; a word starts at the space before it.
         self._codes, spaces = code_points(words)
         self._starts, self._ends = spaces[:-1], spaces[1:] - 1
@@ -161,15 +163,15 @@ class Lattice:
     def best_paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
         """All ways through some words in a row, best first: the score lost, and each word's ids.
 
-        The first is the one in ``ids``. Of equal hypotheses the search follows the furthest, so ties
-        cost no extra work.
+        The first is the one in ``ids``. Of equal hypotheses the search follows the furthest, so
+        ties cost no extra work.
         """
         nodes, owners = [], []
         for place, word in enumerate(words):
             nodes += range(self._starts[word], self._ends[word] + 1)
             owners += [place] * (len(nodes) - len(owners))
         longest, best = self._longest[nodes].tolist(), self._best[nodes].tolist()
-        edges, unknown = self._edges, self._vocabulary.unknown
+        edges, unknown = self._vocabulary.edges, self._vocabulary.unknown
 
         # A hypothesis: its loss once completed, its node, a tie-break, and its pieces as a chain.
         agenda, pushed = [(0, len(nodes) - 1, 0, None)], 0

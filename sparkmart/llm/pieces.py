@@ -65,7 +65,7 @@ def encode_pieces(documents: DataFrame, model_file: str, *, n_best: int = N_BEST
 
 
 def list_segmentations(encoded: DataFrame) -> DataFrame:
-    """A row for each segmentation that was found: ``doc_id``, ``rank`` from 1, ``score``, ``ids``."""
+    """A row for each segmentation: ``doc_id``, ``rank`` from 1, ``score``, ``ids``."""
 
     def apply(ids: Column, edit: Column) -> Column:
         rest = F.slice(ids, edit["start"] + edit["length"] + 1, F.size(ids))
@@ -95,7 +95,9 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.withColumn("text", decode("ids"))
 
 
-def _encode_chunk(chunk: pa.RecordBatch, vocabulary: PieceVocabulary, n_best: int) -> pa.RecordBatch:
+def _encode_chunk(
+    chunk: pa.RecordBatch, vocabulary: PieceVocabulary, n_best: int
+) -> pa.RecordBatch:
     words = _marked_words(chunk["text"], vocabulary)
     lattice = Lattice(vocabulary, words.distinct)
     ids_by_word = lattice.ids.take(words.index)
@@ -143,7 +145,8 @@ def _marked_words(texts: pa.Array, vocabulary: PieceVocabulary) -> Words:
     text_offsets = offsets_of(list(map(len, normalised)))
     octets = np.frombuffer(b"".join(filter(None, normalised)), np.uint8)
     first, second, third = WORD_MARK.encode()
-    marks = np.flatnonzero((octets[:-2] == first) & (octets[1:-1] == second) & (octets[2:] == third))
+    is_mark = (octets[:-2] == first) & (octets[1:-1] == second) & (octets[2:] == third)
+    marks = np.flatnonzero(is_mark)
     is_cut = np.zeros(len(octets) + 1, bool)
     is_cut[marks] = True
     is_cut[marks + len(WORD_MARK.encode())] = False

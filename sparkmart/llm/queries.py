@@ -111,7 +111,9 @@ def packed_pieces(
     tokenizer_file = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = pack_documents(read_documents(spark, data_dir), tokenizer_file, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def _is_in_fold(fold: int, folds: int) -> Column:

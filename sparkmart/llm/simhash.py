@@ -29,7 +29,7 @@ from sparkmart.llm.bloom import BloomFilter
 from sparkmart.llm.columns import constant_array, document_identity, enclose, restore, whole_text
 from sparkmart.operators.components import connected_components
 from sparkmart.operators.joins import lookup
-from sparkmart.sources.scratch import materialize
+from sparkmart.sources.scratch import materialize, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -105,7 +105,7 @@ def fingerprint_links(
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half of the XXH64 hashes of a text's shingles, as a signed long.
+    """The bits set in over half of the XXH64 hashes of a text's shingles, as a signed long.
 
     A to Z are lower-cased. A text of too few words is one shingle.
     """
@@ -137,14 +137,16 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _groups(marked: DataFrame, max_distance: int) -> DataFrame:
-    """Each ``fingerprint`` in a group of several rows, its ``first`` identity and ``group_size``."""
+    """Each ``fingerprint`` in a group of several, its ``first`` identity and ``group_size``."""
+    by_fingerprint = marked.groupBy("fingerprint")
     classes = materialize(
-        marked.groupBy("fingerprint").agg(F.min("identity").alias("own"), F.count("*").alias("rows"))
+        by_fingerprint.agg(F.min("identity").alias("own"), F.count("*").alias("rows"))
     )
     links = fingerprint_links(classes.select("fingerprint"), max_distance)
     roots = connected_components(links, "fingerprint", "other").toDF("fingerprint", "root")
     grouped = classes.join(roots, "fingerprint", "left").where("root IS NOT NULL OR rows > 1")
     rooted = materialize(grouped.withColumn("root", F.coalesce("root", "fingerprint")))
+    release(classes)
     totals = rooted.groupBy("root").agg(
         F.min("own").alias("first"), F.sum("rows").alias("group_size")
     )

@@ -35,7 +35,8 @@ WITH numbered AS MATERIALIZED (
     HAVING count(*) >= 10
 ), cleaned AS (
     SELECT row_id,
-           coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (is_removed IS NULL), '') AS text,
+           coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (is_removed IS NULL), '')
+               AS text,
            count(is_removed) AS removed_lines
     FROM lines LEFT JOIN boilerplate USING (content)
     GROUP BY row_id

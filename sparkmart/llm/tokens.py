@@ -22,7 +22,7 @@ _SPACING_PROBE = " One two,  three's\t4 5\n\nsix-(7) \r\n élan . \x0b! \x0c語
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in ``folder``, by default the one named in ``TOKENIZER_DIR``."""
+    """The path of a vocabulary file in ``folder``, by default that of ``TOKENIZER_DIR``."""
     return str(Path(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name))
 
 

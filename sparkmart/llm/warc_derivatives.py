@@ -52,8 +52,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     """A ``metadata`` record for every response, and a ``conversion`` for each that has a text.
 
     Those are the successful responses with HTML or plain text, read whole at any length. Besides
-    ``header`` and ``block``, a row has ``record_type``, ``record_id``, ``refers_to``, ``target_uri``
-    and ``digests_match``: whether the source's SHA-1 digests are right, or null if it states none.
+    ``header`` and ``block``, a row has ``record_type``, ``record_id``, ``refers_to``,
+    ``target_uri`` and ``digests_match``: whether the source's SHA-1 digests are right, or null if
+    it states none.
 
     Records of other types, and rows with a null header, give nothing. A null block is empty, and
     like any that is not HTTP gets only its metadata. A repeated record gives the same records
@@ -101,6 +102,7 @@ def _derive(header: str, block: bytes) -> Iterator[_Derived]:
     stated = {part: source.get(f"warc-{part.lower()}-digest", "") for part in ("Block", "Payload")}
     comparable = [part for part in actual if len(stated[part]) == len(actual[part])]
     matches = [stated[part].upper() == actual[part].upper() for part in comparable]
+    verdict = all(matches) if matches else None
     refers_to, target = source.get("warc-record-id"), source.get("warc-target-uri")
 
     def derived(record_type: str, content_type: str, content: str, sibling: str | None) -> _Derived:
@@ -118,7 +120,7 @@ def _derive(header: str, block: bytes) -> Iterator[_Derived]:
             "WARC-Source-Payload-Digest": stated["Payload"] or actual.get("Payload"),
             "Content-Type": content_type,
         }
-        verdict, own_header = all(matches) if matches else None, format_header(own_fields, own_block)
+        own_header = format_header(own_fields, own_block)
         return _Derived(record_type, record_id, refers_to, target, verdict, own_header, own_block)
 
     text = None

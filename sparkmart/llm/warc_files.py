@@ -28,7 +28,7 @@ RECORDS_PER_FILE = 20_000
 _END_OF_PART = b"\r\n\r\n"
 _FIELD = re.compile(r"^([^\s:]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
+_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,9})\s*$", re.IGNORECASE | re.MULTILINE)
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 _GZIP_WINDOW = 31
 
@@ -62,7 +62,7 @@ def labelled_digest(content: bytes) -> str:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the ``*.warc*`` files at ``path``: ``file``, ``header``, ``block``, ``problem``.
+    """The ``file``, ``header`` and ``block`` of all records in the ``*.warc*`` files at ``path``.
 
     Files may be plain or gzipped. A task holds one file as it is stored, 2 GB at most, and unpacks
     it record by record. Damage never stops the job or passes unseen: it gives a row that has only
@@ -109,7 +109,8 @@ def write_warc(
 
     gap, block = F.lit(_END_OF_PART), F.coalesce("block", F.lit(b""))
     whole = F.concat(F.col("header").cast("binary"), gap, block, gap).alias("record")
-    members = records.where("header IS NOT NULL").select(whole).mapInArrow(compress, "member binary")
+    written = records.where("header IS NOT NULL").select(whole)
+    members = written.mapInArrow(compress, "member binary")
     sink = members.select(F.col("member").cast("string")).write
     sink.option("maxRecordsPerFile", records_per_file).text(str(folder), "none", lineSep="\x00")
 
@@ -121,7 +122,7 @@ def write_warc(
 def _open_member(record: bytes, level: int) -> bytes:
     """A gzip member less its last byte, a zero, which the text sink adds as its line separator."""
     member = zlib.compress(record, level, _GZIP_WINDOW)
-    # The last byte is the top one of the size. After a record of 16 MB, an empty member has the zero.
+    # That is the size's top byte. From 16 MB on it is not zero, so an empty member follows.
     return (member + zlib.compress(b"", level, _GZIP_WINDOW) if member[-1] else member)[:-1]
 
 

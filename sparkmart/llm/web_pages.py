@@ -120,12 +120,12 @@ def _plain(parts: list[str]) -> str:
 
 
 def _unescape(text: str) -> str:
-    return unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _attributes(text: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(text)
-    return {name.lower(): _unescape(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): _unescape("".join(value)) for name, *value in found}
 
 
 def _join_chunks(payload: bytes) -> bytes:
@@ -151,6 +151,6 @@ def _decode(body: bytes, content_type: str) -> str:
     """Decode by the header's charset, or else the one that the page declares, or else as UTF-8."""
     declared = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
-        return body.decode(declared[1] if declared else "utf-8", "replace").removeprefix("﻿")
+        return body.decode(declared[1] if declared else "utf-8", "replace").removeprefix("\ufeff")
     except (LookupError, ValueError):
         return body.decode(errors="replace")

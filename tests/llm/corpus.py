@@ -30,7 +30,7 @@ ODD_ROWS = [
     (5, PLAIN),
     (5, PLAIN),
     (6, PLAIN.replace(" ", " \t", 2)),
-    (7, "Ünïcödé ÉCOLE no-break 語言 🙂 \x00 end\x0bvertical\x1cseparator"),
+    (7, "Ünïcödé ÉCOLE\u00a0no-break 語言 🙂 \x00 end\x0bvertical\x1cseparator"),
     (7, "same id, other text"),
     (None, "a text without an id"),
     (None, PLAIN),

@@ -27,7 +27,8 @@ def test_sites_count_and_repeats_do_not(spark):
         (4, " accept cookies\r\n\ntwo sites\nAccept cookies", "b"),
         (5, "accept cookies", None),
     ]
-    cleaned = boilerplate.remove_boilerplate(documents(spark, rows, "host"), site="host", min_sites=3)
+    hosted = documents(spark, rows, "host")
+    cleaned = boilerplate.remove_boilerplate(hosted, site="host", min_sites=3)
     assert keyed(cleaned, "doc_id", "text removed_lines") == {
         1: ("first\n\nour motto", 2),
         2: ("our motto\n\ntwo sites\n", 0),
@@ -45,7 +46,8 @@ def test_merged_rough_sketches_still_give_the_exact_lines(spark):
     )
     lines = lines.where("site < line_hash").withColumn("site_hash", F.xxhash64("site", "line_hash"))
     crawls = lines.where("site < 700"), lines.where("site > 300")
-    sketches = boilerplate.merge_line_spread(*[boilerplate.sketch_line_spread(c, 8) for c in crawls])
+    by_crawl = [boilerplate.sketch_line_spread(crawl, 8) for crawl in crawls]
+    sketches = boilerplate.merge_line_spread(*by_crawl)
     estimates = dict(sketches.select("line_hash", F.hll_sketch_estimate("sites")).collect())
     assert any((estimates[sites] >= 1000) != (sites >= 1000) for sites in spreads)
 

@@ -21,7 +21,7 @@ def test_the_corpus_is_grouped_as_the_sql_says(spark, small_dir, stated, runs_py
 
 
 def test_only_the_length_of_ascii_spacing_is_ignored(spark):
-    texts = ["a b", "a\t\r\n b", "a\x0cb", " a b", "\n\na b", "A b", "a b", "ab", None, ""]
+    texts = ["a b", "a\t\r\n b", "a\x0cb", " a b", "\n\na b", "A b", "a\u00a0b", "ab", None, ""]
     groups = exact_duplicate_groups(documents(spark, enumerate(texts)))
     assert keyed(groups, "doc_id", "keep_id") == dict(enumerate([0, 0, 0, 3, 3, 5, 6, 7, 8, 8]))
 

@@ -53,7 +53,8 @@ def test_overlapping_parts_merge_into_the_sketch_of_the_whole(spark):
     parts = [(1, " ".join(words[at : at + 104])) for at in range(0, len(words) - 4, 100)]
     wholes = [(1, LONG_TEXT), (2, None), (None, PLAIN)]
     sketched = fingerprints.fingerprint_documents(documents(spark, [*parts, *wholes[1:] * 2]))
-    expected = keyed(fingerprints.fingerprint_documents(documents(spark, wholes)), "doc_id", "sketch")
+    of_wholes = fingerprints.fingerprint_documents(documents(spark, wholes))
+    expected = keyed(of_wholes, "doc_id", "sketch")
     assert keyed(fingerprints.merge_parts(sketched, ["doc_id"]), "doc_id", "sketch") == expected
 
     halves = [fingerprints.sketch(F.lit(" ".join(part))) for part in (words[:904], words[900:])]

@@ -51,7 +51,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 700)
     random, path = Random(5), tokens.tokenizer_path(name)
-    parts = [*"ab É İΣ'.1\n\t\x0b\x1c\x00 ́ 語🙂", "'s", "<|endoftext|>", "word"]
+    parts = [*"ab É İΣ'.1\n\t\x0b\x1c\x00\u00a0\u0301\u2028語🙂", "'s", "<|endoftext|>", "word"]
     encoder = tokens.TextEncoder(Tokenizer.from_file(path).to_str())
     for _ in range(4):
         texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(150)]
@@ -71,8 +71,10 @@ def test_every_id_of_the_corpus_lies_in_one_piece(spark, small_dir, corpus, word
 
 def test_neighbours_share_their_topic_however_the_input_is_partitioned(spark, word_file):
     random = Random(6)
-    topics = [["".join(random.choices("abcdefghiklmnoprstu", k=4)) for _ in range(25)] for _ in range(6)]
-    rows = documents(spark, [(at, " ".join(random.choices(topics[at % 6], k=200))) for at in range(300)])
+    words = ["".join(random.choices("abcdefghiklmnoprstu", k=4)) for _ in range(150)]
+    topics = [words[start : start + 25] for start in range(0, 150, 25)]
+    texts = [" ".join(random.choices(topics[at % 6], k=200)) for at in range(300)]
+    rows = documents(spark, enumerate(texts))
     pieces = _in_stream_order(pack_documents(rows, word_file, 2), 4096)
     assert np.mean([a.doc_id % 6 == b.doc_id % 6 for a, b in pairwise(pieces)]) > 0.85
     assert_same_rows(pack_documents(rows.repartition(2), word_file, 2), pieces)

@@ -105,5 +105,6 @@ def test_odd_rows_and_empty_tables(spark, odd, nothing, model_file):
 def test_any_ids_can_be_decoded(spark, model_file):
     lone_byte = 3 + 0xC3
     lists = [None, [], [1, 2], [lone_byte], [-1], [32_000], [None]]
-    decoded = decode_pieces(spark.createDataFrame(zip(lists), "ids array<int>").coalesce(1), model_file)
-    assert [row.text for row in decoded.collect()] == [None, "", "", "�", *["⁇ "] * 3]
+    encoded = spark.createDataFrame(zip(lists), "ids array<int>").coalesce(1)
+    decoded = decode_pieces(encoded, model_file)
+    assert [row.text for row in decoded.collect()] == [None, "", "", "\ufffd", *["⁇ "] * 3]

@@ -49,7 +49,8 @@ def test_skewed_keys_are_sorted_and_cut_as_evenly_as_whole_rows_allow(spark):
 
 def test_shards_are_even_though_a_third_of_the_rows_are_copies(spark, tmp_path):
     random = Random(4)
-    texts = [prose(random, random.randrange(20)) if at % 3 else "copy " * 20 for at in range(15_000)]
+    copy = "copy " * 20
+    texts = [prose(random, random.randrange(20)) if at % 3 else copy for at in range(15_000)]
     sharded = shard_documents(documents(spark, enumerate(texts)), 5, tolerance=0.002)
     sizes = _shard_bytes(sharded.collect())
     assert sizes == approx(dict.fromkeys(range(5), sizes.total() / 5), rel=0.002)
@@ -62,8 +63,8 @@ def test_the_corpus_is_sharded_whole(spark, small_dir, corpus):
     texts = {doc_id: row["text"].encode() for doc_id, row in corpus.items()}
     expected = [(i, len(text) + 1, zlib.crc32(text), "bytes") for i, text in texts.items()]
     assert_same_rows([row[:4] for row in rows], expected)
-    sizes = _shard_bytes(rows)
-    assert sizes == approx(dict.fromkeys(range(8), sizes.total() / 8), abs=max(r.size for r in rows))
+    sizes, longest = _shard_bytes(rows), max(row.size for row in rows)
+    assert sizes == approx(dict.fromkeys(range(8), sizes.total() / 8), abs=longest)
 
 
 def test_odd_rows_and_empty_tables(odd, nothing):

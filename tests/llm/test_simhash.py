@@ -64,7 +64,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, crowded_buc
     for members in [150, *[3] * 120]:
         centre = random.getrandbits(64)
         for _ in range(members):
-            values.add(centre ^ sum(1 << bit for bit in random.sample(range(64), random.randrange(4))))
+            flipped = random.sample(range(64), random.randrange(4))
+            values.add(centre ^ sum(1 << bit for bit in flipped))
     places = {_signed(value): at for at, value in enumerate(values)}
     rows = spark.createDataFrame([(value,) for value in places], "fingerprint long")
     links = fingerprint_links(rows, distance, crowded_bucket).distinct().collect()
@@ -86,7 +87,7 @@ def test_the_corpus_is_grouped_as_by_brute_force(spark, small_dir, corpus):
 def test_one_document_stays_of_each_group_though_a_third_are_near_copies(spark):
     random = Random(3)
     base = prose(random, 1500)
-    texts = [f"{base} {prose(random, 3)}" if at % 3 == 0 else prose(random, 40) for at in range(450)]
+    texts = [prose(random, 40) if at % 3 else f"{base} {prose(random, 3)}" for at in range(450)]
     firsts = _groups_by_all_pairs(list(map(_fingerprint, texts)), 2)
     kept = drop_near_duplicates(documents(spark, enumerate(texts)))
     assert_same_rows(kept, [(at, texts[at]) for at in set(firsts)])

@@ -123,7 +123,7 @@ _PACKED = gzip.compress("é".encode())
     [
         (b"\xe9", ["content-type: TEXT/HTML;\r\n charset=ISO-8859-1"], "é"),
         (b"<meta charset='latin-1'>\xe9", [], "é"),
-        (b"\xef\xbb\xbf\xe9", [], "�"),
+        (b"\xef\xbb\xbf\xe9", [], "\ufffd"),
         (b"a", ["Content-Type: text/html; charset=nonsense"], "a"),
         (b"<b>  a", ["Content-Type: text/plain"], "<b>  a"),
         (b"2\r\nab\r\n1;x=y\r\nc\r\n0\r\n\r\n", ["Transfer-Encoding: chunked"], "abc"),
@@ -156,8 +156,8 @@ def test_files_make_the_round_trip_as_one_gzip_member_for_each_record(spark, tmp
         assert member.eof
         rest = member.unused_data
     assert len(files) == 2 and list(filter(None, members)) == [_written(*r) for r in records]
-    read = read_warc(spark, tmp_path / "out")
-    found = read.select("header", "block", header_field("warc-type"), header_field("Type"), "problem")
+    fields = header_field("warc-type"), header_field("Type")
+    found = read_warc(spark, tmp_path / "out").select("header", "block", *fields, "problem")
     assert sorted(found.collect()) == [(*record, "response", None, None) for record in records]
 
 
@@ -170,5 +170,6 @@ def test_derivatives_are_built_from_what_is_readable_and_damage_is_counted(spark
     (tmp_path / "in/cut.warc.gz").write_bytes(gzip.compress(good[3]) + gzip.compress(good[4])[:40])
     counts = build_derivatives(spark, tmp_path / "in", tmp_path / "out")
     assert counts == {"wat": 3, "wet": 3, "damaged": 4}
-    assert sorted(row.block for row in read_warc(spark, tmp_path / "out/wet").collect()) == [b"a", b"b", b"d"]
+    texts = read_warc(spark, tmp_path / "out/wet").collect()
+    assert sorted(row.block for row in texts) == [b"a", b"b", b"d"]
     assert list(tmp_path.glob("out/wat/*.warc.wat.gz"))
