@@ -1,8 +1,9 @@
 """Language identification word by word, with a linear-chain conditional random field.
 
-Each line is a chain of words. A word's features are its prefixes and suffixes, its character
-n-grams, and which languages count it among their most frequent words. Learned transitions carry a
-language across the words that several share, and forward-backward gives each word's probabilities.
+Each line is a chain of words; a line of over a thousand words is several. A word's features are its
+prefixes and suffixes, its character n-grams, and which languages count it among their most frequent
+words. Learned transitions carry a language across the words that several share, and
+forward-backward gives each word's probabilities.
 
 Corpora label documents, not words. So the field is trained on short runs of words from labelled
 documents, spliced at random into lines that switch between languages.
@@ -46,6 +47,7 @@ MAX_LANGUAGES = 256
 # Below a half, so that a text in two languages stays and only a jumble goes.
 MIN_SCORE = 0.4
 
+_LONGEST_CHAIN = 1000
 _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
 _FEATURE_BITS = 17
@@ -71,7 +73,7 @@ class LanguageTagger:
         lines = pc.split_pattern(texts, "\n")
         words = _lettered_words(lines.flatten())
         scores = _features(words.distinct, self.lexicons).scores(self.weights)[words.index]
-        marginals, _ = crf.forward_backward(scores, self.transitions, crf.Chains(words.counts))
+        marginals, _ = crf.forward_backward(scores, self.transitions, _chains(words.counts))
         per_text = np.diff(offsets_of(words.counts)[lines.offsets.to_numpy()])
         return words._replace(counts=per_text), marginals
 
@@ -187,6 +189,12 @@ def _prevailing(texts: pa.Array, model: LanguageTagger) -> pa.StructArray:
     return pa.StructArray.from_arrays([names, pa.array(shares)], ["language", "share"])
 
 
+def _chains(line_lengths: np.ndarray) -> crf.Chains:
+    pieces = line_lengths // _LONGEST_CHAIN + 1
+    remaining = np.repeat(line_lengths, pieces) - places_in(pieces) * _LONGEST_CHAIN
+    return crf.Chains(np.minimum(remaining, _LONGEST_CHAIN))
+
+
 def _lettered_words(texts: pa.Array) -> Words:
     raw = split_words(texts)
     stripped = pc.replace_substring_regex(pc.utf8_lower(raw.distinct), r"[^\pL\pM]+", "")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
+from heapq import heappop, heappush, nsmallest
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ NO_ALTERNATIVE = np.iinfo(np.int64).max
 # As in SentencePiece, a character without a piece scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10
 _NONE = -1
+# Array operations pay off only while more words than this are still under way.
+_FEW_WORDS = 16
 
 
 class PieceVocabulary:
@@ -160,8 +162,8 @@ class Lattice:
         self.scores = self._best[self._ends]
         self.gaps = np.minimum.reduceat(leads[nodes], offsets[:-1])
 
-    def best_paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """All ways through some words in a row, best first: the score lost, and each word's ids.
+    def best_paths(self, words: Sequence[int], count: int) -> Iterator[tuple[int, list[list[int]]]]:
+        """The ``count`` best ways through some words: the score lost, and each word's ids.
 
         The first is the one in ``ids``. Of equal hypotheses the search follows the furthest, so
         ties cost no extra work.
@@ -175,7 +177,10 @@ class Lattice:
 
         # A hypothesis: its loss once completed, its node, a tie-break, and its pieces as a chain.
         agenda, pushed = [(0, len(nodes) - 1, 0, None)], 0
-        while agenda:
+        while agenda and count:
+            if len(agenda) > 16 * count:
+                # Every hypothesis completes at exactly its loss, so no others can be needed.
+                agenda = nsmallest(count, agenda)
             loss, at, _, path = heappop(agenda)
             if at and owners[at] != owners[at - 1]:
                 at -= 1
@@ -195,6 +200,7 @@ class Lattice:
                     else:
                         ids[owners[end]].append(piece)
                 yield loss, ids
+                count -= 1
 
     def _forward(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """At each node: the best score, its last piece, and its lead over any other last piece."""
@@ -203,7 +209,9 @@ class Lattice:
         last_pieces, leads = self._longest.copy(), np.full(len(best), NO_ALTERNATIVE)
         lengths = self._ends - self._starts
         longest_first = self._starts[np.argsort(-lengths, kind="stable")]
-        for step, width in enumerate(runs_longer_than(lengths), 1):
+        widths = runs_longer_than(lengths)
+        together = int((widths > _FEW_WORDS).sum())
+        for step, width in enumerate(widths[:together], 1):
             nodes = longest_first[:width] + step
             pieces = self._longest[nodes]
             best[nodes] = best[nodes - sizes[pieces]] + scores[pieces]
@@ -214,8 +222,21 @@ class Lattice:
                 leads[nodes] = np.where(wins, gains, np.minimum(leads[nodes], -gains))
                 best[nodes[wins]] += gains[wins]
                 last_pieces[nodes[wins]] = pieces[wins]
+        for word in np.flatnonzero(lengths > together):
+            for node in range(self._starts[word] + together + 1, self._ends[word] + 1):
+                best[node], last_pieces[node], leads[node] = self._best_arrival(node, best)
         return best, last_pieces, leads
 
+    def _best_arrival(self, node: int, best: np.ndarray) -> tuple[int, int, int]:
+        """The forward step for a single node."""
+        arrivals, piece = [], self._longest.item(node)
+        while piece != _NONE:
+            size, score, shorter = self._vocabulary.edges[piece]
+            arrivals.append((best.item(node - size) + score, size, piece))
+            piece = shorter
+        (total, _, last_piece), *others = sorted(arrivals, reverse=True)
+        return total, last_piece, total - others[0][0] if others else NO_ALTERNATIVE
+
     def _best_nodes(self, last_pieces: np.ndarray) -> np.ndarray:
         """The nodes at which the pieces of the best segmentations end, in order."""
         is_passed = np.zeros(len(last_pieces), bool)

@@ -9,7 +9,6 @@ backward search visits just those, and still finds exactly the N best.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -129,7 +128,7 @@ def _alternatives(
     close = np.flatnonzero(gaps <= np.sort(gaps)[:wanted][-1])
     chosen = np.sort(close[np.argsort(gaps[close], kind="stable")[:wanted]])
     starts = (id_offsets[chosen] - id_offsets[0]).tolist()
-    (_, best), *others = islice(lattice.best_paths(words[chosen].tolist()), wanted + 1)
+    (_, best), *others = lattice.best_paths(words[chosen].tolist(), wanted + 1)
     return [
         (
             (best_score - loss) * SCORE_UNIT,

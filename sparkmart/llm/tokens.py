@@ -15,7 +15,7 @@ from sparkmart.llm.batches import as_lists, as_objects, join_lists, offsets_of,
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_BYTES = 64 * 2**20
 _TEXTS_AT_ONCE = 64
 # A tokenizer that keeps any trace of spacing gives other ids for this text than for its words.
 _SPACING_PROBE = " One two,  three's\t4 5\n\nsix-(7) \r\n élan . \x0b! \x0c語 "
@@ -29,8 +29,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    Many tokenizers drop white space and treat every word on its own. For those, the ids of the
-    first two million distinct words are remembered, and only new words reach the tokenizer.
+    Many tokenizers drop white space and treat every word on its own. For those, words are
+    remembered with their ids for as long as there is room, and only new ones reach the tokenizer.
     """
 
     def __init__(self, definition: str) -> None:
@@ -60,7 +60,7 @@ class TextEncoder:
         places[places < 0] = len(self._words) + np.arange(len(new_words))
 
         ids = pa.concat_arrays([self._ids, self._tokenize(as_objects(new_words))])
-        if len(ids) <= _REMEMBERED_WORDS:
+        if ids.nbytes + self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
 

@@ -17,9 +17,9 @@ CLASHING_NAMES = (
 ).split()
 
 PLAIN = "the quiet harbour wakes when the first boats come home"
-LONG_TEXT = "\n".join(
-    " ".join(f"w{line * word % 4001}" for word in range(1, 61)) for line in range(1, 701)
-)
+# Many lines, then one very long line, then one very long word.
+_LINES = [" ".join(f"w{line * word % 4001}" for word in range(1, 61)) for line in range(1, 701)]
+LONG_TEXT = "\n".join([*_LINES[:300], " ".join(_LINES[300:]), "an" * 30_000])
 
 # Nulls, empty and very long texts, ties, a repeated row, a repeated id, and extreme ids.
 ODD_ROWS = [

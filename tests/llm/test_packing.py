@@ -49,7 +49,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 700)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 15_000)
     random, path = Random(5), tokens.tokenizer_path(name)
     parts = [*"ab É İΣ'.1\n\t\x0b\x1c\x00\u00a0\u0301\u2028語🙂", "'s", "<|endoftext|>", "word"]
     encoder = tokens.TextEncoder(Tokenizer.from_file(path).to_str())
