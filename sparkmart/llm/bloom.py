@@ -1,16 +1,14 @@
 """Bloom filters that are built by aggregation and probed by a broadcast join, all in the JVM.
 
-A key sets four cells of one 64-bit word, one in each quarter of it, so a probe is a single lookup.
-A filter is first laid out with ample room, which costs nothing because only the cells in use exist
-as rows. It is then folded to the size that those cells need, but never beyond ``max_bytes``. A
-filter that is too small for its keys lets more rows through in vain, and still misses none.
+A key sets four bits of one 64-bit word, one in each quarter of it, so a probe is a single lookup.
+A filter is first laid out with ample room, which costs nothing because only the words in use exist
+as rows. It is then folded to the size that its bits need, but never beyond ``max_bytes``. A filter
+that is too small for its keys lets more rows through in vain, and still misses none.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +19,10 @@ MAX_FILTER_BYTES = 32 * 2**20
 
 _WORD_BITS = 64
 _QUARTERS = 4
-# So much room that only one cell in 64 is counted twice by chance.
-_COUNTING_WORDS_PER_ROW = 4
-# A folded filter has at most one bit in eight set, which about one stranger in 500 passes.
-_SET_CELLS_PER_WORD = 8
+# So much room that only one key in 500 shares its word with two others.
+_FIRST_WORDS_PER_ROW = 16
+# Folding leaves at most about two keys in a word, which one stranger in 500 passes.
+_KEYS_PER_WORD = 2
 
 
 @dataclass(frozen=True)
@@ -38,7 +36,7 @@ class BloomFilter:
     def of_keys(cls, rows: DataFrame, key: str, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
         """The filter of all values in the column ``key``."""
         size = _words_within(max_bytes)
-        return cls._folded(_cells(rows, key, size), size)
+        return cls._folded(_entries(rows, key, size), size)
 
     @classmethod
     def of_repeats(
@@ -46,47 +44,47 @@ class BloomFilter:
     ) -> BloomFilter:
         """The filter of the values that occur more than once in the column ``key``.
 
-        All values are added to a counting filter, whose counters merge by addition. A repeated
-        value counts each of its cells at least twice, so those cells make up the result.
+        All values are entered into a first filter, and the bits that may have been set twice make
+        up the second. Each word keeps its entries' number, union and parity, all of which merge
+        across tasks. They tell those bits exactly for up to two entries; with more, any may be.
         """
-        size = _power_of_two(rows.count() * _COUNTING_WORDS_PER_ROW)
-        counters = _cells(rows, key, size).groupBy("word", "bit").count()
-        twice = counters.where(F.col("count") > 1).drop("count")
-        return cls._folded(twice, min(size, _words_within(max_bytes)))
+        size = _power_of_two(rows.count() * _FIRST_WORDS_PER_ROW)
+        seen = F.bit_or("bits")
+        again = F.when(F.count("*") > 2, seen).otherwise(seen.bitwiseXOR(F.bit_xor("bits")))
+        words = _entries(rows, key, size).groupBy("word").agg(again.alias("bits"))
+        return cls._folded(words.where(F.col("bits") != 0), min(size, _words_within(max_bytes)))
 
     @classmethod
-    def _folded(cls, cells: DataFrame, max_size: int) -> BloomFilter:
-        with materialized(cells) as stored:
-            size = min(_power_of_two(stored.count() // _SET_CELLS_PER_WORD), max_size)
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
-            words = stored.groupBy((F.col("word") % size).alias("word"))
-            return cls(materialize(words.agg(F.bit_or(bit).alias("bits"))), size)
+    def _folded(cls, words: DataFrame, max_size: int) -> BloomFilter:
+        with materialized(words) as stored:
+            size = min(_power_of_two(stored.count() // _KEYS_PER_WORD), max_size)
+            folded = stored.groupBy((F.col("word") % size).alias("word"))
+            return cls(materialize(folded.agg(F.bit_or("bits").alias("bits"))), size)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``key`` may be in the filter, and the others. Neither is shuffled."""
         words = F.broadcast(self.words.toDF("_word", "_bits"))
         probed = rows.join(words, _word(key, self.size) == F.col("_word"), "left")
-        are_set = [F.bit_get(F.coalesce("_bits", F.lit(0)), bit) == 1 for bit in _bits(key)]
-        passes = reduce(and_, are_set)
+        passes = _bits(key).bitwiseAND(F.bitwise_not(F.zeroifnull("_bits"))) == 0
         return tuple(probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
 
 
-def _cells(rows: DataFrame, key: str, size: int) -> DataFrame:
-    return rows.select(_word(key, size).alias("word"), F.explode(F.array(*_bits(key))).alias("bit"))
+def _entries(rows: DataFrame, key: str, size: int) -> DataFrame:
+    return rows.select(_word(key, size).alias("word"), _bits(key).alias("bits"))
 
 
 def _word(key: str, size: int) -> Column:
     return F.xxhash64(key).bitwiseAND(size - 1)
 
 
-def _bits(key: str) -> list[Column]:
-    """A cell in each quarter, from the hash's top 16 bits; the word comes from its lowest."""
-    width = _WORD_BITS // _QUARTERS
-    digits = [F.shiftright(F.xxhash64(key), 48 + 4 * quarter) for quarter in range(_QUARTERS)]
-    return [
-        digit.bitwiseAND(width - 1).cast("int") + quarter * width
-        for quarter, digit in enumerate(digits)
-    ]
+def _bits(key: str) -> Column:
+    """A bit in each quarter, chosen by the hash's top 16 bits; the word comes from its lowest."""
+    width, bits = _WORD_BITS // _QUARTERS, F.lit(0)
+    for quarter in range(_QUARTERS):
+        digit = F.shiftright(F.xxhash64(key), 48 + 4 * quarter).bitwiseAND(width - 1)
+        place = digit.cast("int") + quarter * width
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return bits
 
 
 def _power_of_two(at_least: int) -> int:

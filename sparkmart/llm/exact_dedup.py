@@ -1,6 +1,6 @@
 """Exact deduplication by two-pass Bloom filtering.
 
-The first pass counts the digests of all texts in a Bloom filter and keeps the cells that were hit
+The first pass enters the digests of all texts into a Bloom filter and keeps the bits that were set
 twice. The second pass probes that filter. Only the rows that may have a copy are shuffled and
 grouped by their full digest; all others pass straight through. Everything runs in the JVM.
 
