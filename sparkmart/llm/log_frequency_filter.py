@@ -58,20 +58,25 @@ class LogFrequencyFilter:
                 bits[places] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
-    def query(self, stored: bytes, keys: np.ndarray) -> np.ndarray:
-        """The count of each key, as far as repeated membership probes can tell."""
+    def query(
+        self, stored: bytes, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray
+    ) -> np.ndarray:
+        """The count of each key, as far as repeated membership probes can tell.
+
+        ``stored`` may hold many filters; each key comes with the start and the size of its own.
+        """
         octets = np.frombuffer(stored, np.uint8)
         levels, climbing, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(climbing):
             levels[climbing] = level
             level += 1
-            present = np.ones(len(climbing), np.uint8)
-            for places in self._places(keys[climbing], level, 8 * len(octets)):
-                present &= octets[places >> 3] >> (places & 7).astype(np.uint8)
+            present, own_starts = np.ones(len(climbing), np.uint8), starts[climbing]
+            for places in self._places(keys[climbing], level, 8 * sizes[climbing]):
+                present &= octets[own_starts + (places >> 3)] >> (places & 7).astype(np.uint8)
             climbing = climbing[present.view(bool)]
         return self.counts(levels)
 
-    def _places(self, keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    def _places(self, keys: np.ndarray, level: int, size: np.ndarray | int) -> Iterator[np.ndarray]:
         """The bits of each key's entry for a level, by double hashing."""
         hashes = scramble(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
         point, stride = hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32)

@@ -2,8 +2,9 @@
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token,
 which also stands before a text's first word. N-grams are known by 64-bit hashes. Tasks count them a
-chunk of text at a time and send each range of hashes to the shard that owns it. A shard adds them up
-and builds its own part of the filter, so no n-gram is pruned and no task holds more than a shard.
+chunk of text at a time and send each range of hashes to the shard that owns it. A shard adds them
+up and builds its own part of the filter, so no n-gram is pruned and no task holds more than a
+shard.
 
 A token's probability starts as its add-half share of all tokens. Each longer context then blends in
 its relative frequency of the token, with a weight that grows with how often the context was seen.
@@ -42,8 +43,8 @@ from sparkmart.llm.sharded_lookup import (
 from sparkmart.sources.scratch import materialize
 
 ORDER = 2
-# A shard receives the n-grams of one order from about this much text: a million or two.
-SHARD_BYTES = 16 * 2**20
+# A shard receives the n-grams of one order from about this much text: a million or so.
+SHARD_BYTES = 8 * 2**20
 
 # No word holds a space, so none has this hash.
 _END = xxhash.xxh3_64_intdigest(b" ")
@@ -111,7 +112,7 @@ def fit_ngram_model(
         shard = {
             "shard": received["shard"][0].as_py(),
             "filter": layout.build(keys, counts),
-            "word_counts": np.stack([keys[is_word], counts[is_word]]).tobytes(),
+            "word_counts": np.stack([keys[is_word], counts[is_word]], axis=1).tobytes(),
             "words": int(is_word.sum()),
             "tokens": int(counts[is_word].sum()),
             "quantised_tokens": float(layout.counts(layout.levels(counts[is_word])).sum()),
@@ -222,12 +223,16 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(keys), lengths
 
 
-def _exact_counts(stored: bytes, keys: np.ndarray) -> np.ndarray:
-    known, counts = np.frombuffer(stored, np.uint64).reshape(2, -1)
-    if not len(known):
-        return np.zeros(len(keys))
-    places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return counts[places] * (known[places] == keys)
+def _exact_counts(
+    stored: bytes, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
+    """A binary search for each key among the sorted pairs of hash and count in its shard."""
+    pairs = np.frombuffer(stored, [("hash", np.uint64), ("count", np.uint64)])
+    places, left = starts // pairs.itemsize, sizes // pairs.itemsize
+    while (half := left >> 1).any():
+        places += half * (pairs["hash"][places + half] <= keys)
+        left -= half
+    return pairs["count"][places] * (pairs["hash"][places] == keys)
 
 
 def _sum_by_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Giving tasks the values of the keys in their texts, from a table that grows with the corpus.
 
-The table is cut into shards by ranges of its 64-bit keys. While its measured size allows, all shards
-are broadcast and nothing is shuffled. Beyond that, the keys travel instead: each block of documents
-asks each shard once for each distinct key, so a frequent key is no hotter than a rare one. Both ways
-give the same values.
+The table is cut into shards by ranges of its 64-bit keys. While its measured size allows, all
+shards are broadcast and nothing is shuffled. Beyond that, the keys travel instead: each block of
+documents asks each shard once for each distinct key, so a frequent key is no hotter than a rare
+one. Both ways give the same values.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from sparkmart.llm.batches import (
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
+# A worker that holds all shards has little room left, and a text's keys are larger than the text.
+_TEXT_BYTES_AT_ONCE = 2**20
+
 
 class Scorer(Protocol):
     """Work on some documents that needs the value of each of its ``keys``."""
@@ -40,7 +43,7 @@ class Scorer(Protocol):
 
 def split_by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards that some ascending keys fall into, and the offsets of their runs."""
-    numbers = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+    numbers = _shard_numbers(keys, shards)
     starts = np.flatnonzero(np.diff(numbers, prepend=-1))
     return numbers[starts], np.append(starts, len(keys))
 
@@ -57,12 +60,13 @@ class ShardedTable:
     Attributes:
         rows: Each ``shard`` with its binary ``content``.
         shards: How many ranges the keys are cut into.
-        probe: The values of some keys in the content of their shard.
+        probe: Takes some contents end to end, the start and size of each key's, and the keys, and
+            gives their values.
     """
 
     rows: DataFrame
     shards: int
-    probe: Callable[[bytes, np.ndarray], np.ndarray]
+    probe: Callable[[bytes, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
     def score(
         self,
@@ -80,18 +84,18 @@ class ShardedTable:
         self, texts: DataFrame, scorer: Callable[[pa.RecordBatch], Scorer], schema: str
     ) -> DataFrame:
         shards, probe = self.shards, self.probe
-        contents = dict(self.rows.toLocalIterator(prefetchPartitions=True))
-        shared = texts.sparkSession.sparkContext.broadcast(contents)
+        contents, extents = bytearray(), np.zeros((shards, 2), np.int64)
+        for shard, content in self.rows.toLocalIterator():
+            extents[shard] = len(contents), len(content)
+            contents += content
+        shared = texts.sparkSession.sparkContext.broadcast((contents, extents))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for work in map(scorer, in_chunks(batches)):
+            stored, by_shard = shared.value
+            for work in map(scorer, in_chunks(batches, limit=_TEXT_BYTES_AT_ONCE)):
                 keys, places = np.unique(work.keys, return_inverse=True)
-                values = np.zeros(len(keys))
-                numbers, offsets = split_by_shard(keys, shards)
-                for shard, run in zip(numbers, map(slice, offsets, offsets[1:])):
-                    if shard in shared.value:
-                        values[run] = probe(shared.value[shard], keys[run])
-                yield work.finish(values[places])
+                by_key = by_shard.take(_shard_numbers(keys, shards), axis=0)
+                yield work.finish(_look_up(probe, stored, by_key, keys)[places])
 
         return texts.mapInArrow(score, schema)
 
@@ -108,9 +112,10 @@ class ShardedTable:
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
             keys = from_blobs(requests["keys"], np.uint64)
-            values = probe(shard["content"][0].as_py(), keys) if shard else np.zeros(len(keys))
+            content = b"".join(as_objects(shard["content"]))
+            values = _look_up(probe, content, np.tile([0, len(content)], (len(keys), 1)), keys)
             lengths = [len(blob) // keys.itemsize for blob in as_objects(requests["keys"])]
-            found = as_blobs(values.astype(np.float64), offsets_of(lengths))
+            found = as_blobs(values, offsets_of(lengths))
             return requests.drop_columns("keys").append_column("values", found)
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -127,5 +132,15 @@ class ShardedTable:
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
+def _shard_numbers(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+
+
+def _look_up(probe: Callable, contents: bytes, extents: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    values, has_shard = np.zeros(len(keys)), extents[:, 1] > 0
+    values[has_shard] = probe(contents, *extents.T.compress(has_shard, axis=1), keys[has_shard])
+    return values
+
+
 def _one_batch(table: pa.Table) -> pa.RecordBatch:
     return table.combine_chunks().to_batches()[0]

@@ -37,9 +37,10 @@ def test_the_filter_never_counts_low_and_seldom_high():
     counts = random.zipf(2.5, len(keys))
     stored, quantised = layout.build(keys, counts), layout.counts(layout.levels(counts))
     assert quantised == approx(counts, rel=layout.base**0.5 - 1)
-    assert (layout.query(stored, keys) >= quantised).all()
-    assert (layout.query(stored, keys) > quantised).mean() < 0.015
-    assert (layout.query(stored, strangers) > 0).mean() < 0.015
+    extent = np.full(len(keys), 3), np.full(len(keys), len(stored))
+    found, imagined = (layout.query(b"..." + stored, *extent, each) for each in (keys, strangers))
+    assert (found >= quantised).all()
+    assert (found > quantised).mean() < 0.015 and (imagined > 0).mean() < 0.015
     assert len(stored) < 2 * len(keys)
 
 
@@ -54,11 +55,12 @@ def test_a_roomy_filter_scores_as_the_quantised_counts_do(spark, max_broadcast_b
         exact.update(tuple(tokens[end - n : end]) for end in ends for n in (1, 2, 3) if n <= end)
     counts = Counter(dict(zip(exact, layout.counts(layout.levels(list(exact.values()))))))
     singles = [count for ngram, count in counts.items() if len(ngram) == 1]
+    denominator = round(sum(singles)) + 0.5 * (len(singles) + 1)
 
     def score(text: str) -> float:
         tokens, total = (_END, *_tokens(text)), 0
         for end in range(2, len(tokens) + 1):
-            chance = (counts[tokens[end - 1 : end]] + 0.5) / (round(sum(singles)) + len(singles) / 2 + 0.5)
+            chance = (counts[tokens[end - 1 : end]] + 0.5) / denominator
             for ngram in (tokens[end - n : end] for n in (2, 3) if n <= end):
                 if seen := counts[ngram[:-1]]:
                     weight = 0.5 * seen / (seen + 20)
