@@ -30,6 +30,9 @@ _ASKS = "which|what|who|how|show|find|summari[sz]e|rank|list|tell me|give me"
 _OUTSIDE_QUOTES = '(?=[^"]*+(?:"[^"]*+"[^"]*+)*+$)'
 _NEW_CLAUSE = rf'(?:{_ASKS}|{_CHANGES})\b|in the \w+ "'
 _BETWEEN_PARTS = f"(?i)(?:(?<=[?.!;]) |,? and (?={_NEW_CLAUSE})){_OUTSIDE_QUOTES}"
+# A quote inside a quoted value, as in "Boot 12" Pro", is set aside while the text is taken apart.
+_INNER_QUOTE = r'(?<=[^ (])"(?=[^"]*[^ ("]")'
+_QUOTE_STAND_IN = "\N{DOUBLE PRIME}"
 _BOTH = r"(?i)\b(show|list|give me) both ([^.?]+?) and "
 
 _SEARCH = r"(?:articles?|stories|story|news) (?:(?:are|is) )?(?:about|on(?! each))|written about"
@@ -57,6 +60,10 @@ _REFUSALS = (
         (r"not|except|excluding|(?:more|less|fewer) than|at (?:least|most)|(?:over|under) \d+",),
         "Only equal values can be filtered; ask for the whole list instead.",
     ),
+    (
+        ("(?:average|mean|median)(?! order value| revenue per (?:order|session))",),
+        "Only totals and rates are given; ask for the whole list instead.",
+    ),
 )
 _NOT_UNDERSTOOD = "No result table has such a figure, or not by what the question asks."
 _READ_ONLY = "Questions can only read the data."
@@ -119,6 +126,7 @@ def plan_questions(questions: DataFrame) -> DataFrame:
 def _read_parts(questions: DataFrame) -> DataFrame:
     """Each part's ``words``, the ``values`` and ``groups`` that it names, and its ``limit``."""
     text = F.trim(F.regexp_replace(F.coalesce("question", F.lit("")), r"(?U)\s+", " "))
+    text = F.regexp_replace(text, _INNER_QUOTE, _QUOTE_STAND_IN)
     sentences = F.split(F.regexp_replace(text, _BOTH, "$1 $2. $1 "), _BETWEEN_PARTS)
     parts = questions.select("question_id", F.posexplode(sentences).alias("index", "part"))
     unquoted = F.regexp_replace("part", '"[^"]*"', '""')
@@ -129,7 +137,7 @@ def _read_parts(questions: DataFrame) -> DataFrame:
 
     any_noun = "|".join(dimension.noun for dimension in DIMENSIONS.values())
     without_named = F.regexp_replace("part", rf'(?i)\b(?:{any_noun}) "[^"]*"', "")
-    values, groups = [F.lit("quoted"), captured(without_named, '"([^"]*)"')], []
+    values, groups = {"quoted": captured(without_named, '"([^"]*)"')}, []
     lead = rf"(?:which|what|each|every|by|per|top|bottom|(?:rank|list)(?: the)?)(?: (?:{_NUMBER}))?"
     for name, (noun, bare_value) in DIMENSIONS.items():
         value = captured("part", rf'(?i)\b(?<!next )(?:{noun}) "([^"]*)"')
@@ -138,9 +146,11 @@ def _read_parts(questions: DataFrame) -> DataFrame:
             for spelling, stored in STORED_SPELLINGS.items():
                 bare = F.regexp_replace(bare, spelling, stored)
             value = F.coalesce(value, bare)
-        values += [F.lit(name), value]
+        values[name] = value
         groups.append(F.when(_mentions(rf"{lead} (?:(?:{any_noun}) and )?(?:{noun})"), name))
 
+    as_typed = [F.translate(value, _QUOTE_STAND_IN, '"') for value in values.values()]
+    by_name = F.map_from_arrays(F.lit(list(values)), F.array(*as_typed))
     count = captured("words", rf"\b(?:which|what|top|bottom) ({_NUMBER})\b")
     chosen = captured("words", rf"\b(?:which|what) ({any_noun})\b")
     wants_one = _mentions(f"{_LOWEST}|{_HIGHEST}") & chosen.rlike("([^s]|status)$")
@@ -148,10 +158,10 @@ def _read_parts(questions: DataFrame) -> DataFrame:
     return parts.select(
         "question_id",
         (F.col("index").cast("long") + 1).alias("part_no"),
-        "part",
+        F.translate("part", _QUOTE_STAND_IN, '"').alias("part"),
         "words",
         F.array_distinct(F.regexp_extract_all(unquoted, F.lit(_READER_ID), 0)).alias("reader_ids"),
-        F.map_filter(F.create_map(*values), lambda _, value: value.isNotNull()).alias("values"),
+        F.map_filter(by_name, lambda _, value: value.isNotNull()).alias("values"),
         F.array_compact(F.array(*groups)).alias("groups"),
         F.coalesce(count.try_cast("long"), spelled, F.when(wants_one, 1)).alias("limit"),
     )

@@ -78,6 +78,9 @@ FIGURES = {
     'Which 2 products share the most orders with "Biwo Boot Classic"?':
         "product_b, transactions_with_both FROM product_affinity "
         "WHERE product_a = 'Biwo Boot Classic' ORDER BY 2 DESC, 1 LIMIT 2",
+    'What is the lift of each product bought together with "Biwo Boot 12" Pro"?':
+        "product_b, lift FROM product_affinity "
+        "WHERE product_a = 'Biwo Boot 12\" Pro' ORDER BY 2 DESC, 1",
     "Which product is abandoned most?":
         "item_name, abandoned_sessions FROM product_funnel ORDER BY 2 DESC, 1 LIMIT 1",
     'in the segment "all customers", how probable is each next category after "Outerwear"?':
@@ -142,6 +145,7 @@ REFUSED = {
     "How many sessions were there in December?": "whole period",
     "How many shoppers have not churned?": "Only equal values",
     "What is the click-through rate of each channel?": "No result table",
+    "What is the median revenue of each channel?": "Only totals",
     " ": "blank",
 }
 
@@ -209,7 +213,7 @@ def test_all_supplied_questions_are_understood(spark, small_dir):
     questions = read_table(spark, small_dir, "analyst_questions")
     parts = plan_questions(questions).collect()
     assert len({part.question_id for part in parts}) == questions.count()
-    unclear = ("No result table", "Only equal values", "Figures cover")
+    unclear = ("No result table", "Only ", "Figures cover")
     assert not [part.part for part in parts if (part.refusal or "").startswith(unclear)]
 
 
