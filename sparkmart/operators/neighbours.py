@@ -44,18 +44,22 @@ def nearest(
 
 
 def nearest_in_cells(
-    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_rows: int = BLOCK_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` nearest candidates of every query among those that share a ``cell`` with it.
 
     A query has one row for each cell that it looks into. A crowded cell is cut into a grid of
-    blocks, so no task holds much more than ``block_rows`` rows of either side.
+    blocks, so no task holds much more than ``block_rows`` rows of either side. The ``sizes`` of
+    the cells, as each ``cell`` and its number of candidates, save counting them.
     """
-
-    def blocks_per_cell(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-    grid = blocks_per_cell(queries, "rows").join(blocks_per_cell(candidates, "columns"), "cell")
+    asked = queries.groupBy("cell").count().toDF("cell", "rows")
+    offered = candidates.groupBy("cell").count() if sizes is None else sizes
+    blocks = {axis: F.ceil(F.col(axis) / block_rows) for axis in ("rows", "columns")}
+    grid = asked.join(offered.toDF("cell", "columns"), "cell").withColumns(blocks)
     sides = [side.select("cell", "id", "vector") for side in (queries, candidates)]
     return _search_tiles(*[lookup(side, grid, ["cell"], "inner") for side in sides], k)
 

@@ -119,7 +119,8 @@ class VectorIndex:
         """
         probing = materialize(self._probed_cells(queries, k, max(probes, k), regions))
         is_probed = _covering_filter(probing)
-        found = nearest_in_cells(probing, self.entries.where(is_probed), k)
+        sizes = self.cells.where(is_probed).select("cell", "rows")
+        found = nearest_in_cells(probing, self.entries.where(is_probed), k, sizes=sizes)
         # Of many ids with one vector, only the first can be among the results.
         firsts = top_per_key(self.members.where(is_probed), ["entry_id"], ["id"], k, "copy")
         ids = firsts.select("entry_id", F.col("id").alias("candidate_id"))
