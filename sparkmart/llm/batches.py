@@ -17,6 +17,7 @@ Built = TypeVar("Built")
 # A task works on about this much text at a time, or on one document if that is longer.
 CHUNK_BYTES = 4 * 2**20
 _ROW_BYTES = 16
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def in_chunks(
@@ -29,6 +30,14 @@ def in_chunks(
         starts = np.flatnonzero(np.diff(chunk_numbers, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+            # A worker outlives its task, and would otherwise hold on to its greatest need.
+            pa.default_memory_pool().release_unused()
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand tasks less than a chunk at a time, unless the session chose otherwise."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 3 // 4)
 
 
 def per_worker(

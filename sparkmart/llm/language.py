@@ -34,6 +34,7 @@ from sparkmart.llm.batches import (
     owners_of,
     per_worker,
     places_in,
+    prefer_small_batches,
     split_words,
 )
 from sparkmart.llm.columns import WHITE_SPACE, enclose, ids_and_texts, restore
@@ -171,6 +172,7 @@ def label_words(documents: DataFrame, model: LanguageTagger) -> DataFrame:
 
 
 def _broadcast(documents: DataFrame, model: LanguageTagger) -> Callable[[], LanguageTagger]:
+    prefer_small_batches(documents.sparkSession)
     return per_worker(documents.sparkSession, vars(model), lambda fields: LanguageTagger(**fields))
 
 

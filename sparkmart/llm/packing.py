@@ -26,6 +26,7 @@ from sparkmart.llm.batches import (
     owners_of,
     per_worker,
     places_in,
+    prefer_small_batches,
 )
 from sparkmart.llm.columns import ids_and_texts
 from sparkmart.llm.hilbert import hilbert_keys
@@ -71,6 +72,7 @@ def pack_documents(
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     # The ids are stored and exchanged in as few bytes as the vocabulary allows.
     stored_type = np.min_scalar_type(largest_id)
+    prefer_small_batches(documents.sparkSession)
     encoder = per_worker(documents.sparkSession, definition, TextEncoder)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

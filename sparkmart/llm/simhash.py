@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.llm import golay
-from sparkmart.llm.batches import as_objects, in_chunks
+from sparkmart.llm.batches import as_objects, in_chunks, prefer_small_batches
 from sparkmart.llm.bloom import BloomFilter
 from sparkmart.llm.columns import constant_array, document_identity, enclose, restore, whole_text
 from sparkmart.operators.components import connected_components
@@ -129,6 +129,7 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
             values = [simhash(text, shingle_words) for text in as_objects(chunk["text"])]
             yield chunk.select(["identity"]).append_column("fingerprint", pa.array(values))
 
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(
         document_identity().alias("identity"), whole_text().cast("binary").alias("text")
     )

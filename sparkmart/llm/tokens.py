@@ -15,7 +15,7 @@ from sparkmart.llm.batches import as_lists, as_objects, join_lists, offsets_of,
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 16 * 2**20
 _TEXTS_AT_ONCE = 64
 # A tokenizer that keeps any trace of spacing gives other ids for this text than for its words.
 _SPACING_PROBE = " One two,  three's\t4 5\n\nsix-(7) \r\n élan . \x0b! \x0c語 "
