@@ -3,8 +3,8 @@
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token,
 which also stands before a text's first word. N-grams are known by 64-bit hashes. Tasks count them a
 chunk of text at a time and send each range of hashes to the shard that owns it. A shard adds them
-up and builds its own part of the filter, so no n-gram is pruned and no task holds more than a
-shard.
+up as they arrive and builds its own part of the filter, so no n-gram is pruned and no task holds
+more than a shard, however frequent its n-grams are.
 
 A token's probability starts as its add-half share of all tokens. Each longer context then blends in
 its relative frequency of the token, with a weight that grows with how often the context was seen.
@@ -12,7 +12,7 @@ its relative frequency of the token, with a weight that grows with how often the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -51,6 +51,7 @@ SHARD_BYTES = 8 * 2**20
 _END = xxhash.xxh3_64_intdigest(b" ")
 # Stands for the n-grams that would reach back beyond the start of a text.
 _NO_NGRAM = 0
+_COUNTS_AT_ONCE = 2**20
 _SHARD_SCHEMA = (
     "shard bigint, filter binary, word_counts binary, words bigint, tokens bigint, "
     "quantised_tokens double"
@@ -107,19 +108,20 @@ def fit_ngram_model(
             runs = as_blobs(keys, offsets), as_blobs(counts.astype(np.uint32), offsets)
             yield pa.record_batch([numbers, *runs], ["shard", "keys", "counts"])
 
-    def build(received: pa.Table) -> pa.Table:
-        keys, places = np.unique(from_blobs(received["keys"], np.uint64), return_inverse=True)
-        counts = np.bincount(places, from_blobs(received["counts"], np.uint32)).astype(np.uint64)
+    def build(
+        group: tuple[pa.Scalar, ...], received: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        keys, counts = add_up_counts(received)
         is_word = keys & 1 == 1
         shard = {
-            "shard": received["shard"][0].as_py(),
+            "shard": group[0].as_py(),
             "filter": layout.build(keys, counts),
             "word_counts": np.stack([keys[is_word], counts[is_word]], axis=1).tobytes(),
             "words": int(is_word.sum()),
             "tokens": int(counts[is_word].sum()),
             "quantised_tokens": float(layout.counts(layout.levels(counts[is_word])).sum()),
         }
-        return pa.Table.from_pylist([shard])
+        yield pa.RecordBatch.from_pylist([shard])
 
     counted = texts.mapInArrow(count, "shard bigint, keys binary, counts binary")
     shards = materialize(counted.groupBy("shard").applyInArrow(build, _SHARD_SCHEMA))
@@ -175,6 +177,27 @@ def unigram_baseline(
     )
 
 
+def add_up_counts(
+    batches: Iterable[pa.RecordBatch], at_once: int = _COUNTS_AT_ONCE
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order and their total ``counts``, summed ``at_once`` at a time."""
+
+    def summed(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        listed, counts = map(np.concatenate, zip(*runs))
+        keys, places = np.unique(listed, return_inverse=True)
+        return keys, np.bincount(places, counts)
+
+    runs, waiting = [], 0
+    for batch in batches:
+        if waiting >= at_once:
+            runs, waiting = [summed(runs)], 0
+        keys = from_blobs(batch["keys"], np.uint64)
+        runs.append((keys, from_blobs(batch["counts"], np.uint32)))
+        waiting += len(keys)
+    keys, totals = summed(runs)
+    return keys, totals.astype(np.uint64)
+
+
 class _SmoothedScorer:
     def __init__(
         self, order: int, denominator: float, weight: float, prior: float, chunk: pa.RecordBatch

@@ -2,29 +2,25 @@
 
 The table is cut into shards by ranges of its 64-bit keys. While its measured size allows, all
 shards are broadcast and nothing is shuffled. Beyond that, the keys travel instead: each block of
-documents asks each shard once for each distinct key, so a frequent key is no hotter than a rare
-one. Both ways give the same values.
+documents asks once for each distinct key, and the requests stream past their shard, so a key that
+every block wants needs no more memory than a rare one. Both ways give the same values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.batches import (
-    CHUNK_BYTES,
-    as_blobs,
-    as_objects,
-    from_blobs,
-    in_chunks,
-    offsets_of,
-)
+from sparkmart.llm.batches import CHUNK_BYTES, as_blobs, from_blobs, in_chunks, offsets_of
+from sparkmart.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
@@ -110,13 +106,13 @@ class ShardedTable:
             sender = pa.repeat(block["block"][0], len(numbers))
             return pa.table({"block": sender, "shard": numbers, "keys": as_blobs(keys, offsets)})
 
-        def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-            keys = from_blobs(requests["keys"], np.uint64)
-            content = b"".join(as_objects(shard["content"]))
-            values = _look_up(probe, content, np.tile([0, len(content)], (len(keys), 1)), keys)
-            lengths = [len(blob) // keys.itemsize for blob in as_objects(requests["keys"])]
-            found = as_blobs(values, offsets_of(lengths))
-            return requests.drop_columns("keys").append_column("values", found)
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for content, requests in _requests_with_content(batches):
+                keys = from_blobs(requests["keys"], np.uint64)
+                values = _look_up(probe, content, np.tile([0, len(content)], (len(keys), 1)), keys)
+                lengths = pc.binary_length(requests["keys"]).to_numpy() // keys.itemsize
+                found = as_blobs(values, offsets_of(lengths))
+                yield requests.drop_columns("keys").append_column("values", found)
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             work = scorer(_one_batch(block))
@@ -124,14 +120,34 @@ class ShardedTable:
             _, places = np.unique(work.keys, return_inverse=True)
             return pa.table(work.finish(values[places]))
 
-        number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(text_bytes(texts) // CHUNK_BYTES + 1))
-        blocks = texts.withColumn("block", number).groupBy("block")
+        # Rows are dealt by position, so that even identical ones spread out. The deal is stored, so
+        # that a task which runs again finds the same blocks.
+        draw = F.xxhash64(F.monotonically_increasing_id())
+        number = F.pmod(draw, F.lit(text_bytes(texts) // CHUNK_BYTES + 1))
+        blocks = materialize(texts.withColumn("block", number)).groupBy("block")
         requests = blocks.applyInArrow(ask, "block bigint, shard bigint, keys binary")
-        at_shards = requests.groupBy("shard").cogroup(self.rows.groupBy("shard"))
-        answers = at_shards.applyInArrow(answer, "block bigint, shard bigint, values binary")
+        at_shards = requests.unionByName(self.rows, allowMissingColumns=True).repartition("shard")
+        queued = at_shards.sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        answers = queued.mapInArrow(answer, "block bigint, shard bigint, values binary")
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
+def _requests_with_content(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[bytes, pa.RecordBatch]]:
+    """Runs of requests to one shard, from rows in which a shard's content, if any, comes first."""
+    shard, content = None, b""
+    for batch in batches:
+        numbers = batch["shard"].to_numpy()
+        starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+        for start, stop in pairwise([*starts, len(batch)]):
+            if numbers[start] != shard:
+                shard, content = numbers[start], batch["content"][start].as_py() or b""
+            requests = batch.drop_columns("content").slice(start, stop - start).drop_null()
+            if len(requests):
+                yield content, requests
+
+
 def _shard_numbers(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
