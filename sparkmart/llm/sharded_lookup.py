@@ -26,6 +26,8 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 
 # A worker that holds all shards has little room left, and a text's keys are larger than the text.
 _TEXT_BYTES_AT_ONCE = 2**20
+# A task remembers 2 to this power keys with their values, in 16 MB.
+_MEMO_BITS = 20
 
 
 class Scorer(Protocol):
@@ -49,6 +51,29 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
 
 
+def memoised(
+    look_up: Callable[[np.ndarray], np.ndarray], bits: int = _MEMO_BITS
+) -> Callable[[np.ndarray], np.ndarray]:
+    """``look_up`` behind a fixed number of slots, each of which remembers its last key's value.
+
+    Frequent keys take the most probes and come up in every chunk, so they gain the most.
+    """
+    known = np.zeros(2**bits, np.uint64)
+    remembered = look_up(known[:1]).repeat(len(known))
+
+    def values_of(keys: np.ndarray) -> np.ndarray:
+        slots = _shard_numbers(keys, len(known))
+        values, is_new = remembered[slots], known[slots] != keys
+        new_keys, places = np.unique(keys[is_new], return_inverse=True)
+        found = look_up(new_keys)
+        values[is_new] = found[places]
+        taken, offsets = split_by_shard(new_keys, len(known))
+        known[taken], remembered[taken] = new_keys[offsets[:-1]], found[offsets[:-1]]
+        return values
+
+    return values_of
+
+
 @dataclass(frozen=True)
 class ShardedTable:
     """A stored map from keys to numbers, in which a key without a shard has the value 0.
@@ -86,12 +111,15 @@ class ShardedTable:
             contents += content
         shared = texts.sparkSession.sparkContext.broadcast((contents, extents))
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def look_up(keys: np.ndarray) -> np.ndarray:
             stored, by_shard = shared.value
+            by_key = by_shard.take(_shard_numbers(keys, shards), axis=0)
+            return _look_up(probe, stored, by_key, keys)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            values_of = memoised(look_up)
             for work in map(scorer, in_chunks(batches, limit=_TEXT_BYTES_AT_ONCE)):
-                keys, places = np.unique(work.keys, return_inverse=True)
-                by_key = by_shard.take(_shard_numbers(keys, shards), axis=0)
-                yield work.finish(_look_up(probe, stored, by_key, keys)[places])
+                yield work.finish(values_of(work.keys))
 
         return texts.mapInArrow(score, schema)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.batches import CHUNK_BYTES
 from sparkmart.llm.ngram_model import add_up_counts
-from sparkmart.llm.sharded_lookup import ShardedTable
+from sparkmart.llm.sharded_lookup import ShardedTable, memoised
 
 
 def test_identical_rows_spread_over_blocks_whose_requests_stream_past_the_shards(spark, configure):
@@ -38,6 +38,20 @@ def test_identical_rows_spread_over_blocks_whose_requests_stream_past_the_shards
     assert all(block.values == [7, 8, 0, 9] for block in blocks)
 
 
+def test_a_memo_saves_lookups_and_changes_no_value_when_keys_share_slots():
+    random, asked = np.random.default_rng(4), []
+
+    def look_up(keys: np.ndarray) -> np.ndarray:
+        asked.extend(keys)
+        return keys % 1000 + 0.5
+
+    keys = np.append(random.integers(2**64, size=40, dtype=np.uint64), np.uint64([0, 1, 2**64 - 1]))
+    chunks = [random.choice(keys, (2, length)) for length in (0, *[50] * 20)]
+    values_of = memoised(look_up, bits=6)
+    assert all(np.array_equal(values_of(chunk), chunk % 1000 + 0.5) for chunk in chunks)
+    assert len(asked) < sum(len(np.unique(chunk)) for chunk in chunks) / 2
+
+
 def test_counts_add_up_alike_in_steps_and_beyond_32_bits():
     def run(keys: list[int], counts: list[int]) -> pa.RecordBatch:
         blobs = np.array(keys, np.uint64).tobytes(), np.array(counts, np.uint32).tobytes()
