@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from sparkmart.operators import vector_blocks
 from sparkmart.operators.dedupe import top_per_key
 from sparkmart.operators.joins import lookup
-from sparkmart.operators.vector_blocks import nearest_centres, nearest_in_block
+from sparkmart.operators.vector_blocks import (
+    nearest_centres,
+    nearest_in_balls,
+    nearest_in_block,
+    reached_centres,
+    reached_in_block,
+)
 
 # The block arithmetic travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(vector_blocks)
@@ -56,29 +62,77 @@ def nearest_in_cells(
     blocks, so no task holds much more than ``block_rows`` rows of either side. The ``sizes`` of
     the cells, as each ``cell`` and its number of candidates, save counting them.
     """
+    sides = [side.select("cell", "id", "vector") for side in (queries, candidates)]
+    return _search_tiles(*_with_grid(*sides, block_rows, sizes), k)
+
+
+def nearest_in_reach(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_rows: int = BLOCK_ROWS,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """``nearest_in_cells`` for queries that want nothing beyond the distance ``reach``.
+
+    Candidates that lie close together share a ``ball``, which must be much smaller than a block.
+    A query is compared only with the balls that come within its reach.
+    """
+
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        return nearest_in_balls(asked, offered, k)
+
+    queries, candidates = _with_grid(queries, candidates, block_rows, sizes)
+    whole_balls = _tiled(candidates, "columns", "rows", "ball", by="ball")
+    tiles = _tiled(queries, "rows", "columns", "reach").cogroup(whole_balls)
+    hits = tiles.applyInArrow(search, _hit_schema(queries, candidates))
+    return top_per_key(hits, ["query_id"], ["distance", "candidate_id"], k, "result_rank")
+
+
+def balls_in_reach(queries: DataFrame, balls: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``id`` of every ball that comes within the ``reach`` of some query of its ``cell``.
+
+    A ball is all directions within the angle ``radius`` of its ``vector``.
+    """
+
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        return reached_in_block(asked, offered)
+
+    queries, balls = _with_grid(queries, balls, block_rows)
+    with_radii = _tiled(balls, "columns", "rows", "radius")
+    tiles = _tiled(queries, "rows", "columns", "reach").cogroup(with_radii)
+    return tiles.applyInArrow(search, f"id {dict(balls.dtypes)['id']}").distinct()
+
+
+def _with_grid(
+    queries: DataFrame, candidates: DataFrame, block_rows: int, sizes: DataFrame | None = None
+) -> list[DataFrame]:
+    """Add to both sides how many ``rows`` and ``columns`` of blocks their ``cell`` has."""
     asked = queries.groupBy("cell").count().toDF("cell", "rows")
     offered = candidates.groupBy("cell").count() if sizes is None else sizes
     blocks = {axis: F.ceil(F.col(axis) / block_rows) for axis in ("rows", "columns")}
     grid = asked.join(offered.toDF("cell", "columns"), "cell").withColumns(blocks)
-    sides = [side.select("cell", "id", "vector") for side in (queries, candidates)]
-    return _search_tiles(*[lookup(side, grid, ["cell"], "inner") for side in sides], k)
+    return [lookup(side, grid, ["cell"], "inner") for side in (queries, candidates)]
+
+
+def _tiled(
+    side: DataFrame, own_axis: str, other_axis: str, *carried: str, by: str = "id"
+) -> GroupedData:
+    own = F.pmod(F.xxhash64(by), own_axis)
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_axis) - 1))
+    placed = side.withColumn(own_axis, own).withColumn(other_axis, others)
+    # Renaming keeps the two sides apart when both come from the same frame.
+    columns = [*_TILE, "id", "vector", *carried]
+    return placed.select(columns).toDF(*columns).groupBy(*_TILE)
 
 
 def _search_tiles(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Both sides name their ``cell``, and how many ``rows`` and ``columns`` of blocks it has."""
 
-    def tiled(side: DataFrame, own_axis: str, other_axis: str) -> GroupedData:
-        own = F.pmod(F.xxhash64("id"), own_axis)
-        others = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_axis) - 1))
-        placed = side.withColumn(own_axis, own).withColumn(other_axis, others)
-        # Renaming keeps the two sides apart when both come from the same frame.
-        columns = [*_TILE, "id", "vector"]
-        return placed.select(columns).toDF(*columns).groupBy(*_TILE)
-
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return nearest_in_block(asked, offered, k)
 
-    tiles = tiled(queries, "rows", "columns").cogroup(tiled(candidates, "columns", "rows"))
+    tiles = _tiled(queries, "rows", "columns").cogroup(_tiled(candidates, "columns", "rows"))
     hits = tiles.applyInArrow(search, _hit_schema(queries, candidates))
     return top_per_key(hits, ["query_id"], ["distance", "candidate_id"], k, "result_rank")
 
@@ -96,6 +150,19 @@ def nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Column:
     return locate("vector")
 
 
+def cells_in_reach(rows: DataFrame, centres: np.ndarray, radii: np.ndarray) -> Column:
+    """The numbers of all centres whose radius comes within ``reach`` of each row's ``vector``."""
+    if len(centres) == 1:
+        return F.array(F.lit(0))
+    shared = rows.sparkSession.sparkContext.broadcast((centres, radii))
+
+    @F.arrow_udf("array<bigint>")
+    def locate(vectors: pa.Array, reach: pa.Array) -> pa.Array:
+        return reached_centres(vectors, reach, *shared.value)
+
+    return locate("vector", "reach").cast("array<int>")
+
+
 def _hit_schema(queries: DataFrame, candidates: DataFrame) -> str:
     query_type, candidate_type = (dict(side.dtypes)["id"] for side in (queries, candidates))
     return f"query_id {query_type}, candidate_id {candidate_type}, distance double"

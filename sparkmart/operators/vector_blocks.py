@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 # Rows that are multiplied with a block at a time, which bounds the matrix that a task holds.
 _STEP_ROWS = 256
 _BISECTION_PASSES = 5
+# A vector so many times as far from its cell's centre as the median one is filed apart.
+_STRAY_FACTOR = 1.5
+# Bounds are widened by more than rounding can move them, so that no tie is ruled out.
+_ANGLE_SLACK = 1e-6
+_DISTANCE_SLACK = 1e-12
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -31,6 +38,24 @@ def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return in_order[row_starts[:, None] + np.arange(k)]
 
 
+def _angles(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The angle of each unit row to each centre. A zero centre is at a right angle to all."""
+    lengths = np.linalg.norm(centres, axis=1)
+    return np.arccos(np.clip(points @ centres.T / np.where(lengths, lengths, 1), -1, 1))
+
+
+def _may_reach(
+    points: np.ndarray, reach: np.ndarray, centres: np.ndarray, radii: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each step of points, which balls may hold a vector within a point's distance ``reach``.
+
+    Angles obey the triangle inequality, which cosine distances do not.
+    """
+    allowed = np.arccos(np.clip(1 - reach, -1, 1))[:, None] + _ANGLE_SLACK
+    for step, limit in zip(_steps(points), _steps(allowed)):
+        yield _angles(step, centres) - radii <= limit
+
+
 def nearest_in_block(
     queries: pa.Table | pa.RecordBatch, candidates: pa.Table | pa.RecordBatch, k: int
 ) -> pa.Table:
@@ -59,6 +84,47 @@ def nearest_in_block(
     )
 
 
+def nearest_in_balls(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Of each ``ball`` of candidates, each query's ``k`` nearest that lie within its ``reach``."""
+    hits = [nearest_in_block(queries[:0], candidates[:0], k)]
+    if not len(queries) or not len(candidates):
+        return hits[0]
+    queries, candidates = queries.combine_chunks(), candidates.sort_by("ball")
+    asked, reach = _unit_rows(queries["vector"]), queries["reach"].to_numpy() + _DISTANCE_SLACK
+    _, starts = np.unique(candidates["ball"].to_numpy(), return_index=True)
+    balls = np.split(_unit_rows(candidates["vector"]), starts[1:])
+    centres = np.stack([ball.mean(axis=0) for ball in balls])
+    radii = np.array([_angles(ball, centre[None]).max() for ball, centre in zip(balls, centres)])
+    opens = np.concatenate(list(_may_reach(asked, reach, centres, radii)))
+    for start, ball, rows in zip(starts, balls, map(np.flatnonzero, opens.T)):
+        # Ranking costs far more than the product, and most opened balls have nothing to rank.
+        rows = rows[1 - (asked[rows] @ ball.T).max(axis=1) <= reach[rows]]
+        if len(rows):
+            best = nearest_in_block(queries.take(rows), candidates.slice(start, len(ball)), k)
+            limits = reach[rows].repeat(min(k, len(ball)))
+            hits.append(best.filter(best["distance"].to_numpy() <= limits))
+    return pa.concat_tables(hits).combine_chunks()
+
+
+def reached_in_block(queries: pa.Table, balls: pa.Table) -> pa.Table:
+    """The ``id`` of each ball, a ``vector`` with a ``radius``, that some query may ``reach``."""
+    is_reached = np.zeros(len(balls), bool)
+    if len(queries) and len(balls):
+        asked, centres = _unit_rows(queries["vector"]), _unit_rows(balls["vector"])
+        reach, radii = queries["reach"].to_numpy(), balls["radius"].to_numpy()
+        for opens in _may_reach(asked, reach, centres, radii):
+            is_reached |= opens.any(axis=0)
+    return balls.select(["id"]).filter(is_reached)
+
+
+def reached_centres(
+    vectors: pa.Array, reach: pa.Array, centres: np.ndarray, radii: np.ndarray
+) -> pa.Array:
+    """For each vector, the numbers of all centres whose radius may come within its reach."""
+    steps = _may_reach(_unit_rows(vectors), reach.to_numpy(), centres, radii)
+    return pa.array([np.flatnonzero(row) for step in steps for row in step], pa.list_(pa.int64()))
+
+
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
     """For each vector, scaled to length 1, the numbers of its nearest centres, nearest first."""
     count = min(count, len(centres))
@@ -72,24 +138,32 @@ def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Ar
 def split_into_cells(vectors: pa.Table, cell_rows: int) -> pa.Table:
     """Bisect vectors until no cell has more than ``cell_rows``, and add each cell's ``place``.
 
-    The first vector of each cell also gets the cell's ``centre`` and ``rows``.
+    The first vector of each cell also gets the cell's ``centre``, ``rows`` and ``radius``: the
+    widest angle between the centre and a member. Strays get cells of their own, since a single one
+    would widen a cell until most searches had to open it.
     """
     vectors = vectors.sort_by("id")
     points = _unit_rows(vectors["vector"])
     places, sizes = np.zeros((2, len(points)), np.int64)
-    centres = [None] * len(points)
+    centres, radii = [None] * len(points), np.zeros(len(points))
     pending, place = [np.arange(len(points))], 0
     while pending:
         members = pending.pop()
         if len(members) > cell_rows:
             pending += [members[side] for side in _bisect(points[members])]
+            continue
+        mean = points[members].mean(axis=0)
+        centre = mean if mean.any() else points[members[0]]
+        angles = _angles(points[members], centre[None])[:, 0]
+        is_stray = angles > _STRAY_FACTOR * np.median(angles) + _ANGLE_SLACK
+        if is_stray.any():
+            pending += [members[is_stray], members[~is_stray]]
         else:
-            mean = points[members].mean(axis=0)
-            centres[members[0]] = mean if mean.any() else points[members[0]]
+            centres[members[0]], radii[members[0]] = centre, angles.max()
             places[members], sizes[members[0]] = place, len(members)
             place += 1
     added = {"place": places, "centre": pa.array(centres, pa.list_(pa.float64())), "rows": sizes}
-    return pa.table(dict(zip(vectors.column_names, vectors.columns)) | added)
+    return pa.table(dict(zip(vectors.column_names, vectors.columns)) | added | {"radius": radii})
 
 
 def _bisect(points: np.ndarray) -> list[np.ndarray]:

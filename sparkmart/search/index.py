@@ -1,4 +1,4 @@
-"""A stored two-level index for approximate search among vectors."""
+"""A stored two-level index for finding the nearest vectors."""
 
 from __future__ import annotations
 
@@ -12,14 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkmart.functions.vectors import cosine
 from sparkmart.operators.clustering import fit_centres
 from sparkmart.operators.dedupe import top_per_key
 from sparkmart.operators.joins import lookup
-from sparkmart.operators.neighbours import nearest_cells, nearest_in_cells
+from sparkmart.operators.neighbours import (
+    balls_in_reach,
+    cells_in_reach,
+    nearest_cells,
+    nearest_in_cells,
+    nearest_in_reach,
+)
 from sparkmart.operators.vector_blocks import split_into_cells
 from sparkmart.session import map_concurrently
 from sparkmart.sources.files import child, read_json, write_json
-from sparkmart.sources.scratch import materialize, release
+from sparkmart.sources.scratch import materialize, materialized, release
 from sparkmart.sources.tables import MissingTableError
 
 CELL_ROWS = 128
@@ -38,27 +45,35 @@ _BY_CELL = ("cells", "entries", "members")
 # A cell's number holds its region, its task within the region, and its place within the task.
 _TASK_BITS = 24
 _PLACE_BITS = 20
+_GREATEST_DISTANCE = 2.0
 
 
 class VectorIndex:
     """Vectors filed in small cells, which are filed in regions.
 
     Regions come from k-means over all vectors, and each is bisected until no cell has more than
-    ``cell_rows`` vectors. A search picks the nearest regions, then the nearest cells in them, and
-    reads only those. So it compares a query with a fixed number of vectors, and with a number of
-    centres that grows like a square root. Distances are always exact.
+    ``cell_rows`` vectors. A search first probes a few nearby cells, to learn how far away a query's
+    neighbours can be at most. Then it opens every cell whose radius comes that close. So results
+    are exact, and the cost depends on the data: where vectors do not cluster, all cells are opened.
 
     Attributes:
         regions: The centre of each region.
-        cells: The centre and the ``rows`` of each cell.
+        radii: For each region, the widest angle between its centre and one of its vectors.
+        cells: The centre, the ``radius`` and the ``rows`` of each cell.
         entries: Every distinct vector once, under the smallest id that has it.
         members: Every id, with the ``entry_id`` of its vector.
     """
 
     def __init__(
-        self, regions: np.ndarray, cells: DataFrame, entries: DataFrame, members: DataFrame
+        self,
+        regions: np.ndarray,
+        radii: np.ndarray,
+        cells: DataFrame,
+        entries: DataFrame,
+        members: DataFrame,
     ) -> None:
         self.regions = regions
+        self.radii = radii
         self.cells = cells
         self.entries = entries
         self.members = members
@@ -80,8 +95,8 @@ class VectorIndex:
         described = filed.where(F.col("centre").isNotNull())
         listed = pa.table({"number": range(len(regions)), "centre": list(regions)})
         tables = {
-            "regions": spark.createDataFrame(listed).coalesce(1),
-            "cells": described.select("region", "cell", "centre", "rows"),
+            "regions": _with_radius(spark.createDataFrame(listed), located).repartition(1),
+            "cells": described.select("region", "cell", "centre", "rows", "radius"),
             "entries": entries,
             "members": lookup(given, by_vector, ["vector"], "inner").drop("vector"),
         }
@@ -100,34 +115,59 @@ class VectorIndex:
         schemas = read_json(spark, child(folder, "index.json"))
         if not schemas:
             raise MissingTableError(f"{folder} holds no complete vector index")
+        if "radius" not in StructType.fromJson(schemas["cells"]).names:
+            raise MissingTableError(f"{folder} holds an index without radii; build it again")
 
         def read(name: str) -> DataFrame:
             reader = spark.read.schema(StructType.fromJson(schemas[name]))
             return reader.parquet(child(folder, name))
 
-        regions = read("regions").toArrow().sort_by("number")["centre"]
-        return cls(np.stack(regions.to_numpy()), *map(read, _BY_CELL))
+        regions = read("regions").toArrow().sort_by("number")
+        centres = np.stack(regions["centre"].to_numpy())
+        return cls(centres, regions["radius"].to_numpy(), *map(read, _BY_CELL))
 
     def search(
         self, queries: DataFrame, k: int, probes: int = PROBES, regions: int = REGIONS_OPENED
     ) -> DataFrame:
-        """About the ``k`` nearest ids of each query, in the form that ``nearest`` gives.
+        """The ``k`` nearest ids of each query, in the form that ``nearest`` gives.
 
-        A query opens its ``probes`` nearest cells, or ``k`` if that is more, among those of its
-        nearest ``regions``. More of either find more of the true neighbours, and vectors that do
-        not cluster need many.
+        A query starts with its ``probes`` nearest cells, or ``k`` if that is more, among those of
+        its nearest ``regions``. Both numbers change only the cost, never the result.
         """
-        probing = materialize(self._probed_cells(queries, k, max(probes, k), regions))
-        is_probed = _covering_filter(probing)
-        sizes = self.cells.where(is_probed).select("cell", "rows")
-        found = nearest_in_cells(probing, self.entries.where(is_probed), k, sizes=sizes)
+        visits = self._regions_in_reach(queries, k, max(probes, k), regions)
+        balls = self.cells.select("region", "cell", "centre", "radius")
+        reached = balls_in_reach(visits, balls.toDF("cell", "id", "vector", "radius"))
+        with materialized(reached.toDF("cell")) as opened:
+            is_opened = _covering_filter(opened)
+        # Joining by region sends a query once to a whole block of cells, not once to each of them.
+        sizes = self.cells.where(is_opened).groupBy("region").agg(F.sum("rows"))
+        entries = self.entries.where(is_opened).select("region", "cell", "id", "vector")
+        offered = entries.toDF("cell", "ball", "id", "vector")
+        found = nearest_in_reach(visits, offered, k, sizes=sizes)
         # Of many ids with one vector, only the first can be among the results.
-        firsts = top_per_key(self.members.where(is_probed), ["entry_id"], ["id"], k, "copy")
+        firsts = top_per_key(self.members.where(is_opened), ["entry_id"], ["id"], k, "copy")
         ids = firsts.select("entry_id", F.col("id").alias("candidate_id"))
         hits = lookup(found.withColumnRenamed("candidate_id", "entry_id"), ids, ["entry_id"])
         hits = hits.select("query_id", "candidate_id", "distance")
         return top_per_key(hits, ["query_id"], ["distance", "candidate_id"], k, "result_rank")
 
+    def _regions_in_reach(self, queries: DataFrame, k: int, probes: int, regions: int) -> DataFrame:
+        """Each query, once for every region, as ``cell``, that may hold one of its neighbours.
+
+        Its ``reach`` is the ``k``-th distance in the probed cells, which no true neighbour exceeds.
+        """
+        with materialized(self._probed_cells(queries, k, probes, regions)) as probing:
+            is_probed = _covering_filter(probing)
+            sizes = self.cells.where(is_probed).select("cell", "rows")
+            found = nearest_in_cells(probing, self.entries.where(is_probed), k, sizes=sizes)
+            last = found.where(F.col("result_rank") == k).select("query_id", "distance")
+            asked = probing.select("id", "vector").dropDuplicates(["id"])
+            bounded = asked.join(last.toDF("id", "reach"), "id", "left")
+            bounded = bounded.fillna({"reach": _GREATEST_DISTANCE})
+            nearby = cells_in_reach(bounded, self.regions, self.radii)
+            located = materialize(bounded.withColumn("regions", nearby))
+        return located.select("id", "vector", "reach", F.explode("regions").alias("cell"))
+
     def _probed_cells(self, queries: DataFrame, k: int, probes: int, regions: int) -> DataFrame:
         """Each query's ``id`` and ``vector``, once for every ``cell`` that it opens."""
         sizes = self.cells.groupBy("region").agg(F.sum("rows").alias("rows"))
@@ -149,7 +189,7 @@ def related_articles(
     probes: int = PROBES,
     regions: int = REGIONS_OPENED,
 ) -> DataFrame:
-    """About the ``k`` other articles closest to each article, from an index of all of them."""
+    """The ``k`` other articles closest to each article, from an index of all of them."""
     found = index.search(vectors, k + 1, probes, regions)
     others = found.where(F.col("query_id") != F.col("candidate_id"))
     ranked = top_per_key(others, ["query_id"], ["result_rank"], k, "rank")
@@ -158,14 +198,22 @@ def related_articles(
     )
 
 
+def _with_radius(regions: DataFrame, located: DataFrame) -> DataFrame:
+    """Add each region's ``radius``. A region whose centre has no direction spans the sphere."""
+    placed = lookup(located.withColumn("number", F.col("region").cast("long")), regions, ["number"])
+    widest = placed.groupBy("number").agg(F.min(cosine("vector", "centre")).alias("cosine"))
+    radius = F.acos(F.least(F.greatest("cosine", F.lit(-1.0)), F.lit(1.0)))
+    return regions.join(widest, "number", "left").select("number", "centre", radius.alias("radius"))
+
+
 def _cut_into_cells(located: DataFrame, cell_rows: int) -> DataFrame:
-    """Add each vector's ``cell``, and to one vector of each cell its ``centre`` and ``rows``."""
+    """Add each vector's ``cell``, and to one in each cell its ``centre``, ``rows`` and radius."""
     tasks = located.groupBy("region").agg(F.ceil(F.count("*") / _TASK_ROWS).alias("tasks"))
     first_task = F.shiftleft(F.col("region").cast("long"), _TASK_BITS)
     task = first_task + F.pmod(F.xxhash64("id"), "tasks")
     shared = lookup(located, tasks, ["region"]).select(*located.columns, task.alias("task"))
     kept = ", ".join(map(" ".join, shared.dtypes))
-    schema = f"{kept}, place bigint, centre array<double>, rows bigint"
+    schema = f"{kept}, place bigint, centre array<double>, rows bigint, radius double"
 
     def cut(vectors: pa.Table) -> pa.Table:
         return split_into_cells(vectors, cell_rows)

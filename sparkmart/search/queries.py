@@ -52,7 +52,7 @@ def approx_article_search(
 def approx_related_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, top_k: int = DEFAULTS.top_k
 ) -> DataFrame:
-    """For every article, about the ten others that are closest in meaning."""
+    """For every article, the ten others that are closest in meaning."""
     vectors = Marts(spark, data_dir)["searchable_vectors"]
     folder = output_folder(spark, out_dir, "article-index")
     return related_articles(vectors, VectorIndex.build(vectors, folder), top_k)

@@ -79,6 +79,22 @@ def test_a_stored_index_copes_with_copies_and_with_vectors_that_do_not_cluster(s
     assert _hit_share(related_articles(vectors, index, 10), _distances_to_others(by_id)) >= 0.9
 
 
+@pytest.mark.parametrize("crowded", [0, 6_000])
+def test_no_neighbour_is_lost_among_random_vectors_or_in_a_hot_cluster(spark, tmp_path, crowded):
+    points = np.random.default_rng(7).normal(size=(10_000, 64))
+    points[:crowded] = points[-1] + 0.3 * points[:crowded]
+    vectors, by_id = _as_vectors(spark, points)
+    related = related_articles(vectors, VectorIndex.build(vectors, str(tmp_path)), 10)
+    found = [tuple(row) for row in related.select("news_id", "related_news_id").collect()]
+
+    matrix, true = np.array(list(by_id.values())), set()
+    for start in range(0, len(matrix), 1000):
+        closest = np.argpartition(matrix[start : start + 1000] @ matrix.T, -11)[:, -11:]
+        true |= {(f"N{a}", f"N{b}") for a, row in enumerate(closest, start) for b in row if a != b}
+    recall = len(true.intersection(found)) / len(true)
+    assert (recall, len(found)) == (1, 100_000)
+
+
 @pytest.mark.parametrize("size", [5_000, 40_000])
 def test_a_request_reads_a_few_cells_at_any_size(spark, tmp_path, configure, size):
     random = np.random.default_rng(6)
