@@ -21,7 +21,8 @@ from sparkmart.llm.columns import WHITE_SPACE, document_identity, enclose, let,
 from sparkmart.operators.joins import lookup
 from sparkmart.sources.scratch import materialize, materialized
 
-MIN_SITES = 10
+# Copied pages put many lines on two or three sites; licence lines are found from four on.
+MIN_SITES = 4
 # A sketch has 2 to this power registers, once a line has enough sites to need them.
 PRECISION = 12
 

@@ -35,7 +35,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share."""
+    """Each document's text without the lines that four or more sources share."""
     documents = read_documents(spark, data_dir).select("doc_id", "source", "text")
     return remove_boilerplate(documents)
 

@@ -32,7 +32,7 @@ WITH numbered AS MATERIALIZED (
     SELECT content, true AS is_removed
     FROM (SELECT DISTINCT content, source FROM lines WHERE content <> '')
     GROUP BY content
-    HAVING count(*) >= 10
+    HAVING count(*) >= 4
 ), cleaned AS (
     SELECT row_id,
            coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (is_removed IS NULL), '')

@@ -19,6 +19,21 @@ def test_the_corpus_is_cleaned_as_the_sql_says(spark, small_dir, stated, runs_py
     assert any(row[-1] for row in expected) and not runs_python(cleaned)
 
 
+def test_licence_lines_that_a_few_sources_share_go(spark, small_dir):
+    licences = [
+        "Licensed under CC BY-NC 4.0.",
+        "Released under the MIT License.",
+        "This work is licensed under the GNU General Public License, version 3.",
+    ]
+
+    def found(texts) -> set[str]:
+        lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+        return {row.line for row in lines.where(F.col("line").isin(licences)).collect()}
+
+    assert found(queries.read_documents(spark, small_dir)) == set(licences)
+    assert not found(queries.texts_without_boilerplate(spark, small_dir))
+
+
 def test_sites_count_and_repeats_do_not(spark):
     rows = [
         (1, "accept cookies\nfirst\n\nour motto\naccept cookies", "a"),
