@@ -7,12 +7,14 @@ binary ``block``. ``header_field`` picks a field out of the header.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -31,6 +33,14 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,9})\s*$", re.IGNORECASE | re.MULTILINE)
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 _GZIP_WINDOW = 31
+_DIGEST = re.compile(r"^(?i:warc-block-digest):[ \t]*(sha1:[A-Z2-7]{32})\s*$", re.MULTILINE)
+_MEMBER_START = re.compile(rb"\x1f\x8b\x08")
+_MEMBER_OR_RECORD_START = re.compile(_MEMBER_START.pattern + rb"|^WARC/", re.MULTILINE)
+_PADDING = re.compile(rb"\x00*")
+_STRAY_BYTES = "bytes outside any record"
+# Bytes unpacked at a time. An error voids its whole step, so a damaged member takes small ones.
+_STEP_BYTES = 8192
+_SALVAGE_STEP_BYTES = 64
 
 
 def header_field(name: str, header: Column | str = "header") -> Column:
@@ -66,7 +76,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Files may be plain or gzipped. A task holds one file as it is stored, 2 GB at most, and unpacks
     it record by record. Damage never stops the job or passes unseen: it gives a row that has only
-    a ``problem``, and reading goes on at the next record if there is one.
+    a ``problem``, and reading goes on at the next record if there is one. After a damaged gzip
+    member that is the next member; what follows the damage within one cannot be unpacked.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +138,94 @@ def _open_member(record: bytes, level: int) -> bytes:
 
 
 def _records(content: pa.Buffer) -> Iterator[tuple]:
-    stream = pa.BufferReader(content)
-    is_packed = content[:2].to_pybytes() == b"\x1f\x8b"
-    try:
-        yield from _parse(gzip.GzipFile(fileobj=stream) if is_packed else io.BufferedReader(stream))
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield None, None, "damaged compression"
+    stored = memoryview(content)
+    if not _is_packed(stored):
+        yield from _parse(io.BufferedReader(pa.BufferReader(content)))
+        return
+    for is_sound, run in groupby(_members(stored), itemgetter(0)):
+        members = map(itemgetter(1), run)
+        if is_sound:
+            # A record may span members, so those that follow each other are one stream.
+            yield from _parse(io.BufferedReader(_Joined(chain.from_iterable(members))))
+        else:
+            yield from chain.from_iterable(map(_salvage, members))
+
+
+def _is_packed(stored: memoryview) -> bool:
+    """Whether a file is gzipped. If its first bytes are damaged, its first record tells."""
+    for found in _MEMBER_OR_RECORD_START.finditer(stored):
+        if found[0] == b"WARC/":
+            return False
+        opening = io.BufferedReader(_Joined(_up_to_damage(stored, found.start())))
+        if found.start() == 0 or opening.read(5) == b"WARC/":
+            return True
+    return False
+
+
+def _members(stored: memoryview) -> Iterator[tuple[bool, Iterable[bytes]]]:
+    """Whether each gzip member is sound, and its content in pieces."""
+    start = 0
+    while start < len(stored):
+        held, size = [], 0
+        try:
+            for piece, end in _inflate(stored, start, _STEP_BYTES):
+                size += len(piece)
+                if size <= CHUNK_BYTES:
+                    held.append(piece)
+        except zlib.error:
+            yield False, _up_to_damage(stored, start)
+            # The error may have shown only well into the members that follow.
+            found = _MEMBER_START.search(stored, start + 1)
+            start = found.start() if found else len(stored)
+        else:
+            # A member too large to hold is unpacked again, now that its checksum is known to match.
+            yield True, held if size <= CHUNK_BYTES else _up_to_damage(stored, start, _STEP_BYTES)
+            start = _PADDING.match(stored, end).end()
+
+
+def _inflate(stored: memoryview, at: int, step: int) -> Iterator[tuple[bytes, int]]:
+    """The pieces of the member that starts ``at`` an offset, each with the offset reached."""
+    inflater = zlib.decompressobj(_GZIP_WINDOW)
+    while not inflater.eof:
+        if not (packed := stored[at : at + step]):
+            raise zlib.error("member cut short")
+        piece = inflater.decompress(packed)
+        at += len(packed) - len(inflater.unused_data)
+        yield piece, at
+
+
+def _up_to_damage(stored: memoryview, at: int, step: int = _SALVAGE_STEP_BYTES) -> Iterator[bytes]:
+    with suppress(zlib.error):
+        yield from map(itemgetter(0), _inflate(stored, at, step))
+
+
+def _salvage(pieces: Iterable[bytes]) -> Iterator[tuple]:
+    """The records of a damaged member that another follows and that match any digest they have."""
+    records = _parse(io.BufferedReader(_Joined(pieces)))
+    for (header, block, problem), (_, _, next_problem) in pairwise(records):
+        if not problem and next_problem != _STRAY_BYTES:
+            digest = _DIGEST.search(header)
+            if not digest or digest[1] == labelled_digest(block):
+                yield header, block, None
+    yield None, None, "damaged compression"
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes as one stream."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces = iter(pieces)
+        self._current = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)):
+            if (piece := next(self._pieces, None)) is None:
+                break
+            self._current = io.BytesIO(piece)
+        return size
 
 
 def _parse(stream: BinaryIO) -> Iterator[tuple]:
@@ -141,7 +234,7 @@ def _parse(stream: BinaryIO) -> Iterator[tuple]:
         if not line.startswith(b"WARC/"):
             if line.strip() and not is_astray:
                 is_astray = True
-                yield None, None, "bytes outside any record"
+                yield None, None, _STRAY_BYTES
             continue
         lines = [line]
         while (line := stream.readline()).strip():

@@ -10,6 +10,7 @@ import zlib
 
 import pytest
 
+from sparkmart.llm.batches import CHUNK_BYTES
 from sparkmart.llm.warc_derivatives import build_derivatives, derive_records
 from sparkmart.llm.warc_files import format_header, header_field, read_warc, write_warc
 from sparkmart.llm.web_pages import read_html, read_response
@@ -161,6 +162,42 @@ def test_files_make_the_round_trip_as_one_gzip_member_for_each_record(spark, tmp
     assert sorted(found.collect()) == [(*record, "response", None, None) for record in records]
 
 
+def test_reading_goes_on_after_damaged_members(spark, tmp_path):
+    blocks = [f"page {number} ".encode() * 40 for number in range(6)]
+    members = [gzip.compress(_written(*_record("a", block)), mtime=0) for block in blocks]
+    # The damage is made up for the test.
+    faults = {
+        "magic": lambda member: b"??" + member[2:],
+        "body": lambda member: member[:40] + b"\xff" * 20 + member[60:],
+        "checksum": lambda member: member[:-8] + b"\xff" * 4 + member[-4:],
+        "cut": lambda member: member[: len(member) // 2],
+    }
+    expected, found = {}, {}
+    for name, fault in faults.items():
+        for places in [0], [2], [1, 3, 4]:
+            file = tmp_path / f"{name}{places[0]}.warc.gz"
+            stored = [fault(each) if at in places else each for at, each in enumerate(members)]
+            file.write_bytes(b"".join(stored))
+            expected[file.name] = [
+                "damaged compression" if at in places else block for at, block in enumerate(blocks)
+            ]
+    # Neighbours that have both lost their gzip header are one damaged stretch.
+    del expected["magic1.warc.gz"][4]
+    for row in read_warc(spark, tmp_path).collect():
+        found.setdefault(row.file.rpartition("/")[2], []).append(row.problem or row.block)
+    assert found == expected
+
+
+def test_members_need_not_end_where_records_do(spark, tmp_path):
+    blocks = [b"first", b"long" * CHUNK_BYTES, b"last"]
+    whole = b"".join(_written(*_record("a", block)) for block in blocks)
+    padded = gzip.compress(whole[:100]) + bytes(9) + gzip.compress(whole[100:])
+    # Made up for the test: a member that holds all three records breaks off in the last.
+    (tmp_path / "a.warc.gz").write_bytes(padded + gzip.compress(whole)[:-20])
+    found = [row.problem or row.block for row in read_warc(spark, tmp_path).collect()]
+    assert found == [*blocks, *blocks[:2], "damaged compression"]
+
+
 def test_derivatives_are_built_from_what_is_readable_and_damage_is_counted(spark, tmp_path):
     good = [_written(*_record(n, _http(n.encode(), "Content-Type: text/plain"))) for n in "abcde"]
     (tmp_path / "in").mkdir()
