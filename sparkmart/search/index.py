@@ -17,13 +17,15 @@ from sparkmart.operators.clustering import fit_centres
 from sparkmart.operators.dedupe import top_per_key
 from sparkmart.operators.joins import lookup
 from sparkmart.operators.neighbours import (
+    BLOCK_ROWS,
     balls_in_reach,
     cells_in_reach,
     nearest_cells,
-    nearest_in_cells,
     nearest_in_reach,
+    probed_balls,
+    probed_reach,
 )
-from sparkmart.operators.vector_blocks import split_into_cells
+from sparkmart.operators.vector_blocks import GREATEST_DISTANCE, group_centres, split_into_cells
 from sparkmart.session import map_concurrently
 from sparkmart.sources.files import child, read_json, write_json
 from sparkmart.sources.scratch import materialize, materialized, release
@@ -45,7 +47,10 @@ _BY_CELL = ("cells", "entries", "members")
 # A cell's number holds its region, its task within the region, and its place within the task.
 _TASK_BITS = 24
 _PLACE_BITS = 20
-_GREATEST_DISTANCE = 2.0
+# A search joins by shelf: neighbouring regions that hold at most this share of the vectors. So a
+# larger index has larger shelves and not more of them, until one is as much as a task should hold.
+_SHELF_SHARE = 1 / 6
+_SHELF_ROWS = 2**17
 
 
 class VectorIndex:
@@ -131,19 +136,18 @@ class VectorIndex:
     ) -> DataFrame:
         """The ``k`` nearest ids of each query, in the form that ``nearest`` gives.
 
-        A query starts with its ``probes`` nearest cells, or ``k`` if that is more, among those of
-        its nearest ``regions``. Both numbers change only the cost, never the result.
+        A query starts with its ``probes`` nearest cells, or ``k`` if that is more, on each shelf
+        that holds one of its nearest ``regions``. Both numbers change only the cost, never the
+        result. A query travels once to a shelf, however many regions and cells it opens there.
         """
-        visits = self._regions_in_reach(queries, k, max(probes, k), regions)
-        balls = self.cells.select("region", "cell", "centre", "radius")
-        reached = balls_in_reach(visits, balls.toDF("cell", "id", "vector", "radius"))
+        shelves, shelf_rows = self._shelves()
+        bounded = self._with_reach(queries, shelves, k, max(probes, k), regions)
+        balls = self.cells.select("cell", "centre", "radius").toDF("id", "vector", "radius")
+        reached = balls_in_reach(bounded, balls, max(shelf_rows, BLOCK_ROWS))
         with materialized(reached.toDF("cell")) as opened:
             is_opened = _covering_filter(opened)
-        # Joining by region sends a query once to a whole block of cells, not once to each of them.
-        sizes = self.cells.where(is_opened).groupBy("region").agg(F.sum("rows"))
-        entries = self.entries.where(is_opened).select("region", "cell", "id", "vector")
-        offered = entries.toDF("cell", "ball", "id", "vector")
-        found = nearest_in_reach(visits, offered, k, sizes=sizes)
+        offered, sizes = self._shelved_entries(shelves, is_opened)
+        found = nearest_in_reach(_visits(bounded), offered, k, _SHELF_ROWS, sizes)
         # Of many ids with one vector, only the first can be among the results.
         firsts = top_per_key(self.members.where(is_opened), ["entry_id"], ["id"], k, "copy")
         ids = firsts.select("entry_id", F.col("id").alias("candidate_id"))
@@ -151,35 +155,41 @@ class VectorIndex:
         hits = hits.select("query_id", "candidate_id", "distance")
         return top_per_key(hits, ["query_id"], ["distance", "candidate_id"], k, "result_rank")
 
-    def _regions_in_reach(self, queries: DataFrame, k: int, probes: int, regions: int) -> DataFrame:
-        """Each query, once for every region, as ``cell``, that may hold one of its neighbours.
+    def _shelves(self) -> tuple[Column, int]:
+        """An array with the shelf of each region, and how many vectors a shelf is meant to hold."""
+        counted = self.cells.groupBy("region").agg(F.sum("rows").alias("rows")).toArrow()
+        sizes = np.zeros(len(self.regions), np.int64)
+        sizes[counted["region"].to_numpy()] = counted["rows"].to_numpy()
+        shelf_rows = min(math.ceil(sizes.sum() * _SHELF_SHARE), _SHELF_ROWS)
+        shelves = ", ".join(map(str, group_centres(self.regions, sizes, shelf_rows)))
+        return F.expr(f"array({shelves})"), shelf_rows
+
+    def _shelved_entries(self, shelves: Column, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
+        """The wanted entries with shelf as ``cell`` and cell as ``ball``, and each shelf's size."""
+        shelf = F.get(shelves, "region").alias("shelf")
+        entries = self.entries.where(is_wanted).select(shelf, "cell", "id", "vector")
+        sizes = self.cells.where(is_wanted).groupBy(shelf).agg(F.sum("rows"))
+        return entries.toDF("cell", "ball", "id", "vector"), sizes
+
+    def _with_reach(
+        self, queries: DataFrame, shelves: Column, k: int, probes: int, regions: int
+    ) -> DataFrame:
+        """Each query with the ``shelves`` that may hold one of its neighbours.
 
         Its ``reach`` is the ``k``-th distance in the probed cells, which no true neighbour exceeds.
         """
-        with materialized(self._probed_cells(queries, k, probes, regions)) as probing:
-            is_probed = _covering_filter(probing)
-            sizes = self.cells.where(is_probed).select("cell", "rows")
-            found = nearest_in_cells(probing, self.entries.where(is_probed), k, sizes=sizes)
-            last = found.where(F.col("result_rank") == k).select("query_id", "distance")
-            asked = probing.select("id", "vector").dropDuplicates(["id"])
-            bounded = asked.join(last.toDF("id", "reach"), "id", "left")
-            bounded = bounded.fillna({"reach": _GREATEST_DISTANCE})
-            nearby = cells_in_reach(bounded, self.regions, self.radii)
-            located = materialize(bounded.withColumn("regions", nearby))
-        return located.select("id", "vector", "reach", F.explode("regions").alias("cell"))
-
-    def _probed_cells(self, queries: DataFrame, k: int, probes: int, regions: int) -> DataFrame:
-        """Each query's ``id`` and ``vector``, once for every ``cell`` that it opens."""
-        sizes = self.cells.groupBy("region").agg(F.sum("rows").alias("rows"))
-        smallest = [row.rows for row in sizes.orderBy("rows").take(k)]
-        # Even the smallest regions must hold k vectors between them.
-        opened = max(regions, int(np.searchsorted(np.cumsum(smallest), k)) + 1)
-        nearby = nearest_cells(queries, self.regions, opened).alias("regions")
-        located = materialize(queries.select("id", "vector", nearby))
-        visits = located.withColumn("cell", F.explode("regions"))
-        centres = self.cells.select("region", "cell", "centre").toDF("cell", "id", "vector")
-        chosen = nearest_in_cells(visits, centres, probes).select("query_id", "candidate_id")
-        return chosen.toDF("id", "cell").join(located.drop("regions"), "id")
+        nearby = _shelves_of(nearest_cells(queries, self.regions, max(regions, 1)), shelves)
+        centres = self.cells.select(F.get(shelves, "region"), "cell", "centre")
+        with materialized(queries.select("id", "vector", nearby)) as located:
+            visits = _visits(located)
+            chosen = probed_balls(visits, centres.toDF("cell", "id", "vector"), probes, _SHELF_ROWS)
+            with materialized(chosen.toDF("cell")) as probed:
+                offered, sizes = self._shelved_entries(shelves, _covering_filter(probed))
+            bounds = probed_reach(visits, offered, k, probes, _SHELF_ROWS, sizes)
+            asked = located.select("id", "vector").dropna(subset="id").dropDuplicates(["id"])
+            bounded = asked.join(bounds, "id", "left").fillna({"reach": GREATEST_DISTANCE})
+            in_reach = _shelves_of(cells_in_reach(bounded, self.regions, self.radii), shelves)
+            return materialize(bounded.select("*", in_reach))
 
 
 def related_articles(
@@ -198,9 +208,20 @@ def related_articles(
     )
 
 
+def _shelves_of(regions: Column, shelves: Column) -> Column:
+    placed = F.transform(regions, lambda region: F.get(shelves, region))
+    return F.array_distinct(placed).alias("shelves")
+
+
+def _visits(queries: DataFrame) -> DataFrame:
+    """Each query once for each of its ``shelves``, as ``cell``."""
+    return queries.withColumn("cell", F.explode("shelves")).drop("shelves")
+
+
 def _with_radius(regions: DataFrame, located: DataFrame) -> DataFrame:
     """Add each region's ``radius``. A region whose centre has no direction spans the sphere."""
-    placed = lookup(located.withColumn("number", F.col("region").cast("long")), regions, ["number"])
+    numbered = located.withColumn("number", F.col("region").cast("long"))
+    placed = numbered.join(F.broadcast(regions), "number")
     widest = placed.groupBy("number").agg(F.min(cosine("vector", "centre")).alias("cosine"))
     radius = F.acos(F.least(F.greatest("cosine", F.lit(-1.0)), F.lit(1.0)))
     return regions.join(widest, "number", "left").select("number", "centre", radius.alias("radius"))
@@ -211,7 +232,7 @@ def _cut_into_cells(located: DataFrame, cell_rows: int) -> DataFrame:
     tasks = located.groupBy("region").agg(F.ceil(F.count("*") / _TASK_ROWS).alias("tasks"))
     first_task = F.shiftleft(F.col("region").cast("long"), _TASK_BITS)
     task = first_task + F.pmod(F.xxhash64("id"), "tasks")
-    shared = lookup(located, tasks, ["region"]).select(*located.columns, task.alias("task"))
+    shared = located.join(F.broadcast(tasks), "region").select(*located.columns, task.alias("task"))
     kept = ", ".join(map(" ".join, shared.dtypes))
     schema = f"{kept}, place bigint, centre array<double>, rows bigint, radius double"
 

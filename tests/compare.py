@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.plans.sql_definitions import definitions, upstream_first
 from sparkmart.sources.schemas import INPUT_SCHEMAS
@@ -85,3 +86,22 @@ def rows_scanned(rows: DataFrame) -> list[int]:
     scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = [scans.apply(number).metrics().get("numOutputRows") for number in range(scans.size())]
     return [metric.get().value() for metric in metrics if metric.isDefined()]
+
+
+def stage_costs(spark: SparkSession, work: Callable[[], object]) -> dict[str, int]:
+    """The ``rows`` and ``bytes`` that ``work`` shuffles, and the most ``memory`` of a stage."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    return {
+        "rows": sum(stage.shuffleWriteRecords() for stage in stages),
+        "bytes": sum(stage.shuffleWriteBytes() for stage in stages),
+        "memory": max(stage.peakExecutionMemory() for stage in stages),
+    }

@@ -13,13 +13,14 @@ from pytest import approx
 
 from sparkmart import Marts
 from sparkmart.operators.neighbours import nearest
+from sparkmart.operators.vector_blocks import nearest_in_balls, nearest_in_block
 from sparkmart.search import queries
 from sparkmart.search.embedder import DIMENSIONS, embed_texts, fit_word_vectors
 from sparkmart.search.embeddings import usable_vectors
 from sparkmart.search.index import VectorIndex, related_articles
 from sparkmart.search.topics import NO_TOPIC, at_risk_theme_summaries
 from sparkmart.sources.schemas import INPUT_SCHEMAS
-from tests.compare import executed_plan, rows_scanned
+from tests.compare import executed_plan, rows_scanned, stage_costs
 from tests.rows import keyed, vector
 
 
@@ -111,6 +112,26 @@ def test_a_request_reads_a_few_cells_at_any_size(spark, tmp_path, configure, siz
     assert all(rows <= 2 * 10 * 64 for rows in rows_scanned(ranked)) and any(rows_scanned(ranked))
 
 
+def test_a_vector_is_not_shuffled_once_for_every_cell_that_it_opens(spark, tmp_path):
+    random = np.random.default_rng(8)
+    points = random.normal(size=(20, 64)).repeat(150, axis=0) + 0.4 * random.normal(size=(3000, 64))
+    vectors, _ = _as_vectors(spark, points)
+    index = VectorIndex.build(vectors, str(tmp_path), cell_rows=8)
+    costs = stage_costs(spark, lambda: related_articles(vectors, index, 1).collect())
+    assert costs["rows"] < 30 * len(points)
+
+
+def test_near_copies_that_single_precision_cannot_tell_apart_are_ranked_exactly():
+    points = 1 + 1e-5 * np.random.default_rng(9).normal(size=(600, 64))
+    ids = np.arange(len(points))
+    rows = pa.table({"id": ids, "vector": list(points), "ball": ids % 7, "reach": [2.0] * 600})
+    found = nearest_in_balls(rows, rows, 5)
+    ranked = nearest_in_block(rows, rows, 600).sort_by(
+        [(name, "ascending") for name in ("query_id", "distance", "candidate_id")]
+    )
+    assert found == ranked.filter(np.tile(ids < 5, 600))
+
+
 def test_many_requests_are_searched_exactly_without_a_nested_loop(spark, example_dir):
     asked = [(number, "", vector(float(number % 2), 1.0)) for number in range(2000)]
     requests = spark.createDataFrame(asked, INPUT_SCHEMAS["search_requests"])
