@@ -122,7 +122,7 @@ def product_recommendations(
 ) -> DataFrame:
     """The ten products to offer each shopper next, measured against offering the most popular."""
     folder = output_folder(spark, out_dir, "recommendations")
-    items = Marts(spark, data_dir)["shop_funnel_items"]
+    items = Marts(spark, data_dir)["funnel_lines"]
     touches = materialize(recommendations.product_touches(items))
     known = touches.where(F.col("first_day") <= cutoff)
     later = touches.where(F.col("first_day") > cutoff)
