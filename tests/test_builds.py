@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkmart import Marts, Params
 from sparkmart.plans import queries
-from sparkmart.plans.catalog import GROUP_OF, MODELS, models_in
+from sparkmart.plans.catalog import GROUP_OF, MODELS, models_for, models_in
 from sparkmart.plans.warehouse import Warehouse
 from sparkmart.sources.tables import MissingTableError
 from tests.compare import assert_same_rows
@@ -79,6 +79,12 @@ def test_stored_models_are_listed_upstream_first():
         assert all(position(read) < position(name) for read in stored_inputs)
 
 
+def test_a_build_takes_acquisition_from_the_visits_if_it_has_them():
+    acquisition = models_for(Params(), has_warehouse=True)["user_acquisition"]
+    assert acquisition.reads_beside({"shopper_visits"}) == ("shopper_visits",)
+    assert acquisition.reads_beside(()) == ("shop_events_flat",)
+
+
 def test_the_four_builds_store_what_the_definitions_say(spark, sql, any_dir, tmp_path):
     written = {}
     for group, controls in _CONTROLS.items():
