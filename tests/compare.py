@@ -99,7 +99,9 @@ def stage_costs(spark: SparkSession, work: Callable[[], object]) -> dict[str, in
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    # A long session forgets skipped stages at once; they cost nothing.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(store.lastStageAttempt, known))
     return {
         "rows": sum(stage.shuffleWriteRecords() for stage in stages),
         "bytes": sum(stage.shuffleWriteBytes() for stage in stages),
