@@ -37,7 +37,8 @@ _CAVEATS = {
     PROFILE: "A profile covers only the news log and the history before it.",
 }
 # What identifies the figures that a part asks of its subject.
-_REQUEST = ["grain", "filtered", "wanted", "measure"]
+_SELECTION = ["grain", "filtered", "wanted"]
+_REQUEST = [*_SELECTION, "measure"]
 
 
 def answer_questions(questions: DataFrame, marts: Marts) -> DataFrame:
@@ -102,14 +103,14 @@ def _figure_lines(
     by_subject = defaultdict(list)
     for shape in shapes:
         by_subject[shape.subject].append(shape)
-    requests = parts.withColumn("wanted", _loosely(F.col("typed"))).select(
+    requests = parts.withColumn("wanted", F.transform("typed", _loosely)).select(
         *PART, "subject", *_REQUEST, "typed", "direction", "limit"
     )
 
     def requested_figures(number: int) -> DataFrame:
         subject = SUBJECTS[number]
-        figures = _aggregate(tables[subject.table], subject, by_subject[number])
         own = requests.where(F.col("subject") == number)
+        figures = _aggregate(tables[subject.table], subject, by_subject[number], own)
         return materialize(lookup(figures, own, _REQUEST, "inner"))
 
     found = union_all(map_concurrently(parts.sparkSession, requested_figures, by_subject))
@@ -134,15 +135,17 @@ def _figure_lines(
     )
 
 
-def _aggregate(rows: DataFrame, subject: Subject, shapes: Sequence[Row]) -> DataFrame:
-    """All measures of a subject at each grain, for each value of the filtered dimensions."""
+def _aggregate(
+    rows: DataFrame, subject: Subject, shapes: Sequence[Row], requests: DataFrame
+) -> DataFrame:
+    """All measures of a subject at each grain, for the filter values that ``requests`` name."""
 
     def names(dimensions: Sequence[str]) -> Column:
         return F.lit(list(dimensions)).cast("array<string>")
 
-    def values(dimensions: Sequence[str]) -> Column:
+    def values(dimensions: Sequence[str], loose: bool = False) -> Column:
         terms = [F.expr(subject.dimensions[name]).cast("string") for name in dimensions]
-        return F.array(*terms).cast("array<string>")
+        return F.array(*(map(_loosely, terms) if loose else terms)).cast("array<string>")
 
     cells = [
         F.struct(
@@ -150,14 +153,17 @@ def _aggregate(rows: DataFrame, subject: Subject, shapes: Sequence[Row]) -> Data
             names(shape.filtered).alias("filtered"),
             values(shape.grain).alias("members"),
             values(shape.filtered).alias("stored"),
+            values(shape.filtered, loose=True).alias("wanted"),
         )
         for shape in shapes
     ]
     figures = [F.expr(f"double({each.aggregate}) AS {each.name}") for each in subject.measures]
+    placed = rows.where(subject.condition).withColumn("cell", F.explode(F.array(*cells)))
+    if any(shape.filtered for shape in shapes):
+        selection = {name: F.col("cell")[name] for name in _SELECTION}
+        placed = lookup(placed.withColumns(selection), requests, _SELECTION, "left_semi")
     totals = (
-        rows.where(subject.condition)
-        .withColumn("cell", F.explode(F.array(*cells)))
-        .groupBy("cell")
+        placed.groupBy("cell")
         .agg(*figures)
         .unpivot("cell", None, "measure", "value")
         .where(F.isnotnull("value"))
@@ -166,7 +172,6 @@ def _aggregate(rows: DataFrame, subject: Subject, shapes: Sequence[Row]) -> Data
     return totals.withColumns(
         {
             "label": F.when(F.size("members") > 0, F.array_join("members", " / ", "(unknown)")),
-            "wanted": _loosely(F.col("stored")),
             "natural_order": F.transform("members", _natural_order),
         }
     )
@@ -174,11 +179,13 @@ def _aggregate(rows: DataFrame, subject: Subject, shapes: Sequence[Row]) -> Data
 
 def _natural_order(member: Column) -> Column:
     """Numbers such as the weeks of a cohort sort by their size, and all else as text."""
-    return F.struct(member.try_cast("long").alias("number"), member.alias("text"))
+    # A cast that fails costs Spark an exception, so what cannot be a number is not tried.
+    number = F.when(member.rlike(r"^\W*\d+\W*$"), member.try_cast("long"))
+    return F.struct(number.alias("number"), member.alias("text"))
 
 
-def _loosely(values: Column) -> Column:
-    return F.transform(values, lambda value: F.lower(F.regexp_replace(value, r"(?U)\s+", " ")))
+def _loosely(value: Column) -> Column:
+    return F.lower(F.regexp_replace(value, r"(?U)\s+", " "))
 
 
 def _spelled_figure() -> Column:
