@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.crm.objects import ACCOUNT, MAX_LENGTHS, OBJECTS, PARENTS, CrmObject
+from sparkmart.crm.objects import ACCOUNT, CAMPAIGN, MAX_LENGTHS, OBJECTS, PARENTS, CrmObject
 from sparkmart.functions.numbers import total, totals
-from sparkmart.operators.joins import lookup
+from sparkmart.operators.joins import lookup, merge_lookup
 from sparkmart.operators.reshape import union_all
 
 CHECKS = ("repeated_key", "too_long", "broken_reference")
@@ -69,7 +69,8 @@ def _count_failures(crm_object: CrmObject, records: Mapping[CrmObject, DataFrame
             rows = rows.withColumn(f"has_{column}", is_known)
         else:
             found = known.withColumn(f"has_{column}", F.lit(True))
-            rows = lookup(rows.withColumn("_parent", F.lower(column)), found, ["_parent"])
+            join = lookup if parent is CAMPAIGN else merge_lookup
+            rows = join(rows.withColumn("_parent", F.lower(column)), found, ["_parent"])
         is_broken |= F.isnotnull(column) & F.isnull(f"has_{column}")
     per_key = rows.groupBy(crm_object.match_key()).agg(
         F.count("*").alias("checked_rows"),
