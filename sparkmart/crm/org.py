@@ -12,7 +12,7 @@ from sparkmart.crm import objects
 from sparkmart.crm.integrity import check_fields, overlong_fields
 from sparkmart.crm.objects import OBJECTS, CrmObject
 from sparkmart.operators.dedupe import first_per_key
-from sparkmart.operators.joins import lookup
+from sparkmart.operators.joins import merge_lookup
 from sparkmart.operators.reshape import union_all
 from sparkmart.session import map_concurrently
 from sparkmart.sources.change_table import VERSION, ChangeTable
@@ -167,8 +167,8 @@ def _changes(crm_object: CrmObject, stored: DataFrame, records: DataFrame) -> Da
     else:
         updates = {name: F.coalesce(f"sent.{name}", name) for name in target.values}
         updates["action"] = F.lit("updated")
-    matched = lookup(stored, sent.select(*match, "sent"), match, "inner").withColumns(updates)
-    inserted = sent.join(stored.select(*match).distinct(), match, "left_anti").select(
+    matched = merge_lookup(stored, sent.select(*match, "sent"), match, "inner").withColumns(updates)
+    inserted = merge_lookup(sent, stored.select(*match).distinct(), match, "left_anti").select(
         *kind, *crm_object.keys, "sent.*", F.lit("inserted").alias("action")
     )
     return matched.select(columns).unionByName(inserted, allowMissingColumns=True)

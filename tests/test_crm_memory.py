@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from sparkmart import Marts
 from sparkmart.crm.integrity import integrity_report
+from sparkmart.crm.objects import CAMPAIGN_MEMBER, CONTACT, OPPORTUNITY
+from sparkmart.crm.org import CrmOrg
 from sparkmart.crm.queries import outgoing_records
 from tests.compare import planned
 
@@ -24,3 +27,18 @@ def records(spark, example_dir):
 def test_references_are_checked_without_broadcasting_people(records):
     # Opportunities and members each look up the few campaigns.
     assert len(_broadcast_lookups(planned(integrity_report(records)))) == 2
+
+
+@pytest.mark.parametrize("crm_object", [CONTACT, OPPORTUNITY, CAMPAIGN_MEMBER])
+def test_a_load_broadcasts_neither_sent_nor_stored_records(
+    spark, example_dir, tmp_path, monkeypatch, records, crm_object
+):
+    org = CrmOrg(spark, str(tmp_path))
+    org.copy_extracts(example_dir, [crm_object])
+    written: list[DataFrame] = []
+    frame_type = type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda df: written.append(df) or writer(df)))
+    org.send(crm_object, records[crm_object])
+    joins = re.findall(r"(\w+Join) \[match_key", "".join(map(planned, written)))
+    assert set(joins) == {"SortMergeJoin"}
