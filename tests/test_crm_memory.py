@@ -12,7 +12,7 @@ from sparkmart.crm.integrity import integrity_report
 from sparkmart.crm.objects import CAMPAIGN_MEMBER, CONTACT, OPPORTUNITY
 from sparkmart.crm.org import CrmOrg
 from sparkmart.crm.queries import outgoing_records
-from tests.compare import planned
+from tests.compare import executed_plan, planned
 
 
 def _broadcast_lookups(plan: str) -> list[str]:
@@ -42,3 +42,7 @@ def test_a_load_broadcasts_neither_sent_nor_stored_records(
     org.send(crm_object, records[crm_object])
     joins = re.findall(r"(\w+Join) \[match_key", "".join(map(planned, written)))
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_profiles_are_joined_without_broadcasting_their_parts(spark, example_dir):
+    assert _broadcast_lookups(executed_plan(Marts(spark, example_dir)["crm_people"])) == []
