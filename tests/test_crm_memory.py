@@ -46,3 +46,8 @@ def test_a_load_broadcasts_neither_sent_nor_stored_records(
 
 def test_profiles_are_joined_without_broadcasting_their_parts(spark, example_dir):
     assert _broadcast_lookups(executed_plan(Marts(spark, example_dir)["crm_people"])) == []
+
+
+@pytest.mark.parametrize("name", ["crm_opportunities", "crm_campaign_members"])
+def test_records_are_made_without_broadcasting_shoppers_or_sessions(spark, example_dir, name):
+    assert _broadcast_lookups(executed_plan(Marts(spark, example_dir)[name])) == []
