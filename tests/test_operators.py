@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.components import connected_components
 from sparkmart.operators.dedupe import first_per_key, last_per_key, top_per_key
-from sparkmart.operators.folding import fold_tail
+from sparkmart.operators.folding import count_distinct_folded, fold_tail, leading_values
 from sparkmart.operators.itemsets import frequent_sets, pair_counts
 from sparkmart.operators.joins import lookup
 from sparkmart.operators.neighbours import nearest, nearest_in_cells
@@ -113,6 +113,21 @@ def test_folding_keeps_every_row_and_breaks_ties_by_name(spark):
     assert_same_rows(fold_tail(rows, "name", [F.sum("n")], 2), expected)
 
 
+@pytest.mark.parametrize("keep", [0, 1, 6, 64, 65, 200])
+def test_folded_distinct_counts_equal_a_plain_count_after_folding(spark, keep):
+    random = Random(2)
+    names = [*map(str, range(140)), *["Other"] * 5, *[None] * 3]
+    choices = ([1, 2, None], names, [*range(60), None])
+    drawn = [tuple(map(random.choice, choices)) for _ in range(3_000)]
+    rows = spark.createDataFrame([*drawn, (3, "0", None)], "day int, name string, who int")
+    merits = [F.count("*")]
+    leaders = leading_values(rows, "name", merits, keep)
+    assert_same_rows(
+        count_distinct_folded(rows, ["day"], "name", leaders, "who", "people"),
+        fold_tail(rows, "name", merits, keep).groupBy("day", "name").agg(F.count_distinct("who")),
+    )
+
+
 def test_a_change_of_exactly_the_threshold_is_flat(spark):
     values = [1.0, 1.1, 0.99, 0.0, 0.0, 3.0, 3.31]
     rows = spark.createDataFrame([("p", *each) for each in enumerate(values)], ["who", "at", "v"])

@@ -28,3 +28,26 @@ def test_memory_does_not_grow_with_the_categories_that_are_folded(spark, configu
         "0": (1_000, 10, 1_000),
         "Other": (1_499_000, 0, 1_000),
     }
+
+
+def test_memory_does_not_grow_with_the_categories_that_a_reader_sees(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    articles = spark.range(7, numPartitions=1).selectExpr(
+        "string(id) AS news_id", "string(id) AS category", "'b' AS subcategory"
+    )
+
+    def report(categories: int):
+        items = spark.range(7 * 200_000, numPartitions=1).selectExpr(
+            f"string(id % {categories}) AS news_id",
+            "string(id DIV 7) AS user_id",
+            "DATE '2019-11-09' AS impression_date",
+            "id < 6 AS clicked",
+        )
+        return report_daily_categories(items, articles)
+
+    one, seven = (stage_costs(spark, report(count).collect)["memory"] for count in (1, 7))
+    assert seven - one < 16 * 2**20
+    assert keyed(report(7), "category", "times_shown clicks readers") == {
+        **dict.fromkeys("012345", (200_000, 1, 200_000)),
+        "Other": (200_000, 0, 200_000),
+    }
